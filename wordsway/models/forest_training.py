@@ -145,7 +145,7 @@ def _value_histogram(
                 "neg": copies * (1 - label),
                 "pos": copies * label,
             }
-            yield pa.record_batch(counts).filter(copies > 0)
+            yield pa.record_batch(counts).filter((copies > 0) & (counts["value"] > 0))
 
     schema = (
         "node int, node_neg bigint, node_pos bigint, term int, value double, neg bigint, pos bigint"

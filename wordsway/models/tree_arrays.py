@@ -29,7 +29,7 @@ def slices(batches: Iterable, cells_per_post: int) -> Iterator:
 
 
 class Entries(NamedTuple):
-    """The non-zero features of ``posts`` posts, one element per post and term."""
+    """The features of ``posts`` posts, one element per post and term that it holds."""
 
     posts: int
     post: np.ndarray
@@ -41,8 +41,7 @@ class Entries(NamedTuple):
         """Flatten sparse vectors given as structs of ``indices`` and ``values``."""
         indices, values = vectors.field("indices"), vectors.field("values").flatten().to_numpy()
         post = np.repeat(np.arange(len(vectors)), indices.value_lengths().to_numpy())
-        held = values != 0
-        return cls(len(vectors), post[held], indices.flatten().to_numpy()[held], values[held])
+        return cls(len(vectors), post, indices.flatten().to_numpy(), values)
 
 
 class ByTerm(NamedTuple):

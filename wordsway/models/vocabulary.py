@@ -24,8 +24,8 @@ MAX_BROADCAST_TERMS = 500_000
 
 def scale_vectors(rows: DataFrame, source: str, factors: np.ndarray, target: str) -> DataFrame:
     """Add ``target``: the vectors in ``source`` times ``factors``. Stored zeros stay stored."""
-    stage = ElementwiseProduct(scalingVec=Vectors.dense(factors), inputCol=source, outputCol=target)
-    return stage.transform(rows)
+    scaling = Vectors.dense(factors if len(factors) else [0.0])
+    return ElementwiseProduct(scalingVec=scaling, inputCol=source, outputCol=target).transform(rows)
 
 
 @dataclass(frozen=True, eq=False)
@@ -92,7 +92,8 @@ class Vocabulary:
 
     @cached_property
     def _tokens_json(self) -> str:
-        return json.dumps(list(self.tokens))
+        # Spark ML needs vectors of at least one position. No token equals the empty string.
+        return json.dumps(list(self.tokens) or [""])
 
     @cached_property
     def _counter(self) -> CountVectorizerModel:

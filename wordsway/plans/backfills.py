@@ -72,7 +72,8 @@ def stream_online_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_work_folder(spark, "online-model")
     train, heldout = inputs.train_and_heldout(spark, data_dir)
     learner = OnlineLogistic(spark, folder, inputs.english_settings(spark, data_dir))
-    replay(train.select("row_id", "text", "label"), "row_id", f"{folder}/inbox", learner.start)
+    # The stored posts have no arrival time, and their hash buckets mix the classes evenly.
+    replay(train.drop("target", "user_name", "split"), "bucket", f"{folder}/inbox", learner.start)
 
     def heldout_accuracy(batch_id: int) -> tuple[int, float]:
         return batch_id, evaluate(learner.model(batch_id).score(heldout)).first().accuracy

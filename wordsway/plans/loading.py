@@ -12,7 +12,7 @@ from wordsway.operators.validation import validate_deliveries
 from wordsway.plans import inputs
 from wordsway.sources.deliveries import parse_deliveries
 from wordsway.sources.storage import new_work_folder
-from wordsway.sources.tables import read_table, write_counted_table
+from wordsway.sources.tables import read_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -32,8 +32,8 @@ def load_labelled_corpus(spark: SparkSession, data_dir: str, output: str | None
     """Store the deliveries' clean, labelled records as a table that is ready for training."""
     output = output or new_work_folder(spark, "corpus")
     records = corpus.select_corpus(read_tweet_files(spark, data_dir).drop("file_id"))
-    table, kept = write_counted_table(corpus.labelled_corpus(records), output)
-    log.info("Kept %d labelled posts in %s", kept, output)
+    table = write_table(corpus.labelled_corpus(records), output)
+    log.info("Kept %d labelled posts in %s", table.count(), output)
     return table
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -40,13 +41,22 @@ _HISTORY_FIELDS = {
 }
 
 
+def _log_odds(positive_posts: int, posts: int) -> float:
+    return math.log((positive_posts + 1) / (posts - positive_posts + 1))
+
+
+def _shifted(model: LogisticModel, shift: float) -> LogisticModel:
+    return replace(model, intercept=model.intercept + shift)
+
+
 @dataclass(frozen=True)
 class _Belief:
     """A model and how firmly earlier posts hold each of its weights, the intercept's last."""
 
     model: LogisticModel
     evidence: np.ndarray
-    posts_seen: int
+    posts_seen: int = 0
+    positives_seen: int = 0
 
 
 @dataclass(frozen=True)
@@ -82,12 +92,8 @@ class OnlineLogistic:
             if not len(vocabulary):
                 return
             belief = self._carry_over(newest, vocabulary)
-            tested = belief.model.score(posts).agg(
-                F.count("*").alias("posts"),
-                F.avg((F.col("prediction") == F.col("label")).cast("int")).alias("accuracy_before"),
-                F.avg(log_loss(F.col("label"), F.col("margin"))).alias("log_loss_before"),
-            )
-            self._save(batch_id, self._update(belief, posts), tested.first().asDict())
+            tested = self._test(belief.model, posts)
+            self._save(batch_id, self._update(belief, posts, tested["positives"]), tested)
 
     def model(self, batch_id: int | None = None) -> LogisticModel:
         """The model as it stood after a batch, by default the newest."""
@@ -127,7 +133,7 @@ class OnlineLogistic:
         """The last saved belief, laid out for a new vocabulary."""
         if summary is None:
             blank = LogisticModel(vocabulary, np.zeros(len(vocabulary)), 0.0)
-            return _Belief(blank, np.zeros(len(vocabulary) + 1), 0)
+            return _Belief(blank, np.zeros(len(vocabulary) + 1))
         last = self.model(summary["batch_id"])
         path = f"{self._version(summary['batch_id'])}/evidence"
         stored = self.spark.read.schema(_EVIDENCE_SCHEMA).parquet(path)
@@ -138,14 +144,35 @@ class OnlineLogistic:
             replace(last, vocabulary=vocabulary, coefficients=coefficients),
             np.append(evidence, summary["intercept_evidence"]),
             summary["posts_seen"],
+            summary["positives_seen"],
         )
 
-    def _update(self, belief: _Belief, posts: DataFrame) -> _Belief:
+    @staticmethod
+    def _test(model: LogisticModel, posts: DataFrame) -> dict:
+        label = F.col("label")
+        measures = model.score(posts).agg(
+            F.count("*").alias("posts"),
+            F.count_if(label == 1).alias("positives"),
+            F.avg((F.col("prediction") == label).cast("int")).alias("accuracy_before"),
+            F.avg(log_loss(label, F.col("margin"))).alias("log_loss_before"),
+        )
+        return measures.first().asDict()
+
+    def _update(self, belief: _Belief, posts: DataFrame, positives: int) -> _Belief:
+        """Fit with the intercept moved to the batch's class balance, then move it back.
+
+        Labels often come in long runs of one class, which would otherwise be put down to the words.
+        """
         with training_set(posts, belief.model.vocabulary) as training:
+            batch_odds = _log_odds(positives, training.posts)
+            earlier_odds = _log_odds(belief.positives_seen, belief.posts_seen)
+            start = _shifted(belief.model, batch_odds - earlier_odds)
             pull = (belief.evidence + self.prior_strength) / max(training.posts, 1)
-            fit = fit_anchored(training, belief.model, pull[:-1], pull[-1], self.tolerance)
+            fit = fit_anchored(training, start, pull[:-1], pull[-1], self.tolerance)
+        seen, positives_seen = belief.posts_seen + training.posts, belief.positives_seen + positives
+        model = _shifted(fit.model, _log_odds(positives_seen, seen) - batch_odds)
         evidence = belief.evidence + training.posts * fit.curvature
-        return _Belief(fit.model, evidence, belief.posts_seen + training.posts)
+        return _Belief(model, evidence, seen, positives_seen)
 
     def _save(self, batch_id: int, belief: _Belief, tested: dict) -> None:
         """The summary is written last and marks the version as complete."""
@@ -157,6 +184,7 @@ class OnlineLogistic:
             **tested,
             "batch_id": batch_id,
             "posts_seen": belief.posts_seen,
+            "positives_seen": belief.positives_seen,
             "vocabulary_size": len(vocabulary),
             "intercept_evidence": float(belief.evidence[-1]),
         }

@@ -42,7 +42,7 @@ from wordsway.sources.reports import (
     write_explanations,
     write_report,
 )
-from wordsway.sources.tables import read_table, write_counted_table
+from wordsway.sources.tables import read_table, write_table
 from wordsway.term_reports import FOREST_TERMS, NEGATIVE_TERMS, POSITIVE_TERMS, TermReport
 
 _CORPUS_SCHEMA = "row_id bigint, text string, label double, split string"
@@ -197,7 +197,7 @@ class _Study:
     def _store_corpus(self, corpus: DataFrame) -> int:
         def write(path: str) -> dict:
             rows = corpus.select("row_id", "text", "label", "split")
-            return {"rows": write_counted_table(rows, path, partition_by="split")[1]}
+            return {"rows": write_table(rows, path, partition_by="split").count()}
 
         return self._outputs.produce("corpus", write)["rows"]
 
