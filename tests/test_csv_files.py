@@ -8,10 +8,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.helpers import assert_same_rows, part_files, rows_of, table_rows
+from tests.helpers import assert_same_rows, rows_of, table_rows
 from wordsway.execution import local_frame
 from wordsway.operators.corpus import labelled_corpus
 from wordsway.plans import backfills, loading
+from wordsway.sources import storage
 from wordsway.sources.csv_files import RECORD_FIELDS, read_csv_folder, read_labelled_csv
 from wordsway.sources.deliveries import land_deliveries, parse_deliveries
 from wordsway.sources.tables import read_table
@@ -119,10 +120,16 @@ def test_any_quoted_fields_survive_both_escape_styles(spark, records):
     assert [tuple(row) for row in parsed] == expected
 
 
+def test_files_can_be_landed_on_any_hadoop_file_system(spark, awkward_data, monkeypatch):
+    monkeypatch.setattr(storage, "mounted_path", lambda *_: None)
+    expected = plain_labelled(awkward_data, "file_id", "user_name", "text")
+    assert_same_rows(rows_of(backfills.stream_ingest_tweet_files(spark, awkward_data)), expected)
+
+
 def test_a_landing_folder_may_also_hold_plain_files(spark, awkward_data, tmp_path):
     deliveries = read_table(spark, awkward_data, "tweet_files")
-    land_deliveries(deliveries, str(tmp_path), by_file_id=False)
-    assert len(part_files(tmp_path)) == deliveries.count()
+    land_deliveries(deliveries, str(tmp_path))
+    assert len(list(tmp_path.rglob("*.csv"))) == deliveries.count()
     (tmp_path / "extra.csv").write_text("4,1,d,q,u,from a plain file\n")
     corpus = labelled_corpus(read_csv_folder(spark, str(tmp_path))).select("text", "label")
     expected = [*plain_labelled(awkward_data, "text"), {"text": "from a plain file", "label": 1.0}]

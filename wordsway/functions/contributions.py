@@ -28,8 +28,13 @@ def ranked_terms(
 
 
 def total(values: Column, start: float = 0.0) -> Column:
-    """``start`` plus the sum of an array."""
-    return F.aggregate(values, F.lit(float(start)), lambda so_far, value: so_far + value)
+    """``start`` plus the sum of an array.
+
+    The result is declared never null. Otherwise Catalyst infers null checks from later uses and
+    pushes them down to the scan, where they compute the sum and all its inputs once more.
+    """
+    first = F.lit(float(start))
+    return F.coalesce(F.aggregate(values, first, lambda so_far, value: so_far + value), first)
 
 
 def sigmoid(margin: Column) -> Column:

@@ -52,17 +52,19 @@ def weighted_metrics() -> dict[str, Column]:
     }
 
 
-def log_loss(label: Column, margin: Column) -> Column:
+def log_loss(label_col: str, margin_col: str) -> Column:
     """One row's logistic loss, in a form that stays finite for any finite margin."""
-    return F.log1p(F.exp(-F.abs(margin))) + F.greatest(margin, F.lit(0.0)) - label * margin
+    label, margin = f"`{label_col}`", f"`{margin_col}`"
+    return F.expr(f"log1p(exp(-abs({margin}))) + greatest({margin}, 0) - {label} * {margin}")
 
 
-def gini_gain(left_neg: Column, left_pos: Column, right_neg: Column, right_pos: Column) -> Column:
+def gini_gain() -> Column:
     """How much a split lowers Gini impurity, weighted by rows; null if a side is empty.
 
+    It reads a node's ``neg_rows, pos_rows`` and the ``right_neg, right_pos`` of them that go right.
     Written as a product rather than a difference of impurities, it is exactly 0 when both sides
     have the same class shares.
     """
-    left, right = (left_neg + left_pos).cast("double"), (right_neg + right_pos).cast("double")
-    gap = F.try_divide(left_pos, left) - F.try_divide(right_pos, right)
-    return F.try_divide(2 * left * right, left + right) * gap * gap
+    rows, right = "(neg_rows + pos_rows)", "(right_neg + right_pos)"
+    gap = f"try_divide(pos_rows - right_pos, {rows} - {right}) - try_divide(right_pos, {right})"
+    return F.expr(f"try_divide(2D * ({rows} - {right}) * {right}, {rows}) * pow({gap}, 2)")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection
 
 from pyspark.sql import Column
@@ -19,14 +20,24 @@ def tokens_of(text: Column | str, token_chars: str = TOKEN_CHARS) -> Column:
     return F.regexp_extract_all(lowered, F.lit(f"[{token_chars}]+"), 0)
 
 
-def is_one_of(token: Column, words: Collection[str]) -> Column:
-    """Whether ``token`` equals one of ``words`` once they are lower-cased."""
-    return token.isin(sorted({word.lower() for word in words}))
+def _sql_list(words: Collection[str]) -> str:
+    """Lower-cased words as a SQL list. ``Column.isin`` would cost several JVM calls per word."""
 
+    def quoted(word: str) -> str:
+        return "'" + re.sub(r"\W", lambda match: f"\\U{ord(match[0]):08x}", word) + "'"
 
-def without_words(tokens: Column | str, words: Collection[str]) -> Column:
+    # The empty string is never a token and keeps the list from being empty.
+    return f"({', '.join(map(quoted, sorted({'', *map(str.lower, words)})))})"
+
+
+def is_one_of(token_col: str, words: Collection[str]) -> Column:
+    """Whether the token equals one of ``words`` once they are lower-cased."""
+    return F.expr(f"`{token_col}` IN {_sql_list(words)}")
+
+
+def without_words(tokens_col: str, words: Collection[str]) -> Column:
     """The tokens that aren't in ``words``, with order and repeats kept."""
-    return F.filter(tokens, lambda token: ~is_one_of(token, words))
+    return F.expr(f"filter(`{tokens_col}`, token -> token NOT IN {_sql_list(words)})")
 
 
 def has_arabic(text: Column | str) -> Column:

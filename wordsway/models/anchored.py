@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordsway.functions.contributions import sigmoid, total
+from wordsway.functions.contributions import total
 from wordsway.functions.metrics import log_loss
 from wordsway.functions.shapes import vector_indices, vector_values
 from wordsway.models.logistic import LogisticModel
@@ -49,26 +49,27 @@ class _Point(NamedTuple):
 
 def _sums_by_weight(rows: DataFrame, weights: np.ndarray) -> DataFrame:
     """One row per weight in use. The intercept acts as a last term that every post holds once."""
-    margin, label = F.col("margin"), F.col("label")
-    scored = scale_vectors(rows, "tfidf", weights[:-1], "weighted").withColumn(
-        "margin", total(vector_values("weighted"), weights[-1])
+    posts = scale_vectors(rows, "tfidf", weights[:-1], "weighted").select(
+        "label",
+        F.unwrap_udt("tfidf").alias("features"),
+        total(vector_values("weighted"), weights[-1]).alias("margin"),
     )
-    posts = scored.select(
-        F.array_append(vector_indices("tfidf"), len(weights) - 1).alias("position"),
-        F.array_append(vector_values("tfidf"), 1.0).alias("value"),
-        log_loss(label, margin).alias("loss"),
-        (sigmoid(margin) - label).alias("residual"),
-        (sigmoid(margin) * sigmoid(-margin)).alias("variance"),
+    entries = posts.withColumn("loss", log_loss("label", "margin")).selectExpr(
+        "label",
+        "loss",
+        "1 / (1 + exp(-margin)) AS probability",
+        f"array_append(features.indices, {len(weights) - 1}) AS position",
+        "array_append(features.values, 1D) AS value",
     )
-    entries = posts.select(
-        "loss", "residual", "variance", F.inline(F.arrays_zip("position", "value"))
-    )
-    value = F.col("value")
-    return entries.groupBy("position").agg(
-        F.count("*").alias("posts"),
-        F.sum("loss").alias("loss"),
-        F.sum(F.col("residual") * value).alias("gradient"),
-        F.sum(F.col("variance") * value * value).alias("curvature"),
+    return (
+        entries.selectExpr("label", "loss", "probability", "inline(arrays_zip(position, value))")
+        .groupBy("position")
+        .agg(
+            F.expr("count(*) AS posts"),
+            F.expr("sum(loss) AS loss"),
+            F.expr("sum((probability - label) * value) AS gradient"),
+            F.expr("sum(probability * (1 - probability) * value * value) AS curvature"),
+        )
     )
 
 

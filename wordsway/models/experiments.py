@@ -9,9 +9,9 @@ from __future__ import annotations
 import time
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
-from functools import reduce
 from statistics import fmean
 
+import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -22,7 +22,7 @@ from wordsway.models.forest_training import ForestTrainer
 from wordsway.models.logistic import LogisticModel, LogisticTrainer
 from wordsway.models.training import Classifier, Trainer, fit_text_classifier, training_set
 from wordsway.operators.evaluation import confusion_counts, evaluate
-from wordsway.operators.ranking import top_per_group
+from wordsway.operators.ranking import top_ranked
 from wordsway.operators.terms import TextSettings, tokenize
 
 
@@ -172,39 +172,24 @@ def term_stability(
     spark = train.sparkSession
     with training_set(train, settings) as training:
         trainers = [LogisticTrainer(resample_seed=seed) for seed in (None, *range(resamples))]
-        models = concurrently(spark, lambda trainer: trainer.fit(training), trainers, at_once=6)
-
-    def weights(fit: int, model: LogisticModel) -> DataFrame:
-        return model.term_table(spark).select(F.lit(fit).alias("fit"), "token", "coefficient")
-
-    fits = reduce(DataFrame.unionByName, [weights(*numbered) for numbered in enumerate(models)])
-    directed = fits.withColumn("direction", F.explode(F.lit(["positive", "negative"])))
-    sign = F.when(F.col("direction") == "positive", 1).otherwise(-1)
-    order = [F.desc(sign * F.col("coefficient")), "token"]
-    tops = top_per_group(directed, ["fit", "direction"], order, k)
-
-    is_resample = F.col("fit") > 0
-    stays = tops.groupBy("direction", "token").agg(
-        F.max(F.when(~is_resample, F.struct("rank", "coefficient"))).alias("full"),
-        F.count_if(is_resample).cast("int").alias("times_in_top"),
-    )
-    ranges = (
-        fits.where(is_resample)
-        .groupBy("token")
-        .agg(F.min("coefficient").alias("lowest"), F.max("coefficient").alias("highest"))
-    )
-    return (
-        stays.where(F.col("full").isNotNull())
-        .join(ranges, "token")
-        .select(
-            "direction",
-            "full.rank",
-            "token",
-            "full.coefficient",
-            F.lit(resamples).alias("resamples"),
-            "times_in_top",
-            (F.col("times_in_top") / resamples).alias("stability"),
-            F.col("lowest").alias("lowest_coefficient"),
-            F.col("highest").alias("highest_coefficient"),
+        full, *others = concurrently(spark, lambda trainer: trainer.fit(training), trainers)
+    resampled = np.array([model.coefficients for model in others])
+    by_token = np.argsort(np.array(full.vocabulary.tokens, dtype=object))
+
+    def top_list(direction: str, sign: int) -> DataFrame:
+        tops = by_token[np.argsort(-sign * resampled[:, by_token], kind="stable")[:, :k]]
+        times_in_top = np.bincount(tops.ravel(), minlength=len(full.vocabulary))
+        terms = full.vocabulary.table(
+            spark,
+            coefficient=full.coefficients,
+            lowest_coefficient=resampled.min(axis=0),
+            highest_coefficient=resampled.max(axis=0),
+            times_in_top=times_in_top.astype(np.int32),
+            stability=times_in_top / resamples,
+        ).drop("term_index", "idf")
+        ranked = top_ranked(terms, [F.desc(sign * F.col("coefficient")), "token"], k)
+        return ranked.select(
+            F.lit(direction).alias("direction"), "*", F.lit(resamples).alias("resamples")
         )
-    )
+
+    return top_list("positive", +1).unionByName(top_list("negative", -1))

@@ -125,7 +125,7 @@ def _value_histogram(
 ) -> DataFrame:
     """Class counts by node, candidate term and non-zero value, beside the node's totals."""
     router = TreeLayout(nodes, width).router()
-    tree_no, node_neg, node_pos = nodes[["tree_no", "neg_rows", "pos_rows"]].to_numpy(np.int64).T
+    tree_no, neg_rows, pos_rows = nodes[["tree_no", "neg_rows", "pos_rows"]].to_numpy(np.int64).T
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, cells_per_post=len(tree_no)):
@@ -138,8 +138,8 @@ def _value_histogram(
             copies = np.searchsorted(POISSON_CDF, uniform_draws(key_hash, tree_no[node]))
             counts = {
                 "node": node,
-                "node_neg": node_neg[node],
-                "node_pos": node_pos[node],
+                "neg_rows": neg_rows[node],
+                "pos_rows": pos_rows[node],
                 "term": entries.term[entry],
                 "value": entries.value[entry],
                 "neg": copies * (1 - label),
@@ -148,39 +148,31 @@ def _value_histogram(
             yield pa.record_batch(counts).filter((copies > 0) & (counts["value"] > 0))
 
     schema = (
-        "node int, node_neg bigint, node_pos bigint, term int, value double, neg bigint, pos bigint"
+        "node int, neg_rows bigint, pos_rows bigint, term int, value double, neg bigint, pos bigint"
     )
     return (
         posts.mapInArrow(count, schema)
-        .groupBy("node", "node_neg", "node_pos", "term", "value")
-        .agg(F.sum("neg").alias("neg"), F.sum("pos").alias("pos"))
+        .groupBy("node", "neg_rows", "pos_rows", "term", "value")
+        .agg(F.expr("sum(neg) AS neg"), F.expr("sum(pos) AS pos"))
     )
 
 
 def _best_splits(histogram: DataFrame) -> DataFrame:
     """Each node's best ``term, threshold`` and the counts going right, if any split gains."""
-    downwards = Window.partitionBy("node", "term").orderBy(F.desc("value"))
-    next_lower = F.lead("value", default=0.0).over(downwards)
-    right_neg, right_pos = F.col("right_neg"), F.col("right_pos")
-    gain = gini_gain(
-        F.col("node_neg") - right_neg, F.col("node_pos") - right_pos, right_neg, right_pos
+    downwards = "OVER (PARTITION BY node, term ORDER BY value DESC)"
+    # A node has one row per candidate term and value, however many posts it holds.
+    splits = histogram.repartition("node").selectExpr(
+        "*",
+        f"(value + lead(value, 1, 0D) {downwards}) / 2 AS threshold",
+        f"sum(neg) {downwards} AS right_neg",
+        f"sum(pos) {downwards} AS right_pos",
     )
-    best = F.min(F.struct(-F.col("gain"), "term", "threshold", "right_neg", "right_pos"))
     return (
-        # A node has one row per candidate term and value, however many posts it holds.
-        histogram.repartition("node")
-        .withColumns(
-            {
-                "threshold": (F.col("value") + next_lower) / 2,
-                "right_neg": F.sum("neg").over(downwards),
-                "right_pos": F.sum("pos").over(downwards),
-            }
-        )
-        .withColumn("gain", gain)
-        .where(F.col("gain") > 0)
+        splits.withColumn("gain", gini_gain())
+        .where("gain > 0")
         .groupBy("node")
-        .agg(best.alias("best"))
-        .select("node", "best.term", "best.threshold", "best.right_neg", "best.right_pos")
+        .agg(F.expr("min(struct(-gain AS loss, term, threshold, right_neg, right_pos)) AS best"))
+        .selectExpr("node", "best.*")
     )
 
 

@@ -36,14 +36,10 @@ def forest_importances(nodes: DataFrame, terms: DataFrame) -> DataFrame:
         F.col("neg_rows").alias("right_neg"),
         F.col("pos_rows").alias("right_pos"),
     )
-    right_neg, right_pos = F.col("right_neg"), F.col("right_pos")
-    gain = gini_gain(
-        F.col("neg_rows") - right_neg, F.col("pos_rows") - right_pos, right_neg, right_pos
-    )
     gains = (
         nodes.where(F.col("token").isNotNull())
         .join(right_children, ["tree_no", "node_no"])
-        .select("tree_no", "token", gain.alias("gain"))
+        .select("tree_no", "token", gini_gain().alias("gain"))
         .where(F.col("gain") > 0)
     )
     shares = (

@@ -35,4 +35,7 @@ def top_per_group(rows: DataFrame, by: Sequence[str], order: Order, k: int) -> D
 
 def keyed_sample(rows: DataFrame, key: str, n: int, seed: int = SEED) -> DataFrame:
     """The ``n`` rows whose keys hash lowest: a fair sample, whatever order the rows are in."""
-    return head(rows.withColumn("_digest", key_digest(key, seed)), n, ["_digest"]).drop("_digest")
+    sample = head(rows.withColumn("_digest", key_digest(key, seed)), n, ["_digest"])
+    # The sample is in one partition already. Saying so stops Catalyst from moving later
+    # projections between the sort and the limit, which would sort the whole input.
+    return sample.coalesce(1).drop("_digest")

@@ -37,10 +37,6 @@ class TextSettings:
         """The stop words in force."""
         return english_stop_words() if self.stop_words is None else self.stop_words
 
-    def tokens(self, text: Column | str) -> Column:
-        """A text's tokens without the stop words."""
-        return without_words(tokens_of(text, self.token_chars), self.stop_list())
-
 
 def tokenize(posts: DataFrame, text_col: str = "text", token_chars: str = TOKEN_CHARS) -> DataFrame:
     """Add ``tokens``, which is never null."""
@@ -55,6 +51,12 @@ def remove_stop_words(
     return posts.withColumn("tokens_clean", without_words(tokens_col, words))
 
 
+def content_words(posts: DataFrame, settings: TextSettings, text_col: str = "text") -> DataFrame:
+    """Add ``tokens``, already without the stop words."""
+    tokenized = tokenize(posts, text_col, settings.token_chars)
+    return tokenized.withColumn("tokens", without_words("tokens", settings.stop_list()))
+
+
 def term_statistics(
     posts: DataFrame, tokens_col: str = "tokens", weight_col: str | None = None
 ) -> DataFrame:
@@ -64,17 +66,16 @@ def term_statistics(
     tokenless ones included. A post of weight -1 is subtracted, which lets a stored table of
     statistics follow edits.
     """
-    weight = F.lit(1) if weight_col is None else F.col(weight_col)
-    once_each = F.array_prepend(F.array_distinct(tokens_col), F.lit(None).cast("string"))
-    occurrences = posts.withColumn("once_each", once_each).select(
-        weight.alias("weight"),
-        F.size("once_each").alias("boundary"),
-        F.posexplode(F.concat("once_each", tokens_col)).alias("position", "token"),
+    # Each post lists its distinct tokens, for doc_freq, and then all of them, for term_count.
+    once_each = F.expr(f"array_prepend(array_distinct(`{tokens_col}`), NULL)")
+    occurrences = posts.withColumn("once_each", once_each).selectExpr(
+        f"`{weight_col}` AS weight" if weight_col else "1 AS weight",
+        "size(once_each) AS boundary",
+        f"posexplode(concat(once_each, `{tokens_col}`)) AS (position, token)",
     )
-    counts_post = F.col("position") < F.col("boundary")
     return occurrences.groupBy("token").agg(
-        F.sum(F.when(counts_post, 0).otherwise(F.col("weight"))).alias("term_count"),
-        F.sum(F.when(counts_post, F.col("weight")).otherwise(0)).alias("doc_freq"),
+        F.expr("sum(if(position < boundary, 0, weight)) AS term_count"),
+        F.expr("sum(if(position < boundary, weight, 0)) AS doc_freq"),
     )
 
 
@@ -107,9 +108,7 @@ def select_vocabulary(statistics: DataFrame, settings: TextSettings) -> DataFram
     terms runs after the cut to ``max_terms``.
     """
     is_total = F.col("token").isNull()
-    eligible = (F.col("doc_freq") >= settings.min_posts) & ~is_one_of(
-        F.col("token"), settings.stop_list()
-    )
+    eligible = (F.col("doc_freq") >= settings.min_posts) & ~is_one_of("token", settings.stop_list())
     total_first = [is_total.desc(), F.desc("term_count"), F.asc("token")]
     in_order = Window.orderBy(*total_first)
     posts = F.first("doc_freq").over(in_order)

@@ -16,7 +16,7 @@ from wordsway.streaming.daily_terms import DailyTermStatistics
 
 
 def _content_words(spark: SparkSession, data_dir: str, posts: DataFrame) -> DataFrame:
-    return posts.withColumn("tokens", inputs.english_settings(spark, data_dir).tokens("text"))
+    return terms.content_words(posts, inputs.english_settings(spark, data_dir))
 
 
 def tokenize_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     train, heldout = inputs.train_and_heldout(spark, data_dir)
     settings = inputs.english_settings(spark, data_dir)
     return profiling.coverage(
-        heldout.withColumn("tokens", settings.tokens("text")),
+        terms.content_words(heldout, settings),
         Vocabulary.fit(train, settings),
         size_limits=(100, 1_000, 10_000, settings.max_terms),
     )

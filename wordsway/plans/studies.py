@@ -23,7 +23,7 @@ def sentiment_study(spark: SparkSession, data_dir: str, output: str | None = Non
     """Run the whole study on the delivered CSV files and return its evaluation report."""
     output = output or new_work_folder(spark, "study")
     landing_folder = new_work_folder(spark, "landing")
-    land_deliveries(inputs.deliveries(spark, data_dir), landing_folder, by_file_id=False)
+    land_deliveries(inputs.deliveries(spark, data_dir), landing_folder)
     settings = StudySettings(text=inputs.english_settings(spark, data_dir))
     return run_study_on_files(spark, landing_folder, output, settings)
 

@@ -1,8 +1,8 @@
 """Labelled posts in headerless six-column CSV files.
 
 Senders differ in encoding and in how they write a quote inside a quoted field. A *landing
-folder* keeps each file under ``text_encoding=<e>/quote_escape=<q>/file_id=<n>/``, so that Spark's
-reader can be given the right options for each group of files.
+folder* keeps each file as ``text_encoding=<e>/quote_escape=<q>/file_id=<n>.csv``, or in a folder
+``file_id=<n>``, so that Spark's reader can be given the right options for each group of files.
 """
 
 from __future__ import annotations
@@ -65,7 +65,7 @@ def stream_csv_folder(spark: SparkSession, folder: str, **options) -> DataFrame:
 
     ``options`` go to Spark's file source, for example ``maxFilesPerTrigger``.
     """
-    file_id = F.regexp_extract("_metadata.file_path", r"/file_id=(-?\d+)/[^/]*$", 1)
+    file_id = F.regexp_extract("_metadata.file_path", r".*/file_id=(-?\d+)", 1)
     parts = [
         spark.readStream.schema(RECORD_SCHEMA)
         .options(**{"recursiveFileLookup": "true", **dialect, **options})

@@ -6,11 +6,15 @@ watch one.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
+from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordsway.sources import storage
 from wordsway.sources.csv_files import (
     BACKSLASH,
     DOUBLED,
@@ -71,19 +75,42 @@ def parse_deliveries(deliveries: DataFrame) -> DataFrame:
     return records.select("file_id", F.inline(F.array(record_fields("record"))))
 
 
-def land_deliveries(deliveries: DataFrame, folder: str, by_file_id: bool = True) -> None:
-    """Add each delivery to a landing folder as a CSV file of its own, written by the executors.
+def land_deliveries(deliveries: DataFrame, folder: str) -> None:
+    """Add each delivery to a landing folder as a CSV file of its own, written by the executors."""
+    files = deliveries.select(
+        F.when(F.col("text_encoding") == LATIN_1, LATIN_1).otherwise(UTF_8).alias("text_encoding"),
+        _by_escape(F.lit).alias("quote_escape"),
+        "file_id",
+        "file_bytes",
+    )
+    mounted = storage.mounted_path(deliveries.sparkSession, folder)
+    if mounted is None:
+        _land_through_hadoop(files, folder)
+    else:
+        _land_on_mounted_disk(files, mounted)
+
+
+def _land_through_hadoop(files: DataFrame, folder: str) -> None:
+    """The text writer leaves the bytes as they are, but for a final line feed."""
+    writer = files.withColumn("file_bytes", F.col("file_bytes").cast("string")).write
+    writer.mode("append").partitionBy("text_encoding", "quote_escape", "file_id").text(folder)
+
 
-    The bytes are unchanged but for a final line feed. Without ``by_file_id`` the files of a
-    dialect share one folder, which is quicker to list when nobody needs to know their source.
+def _land_on_mounted_disk(files: DataFrame, folder: str) -> None:
+    """Without its native library, Hadoop starts several processes for each file it creates here.
+
+    A file is written under a hidden name and then renamed, so readers never see half of it and a
+    retried task only replaces it with the same bytes.
     """
-    encoding = F.when(F.col("text_encoding") == LATIN_1, LATIN_1).otherwise(UTF_8)
-    layout = ["text_encoding", "quote_escape", *(["file_id"] if by_file_id else [])]
-    (
-        deliveries.withColumns({"text_encoding": encoding, "quote_escape": _by_escape(F.lit)})
-        .select(*layout, F.col("file_bytes").cast("string"))
-        .write.mode("append")
-        .option("maxRecordsPerFile", 1)
-        .partitionBy(*layout)
-        .text(folder)
-    )
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for encoding, style, file_id, content in zip(*batch.columns, strict=True):
+                dialect = Path(folder, f"text_encoding={encoding}", f"quote_escape={style}")
+                dialect.mkdir(parents=True, exist_ok=True)
+                hidden = dialect / f".{uuid.uuid4().hex}"
+                hidden.write_bytes(content.as_buffer())
+                hidden.replace(dialect / f"file_id={file_id}.csv")
+        yield from ()
+
+    files.mapInArrow(write, "file_id bigint").write.format("noop").mode("append").save()

@@ -20,6 +20,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """The operating system's name for a path, or ``None`` if only Hadoop's client can reach it."""
+    file_system, located = _locate(spark, path)
+    uri = file_system.makeQualified(located).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     file_system, located = _locate(spark, pattern)

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from wordsway.execution import collect_bounded, concurrently
 from wordsway.functions.calendar import utc_day
-from wordsway.functions.shapes import rows_of
-from wordsway.operators.corpus import drop_empty_text, latest_revisions
+from wordsway.operators.corpus import latest_revisions
 from wordsway.operators.terms import (
     STATISTICS_SCHEMA,
     TextSettings,
+    content_words,
     sum_statistics,
     term_statistics,
     with_idf,
@@ -26,6 +26,22 @@ _POST_COLUMNS = ("tweet_id", "revision", "text")
 _POSTS_SCHEMA = "tweet_id bigint, revision int, text string"
 _MAX_DAYS = 100_000
 
+# A post's new text with weight 1 and the text it replaces with weight -1.
+_ADDED_AND_REPLACED_TEXTS = """
+WITH versions AS (
+    SELECT tweet_id, struct(revision, text) AS old, NULL AS new
+    FROM {stored} LEFT SEMI JOIN {arrivals} USING (tweet_id)
+    UNION ALL
+    SELECT tweet_id, NULL, struct(revision, text) FROM {arrivals}
+),
+changes AS (
+    SELECT stack(2, new.text, 1, old.text, -1) AS (text, weight)
+    FROM (SELECT max(old) AS old, max(new) AS new FROM versions GROUP BY tweet_id)
+    WHERE old IS NULL OR new.revision > old.revision
+)
+SELECT * FROM changes WHERE text <> ''
+"""
+
 
 class DailyTermStatistics:
     """A stored term table that equals a count over the highest revision of every loaded post.
@@ -36,8 +52,7 @@ class DailyTermStatistics:
     """
 
     def __init__(self, spark: SparkSession, folder: str, settings: TextSettings) -> None:
-        self._spark = spark
-        self._tokens = settings.tokens("text")
+        self._spark, self._settings = spark, settings
         self._posts = MergeTable(spark, f"{folder}/posts", _POSTS_SCHEMA, latest_revisions)
         self._terms = MergeTable(spark, f"{folder}/terms", STATISTICS_SCHEMA, sum_statistics)
 
@@ -81,19 +96,5 @@ class DailyTermStatistics:
         return with_idf(self._terms.read())
 
     def _term_changes(self, stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-        version = F.struct("revision", "text")
-        earlier = stored.join(arrivals, "tweet_id", "left_semi")
-        versions = earlier.select("tweet_id", version.alias("old")).unionByName(
-            arrivals.select("tweet_id", version.alias("new")), allowMissingColumns=True
-        )
-        added_and_removed = rows_of(
-            [{"text": F.col("new.text"), "weight": 1}, {"text": F.col("old.text"), "weight": -1}]
-        )
-        texts = (
-            versions.groupBy("tweet_id")
-            .agg(F.max("old").alias("old"), F.max("new").alias("new"))
-            .where(F.col("old").isNull() | (F.col("new.revision") > F.col("old.revision")))
-            .select(added_and_removed)
-        )
-        tokenized = drop_empty_text(texts).withColumn("tokens", self._tokens)
-        return term_statistics(tokenized, weight_col="weight")
+        texts = self._spark.sql(_ADDED_AND_REPLACED_TEXTS, stored=stored, arrivals=arrivals)
+        return term_statistics(content_words(texts, self._settings), weight_col="weight")

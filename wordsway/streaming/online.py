@@ -154,7 +154,7 @@ class OnlineLogistic:
             F.count("*").alias("posts"),
             F.count_if(label == 1).alias("positives"),
             F.avg((F.col("prediction") == label).cast("int")).alias("accuracy_before"),
-            F.avg(log_loss(label, F.col("margin"))).alias("log_loss_before"),
+            F.avg(log_loss("label", "margin")).alias("log_loss_before"),
         )
         return measures.first().asDict()
 
