@@ -22,21 +22,37 @@ def mean_loss(features, labels, weights) -> float:
     return float(np.mean(np.logaddexp(0, margins) - labels * margins))
 
 
-def objective(features, labels, weights, l1=0.0, l2=0.0, anchor=0.0) -> float:
-    offsets = weights[:-1] - anchor
-    penalty = l1 * np.abs(offsets).sum() + l2 / 2 * offsets @ offsets
-    return mean_loss(features, labels, weights) + penalty
+def objective(features, labels, weights, l1: float) -> float:
+    return mean_loss(features, labels, weights) + l1 * np.abs(weights[:-1]).sum()
 
 
-def minimise(features, labels, l1=0.0, l2=0.0, anchor=0.0, steps=3_000) -> np.ndarray:
+def minimise(features, labels, l1=0.0, steps=3_000) -> np.ndarray:
     """Accelerated proximal gradient descent."""
     rate = 4 * len(labels) / np.linalg.norm(features, 2) ** 2
     weights = ahead = np.zeros(features.shape[1])
     for step in range(steps):
-        residuals = np.exp(-np.logaddexp(0, -features @ ahead)) - labels
+        residuals = np.exp(-np.logaddexp(0, -(features @ ahead))) - labels
         moved = ahead - rate * (residuals @ features) / len(labels)
-        offsets = moved[:-1] - anchor
-        shrunk = np.sign(offsets) * np.maximum(np.abs(offsets) - rate * l1, 0) / (1 + rate * l2)
-        moved[:-1] = anchor + shrunk
+        moved[:-1] = np.sign(moved[:-1]) * np.maximum(np.abs(moved[:-1]) - rate * l1, 0)
         weights, ahead = moved, moved + step / (step + 3) * (moved - weights)
     return weights
+
+
+def distance_from_minimum(features, labels, weights, l2: float, anchor=0.0) -> float:
+    """How far a ridge objective is above its minimum, which damped Newton steps find."""
+    pulls = np.append(np.full(len(weights) - 1, l2), 0)
+    centre = np.append(np.broadcast_to(anchor, len(weights) - 1), 0)
+
+    def value(point) -> float:
+        return mean_loss(features, labels, point) + pulls @ (point - centre) ** 2 / 2
+
+    best = weights
+    for _ in range(100):
+        odds = np.exp(-np.logaddexp(0, -(features @ best)))
+        gradient = (odds - labels) @ features / len(labels) + pulls * (best - centre)
+        if np.linalg.norm(gradient) < 1e-5:
+            return value(weights) - value(best)
+        hessian = (features.T * odds * (1 - odds)) @ features / len(labels) + np.diag(pulls)
+        step = np.linalg.solve(hessian, gradient)
+        best = min((best - step / 2**halvings for halvings in range(20)), key=value)
+    raise AssertionError("Newton's method did not converge")

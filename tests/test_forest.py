@@ -167,6 +167,15 @@ def test_a_forest_depends_neither_on_partitions_nor_on_passes(noisy_posts, monke
     pd.testing.assert_frame_equal(grown(noisy_posts.repartition(5)), in_one_task)
 
 
+def test_losing_the_cached_features_midway_changes_nothing(noisy_posts):
+    trainer = ForestTrainer(trees=4, max_depth=2)
+    with training_set(noisy_posts, TextSettings()) as features:
+        undisturbed = trainer.fit(features)
+        for forest in trainer.grow(features):
+            features.rows.unpersist(blocking=True)
+    pd.testing.assert_frame_equal(forest.nodes, undisturbed.nodes)
+
+
 def test_a_planted_signal_is_recovered_and_survives_saving(spark, tmp_path):
     rows = [
         (n, f"{['bad', 'good'][n % 2]} day {['tea', 'rain'][n // 2 % 2]}", float(n % 2))

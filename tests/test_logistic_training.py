@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.exact_logistic import design, mean_loss, minimise, objective
+from tests.exact_logistic import design, distance_from_minimum, mean_loss, minimise, objective
 from tests.helpers import (
     plain_bucket,
     plain_corpus,
@@ -67,8 +67,7 @@ def test_training_curve_falls_from_the_log_odds_to_the_final_loss(
 def test_ridge_reaches_the_minimum(spark, small_data, problem):
     idf, features, labels = problem
     weights = as_vector(rows_of(training.ridge_logistic_weights(spark, small_data)), idf)
-    best = objective(features, labels, minimise(features, labels, l2=0.01), l2=0.01)
-    assert objective(features, labels, weights, l2=0.01) == pytest.approx(best, abs=2e-5)
+    assert distance_from_minimum(features, labels, weights, l2=0.01) < 2e-5
 
 
 def test_lasso_reaches_the_minimum_and_selects_the_same_terms(spark, small_data, problem):
@@ -90,10 +89,8 @@ def test_refresh_reaches_the_minimum_and_leaves_unused_terms(spark, request, dat
     saved = [row for row in table_rows(data_dir, "saved_terms") if row["model_name"] == "current"]
     idf = {row["token"]: row["idf"] for row in saved if row["token"] in used}
     anchor = np.array([row["coefficient"] for row in saved if row["token"] in used])
-    problem, penalty = design(posts, idf), {"l2": 0.01, "anchor": anchor}
 
-    best = objective(*problem, minimise(*problem, **penalty), **penalty)
-    assert objective(*problem, as_vector(rows, idf), **penalty) < best + 2e-5
+    assert distance_from_minimum(*design(posts, idf), as_vector(rows, idf), 0.01, anchor) < 2e-5
     assert len(rows) == len(saved)
     assert all(row["coefficient"] == row["old_coefficient"] for row in rows if not row["posts"])
     assert {row["token"]: row["posts"] for row in rows if row["posts"]} == {

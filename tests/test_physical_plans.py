@@ -1,5 +1,6 @@
 """Properties of the executed plans that decide whether the jobs scale."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.helpers import final_plan
@@ -92,9 +93,32 @@ def test_ranking_metrics_aggregate_the_log_once(spark, small_data):
     assert final_plan(runs.ranking_metrics(spark, small_data)).count("FileScan") == 1
 
 
-def test_only_small_inputs_are_spread(spark, medium_data, monkeypatch):
-    posts = read_table(spark, medium_data, "tweets")
-    if spark.sparkContext.defaultParallelism > 1:
-        assert execution.spread(posts, "row_id") is not posts
-    monkeypatch.setattr(execution, "_SPREAD_BELOW_BYTES_PER_CORE", 100)
-    assert execution.spread(posts, "row_id") is posts
+@pytest.mark.parametrize(
+    "job",
+    [
+        loading.corpus_preview,
+        features.fit_vocabulary,
+        saved_logistic.explanation_preview,
+        saved_forest.saved_forest_top_terms,
+    ],
+    ids=name_of,
+)
+def test_limits_keep_a_heap_per_task_instead_of_sorting_everything(spark, small_data, job):
+    plan = final_plan(job(spark, small_data))
+    assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
+
+
+def test_only_tables_that_would_leave_cores_idle_are_spread(
+    spark, medium_data, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(execution, "_MIN_SPLIT_BYTES", 1_000)
+    posts = pq.read_table(f"{medium_data}/tweets.parquet")
+    pq.write_table(posts, tmp_path / "tweets.parquet", row_group_size=500)
+    many_groups = read_table(spark, str(tmp_path), "tweets")
+    assert execution.spread(many_groups, "row_id") is many_groups
+
+    one_group = read_table(spark, medium_data, "tweets")
+    is_spread = execution.spread(one_group, "row_id") is not one_group
+    assert is_spread == (spark.sparkContext.defaultParallelism > 1)
+    monkeypatch.setattr(execution, "_MAX_SPLIT_BYTES", 1_000)
+    assert execution.spread(one_group, "row_id") is one_group

@@ -19,7 +19,8 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _MIN_BYTES_PER_TASK = 128 * 1024
-_SPREAD_BELOW_BYTES_PER_CORE = 32 * 1024 * 1024
+# The sizes between which Spark, by default, cuts files into tasks.
+_MIN_SPLIT_BYTES, _MAX_SPLIT_BYTES = 4 * 1024**2, 128 * 1024**2
 
 
 class TooLargeError(ValueError):
@@ -41,19 +42,30 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Share a small input among the cores before costly per-row work.
+def _row_groups(spark: SparkSession, parquet_file: str) -> int:
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(parquet_file))
+    reader = jvm.org.apache.parquet.hadoop.ParquetFileReader
+    return reader.readFooter(spark._jsc.hadoopConfiguration(), path).getBlocks().size()
 
-    A file with one row group is read by one task however many cores there are. Inputs with
-    enough files or bytes to occupy every core are returned as they are, so a large table is
-    never shuffled here. Hashing ``key`` sends a row to the same place when a task is retried.
+
+def spread(table: DataFrame, key: str) -> DataFrame:
+    """Share a small Parquet table among the cores before costly per-row work.
+
+    A row group is read by one task, however many cores there are. A table with enough of them to
+    occupy the cores is returned as it is, so a large table is never shuffled here. Hashing
+    ``key`` sends a row to the same place when a task is retried.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    if size >= cores * _SPREAD_BELOW_BYTES_PER_CORE:
-        return rows
-    tasks = min(cores, math.ceil(size / _MIN_BYTES_PER_TASK))
-    return rows.repartition(tasks, key) if tasks > max(1, len(rows.inputFiles())) else rows
+    spark = table.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    wanted = min(cores, math.ceil(size / _MIN_BYTES_PER_TASK))
+    if wanted <= 1 or size >= cores * _MAX_SPLIT_BYTES:
+        return table
+    files = table._jdf.inputFiles()
+    splits_per_file = math.ceil(size / len(files) / _MIN_SPLIT_BYTES)
+    busy = len(files) * min(splits_per_file, _row_groups(spark, files[0]))
+    return table.repartition(wanted, key) if 2 * busy <= wanted else table
 
 
 def keep_where(rows: DataFrame, condition: Column) -> DataFrame:

@@ -30,7 +30,7 @@ _MAX_DAYS = 100_000
 _ADDED_AND_REPLACED_TEXTS = """
 WITH versions AS (
     SELECT tweet_id, struct(revision, text) AS old, NULL AS new
-    FROM {stored} LEFT SEMI JOIN {arrivals} USING (tweet_id)
+    FROM {stored} LEFT SEMI JOIN (SELECT DISTINCT tweet_id FROM {arrivals}) USING (tweet_id)
     UNION ALL
     SELECT tweet_id, NULL, struct(revision, text) FROM {arrivals}
 ),

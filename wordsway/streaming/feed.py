@@ -6,6 +6,9 @@ twice. Results don't depend on how the stream is cut into batches.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,18 +20,34 @@ from wordsway.operators.explanations import TOKEN_LISTS, explain_predictions
 from wordsway.sources.merge_table import MergeTable
 from wordsway.streaming import sinks
 
+_DELIVERY_KEY = ["tweet_id", "revision"]
 _HOURLY_SUMS = ("posts", "positive_posts", "margin_sum", "late_posts")
 
 
+def first_deliveries(feed: DataFrame) -> DataFrame:
+    """Each revision of a post once, however late its copies come. The state holds only keys.
+
+    Streaming deduplication shuffles every row, so copies are first dropped within each Arrow
+    batch. Otherwise a post that is delivered over and over would swamp one task.
+    """
+
+    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(~batch.select(_DELIVERY_KEY).to_pandas().duplicated().to_numpy())
+
+    return feed.mapInArrow(drop_nearby_copies, feed.schema).dropDuplicates(_DELIVERY_KEY)
+
+
 def start_explaining(
     feed: DataFrame, model: LogisticModel, folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append one explanation for each revision of a post that has some text."""
-    fresh = drop_empty_text(feed).dropDuplicates(["tweet_id", "revision"])
+    fresh = first_deliveries(drop_empty_text(feed.select(*_DELIVERY_KEY, "text")))
     rows = explain_predictions(model.score(fresh)).select(
         "tweet_id", "revision", "probability", "prediction", *TOKEN_LISTS
     )
-    return sinks.start_with_state_on_disk(rows, sinks.appending(rows, folder), folder, interval)
+    writer = sinks.appending(rows, folder)
+    return sinks.start(feed.sparkSession, writer, folder, interval, large_state=True)
 
 
 def read_feed_explanations(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,7 +79,7 @@ def start_upserting(
         )
 
     table = sentiment_table(feed.sparkSession, folder)
-    return sinks.start(sinks.merging(feed, table, scores), folder, interval)
+    return sinks.start(feed.sparkSession, sinks.merging(feed, table, scores), folder, interval)
 
 
 def _hourly_table(spark: SparkSession, folder: str) -> MergeTable:
@@ -94,9 +113,9 @@ def start_hourly_sentiment(
         )
 
     originals = feed.where((F.col("revision") == 1) & F.col("posted_at").isNotNull())
-    fresh = originals.dropDuplicates(["tweet_id"])
+    fresh = first_deliveries(originals.drop("user_name"))
     writer = sinks.merging(fresh, _hourly_table(feed.sparkSession, folder), increments)
-    return sinks.start_with_state_on_disk(fresh, writer, folder, interval)
+    return sinks.start(feed.sparkSession, writer, folder, interval, large_state=True)
 
 
 def read_hourly_sentiment(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ def start_ingest(
     """Append the clean, labelled records of each new file to the corpus table, exactly once."""
     corpus = labelled_corpus(stream_csv_folder(spark, landing_folder, **options))
     rows = corpus.select("file_id", "user_name", "text", "label")
-    return sinks.start(sinks.appending(rows, folder), folder, interval)
+    return sinks.start(spark, sinks.appending(rows, folder), folder, interval)
 
 
 def read_ingested(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,7 +28,7 @@ def start_running_metrics(
     writer = report.writeStream.outputMode("complete").foreachBatch(
         lambda current, _: write_report(current, sinks.table_folder(folder))
     )
-    return sinks.start(writer, folder, interval)
+    return sinks.start(log.sparkSession, writer, folder, interval)
 
 
 def read_running_metrics(spark: SparkSession, folder: str) -> DataFrame:

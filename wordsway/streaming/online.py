@@ -77,7 +77,8 @@ class OnlineLogistic:
 
     def start(self, posts: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Learn from a stream, going on from where the folder's last query stopped."""
-        return sinks.start(posts.writeStream.foreachBatch(self.learn), self.folder, interval)
+        writer = posts.writeStream.foreachBatch(self.learn)
+        return sinks.start(self.spark, writer, self.folder, interval)
 
     def learn(self, batch: DataFrame, batch_id: int) -> None:
         """Test the current model on a batch, then train on it. A replayed batch is ignored.

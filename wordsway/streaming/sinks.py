@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wordsway.sources.merge_table import MergeTable
 
-_STATE_PACKAGE = "org.apache.spark.sql.execution.streaming.state"
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = {
-    _STATE_PROVIDER: f"{_STATE_PACKAGE}.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -25,7 +28,9 @@ def appending(rows: DataFrame, folder: str) -> DataStreamWriter:
     return rows.writeStream.format("parquet").option("path", table_folder(folder))
 
 
-def merging(rows: DataFrame, table: MergeTable, changes_of) -> DataStreamWriter:
+def merging(
+    rows: DataFrame, table: MergeTable, changes_of: Callable[[DataFrame], DataFrame]
+) -> DataStreamWriter:
     """Commit ``changes_of(batch)`` to a table under the batch's number."""
 
     def commit(batch: DataFrame, batch_id: int) -> None:
@@ -36,30 +41,36 @@ def merging(rows: DataFrame, table: MergeTable, changes_of) -> DataStreamWriter:
     return rows.writeStream.foreachBatch(commit)
 
 
-def start(writer: DataStreamWriter, folder: str, interval: str | None = None) -> StreamingQuery:
+def start(
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    folder: str,
+    interval: str | None = None,
+    large_state: bool = False,
+) -> StreamingQuery:
     """Start from the job's saved progress.
 
     With an ``interval`` such as ``"1 minute"`` the query keeps running. Without one it processes
-    what has arrived and stops, which suits a job that a scheduler starts.
+    what has arrived and stops, which suits a job that a scheduler starts. ``large_state`` keeps
+    the state in RocksDB rather than on the heap, unless the session has chosen a store itself.
     """
+    defaults = dict(_STATE_ON_DISK) if large_state else {}
+    if spark.sparkContext.master.startswith("local"):
+        # Each state partition commits files in every batch, and nothing coalesces them.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start()
+    with _unless_set(spark, defaults):
+        return writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start()
 
 
-def start_with_state_on_disk(
-    rows: DataFrame, writer: DataStreamWriter, folder: str, interval: str | None = None
-) -> StreamingQuery:
-    """Like :func:`start`, with state in RocksDB unless the session has chosen a store itself.
-
-    A copy of a post may arrive any time later, so the keys seen so far can never be forgotten.
-    They are spread over the executors by key and belong on disk rather than on the heap.
-    """
-    conf = rows.sparkSession.conf
-    unset = [key for key in _STATE_ON_DISK if conf.get(key, None) is None]
+@contextmanager
+def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Fill in settings for a block. A query copies the session's settings when it starts."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        conf.set(key, _STATE_ON_DISK[key])
+        spark.conf.set(key, defaults[key])
     try:
-        return start(writer, folder, interval)
+        yield
     finally:
         for key in unset:
-            conf.unset(key)
+            spark.conf.unset(key)
