@@ -18,7 +18,7 @@ def test_a_study_leaves_a_model_that_explains_new_texts(spark, tmp_path):
     texts.write.parquet(f"{tmp_path}/texts")
     paths = [f"{study}/models/Logistic Regression", f"{tmp_path}/texts", f"{tmp_path}/explained"]
     main(["explain", *paths, "--key", "id", "--text", "body"], spark)
-    explained = spark.read.json(f"{tmp_path}/explained").first()
+    explained = spark.read.json(f"{tmp_path}/explained/explanations").first()
     assert explained.prediction == 1 and [pair.token for pair in explained.explanations] == ["good"]
 
 

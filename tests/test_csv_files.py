@@ -92,8 +92,8 @@ def test_validation_counts_every_file(spark, request, data):
 
 
 def test_quarantine_holds_each_faulty_record_with_its_reason(spark, awkward_data, tmp_path):
-    loading.validate_tweet_files(spark, awkward_data, str(tmp_path / "checked"))
-    quarantine = spark.read.parquet(str(tmp_path / "checked" / "quarantined=true"))
+    loading.validate_tweet_files(spark, awkward_data, str(tmp_path))
+    quarantine = spark.read.parquet(str(tmp_path / "checked_records" / "quarantined=true"))
     expected = [
         {"file_id": delivery["file_id"], "record_no": number, "reason": plain_verdict(record)}
         for delivery in table_rows(awkward_data, "tweet_files")

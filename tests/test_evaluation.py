@@ -96,7 +96,8 @@ def test_score_quantiles_have_the_right_ranks(spark, request, data):
 @DATA
 def test_distinct_estimates_are_close(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    estimates = {row.scope: row for row in features.approx_distinct_terms(spark, data_dir).collect()}
+    rows = features.approx_distinct_terms(spark, data_dir).collect()
+    estimates = {row.scope: row for row in rows}
     for scope, labels in {"negative": {0}, "positive": {1}, "all": {0, 1}}.items():
         posts = [post for post in plain_corpus(data_dir) if post["label"] in labels]
         tokens = [token for post in posts for token in post["tokens"]]

@@ -81,7 +81,8 @@ def test_forest_sizes_are_all_measured(spark, medium_data):
 def test_a_well_attested_word_is_stable_and_a_lucky_one_is_not(spark):
     sure = [("good", 1.0), ("bad", 0.0)] * 200
     noise = [(f"word{n}", float(post % 5 < 2 + n % 2)) for n in range(6) for post in range(40)]
-    rows = [(row_id, *post) for row_id, post in enumerate(sure + noise + [("", 0.0), ("", 1.0)] * 50)]
+    wordless = [("", 0.0), ("", 1.0)] * 50
+    rows = [(row_id, *post) for row_id, post in enumerate(sure + noise + wordless)]
     posts = local_frame(spark, rows, "row_id bigint, text string, label double")
     report = term_stability(posts, TextSettings(), resamples=6, k=2).collect()
     first = {row.token: row.stability for row in report if row.rank == 1}

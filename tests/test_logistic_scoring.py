@@ -94,8 +94,10 @@ def test_incomplete_and_unknown_models_are_refused(spark, model, tmp_path):
     with pytest.raises(LookupError, match="previous"):
         load_logistic(spark, str(tmp_path), "previous")
     broken = LogisticModel(model.vocabulary, model.coefficients, intercept="not a number")
-    with pytest.raises(ValueError):
+    with pytest.raises(FileExistsError):
         save_model(spark, broken, str(tmp_path))
+    with pytest.raises(ValueError):
+        save_model(spark, broken, str(tmp_path), overwrite=True)
     with pytest.raises(ValueError, match="not saved completely"):
         load_logistic(spark, str(tmp_path))
 

@@ -158,7 +158,8 @@ def test_the_feed_is_scored_by_the_saved_copy_as_by_the_original(spark, awkward_
     scored = training.train_save_and_score_feed(spark, awkward_data)
     expected = original.score(inputs.current_feed(spark, awkward_data)).select(*scored.columns)
     assert sorted(scored.collect()) == sorted(expected.collect())
-    assert scored.count() == len({row["tweet_id"] for row in table_rows(awkward_data, "tweet_feed")})
+    posts = {row["tweet_id"] for row in table_rows(awkward_data, "tweet_feed")}
+    assert scored.count() == len(posts)
 
 
 def test_training_refuses_an_empty_vocabulary(spark):

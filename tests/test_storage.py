@@ -16,7 +16,8 @@ REPORT_SCHEMA = "rank int, token string, weight double"
 
 
 def test_a_report_survives_its_round_trip_and_replaces_the_last(spark, tmp_path):
-    tokens = ["null", "nan", "007", "1e5", "", None, " x ", 'a,"b"', "c\nd\r\ne", "\\", "#", "مرحبا"]
+    tokens = ["null", "nan", "007", "1e5", "", None, " x ", 'a,"b"']
+    tokens += ["c\nd\r\ne", "\\", "#", "مرحبا"]
     weights = [0.1 + 0.2, None, -1e-300, float("inf")]
     rows = [(rank, token, weights[rank % 4]) for rank, token in enumerate(tokens)]
     report, path = local_frame(spark, rows, REPORT_SCHEMA), str(tmp_path / "report")

@@ -141,5 +141,6 @@ def test_the_online_model_ignores_replays_and_withstands_a_run_of_one_class(
         learner.learn(train.where("bucket > 3500 AND label = 0"), 2)
     learner.learn(train.where("bucket > 3500 AND label = 1"), 3)
     assert learner.saved_batches() == [1, 2, 3]
-    assert learner.history().agg(F.max("posts_seen")).first()[0] == train.where("bucket > 0").count()
+    posts_seen = learner.history().agg(F.max("posts_seen")).first()[0]
+    assert posts_seen == train.where("bucket > 0").count()
     assert evaluate(learner.model().score(heldout)).first().accuracy > 0.77

@@ -46,13 +46,13 @@ def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 def _study(spark: SparkSession, args: argparse.Namespace) -> None:
     stop_words = tuple(args.stop_words.read_text("utf-8").split()) if args.stop_words else None
     text = TextSettings(stop_words, args.max_terms, args.min_posts)
-    csv_options = {
+    dialect = {
         "encoding": args.encoding,
         "escape": ESCAPE_CHARS[args.quote_escape],
         "multiLine": not args.single_line_records,
     }
     settings = StudySettings(text=text)
-    report = run_study_on_files(spark, args.input, args.output, settings, args.resume, **csv_options)
+    report = run_study_on_files(spark, args.input, args.output, settings, args.resume, **dialect)
     report.show(truncate=False)
 
 
@@ -60,7 +60,7 @@ def _explain(spark: SparkSession, args: argparse.Namespace) -> None:
     posts = spread(spark.read.parquet(args.input), args.key).select(args.key, args.text)
     scored = load_logistic(spark, args.model, key=[args.key]).score(posts, args.text)
     columns = [args.key, args.text, "probability", "prediction", *EXPLANATION_COLUMNS]
-    write_explanations(explain_predictions(scored).select(columns), args.output)
+    write_explanations(explain_predictions(scored).select(columns), f"{args.output}/explanations")
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -92,7 +92,7 @@ def _parser() -> argparse.ArgumentParser:
     explain = commands.add_parser("explain", help="explain texts with a saved logistic model")
     explain.add_argument("model", help="the model's folder")
     explain.add_argument("input", help="a Parquet table of texts")
-    explain.add_argument("output", help="the folder for the JSON lines")
+    explain.add_argument("output", help="the JSON lines go to <output>/explanations")
     explain.add_argument("--key", default="row_id", help="a column that identifies a text")
     explain.add_argument("--text", default="text", help="the column of texts")
     explain.set_defaults(action=_explain)

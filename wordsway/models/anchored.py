@@ -2,7 +2,7 @@
 
 Spark ML can only pull coefficients towards zero. Here each pass over the posts is one
 aggregation by term, which gives the gradient and the diagonal of the Hessian. L-BFGS steps scaled
-by that diagonal then need about ten passes.
+by that diagonal then typically need ten to thirty passes.
 
 Weight arrays in this module hold one value per term, followed by the intercept's.
 """
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wordsway.functions.contributions import total
 from wordsway.functions.metrics import log_loss
-from wordsway.functions.shapes import vector_indices, vector_values
+from wordsway.functions.shapes import vector_values
 from wordsway.models.logistic import LogisticModel
 from wordsway.models.training import TrainingSet
 from wordsway.models.vocabulary import scale_vectors
@@ -114,7 +114,7 @@ def fit_anchored(
     pull: float | np.ndarray,
     intercept_pull: float = 0.0,
     tolerance: float = 1e-6,
-    max_passes: int = 100,
+    max_passes: int = 300,
 ) -> AnchoredFit:
     """Minimise mean log loss + Σ ``pull``/2 × (coefficient - its value in ``start``)².
 

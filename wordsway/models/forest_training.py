@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordsway.execution import TooLargeError
@@ -23,7 +23,7 @@ from wordsway.functions.metrics import gini_gain
 from wordsway.functions.sampling import POISSON_CDF, SEED
 from wordsway.models.forest import MAX_FOREST_NODES, ForestModel
 from wordsway.models.training import TrainingSet
-from wordsway.models.tree_arrays import ByTerm, Entries, slices, uniform_draws
+from wordsway.models.tree_arrays import ByTerm, Entries, numbered_repeats, slices, uniform_draws
 from wordsway.models.tree_layout import LEAF, TreeLayout
 
 _FEATURES_PER_TASK = 50_000
@@ -37,8 +37,8 @@ _MAX_DEPTH = 30
 class ForestTrainer:
     """Bootstrapped Gini trees that try a random subset of the terms at each node.
 
-    ``terms_per_node`` defaults to the square root of the vocabulary size. Every threshold
-    between two observed values is tried, and the forest depends on the rows and the seed but not
+    ``terms_per_node`` defaults to the square root of the vocabulary size. Every possible
+    threshold is tried, without binning, and the forest depends on the rows and the seed but not
     on how the rows are partitioned.
     """
 
@@ -69,15 +69,16 @@ class ForestTrainer:
         nodes = roots.assign(node_no=1, term=LEAF, threshold=np.nan)
         for depth in range(self.max_depth + 1):
             if depth:
-                nodes = self._split_level(posts, nodes, depth - 1, len(training.vocabulary))
+                nodes = self._split_level(posts, nodes, depth - 1, training.vocabulary.idf)
             if len(nodes) > MAX_FOREST_NODES:
                 raise TooLargeError(f"The forest outgrew {MAX_FOREST_NODES:,} nodes at {depth=}")
             named = nodes.assign(token=tokens[nodes["term"]]).drop(columns="term")
             yield ForestModel(training.vocabulary, named)
 
     def _split_level(
-        self, posts: DataFrame, nodes: pd.DataFrame, depth: int, width: int
+        self, posts: DataFrame, nodes: pd.DataFrame, depth: int, idf: np.ndarray
     ) -> pd.DataFrame:
+        width = len(idf)
         mixed = (nodes["neg_rows"] > 0) & (nodes["pos_rows"] > 0)
         open_nodes = nodes[mixed & (nodes["node_no"] >= 2**depth)]
         per_node = min(width, self.terms_per_node or math.ceil(math.sqrt(width)))
@@ -85,8 +86,8 @@ class ForestTrainer:
         for start in range(0, len(open_nodes), per_pass):
             group = open_nodes.iloc[start : start + per_pass]
             candidates = self._draw_candidates(group, per_node, width)
-            splits = _best_splits(_value_histogram(posts, nodes, candidates, width))
-            nodes = _with_children(nodes, splits.toArrow().sort_by("node").to_pandas())
+            splits = _best_splits(_right_side_counts(posts, nodes, candidates, idf))
+            nodes = _with_children(nodes, splits.toArrow().sort_by("node").to_pandas(), idf)
         return nodes
 
     def _draw_candidates(self, open_nodes: pd.DataFrame, per_node: int, width: int) -> ByTerm:
@@ -120,63 +121,65 @@ def _root_totals(posts: DataFrame, trees: int) -> DataFrame:
     )
 
 
-def _value_histogram(
-    posts: DataFrame, nodes: pd.DataFrame, candidates: ByTerm, width: int
+def _right_side_counts(
+    posts: DataFrame, nodes: pd.DataFrame, candidates: ByTerm, idf: np.ndarray
 ) -> DataFrame:
-    """Class counts by node, candidate term and non-zero value, beside the node's totals."""
-    router = TreeLayout(nodes, width).router()
+    """For each node and candidate test, the node's class counts and those that would go right.
+
+    A test asks whether a term occurs ``at_least`` so many times, so a post that holds it three
+    times passes three tests. A term of zero IDF has no value to test.
+    """
+    router = TreeLayout(nodes, len(idf)).router()
     tree_no, neg_rows, pos_rows = nodes[["tree_no", "neg_rows", "pos_rows"]].to_numpy(np.int64).T
+    count_per_value = np.divide(1, idf, out=np.zeros(len(idf)), where=idf > 0)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def passed_tests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, cells_per_post=len(tree_no)):
             entries = Entries.of(batch["vector"])
             entry, node = candidates.join(entries.term)
             in_node = router.leaves(entries)[entries.post[entry], router.tree[node]] == node
             entry, node = entry[in_node], node[in_node]
-            key_hash = batch["key_hash"].to_numpy()[entries.post[entry]]
-            label = batch["label"].to_numpy()[entries.post[entry]]
-            copies = np.searchsorted(POISSON_CDF, uniform_draws(key_hash, tree_no[node]))
-            counts = {
-                "node": node,
-                "neg_rows": neg_rows[node],
-                "pos_rows": pos_rows[node],
-                "term": entries.term[entry],
-                "value": entries.value[entry],
-                "neg": copies * (1 - label),
-                "pos": copies * label,
-            }
-            yield pa.record_batch(counts).filter((copies > 0) & (counts["value"] > 0))
+            post, term = entries.post[entry], entries.term[entry]
+            draws = uniform_draws(batch["key_hash"].to_numpy()[post], tree_no[node])
+            copies = np.searchsorted(POISSON_CDF, draws)
+            positive = copies * batch["label"].to_numpy()[post]
+            occurrences = np.rint(entries.value[entry] * count_per_value[term]).astype(np.int64)
+            match, earlier = numbered_repeats(occurrences * (copies > 0))
+            yield pa.record_batch(
+                {
+                    "node": node[match],
+                    "neg_rows": neg_rows[node[match]],
+                    "pos_rows": pos_rows[node[match]],
+                    "term": term[match],
+                    "at_least": earlier + 1,
+                    "neg": (copies - positive)[match],
+                    "pos": positive[match],
+                }
+            )
 
     schema = (
-        "node int, neg_rows bigint, pos_rows bigint, term int, value double, neg bigint, pos bigint"
+        "node int, neg_rows bigint, pos_rows bigint, term int, at_least bigint, neg bigint, "
+        "pos bigint"
     )
     return (
-        posts.mapInArrow(count, schema)
-        .groupBy("node", "neg_rows", "pos_rows", "term", "value")
-        .agg(F.expr("sum(neg) AS neg"), F.expr("sum(pos) AS pos"))
+        posts.mapInArrow(passed_tests, schema)
+        .groupBy("node", "neg_rows", "pos_rows", "term", "at_least")
+        .agg(F.expr("sum(neg) AS right_neg"), F.expr("sum(pos) AS right_pos"))
     )
 
 
-def _best_splits(histogram: DataFrame) -> DataFrame:
-    """Each node's best ``term, threshold`` and the counts going right, if any split gains."""
-    downwards = "OVER (PARTITION BY node, term ORDER BY value DESC)"
-    # A node has one row per candidate term and value, however many posts it holds.
-    splits = histogram.repartition("node").selectExpr(
-        "*",
-        f"(value + lead(value, 1, 0D) {downwards}) / 2 AS threshold",
-        f"sum(neg) {downwards} AS right_neg",
-        f"sum(pos) {downwards} AS right_pos",
-    )
+def _best_splits(tests: DataFrame) -> DataFrame:
+    """Each node's best test and the counts going right, if any test gains anything."""
     return (
-        splits.withColumn("gain", gini_gain())
+        tests.withColumn("gain", gini_gain())
         .where("gain > 0")
         .groupBy("node")
-        .agg(F.expr("min(struct(-gain AS loss, term, threshold, right_neg, right_pos)) AS best"))
+        .agg(F.expr("min(struct(-gain AS loss, term, at_least, right_neg, right_pos)) AS best"))
         .selectExpr("node", "best.*")
     )
 
 
-def _with_children(nodes: pd.DataFrame, splits: pd.DataFrame) -> pd.DataFrame:
+def _with_children(nodes: pd.DataFrame, splits: pd.DataFrame, idf: np.ndarray) -> pd.DataFrame:
     """Record the splits and append their children. Existing nodes keep their rows."""
     splits = splits.set_index("node")
     parents = nodes.loc[splits.index]
@@ -191,5 +194,6 @@ def _with_children(nodes: pd.DataFrame, splits: pd.DataFrame) -> pd.DataFrame:
         pos_rows=splits["right_pos"],
     )
     grown = pd.concat([nodes, left, right], ignore_index=True)
-    grown.loc[splits.index, ["term", "threshold"]] = splits[["term", "threshold"]]
+    grown.loc[splits.index, "term"] = splits["term"]
+    grown.loc[splits.index, "threshold"] = (splits["at_least"] - 0.5) * idf[splits["term"]]
     return grown

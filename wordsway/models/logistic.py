@@ -18,7 +18,7 @@ from wordsway.models.training import TrainingSet
 from wordsway.models.vocabulary import Vocabulary, scale_vectors
 from wordsway.operators.terms import TextSettings, tokenize
 
-_FEATURES_PER_TASK = 250_000
+_FEATURES_PER_TASK = 1_000_000
 
 
 def _with_decision(posts: DataFrame) -> DataFrame:

@@ -32,12 +32,19 @@ _SETTINGS_FILE = "text_settings.json"
 
 
 def save_model(
-    spark: SparkSession, model: LogisticModel | ForestModel, folder: str, name: str = CURRENT
+    spark: SparkSession,
+    model: LogisticModel | ForestModel,
+    folder: str,
+    name: str = CURRENT,
+    overwrite: bool = False,
 ) -> None:
-    """Save a model with all it needs to score raw text, replacing the folder's earlier model.
+    """Save a model with all it needs to score raw text.
 
-    The settings file is emptied first and filled last, so an interrupted save can't be loaded.
+    A folder that already holds a model is refused without ``overwrite``. The settings file is
+    emptied first and filled last, so an interrupted save can't be loaded.
     """
+    if not overwrite and storage.exists(spark, table_path(folder, "saved_terms")):
+        raise FileExistsError(f"{folder} already holds a model")
 
     def write(table: str, rows: DataFrame) -> None:
         write_table(rows.coalesce(1), table_path(folder, table))

@@ -28,6 +28,12 @@ def slices(batches: Iterable, cells_per_post: int) -> Iterator:
             yield batch.slice(start, posts)
 
 
+def numbered_repeats(times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each position of ``times`` that many times, and the number of each repeat from 0."""
+    position = np.repeat(np.arange(len(times)), times)
+    return position, np.arange(len(position)) - (np.cumsum(times) - times)[position]
+
+
 class Entries(NamedTuple):
     """The features of ``posts`` posts, one element per post and term that it holds."""
 
@@ -58,10 +64,9 @@ class ByTerm(NamedTuple):
 
     def join(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every match, as a position in ``terms`` and an item."""
-        sizes = self.starts[terms + 1] - self.starts[terms]
-        entry = np.repeat(np.arange(len(terms)), sizes)
-        shift = self.starts[terms] - (np.cumsum(sizes) - sizes)
-        return entry, self.items[np.arange(len(entry)) + shift[entry]]
+        first = self.starts[terms]
+        entry, nth = numbered_repeats(self.starts[terms + 1] - first)
+        return entry, self.items[first[entry] + nth]
 
 
 class Router(NamedTuple):
@@ -122,7 +127,8 @@ class LeafRules(NamedTuple):
         entry, rule = self.by_term.join(entries.term)
         value = entries.value[entry]
         met = (self.low[rule] < value) & (value <= self.high[rule])
-        cell, cells = entries.post[entry] * self.leaves + self.leaf[rule], entries.posts * self.leaves
+        cell = entries.post[entry] * self.leaves + self.leaf[rule]
+        cells = entries.posts * self.leaves
         supplied = np.bincount(cell[met & self.needs[rule]], minlength=cells)[cell]
         in_reach = supplied == self.needed[rule]
         entry, rule, met, cell = entry[in_reach], rule[in_reach], met[in_reach], cell[in_reach]

@@ -68,7 +68,7 @@ def stream_running_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_online_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn from the training posts batch by batch, and test each saved version on held-out posts."""
+    """Learn from the training posts batch by batch, and test each saved version on the rest."""
     folder = new_work_folder(spark, "online-model")
     train, heldout = inputs.train_and_heldout(spark, data_dir)
     learner = OnlineLogistic(spark, folder, inputs.english_settings(spark, data_dir))

@@ -22,18 +22,22 @@ def read_tweet_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_deliveries(inputs.deliveries(spark, data_dir))
 
 
-def validate_tweet_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def validate_tweet_files(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Quarantine the records that don't fit the schema and count each file's faults."""
     output = output or new_work_folder(spark, "validation")
-    return validate_deliveries(inputs.deliveries(spark, data_dir), output)
+    return validate_deliveries(inputs.deliveries(spark, data_dir), f"{output}/checked_records")
 
 
-def load_labelled_corpus(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def load_labelled_corpus(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store the deliveries' clean, labelled records as a table that is ready for training."""
-    output = output or new_work_folder(spark, "corpus")
+    output = output or new_work_folder(spark, "load")
     records = corpus.select_corpus(read_tweet_files(spark, data_dir).drop("file_id"))
-    table = write_table(corpus.labelled_corpus(records), output)
-    log.info("Kept %d labelled posts in %s", table.count(), output)
+    table = write_table(corpus.labelled_corpus(records), f"{output}/corpus")
+    log.info("Kept %d labelled posts in %s/corpus", table.count(), output)
     return table
 
 

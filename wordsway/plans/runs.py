@@ -28,9 +28,10 @@ def _counts_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluation_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save a CSV report of every run's quality and timings, and return it as read back."""
     output = output or new_work_folder(spark, "evaluation")
-    report = evaluation.with_metrics(_counts_per_run(spark, data_dir))
-    write_report(report.select("run_id", "classifier", "n", *METRICS, *evaluation.TIMINGS), output)
-    return read_report(spark, output, _REPORT_SCHEMA)
+    measured = evaluation.with_metrics(_counts_per_run(spark, data_dir))
+    report = measured.select("run_id", "classifier", "n", *METRICS, *evaluation.TIMINGS)
+    write_report(report, f"{output}/evaluation_results")
+    return read_report(spark, f"{output}/evaluation_results", _REPORT_SCHEMA)
 
 
 def comparison_series(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

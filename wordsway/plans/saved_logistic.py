@@ -25,10 +25,10 @@ def _scored_sample(spark: SparkSession, data_dir: str, posts: int) -> DataFrame:
 
 def _export(scored: DataFrame, output: str | None, single_file: bool) -> DataFrame:
     spark = scored.sparkSession
-    output = output or new_work_folder(spark, "explanations")
+    output = output or new_work_folder(spark, "export")
     explained = explanations.explanation_rows(scored, "row_id", "text")
-    write_explanations(explained, output, single_file)
-    return read_explanations(spark, output, explained.schema)
+    write_explanations(explained, f"{output}/explanations", single_file)
+    return read_explanations(spark, f"{output}/explanations", explained.schema)
 
 
 def score_saved_logistic(spark: SparkSession, data_dir: str) -> DataFrame:

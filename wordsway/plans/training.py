@@ -99,7 +99,7 @@ def forest_top_terms_report(
 def train_and_explain(
     rows: DataFrame, settings: TextSettings, key: str, text_col: str, label_col: str
 ) -> DataFrame:
-    """Train logistic regression on any table of texts labelled 0 or 1, and explain held-out rows."""
+    """Train logistic regression on any table of texts labelled 0 or 1; explain held-out rows."""
     corpus = labelled_corpus(rows.select(key, text_col, label_col), text_col, label_col, (0, 1))
     train, heldout = train_and_test(split_by_key(corpus, key))
     model = fit_text_classifier(train, LogisticTrainer(), settings, key, text_col)

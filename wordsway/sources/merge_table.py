@@ -22,8 +22,8 @@ class _Part(NamedTuple):
 class MergeTable:
     """A table whose rows are ``merge`` applied to every batch committed so far.
 
-    ``merge`` reduces rows to one per key, for example by keeping the highest revision or by
-    summing counts. It must give the same answer however the rows were grouped beforehand.
+    ``merge`` reduces rows of ``schema`` to one per key, for example by keeping the highest revision
+    or by summing counts. It must give the same answer however the rows were grouped beforehand.
 
     A commit writes one new folder and touches no other, so its cost follows the batch and not
     the table, and a failed commit is invisible: only folders with a ``_SUCCESS`` file count.
@@ -59,9 +59,10 @@ class MergeTable:
         tier = 0
         while sum(part.tier == tier for part in live) >= self.fan_in - 1:
             tier += 1
-        absorbed = self._scan([part for part in live if part.tier < tier])
+        if tier:
+            changes = changes.unionByName(self._scan([part for part in live if part.tier < tier]))
         (
-            self.merge(absorbed.unionByName(changes))
+            self.merge(changes)
             .write.mode("overwrite")
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
             .parquet(f"{self.folder}/batch-{batch}-tier-{tier}")

@@ -30,7 +30,11 @@ def mounted_path(spark: SparkSession, path: str) -> str | None:
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     file_system, located = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(located) or ())
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(located))
+    if not paths:
+        return []
+    # Joining the names in the JVM takes one call instead of several per path.
+    return sorted(spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0"))
 
 
 def write_note(spark: SparkSession, path: str, content: dict) -> None:

@@ -29,8 +29,7 @@ _MAX_DAYS = 100_000
 # A post's new text with weight 1 and the text it replaces with weight -1.
 _ADDED_AND_REPLACED_TEXTS = """
 WITH versions AS (
-    SELECT tweet_id, struct(revision, text) AS old, NULL AS new
-    FROM {stored} LEFT SEMI JOIN (SELECT DISTINCT tweet_id FROM {arrivals}) USING (tweet_id)
+    SELECT tweet_id, struct(revision, text) AS old, NULL AS new FROM {stored}
     UNION ALL
     SELECT tweet_id, NULL, struct(revision, text) FROM {arrivals}
 ),

@@ -10,13 +10,28 @@ from wordsway.sources.csv_files import stream_csv_folder
 from wordsway.streaming import sinks
 
 
+def _session_for_many_files(spark: SparkSession) -> SparkSession:
+    """A copy of the session that looks up a batch's files in one task per core, not per file."""
+    session = spark.newSession()
+    cores = spark.sparkContext.defaultParallelism
+    settings = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+    for key, value in (settings | spark.conf.getAll).items():
+        if session.conf.isModifiable(key) or not key.startswith("spark."):
+            session.conf.set(key, value)
+    return session
+
+
 def start_ingest(
     spark: SparkSession, landing_folder: str, folder: str, interval: str | None = None, **options
 ) -> StreamingQuery:
-    """Append the clean, labelled records of each new file to the corpus table, exactly once."""
-    corpus = labelled_corpus(stream_csv_folder(spark, landing_folder, **options))
+    """Append the clean, labelled records of each new file to the corpus table, exactly once.
+
+    The query runs in a session of its own, so ``spark.streams`` doesn't list it.
+    """
+    session = _session_for_many_files(spark)
+    corpus = labelled_corpus(stream_csv_folder(session, landing_folder, **options))
     rows = corpus.select("file_id", "user_name", "text", "label")
-    return sinks.start(spark, sinks.appending(rows, folder), folder, interval)
+    return sinks.start(session, sinks.appending(rows, folder), folder, interval)
 
 
 def read_ingested(spark: SparkSession, folder: str) -> DataFrame:

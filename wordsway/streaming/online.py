@@ -178,7 +178,7 @@ class OnlineLogistic:
     def _save(self, batch_id: int, belief: _Belief, tested: dict) -> None:
         """The summary is written last and marks the version as complete."""
         version, vocabulary = self._version(batch_id), belief.model.vocabulary
-        save_model(self.spark, belief.model, version)
+        save_model(self.spark, belief.model, version, overwrite=True)
         evidence = vocabulary.table(self.spark, evidence=belief.evidence[:-1])
         evidence.coalesce(1).write.parquet(f"{version}/evidence", mode="overwrite")
         summary = {

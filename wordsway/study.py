@@ -222,7 +222,7 @@ class _Study:
             started = time.perf_counter()
             model = trainer.fit(training)
             fit_seconds = time.perf_counter() - started
-            save_model(self._spark, model, path)
+            save_model(self._spark, model, path, overwrite=True)
             return {"train_seconds": self._vocabulary_seconds + training.seconds + fit_seconds}
 
         name = f"models/{trainer.name}"
