@@ -2,24 +2,26 @@
 
 import math
 import random
+import subprocess
+import sys
 from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import cloudpickle
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, plain_corpus, plain_tokens, rows_of, table_rows
 from wordsway.execution import local_frame
-from wordsway.functions.sampling import POISSON_CDF
 from wordsway.models import forest_training
 from wordsway.models.forest import ForestModel
 from wordsway.models.forest_training import ForestTrainer
 from wordsway.models.store import load_forest, save_model
 from wordsway.models.training import fit_text_classifier, training_set
-from wordsway.models.tree_arrays import uniform_draws
+from wordsway.models.tree_arrays import LeafRules, Router, Slicer, bootstrap_copies
 from wordsway.models.vocabulary import Vocabulary
 from wordsway.operators.evaluation import evaluate
 from wordsway.operators.importance import forest_importances
@@ -108,6 +110,12 @@ def test_a_tree_with_a_missing_child_is_rejected(spark):
         forest.score(local_frame(spark, ["a"], "text string"))
 
 
+def test_task_code_loads_where_the_package_is_not_installed(tmp_path):
+    script = "import pickle, sys; sys.modules['wordsway'] = None; pickle.load(sys.stdin.buffer)"
+    shipped = cloudpickle.dumps((Router, LeafRules, Slicer, bootstrap_copies))
+    subprocess.run([sys.executable, "-c", script], input=shipped, cwd=tmp_path, check=True)
+
+
 @pytest.fixture(scope="module")
 def noisy_posts(spark):
     rng, rows = random.Random(3), []
@@ -146,13 +154,13 @@ def test_every_node_counts_its_sample_and_takes_the_best_split(noisy_posts):
         check(tree, 2 * number + 1, weights * ~goes_left)
 
     for tree in range(trainer.trees):
-        draws = uniform_draws(np.array(hashes), np.array([tree]))
-        check(tree, 1, np.searchsorted(POISSON_CDF, draws))
+        check(tree, 1, bootstrap_copies(np.array(hashes), np.array([tree])))
 
 
-def test_bootstrap_draws_are_uniform_and_independent_between_trees():
-    draws = uniform_draws(np.arange(-25_000, 25_000)[:, None], np.arange(4))
-    assert draws.mean(axis=0) == pytest.approx(0.5, abs=0.01)
+def test_bootstrap_draws_are_poisson_and_independent_between_trees():
+    draws = bootstrap_copies(np.arange(-100_000, 100_000)[:, None], np.arange(4))
+    assert draws.mean(axis=0) == pytest.approx(1, abs=0.01)
+    assert (draws == 0).mean(axis=0) == pytest.approx(math.exp(-1), abs=0.005)
     assert np.corrcoef(draws.T) == pytest.approx(np.eye(4), abs=0.02)
 
 

@@ -67,6 +67,24 @@ def test_running_metrics_survive_replayed_batches(spark, awkward_data, tmp_path)
     assert_same_rows(rows_of(monitoring.read_running_metrics(spark, folder)), expected)
 
 
+def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(spark, awkward_data, tmp_path):
+    inbox, folder = str(tmp_path / "inbox"), str(tmp_path / "job")
+    copies = spark.range(50_000, numPartitions=2).selectExpr(
+        "7L AS tweet_id", "1 AS revision", "'good day' AS text"
+    )
+    copies.write.parquet(inbox)
+    stream = spark.readStream.schema(copies.schema).parquet(inbox)
+    query = feed.start_explaining(stream, load_logistic(spark, awkward_data), folder, "1 second")
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    (state,) = query.recentProgress[0].stateOperators
+    assert state.numRowsTotal == 1 and state.customMetrics["numDroppedDuplicateRows"] < 10
+    assert feed.read_feed_explanations(spark, folder).count() == 1
+
+
 @pytest.mark.parametrize("values", [[], [None, 3, 3, 3], [None, *range(30)]])
 def test_waves_hold_every_row_once(spark, values):
     rows = local_frame(spark, [(value,) for value in values], "at bigint")

@@ -105,10 +105,12 @@ def test_features_equal_those_of_the_stock_stages(spark, small_data):
     assert_same_rows(rows_of(ours), expected)
 
 
-def test_vocabulary_does_not_depend_on_partitioning(spark, small_data):
+def test_vocabulary_does_not_depend_on_partitioning(spark, small_data, monkeypatch):
     corpus, settings = inputs.corpus(spark, small_data), TextSettings(max_terms=120)
     whole, scattered = (Vocabulary.fit(corpus.repartition(n), settings) for n in (1, 7))
     assert len(whole) == 120 and whole.tokens == scattered.tokens
+    monkeypatch.setattr("wordsway.operators.terms._MAX_MERGED_TERMS", 400)
+    assert Vocabulary.fit(corpus, settings).tokens == whole.tokens
 
 
 def test_the_feature_table_has_a_row_for_every_post(spark, awkward_data, tmp_path):

@@ -42,6 +42,12 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session's shuffles start with."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _row_groups(spark: SparkSession, parquet_file: str) -> int:
     jvm = spark._jvm
     path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(parquet_file))

@@ -28,7 +28,7 @@ log = logging.getLogger(__name__)
 _FEATURES_PER_TASK = 50_000
 _REMEMBERED_STEPS = 10
 _SUFFICIENT_DECREASE = 1e-4
-_MIN_CURVATURE = 1e-12
+_NEGLIGIBLE = 1e-12
 
 
 class AnchoredFit(NamedTuple):
@@ -102,7 +102,7 @@ def _descent_step(path: list[_Point], pull: np.ndarray) -> np.ndarray:
     for move, change in reversed(moves):
         factors.append(move @ step / (move @ change))
         step = step - factors[-1] * change
-    step = step / np.maximum(path[-1].curvature + pull, _MIN_CURVATURE)
+    step = step / np.maximum(path[-1].curvature + pull, _NEGLIGIBLE)
     for move, change in moves:
         step = step + (factors.pop() - change @ step / (move @ change)) * move
     return step
@@ -129,7 +129,8 @@ def fit_anchored(
     for _ in range(max_passes):
         here, step = path[-1], _descent_step(path, pulls)
         slope = here.gradient @ step
-        if -slope / 2 < tolerance:
+        # Even a loose tolerance takes one step, or a stream of small batches would learn nothing.
+        if -slope / 2 < (tolerance if len(path) > 1 else _NEGLIGIBLE):
             break
         trial = _measure(training, here.weights + length * step, anchor, pulls)
         if trial.objective <= here.objective + _SUFFICIENT_DECREASE * length * slope:

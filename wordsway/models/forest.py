@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wordsway.models.tree_arrays import Entries, slices
 from wordsway.models.tree_layout import TreeLayout
 from wordsway.models.vocabulary import Vocabulary
 
@@ -53,14 +52,12 @@ class ForestModel:
 
     def score_tokens(self, tokenized: DataFrame) -> DataFrame:
         """Add ``probability`` and ``prediction`` to rows with ``tokens``."""
-        router, share = self._layout.router(), self._layout.share
+        router, slicer, share = self._layout.router(), self._layout.slicer(), self._layout.share
 
         @F.arrow_udf("double")
         def mean_leaf_share(vectors: pa.Array) -> pa.Array:
-            parts = [
-                pa.array(share[router.leaves(Entries.of(part))].mean(axis=1))
-                for part in slices([vectors], cells_per_post=len(share))
-            ]
+            slices = slicer.cut([pa.record_batch({"vector": vectors})])
+            parts = [share[router.leaves(entries)].mean(axis=1) for _, entries in slices]
             return pa.chunked_array(parts, pa.float64()).combine_chunks()
 
         return (
@@ -81,11 +78,11 @@ class ForestModel:
         - ``shapley_value``: the word's exact Shapley share of the distance from an empty text.
         """
         router, rules, share = self._layout.router(), self._layout.leaf_rules(), self._layout.share
+        slicer = self._layout.slicer(rules.leaves, rules.by_term.sizes())
         tokens = pa.array(self._tested_terms.tokens, pa.string())
 
         def attribute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in slices(batches, cells_per_post=len(rules.leaf) + len(share)):
-                entries = Entries.of(batch["_vector"])
+            for batch, entries in slicer.cut(batches):
                 probability = share[router.leaves(entries)].mean(axis=1)
                 yield pa.record_batch(
                     {
@@ -98,7 +95,7 @@ class ForestModel:
 
         vectors = self._tested_terms.vectorize(self.vocabulary.tokenize(posts, text_col))
         schema = StructType([*posts.select(*keep).schema, *StructType.fromDDL(_EFFECTS_SCHEMA)])
-        return vectors.select(*keep, F.unwrap_udt("tfidf").alias("_vector")).mapInArrow(
+        return vectors.select(*keep, F.unwrap_udt("tfidf").alias("vector")).mapInArrow(
             attribute, schema
         )
 

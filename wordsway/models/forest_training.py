@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 
 from wordsway.execution import TooLargeError
 from wordsway.functions.metrics import gini_gain
-from wordsway.functions.sampling import POISSON_CDF, SEED
+from wordsway.functions.sampling import SEED
 from wordsway.models.forest import MAX_FOREST_NODES, ForestModel
 from wordsway.models.training import TrainingSet
-from wordsway.models.tree_arrays import ByTerm, Entries, numbered_repeats, slices, uniform_draws
+from wordsway.models.tree_arrays import ByTerm, bootstrap_copies, numbered_repeats
 from wordsway.models.tree_layout import LEAF, TreeLayout
 
 _FEATURES_PER_TASK = 50_000
@@ -104,13 +104,14 @@ def _root_totals(posts: DataFrame, trees: int) -> DataFrame:
     """The class counts of each tree's bootstrap sample. An empty sample gives no tree."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree_no = np.arange(trees)
-        for batch in slices(batches, cells_per_post=trees):
+        tree_no, neg, pos = np.arange(trees), np.zeros(trees, np.int64), np.zeros(trees, np.int64)
+        for batch in batches:
             key_hash, label = batch["key_hash"].to_numpy(), batch["label"].to_numpy()
-            copies = np.searchsorted(POISSON_CDF, uniform_draws(key_hash[:, None], tree_no))
-            yield pa.record_batch(
-                {"tree_no": tree_no, "neg": (1 - label) @ copies, "pos": label @ copies}
-            )
+            for tree in range(trees):
+                copies = bootstrap_copies(key_hash, tree_no[tree : tree + 1])
+                neg[tree] += copies @ (1 - label)
+                pos[tree] += copies @ label
+        yield pa.record_batch({"tree_no": tree_no, "neg": neg, "pos": pos})
 
     return (
         posts.select("key_hash", "label")
@@ -129,19 +130,18 @@ def _right_side_counts(
     A test asks whether a term occurs ``at_least`` so many times, so a post that holds it three
     times passes three tests. A term of zero IDF has no value to test.
     """
-    router = TreeLayout(nodes, len(idf)).router()
+    layout = TreeLayout(nodes, len(idf))
+    router, slicer = layout.router(), layout.slicer(cells_per_term=candidates.sizes())
     tree_no, neg_rows, pos_rows = nodes[["tree_no", "neg_rows", "pos_rows"]].to_numpy(np.int64).T
     count_per_value = np.divide(1, idf, out=np.zeros(len(idf)), where=idf > 0)
 
     def passed_tests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, cells_per_post=len(tree_no)):
-            entries = Entries.of(batch["vector"])
+        for batch, entries in slicer.cut(batches):
             entry, node = candidates.join(entries.term)
             in_node = router.leaves(entries)[entries.post[entry], router.tree[node]] == node
             entry, node = entry[in_node], node[in_node]
             post, term = entries.post[entry], entries.term[entry]
-            draws = uniform_draws(batch["key_hash"].to_numpy()[post], tree_no[node])
-            copies = np.searchsorted(POISSON_CDF, draws)
+            copies = bootstrap_copies(batch["key_hash"].to_numpy()[post], tree_no[node])
             positive = copies * batch["label"].to_numpy()[post]
             occurrences = np.rint(entries.value[entry] * count_per_value[term]).astype(np.int64)
             match, earlier = numbered_repeats(occurrences * (copies > 0))

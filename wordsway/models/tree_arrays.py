@@ -14,18 +14,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
+from wordsway.functions.sampling import POISSON_CDF
+
 # Tasks receive this module with their closure, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_CELLS_PER_SLICE = 8_000_000
-
-
-def slices(batches: Iterable, cells_per_post: int) -> Iterator:
-    """Cut Arrow batches so that the work arrays of a slice have a bounded size."""
-    posts = max(1, _CELLS_PER_SLICE // max(1, cells_per_post))
-    for batch in batches:
-        for start in range(0, len(batch), posts):
-            yield batch.slice(start, posts)
+_CELLS_PER_SLICE = 500_000
 
 
 def numbered_repeats(times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -50,6 +44,26 @@ class Entries(NamedTuple):
         return cls(len(vectors), post, indices.flatten().to_numpy(), values)
 
 
+class Slicer(NamedTuple):
+    """Cuts Arrow batches so that work arrays stay small, however long the texts are.
+
+    A post needs ``cells_per_post`` array elements, and ``cells_per_term`` more for each term.
+    """
+
+    cells_per_post: int
+    cells_per_term: np.ndarray
+
+    def cut(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Entries]]:
+        """Each slice with the entries of its ``vector`` column."""
+        for batch in batches:
+            whole = Entries.of(batch["vector"])
+            cells = np.bincount(whole.post, self.cells_per_term[whole.term], whole.posts)
+            slice_of_post = np.cumsum(cells + self.cells_per_post) // _CELLS_PER_SLICE
+            _, starts, sizes = np.unique(slice_of_post, return_index=True, return_counts=True)
+            for part in map(batch.slice, starts, sizes):
+                yield part, Entries.of(part["vector"])
+
+
 class ByTerm(NamedTuple):
     """An index from a term to the items that mention it. Items of term -1 are left out."""
 
@@ -62,6 +76,10 @@ class ByTerm(NamedTuple):
         items = np.argsort(terms, kind="stable")[np.count_nonzero(terms < 0) :]
         return cls(items, np.searchsorted(terms[items], np.arange(width + 1)).astype(np.int32))
 
+    def sizes(self) -> np.ndarray:
+        """How many items each term has."""
+        return np.diff(self.starts)
+
     def join(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every match, as a position in ``terms`` and an item."""
         first = self.starts[terms]
@@ -130,7 +148,7 @@ class LeafRules(NamedTuple):
         cell = entries.post[entry] * self.leaves + self.leaf[rule]
         cells = entries.posts * self.leaves
         supplied = np.bincount(cell[met & self.needs[rule]], minlength=cells)[cell]
-        in_reach = supplied == self.needed[rule]
+        in_reach = np.flatnonzero(supplied == self.needed[rule])
         entry, rule, met, cell = entry[in_reach], rule[in_reach], met[in_reach], cell[in_reach]
 
         broken = np.bincount(cell[~met], minlength=cells)[cell]
@@ -150,9 +168,9 @@ class LeafRules(NamedTuple):
         }
 
 
-def uniform_draws(key_hashes: np.ndarray, streams: np.ndarray) -> np.ndarray:
-    """A number in [0, 1] for each key and stream, from the SplitMix64 generator."""
-    state = key_hashes.astype(np.uint64) + streams.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+def bootstrap_copies(key_hashes: np.ndarray, trees: np.ndarray) -> np.ndarray:
+    """How often a post is in a tree's sample: a Poisson draw from the SplitMix64 generator."""
+    state = key_hashes.astype(np.uint64) + trees.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     state = (state ^ state >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
     state = (state ^ state >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
-    return (state ^ state >> np.uint64(31)) / 2.0**64
+    return np.searchsorted(POISSON_CDF, (state ^ state >> np.uint64(31)) / 2.0**64)

@@ -7,7 +7,7 @@ import math
 import numpy as np
 import pandas as pd
 
-from wordsway.models.tree_arrays import ByTerm, LeafRules, Router
+from wordsway.models.tree_arrays import ByTerm, LeafRules, Router, Slicer
 
 LEAF = -1
 
@@ -64,6 +64,11 @@ class TreeLayout:
             levels.insert(0, ByTerm(inner[index.items], index.starts))
         return Router(self.roots, levels, self.tree, self.threshold, idle_leaf, turn_leaf)
 
+    def slicer(self, cells_per_post: int = 0, cells_per_term: np.ndarray | int = 0) -> Slicer:
+        """A slicer that allows for the router's work arrays and for the given further ones."""
+        tests = np.bincount(self.term[self.term != LEAF], minlength=self.width)
+        return Slicer(len(self.roots) + cells_per_post, tests + cells_per_term)
+
     def leaf_rules(self) -> LeafRules:
         """The arrays that attribute a prediction to terms."""
         rules = (

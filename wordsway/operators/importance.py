@@ -30,15 +30,17 @@ def forest_importances(nodes: DataFrame, terms: DataFrame) -> DataFrame:
     Shares are taken within each tree and averaged over the trees that gained anything, so they
     sum to 1. They say how much a term is used, not which class it favours.
     """
-    right_children = nodes.where(F.col("node_no") % 2 == 1).select(
+    splits = nodes.where(F.col("token").isNotNull()).withColumn(
+        "right_child", 2 * F.col("node_no") + 1
+    )
+    children = nodes.select(
         "tree_no",
-        F.shiftright("node_no", 1).alias("node_no"),
+        F.col("node_no").alias("right_child"),
         F.col("neg_rows").alias("right_neg"),
         F.col("pos_rows").alias("right_pos"),
     )
     gains = (
-        nodes.where(F.col("token").isNotNull())
-        .join(right_children, ["tree_no", "node_no"])
+        splits.join(children, ["tree_no", "right_child"])
         .select("tree_no", "token", gini_gain().alias("gain"))
         .where(F.col("gain") > 0)
     )

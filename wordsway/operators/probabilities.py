@@ -11,6 +11,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wordsway.execution import shuffle_partitions
 from wordsway.functions.metrics import CLASSES, weighted_metrics
 from wordsway.functions.shapes import rows_of
 
@@ -97,7 +98,7 @@ def ranking_quality(predictions: DataFrame, run_col: str, ranges: int | None = N
     Tied probabilities count half in the area. ``ranges`` is the number of tasks that may share
     one run, by default four per shuffle partition; it has no effect on the result.
     """
-    ranges = ranges or 4 * int(predictions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = ranges or 4 * shuffle_partitions(predictions.sparkSession)
     scores = _class_counts(_usable(predictions), run_col, "probability")
     pos, neg, pos_from, neg_from = map(F.col, ("pos", "neg", "pos_from", "neg_from"))
     ordered_pairs = F.sum(neg * (pos_from - pos / 2))

@@ -103,7 +103,8 @@ def unknown_terms(posts: DataFrame, known: DataFrame, min_posts: int = 5) -> Dat
     )
     counts_post = F.col("position") < F.col("boundary")
     return (
-        occurrences.groupBy("token", "user_name")
+        occurrences.join(known, "token", "left_anti")
+        .groupBy("token", "user_name")
         .agg(
             F.count_if(counts_post).alias("posts"),
             F.count_if(~counts_post).alias("occurrences"),
@@ -117,7 +118,6 @@ def unknown_terms(posts: DataFrame, known: DataFrame, min_posts: int = 5) -> Dat
             F.min("posted_at").alias("first_posted_at"),
         )
         .where(F.col("posts") >= min_posts)
-        .join(known, "token", "left_anti")
     )
 
 

@@ -9,10 +9,12 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wordsway.execution import shuffle_partitions
 from wordsway.functions.text import TOKEN_CHARS, is_one_of, tokens_of, without_words
 from wordsway.operators.ranking import head
 
 STATISTICS_SCHEMA = "token string, term_count bigint, doc_freq bigint"
+_MAX_MERGED_TERMS = 16_000_000
 
 
 def english_stop_words() -> tuple[str, ...]:
@@ -109,11 +111,16 @@ def select_vocabulary(statistics: DataFrame, settings: TextSettings) -> DataFram
     """
     is_total = F.col("token").isNull()
     eligible = (F.col("doc_freq") >= settings.min_posts) & ~is_one_of("token", settings.stop_list())
+    candidates = statistics.where(is_total | eligible)
+    # One task merges every partition's best terms, so there mustn't be too many partitions.
+    most_partitions = max(1, _MAX_MERGED_TERMS // (settings.max_terms + 1))
+    if shuffle_partitions(statistics.sparkSession) > most_partitions:
+        candidates = candidates.repartition(most_partitions, "token")
     total_first = [is_total.desc(), F.desc("term_count"), F.asc("token")]
     in_order = Window.orderBy(*total_first)
     posts = F.first("doc_freq").over(in_order)
     return (
-        head(statistics.where(is_total | eligible), settings.max_terms + 1, total_first)
+        head(candidates, settings.max_terms + 1, total_first)
         .select(
             "token",
             (F.row_number().over(in_order) - 2).alias("term_index"),
