@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordsway.functions.metrics import gini_gain, ratio
+from wordsway.functions.metrics import gini_gain
 from wordsway.operators.ranking import top_ranked
 
 
@@ -44,12 +44,11 @@ def forest_importances(nodes: DataFrame, terms: DataFrame) -> DataFrame:
         .select("tree_no", "token", gini_gain().alias("gain"))
         .where(F.col("gain") > 0)
     )
-    shares = (
+    # Both windows range over the model's own rows, whatever the size of the corpus.
+    importances = (
         gains.withColumn("share", F.col("gain") / F.sum("gain").over(Window.partitionBy("tree_no")))
         .groupBy("token")
-        .agg(F.sum("share").alias("shares"))
-    )
-    gaining_trees = gains.select(F.count_distinct("tree_no")).scalar()
-    return terms.join(shares, "token", "left").select(
-        "token", ratio(F.col("shares"), gaining_trees).alias("importance")
+        .agg(F.sum("share").alias("share"))
+        .withColumn("importance", F.col("share") / F.sum("share").over(Window.partitionBy()))
     )
+    return terms.join(importances, "token", "left").select("token", "importance").fillna(0)
