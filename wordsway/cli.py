@@ -11,8 +11,10 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from wordsway.execution import spread
+from wordsway.models.forest_training import ForestTrainer
+from wordsway.models.logistic import LogisticTrainer
 from wordsway.models.store import load_logistic
-from wordsway.operators.explanations import EXPLANATION_COLUMNS, explain_predictions
+from wordsway.operators.explanations import EXPLANATION_COLUMNS, explain_predictions, preview
 from wordsway.operators.terms import TextSettings
 from wordsway.plans import (
     backfills,
@@ -27,7 +29,7 @@ from wordsway.plans import (
 from wordsway.session import build_session
 from wordsway.sources.csv_files import BACKSLASH, ESCAPE_CHARS, UTF_8
 from wordsway.sources.reports import write_explanations
-from wordsway.study import StudySettings, run_study_on_files
+from wordsway.study import StudySettings, read_outputs, run_study_on_files
 
 _JOB_MODULES = (studies, loading, features, training, saved_logistic, saved_forest, runs, backfills)
 
@@ -45,15 +47,19 @@ def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _study(spark: SparkSession, args: argparse.Namespace) -> None:
     stop_words = tuple(args.stop_words.read_text("utf-8").split()) if args.stop_words else None
-    text = TextSettings(stop_words, args.max_terms, args.min_posts)
+    settings = StudySettings(
+        TextSettings(stop_words, args.max_terms, args.min_posts),
+        LogisticTrainer(args.max_iterations, l2=args.l2),
+        ForestTrainer(args.trees, args.max_depth),
+    )
     dialect = {
         "encoding": args.encoding,
         "escape": ESCAPE_CHARS[args.quote_escape],
         "multiLine": not args.single_line_records,
     }
-    settings = StudySettings(text=text)
     report = run_study_on_files(spark, args.input, args.output, settings, args.resume, **dialect)
     report.show(truncate=False)
+    preview(read_outputs(spark, args.output)["explanations"], "row_id").show(5, truncate=False)
 
 
 def _explain(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -87,6 +93,10 @@ def _parser() -> argparse.ArgumentParser:
     study.add_argument("--stop-words", type=Path, help="a local file of words (default: English)")
     study.add_argument("--max-terms", type=int, default=TextSettings.max_terms)
     study.add_argument("--min-posts", type=int, default=TextSettings.min_posts)
+    study.add_argument("--max-iterations", type=int, default=LogisticTrainer.max_iterations)
+    study.add_argument("--l2", type=float, default=LogisticTrainer.l2, help="the ridge penalty")
+    study.add_argument("--trees", type=int, default=ForestTrainer.trees)
+    study.add_argument("--max-depth", type=int, default=ForestTrainer.max_depth)
     study.set_defaults(action=_study)
 
     explain = commands.add_parser("explain", help="explain texts with a saved logistic model")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 CLASSES = (0, 1)
 CELLS = {(0, 0): "tn", (0, 1): "fp", (1, 0): "fn", (1, 1): "tp"}
 METRICS = ("accuracy", "precision", "recall", "f1")
+_COUNTED_ROWS = "tn + fp + fn + tp"
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:
@@ -17,37 +18,45 @@ def ratio(numerator: Column, denominator: Column) -> Column:
 
 def counted_rows() -> Column:
     """The rows in all four cells."""
-    return F.col("tn") + F.col("fp") + F.col("fn") + F.col("tp")
+    return F.expr(_COUNTED_ROWS)
 
 
-def class_metrics(label: int) -> dict[str, Column]:
-    """Counts, precision, recall and F1 of one class, by column name."""
-    correct = F.col(CELLS[label, label])
-    support = correct + F.col(CELLS[label, 1 - label])
-    predicted = correct + F.col(CELLS[1 - label, label])
+def accuracy() -> Column:
+    """The share of rows predicted right; null without rows."""
+    return F.expr(f"try_divide(tn + tp, {_COUNTED_ROWS})")
+
+
+def _class_formulas(label: int) -> dict[str, str]:
+    correct = CELLS[label, label]
+    support = f"({correct} + {CELLS[label, 1 - label]})"
+    predicted = f"({correct} + {CELLS[1 - label, label]})"
     return {
         "support": support,
         "predicted": predicted,
         "correct": correct,
-        "precision": ratio(correct, predicted),
-        "recall": ratio(correct, support),
-        "f1": ratio(2 * correct, support + predicted),
+        "precision": f"zeroifnull(try_divide({correct}, {predicted}))",
+        "recall": f"zeroifnull(try_divide({correct}, {support}))",
+        "f1": f"zeroifnull(try_divide(2 * {correct}, {support} + {predicted}))",
     }
 
 
+def class_metrics(label: int) -> dict[str, Column]:
+    """Counts, precision, recall and F1 of one class, by column name. 0/0 counts as 0."""
+    return {name: F.expr(formula) for name, formula in _class_formulas(label).items()}
+
+
 def weighted_metrics() -> dict[str, Column]:
     """Accuracy, and precision, recall and F1 weighted by class size. All are null without rows."""
-    classes = [class_metrics(label) for label in CLASSES]
 
     def weighted(name: str) -> Column:
-        return F.try_divide(sum(each["support"] * each[name] for each in classes), counted_rows())
+        terms = [f"{each['support']} * {each[name]}" for each in map(_class_formulas, CLASSES)]
+        return F.expr(f"try_divide({' + '.join(terms)}, {_COUNTED_ROWS})")
 
-    # Weighting recall by class size cancels its denominator, which leaves accuracy.
-    accuracy = F.try_divide(F.col("tn") + F.col("tp"), counted_rows())
     return {
-        "accuracy": accuracy,
+        "accuracy": accuracy(),
         "precision": weighted("precision"),
-        "recall": accuracy,
+        # Weighting recall by class size cancels its denominator, which leaves accuracy.
+        "recall": accuracy(),
         "f1": weighted("f1"),
     }
 

@@ -36,4 +36,4 @@ def uniform_draw(key: str, seed: int = SEED) -> Column:
 def bootstrap_count(key: str, seed: int = SEED) -> Column:
     """How often a row occurs in a resample drawn with replacement: Poisson with mean 1."""
     draw = uniform_draw(key, seed)
-    return sum((draw >= bound).cast("int") for bound in POISSON_CDF)
+    return F.size(F.filter(F.lit(list(POISSON_CDF)), lambda bound: bound <= draw))

@@ -32,7 +32,7 @@ def confusion_counts(
 ) -> DataFrame:
     """``tn, fp, fn, tp`` per group, and as ``skipped`` the rows that fit none of them."""
     cells = [
-        F.count_if((F.col(label_col) == label) & (F.col(prediction_col) == predicted)).alias(name)
+        F.expr(f"count_if(`{label_col}` = {label} AND `{prediction_col}` = {predicted}) AS {name}")
         for (label, predicted), name in CELLS.items()
     ]
     counts = predictions.groupBy(*by).agg(*cells, F.count("*").alias("skipped"))

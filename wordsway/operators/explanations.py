@@ -40,9 +40,9 @@ def explanation_rows(scored: DataFrame, *keep: str) -> DataFrame:
     return explain_predictions(scored).select(*keep, "label", "prediction", *EXPLANATION_COLUMNS)
 
 
-def preview(scored: DataFrame, key: str, text_col: str = "text", width: int = 120) -> DataFrame:
-    """A short form for display. The whole text is explained; only what is shown is cut."""
-    return explain_predictions(scored).select(
+def preview(explained: DataFrame, key: str, text_col: str = "text", width: int = 120) -> DataFrame:
+    """A short form of explained rows for display. The lists still stand for the whole text."""
+    return explained.select(
         key,
         snippet(text_col, width).alias("snippet"),
         F.col("prediction").cast("int"),

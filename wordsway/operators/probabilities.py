@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordsway.execution import shuffle_partitions
-from wordsway.functions.metrics import CLASSES, weighted_metrics
+from wordsway.functions.metrics import CLASSES, accuracy
 from wordsway.functions.shapes import rows_of
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
@@ -56,12 +56,7 @@ def sweep_thresholds(predictions: DataFrame, run_col: str) -> DataFrame:
         (F.sum(neg).over(run) - F.sum(neg).over(so_far)).alias("fp"),
         F.sum(pos).over(so_far).alias("fn"),
         F.sum(neg).over(so_far).alias("tn"),
-    ).withColumns(
-        {
-            "accuracy": weighted_metrics()["accuracy"],
-            "is_best": F.row_number().over(best_first) == 1,
-        }
-    )
+    ).withColumns({"accuracy": accuracy(), "is_best": F.row_number().over(best_first) == 1})
 
 
 def _with_counts_at_or_above(scores: DataFrame, run_col: str, ranges: int) -> DataFrame:

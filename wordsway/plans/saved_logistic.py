@@ -59,7 +59,8 @@ def explanation_sample_export(
 
 def explanation_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five explained posts in short form."""
-    return explanations.preview(_scored_sample(spark, data_dir, 5), "row_id")
+    explained = explanations.explain_predictions(_scored_sample(spark, data_dir, 5))
+    return explanations.preview(explained, "row_id")
 
 
 def prediction_flip_terms(spark: SparkSession, data_dir: str) -> DataFrame:
