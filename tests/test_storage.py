@@ -10,6 +10,7 @@ from wordsway.operators.terms import STATISTICS_SCHEMA, sum_statistics
 from wordsway.plans import saved_logistic
 from wordsway.sources import storage
 from wordsway.sources.merge_table import MergeTable
+from wordsway.sources.progress import OutputFolder
 from wordsway.sources.reports import read_report, write_report
 
 REPORT_SCHEMA = "rank int, token string, weight double"
@@ -86,3 +87,17 @@ def test_a_half_written_note_reads_as_missing(spark, tmp_path):
     assert storage.read_note(spark, str(tmp_path / "cut.json")) is None
     storage.write_note(spark, str(tmp_path / "whole.json"), {"word": "café"})
     assert storage.read_note(spark, str(tmp_path / "whole.json")) == {"word": "café"}
+
+
+def test_rewriting_an_output_also_rewrites_what_was_made_from_it(spark, tmp_path):
+    def sitting(resume: bool) -> list[str]:
+        outputs, written = OutputFolder(spark, str(tmp_path), "same", resume), []
+        for name, *made_from in (["model"], ["report", "model"], ["unrelated"]):
+            outputs.produce(name, written.append, *made_from)
+        return [path.rpartition("/")[2] for path in written]
+
+    assert sitting(resume=True) == ["model", "report", "unrelated"]
+    assert sitting(resume=True) == []
+    (tmp_path / "model" / "_finished.json").unlink()
+    assert sitting(resume=True) == ["model", "report"]
+    assert sitting(resume=False) == ["model", "report", "unrelated"]

@@ -17,9 +17,9 @@ log = logging.getLogger(__name__)
 class OutputFolder:
     """A folder of named outputs, each of which gets a marker once it is written completely.
 
-    Markers name the attempt that wrote them. A fresh start begins a new attempt, so nothing left
-    by an earlier one counts as finished; ``resume`` continues the last attempt, provided that
-    ``parameters`` are the same.
+    A marker names the attempt that wrote it and the versions of the outputs it was made from. A
+    fresh start begins a new attempt, so nothing left by an earlier one counts as finished;
+    ``resume`` continues the last attempt, provided that ``parameters`` are the same.
     """
 
     def __init__(self, spark: SparkSession, folder: str, parameters: str, resume: bool) -> None:
@@ -31,24 +31,29 @@ class OutputFolder:
         elif attempt["parameters"] != parameters:
             raise ValueError(f"Can't resume in {folder}: it was started with other parameters")
         self._attempt = attempt["id"]
+        self._versions: dict[str, str] = {}
 
     def path(self, name: str) -> str:
         """Where an output lies."""
         return f"{self._folder}/{name}"
 
-    def produce(self, name: str, write: Callable[[str], dict | None]) -> dict:
-        """Call ``write(path)`` unless the output is finished; it must replace what it finds.
+    def produce(self, name: str, write: Callable[[str], dict | None], *made_from: str) -> dict:
+        """Call ``write(path)``, which must replace what it finds, unless the output is finished.
 
+        An output is no longer finished once one of those it was ``made_from`` has been rewritten.
         Either way, returns the ``seconds`` that writing took and any facts ``write`` returned.
         """
         marker = self.path(f"{name}/_finished.json")
+        origin = [self._attempt, *(self._versions[source] for source in made_from)]
         facts = storage.read_note(self._spark, marker)
-        if facts is not None and facts["attempt"] == self._attempt:
+        if facts is not None and facts["origin"] == origin:
             log.info("Keeping the finished output %s", name)
-            return facts
-        started = time.perf_counter()
-        facts = write(self.path(name)) or {}
-        facts = {**facts, "attempt": self._attempt, "seconds": time.perf_counter() - started}
-        storage.write_note(self._spark, marker, facts)
-        log.info("Wrote %s in %.1f s", name, facts["seconds"])
+        else:
+            started = time.perf_counter()
+            facts = write(self.path(name)) or {}
+            seconds = time.perf_counter() - started
+            facts |= {"origin": origin, "version": uuid.uuid4().hex, "seconds": seconds}
+            storage.write_note(self._spark, marker, facts)
+            log.info("Wrote %s in %.1f s", name, seconds)
+        self._versions[name] = facts["version"]
         return facts

@@ -15,7 +15,8 @@ import time
 from collections.abc import Callable
 from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -129,6 +130,20 @@ def _read_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_PREDICTIONS_SCHEMA).parquet(f"{folder}/predictions")
 
 
+class _Timings(NamedTuple):
+    model: str
+    train_seconds: float
+    predict_seconds: float
+
+
+def _model_output(model_name: str) -> str:
+    return f"models/{model_name}"
+
+
+def _predictions_output(model_name: str) -> str:
+    return f"predictions/model={model_name}"
+
+
 class _Study:
     """One run's steps. Each reads earlier outputs from the folder, so any can be the first to run.
 
@@ -153,46 +168,49 @@ class _Study:
         self._train, self._test = train_and_test(spread(stored, "row_id"))
         self._vocabulary_seconds = self._store_vocabulary()
 
-    def logistic_outputs(self) -> tuple[str, float, float]:
-        """Produce the logistic model's outputs and return its name and two timings."""
+    def logistic_outputs(self) -> _Timings:
+        """Produce the logistic model and everything that is made from it alone."""
         trainer = self._settings.logistic
-        model_folder, train_seconds = self._store_model(trainer)
-        model = cache(lambda: load_logistic(self._spark, model_folder))
-        predict_seconds = self._store_predictions(trainer, model)
+        source = _model_output(trainer.name)
+        saved_in = self._outputs.path(source)
+        model = cache(lambda: load_logistic(self._spark, saved_in))
+        timings = self._store_model_and_predictions(trainer, model)
         for report in (POSITIVE_TERMS, NEGATIVE_TERMS):
-            self._store_terms(report, saved_terms(self._spark, model_folder))
+            self._store_terms(report, saved_terms(self._spark, saved_in), source)
 
         def write_sample(path: str) -> None:
             sample = keyed_sample(self._test, "row_id", self._settings.explained_posts)
             explained = explanation_rows(model().score(sample), "row_id", "text")
             write_explanations(explained, path, single_file=True)
 
-        self._outputs.produce("explanations", write_sample)
-        return trainer.name, train_seconds, predict_seconds
+        self._outputs.produce("explanations", write_sample, source)
+        return timings
 
-    def forest_outputs(self) -> tuple[str, float, float]:
-        """Produce the forest's outputs and return its name and two timings."""
+    def forest_outputs(self) -> _Timings:
+        """Produce the forest and everything that is made from it alone."""
         trainer = self._settings.forest
-        model_folder, train_seconds = self._store_model(trainer)
-        predict_seconds = self._store_predictions(
-            trainer, lambda: load_forest(self._spark, model_folder)
+        source = _model_output(trainer.name)
+        saved_in = self._outputs.path(source)
+        timings = self._store_model_and_predictions(
+            trainer, lambda: load_forest(self._spark, saved_in)
         )
-        nodes = read_table(self._spark, model_folder, "saved_tree_nodes")
-        terms = saved_terms(self._spark, model_folder)
-        self._store_terms(FOREST_TERMS, forest_importances(nodes, terms))
-        return trainer.name, train_seconds, predict_seconds
+        nodes = read_table(self._spark, saved_in, "saved_tree_nodes")
+        importances = forest_importances(nodes, saved_terms(self._spark, saved_in))
+        self._store_terms(FOREST_TERMS, importances, source)
+        return timings
 
-    def comparison_outputs(self, timings: list[tuple[str, float, float]]) -> None:
+    def comparison_outputs(self, timings: list[_Timings]) -> None:
         """Produce the two reports that set the models side by side."""
         schema = "model string, train_seconds double, predict_seconds double"
         models = local_frame(self._spark, timings, schema)
         predictions = _read_predictions(self._spark, self._folder)
+        sources = [_predictions_output(each.model) for each in timings]
+        size = F.lit(self._corpus_rows).alias("corpus_rows")
         with cached(counts_per_run(models, predictions, "model")) as counts:
-            size = F.lit(self._corpus_rows).alias("corpus_rows")
-            cells = confusion_cells(counts, ["model"])
             results = with_metrics(counts).select("model", size, *METRICS, *TIMINGS)
-            self._outputs.produce("confusion_matrices", lambda path: write_report(cells, path))
-            self._outputs.produce("evaluation_results", lambda path: write_report(results, path))
+            cells = confusion_cells(counts, ["model"])
+            self._outputs.produce("confusion_matrices", partial(write_report, cells), *sources)
+            self._outputs.produce("evaluation_results", partial(write_report, results), *sources)
 
     def _store_corpus(self, corpus: DataFrame) -> int:
         def write(path: str) -> dict:
@@ -205,7 +223,7 @@ class _Study:
         def write(path: str) -> None:
             fit_vocabulary(self._train, self._settings.text).write.parquet(path, mode="overwrite")
 
-        return self._outputs.produce("vocabulary", write)["seconds"]
+        return self._outputs.produce("vocabulary", write, "corpus")["seconds"]
 
     def _training_set(self) -> TrainingSet:
         if self._features is None:
@@ -214,10 +232,12 @@ class _Study:
             self._features = self._resources.enter_context(training_set(self._train, vocabulary))
         return self._features
 
-    def _store_model(self, trainer: Trainer) -> tuple[str, float]:
+    def _store_model_and_predictions(
+        self, trainer: Trainer, load_model: Callable[[], Classifier]
+    ) -> _Timings:
         """Each model's training time includes the features, although they are built only once."""
 
-        def write(path: str) -> dict:
+        def train(path: str) -> dict:
             training = self._training_set()
             started = time.perf_counter()
             model = trainer.fit(training)
@@ -225,16 +245,15 @@ class _Study:
             save_model(self._spark, model, path, overwrite=True)
             return {"train_seconds": self._vocabulary_seconds + training.seconds + fit_seconds}
 
-        name = f"models/{trainer.name}"
-        return self._outputs.path(name), self._outputs.produce(name, write)["train_seconds"]
-
-    def _store_predictions(self, trainer: Trainer, model: Callable[[], Classifier]) -> float:
-        def write(path: str) -> None:
-            scored = model().score(self._test)
+        def predict(path: str) -> None:
+            scored = load_model().score(self._test)
             predictions = scored.select("row_id", "label", "probability", "prediction")
             predictions.write.parquet(path, mode="overwrite")
 
-        return self._outputs.produce(f"predictions/model={trainer.name}", write)["seconds"]
+        name = trainer.name
+        trained = self._outputs.produce(_model_output(name), train, "vocabulary")
+        predicted = self._outputs.produce(_predictions_output(name), predict, _model_output(name))
+        return _Timings(name, trained["train_seconds"], predicted["seconds"])
 
-    def _store_terms(self, report: TermReport, weights: DataFrame) -> None:
-        self._outputs.produce(report.name, lambda _: report.write(weights, self._folder))
+    def _store_terms(self, report: TermReport, weights: DataFrame, source: str) -> None:
+        self._outputs.produce(report.name, lambda _: report.write(weights, self._folder), source)
