@@ -105,7 +105,7 @@ def test_quarantine_holds_each_faulty_record_with_its_reason(spark, awkward_data
 
 
 @settings(max_examples=15, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.lists(st.text('ab ,"\\\n\réم#'), min_size=6, max_size=6), max_size=20))
+@given(st.lists(st.lists(st.text('ab ,"\\\n\r\t\0éم#'), min_size=6, max_size=6), max_size=20))
 def test_any_quoted_fields_survive_both_escape_styles(spark, records):
     escapes = {
         "doubled": lambda field: field.replace('"', '""'),
@@ -120,6 +120,15 @@ def test_any_quoted_fields_survive_both_escape_styles(spark, records):
     assert [tuple(row) for row in parsed] == expected
 
 
+def test_one_very_large_file_is_parsed_by_all_cores(spark):
+    large = "".join(f'4,{number},d,q,u,"two\nlines"\n' for number in range(100_000)).encode()
+    files = [(1, None, None, large), (2, None, None, b"0,x,d,q,u,small"), (3, None, None, b"")]
+    records = parse_deliveries(local_frame(spark, files, DELIVERY_SCHEMA))
+    assert records.select("tweet_id").distinct().count() == records.count() == 100_001
+    tasks = records.where("text = 'two\\nlines'").selectExpr("spark_partition_id()").distinct()
+    assert tasks.count() == spark.sparkContext.defaultParallelism
+
+
 def test_files_can_be_landed_on_any_hadoop_file_system(spark, awkward_data, monkeypatch):
     monkeypatch.setattr(storage, "mounted_path", lambda *_: None)
     expected = plain_labelled(awkward_data, "file_id", "user_name", "text")

@@ -55,6 +55,16 @@ def _row_groups(spark: SparkSession, parquet_file: str) -> int:
     return reader.readFooter(spark._jsc.hadoopConfiguration(), path).getBlocks().size()
 
 
+def _estimated_bytes(table: DataFrame) -> int:
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def fills_the_cluster(table: DataFrame) -> bool:
+    """Whether a table is large enough to give every core a full-sized task."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return _estimated_bytes(table) >= cores * _MAX_SPLIT_BYTES
+
+
 def spread(table: DataFrame, key: str) -> DataFrame:
     """Share a small Parquet table among the cores before costly per-row work.
 
@@ -64,11 +74,13 @@ def spread(table: DataFrame, key: str) -> DataFrame:
     """
     spark = table.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    size = _estimated_bytes(table)
     wanted = min(cores, math.ceil(size / _MIN_BYTES_PER_TASK))
-    if wanted <= 1 or size >= cores * _MAX_SPLIT_BYTES:
+    if wanted <= 1 or fills_the_cluster(table):
         return table
     files = table._jdf.inputFiles()
+    if not files or not files[0].endswith(".parquet"):
+        return table
     splits_per_file = math.ceil(size / len(files) / _MIN_SPLIT_BYTES)
     busy = len(files) * min(splits_per_file, _row_groups(spark, files[0]))
     return table.repartition(wanted, key) if 2 * busy <= wanted else table

@@ -18,9 +18,9 @@ def check_records(deliveries: DataFrame) -> DataFrame:
 
     An empty file gives one row that is null but for its ``file_id``.
     """
-    records = deliveries.select(
-        "file_id", "quote_escape", F.posexplode_outer(raw_records()).alias("position", "record")
-    ).withColumns({"width": field_count("record"), "fields": record_fields("record")})
+    records = raw_records(deliveries).withColumns(
+        {"width": field_count("record"), "fields": record_fields("record")}
+    )
     target = F.coalesce("fields.target", F.lit(""))
     reason = (
         F.when(F.col("record").isNull(), None)

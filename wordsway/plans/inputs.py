@@ -38,7 +38,7 @@ def current_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered CSV files."""
-    return spread(read_table(spark, data_dir, "tweet_files"), "file_id")
+    return read_table(spark, data_dir, "tweet_files")
 
 
 def english_settings(spark: SparkSession, data_dir: str) -> TextSettings:

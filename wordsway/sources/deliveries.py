@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordsway.execution import fills_the_cluster, spread
 from wordsway.sources import storage
 from wordsway.sources.csv_files import (
     BACKSLASH,
@@ -30,6 +31,12 @@ _FIELD_PATTERNS = {
     BACKSLASH: r'(?:"(?:[^"\\]++|\\(?s:.))*+")?+[^,\n]*+',
     DOUBLED: r'(?:"[^"]*+")*+[^,\n]*+',
 }
+_PARSER_OPTIONS = {
+    BACKSLASH: {"escape": ESCAPE_CHARS[BACKSLASH]},
+    # The second option defaults to NUL, which the parser would then drop from a record's end.
+    DOUBLED: {"escape": ESCAPE_CHARS[DOUBLED], "charToEscapeQuoteEscaping": "\uffff"},
+}
+_LARGE_FILE_BYTES = 2 * 1024**2
 
 
 def _by_escape(build: Callable[[str], Column]) -> Column:
@@ -42,24 +49,41 @@ def _file_text() -> Column:
     )
 
 
-def raw_records() -> Column:
-    """A delivery's records as unparsed strings, cut at line feeds outside quotes.
+def _cut_into_records(style: str) -> Column:
+    field = _FIELD_PATTERNS[style]
+    return F.regexp_extract_all(_file_text(), F.lit(rf"(?=[^\n]){field}(?:,{field})*+"), 0)
+
+
+def _one_file_dominates(deliveries: DataFrame, cores: int) -> bool:
+    """A row holds 2 GB at most, so a table that fills the cluster isn't worth measuring."""
+    if fills_the_cluster(deliveries):
+        return False
+    size = F.length("file_bytes")
+    largest, total = deliveries.agg(F.max(size), F.sum(size)).first()
+    return bool(total) and largest > max(total / cores, _LARGE_FILE_BYTES)
 
-    Empty lines are skipped, and bytes that aren't valid UTF-8 become U+FFFD.
-    """
 
-    def cut(style: str) -> Column:
-        field = _FIELD_PATTERNS[style]
-        return F.regexp_extract_all(_file_text(), F.lit(rf"(?=[^\n]){field}(?:,{field})*+"), 0)
+def raw_records(deliveries: DataFrame) -> DataFrame:
+    """Cut each file at the line feeds outside quotes: ``file_id, quote_escape, position, record``.
 
-    return _by_escape(cut)
+    Empty lines are skipped, and bytes that aren't valid UTF-8 become U+FFFD. An empty file gives
+    one row without position and record. If one file is more than a core's share, the records are
+    shuffled so that all cores parse them.
+    """
+    records = spread(deliveries, "file_id").select(
+        "file_id",
+        "quote_escape",
+        F.posexplode_outer(_by_escape(_cut_into_records)).alias("position", "record"),
+    )
+    cores = deliveries.sparkSession.sparkContext.defaultParallelism
+    if _one_file_dominates(deliveries, cores):
+        return records.repartition(cores, "file_id", "position")
+    return records
 
 
 def record_fields(record: str) -> Column:
     """A raw record parsed into a struct of the six string fields."""
-    return _by_escape(
-        lambda style: F.from_csv(record, RECORD_SCHEMA, {"escape": ESCAPE_CHARS[style]})
-    )
+    return _by_escape(lambda style: F.from_csv(record, RECORD_SCHEMA, _PARSER_OPTIONS[style]))
 
 
 def field_count(record: str) -> Column:
@@ -70,7 +94,7 @@ def field_count(record: str) -> Column:
 
 def parse_deliveries(deliveries: DataFrame) -> DataFrame:
     """One row per record: ``file_id`` and the six fields."""
-    records = deliveries.select("file_id", "quote_escape", F.explode(raw_records()).alias("record"))
+    records = raw_records(deliveries).where(F.col("record").isNotNull())
     # Unpacking through a generator keeps later filters from parsing the record once per field.
     return records.select("file_id", F.inline(F.array(record_fields("record"))))
 
