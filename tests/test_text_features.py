@@ -109,7 +109,7 @@ def test_vocabulary_does_not_depend_on_partitioning(spark, small_data, monkeypat
     corpus, settings = inputs.corpus(spark, small_data), TextSettings(max_terms=120)
     whole, scattered = (Vocabulary.fit(corpus.repartition(n), settings) for n in (1, 7))
     assert len(whole) == 120 and whole.tokens == scattered.tokens
-    monkeypatch.setattr("wordsway.operators.terms._MAX_MERGED_TERMS", 400)
+    monkeypatch.setattr("wordsway.operators.ranking._MAX_MERGED_ROWS", 400)
     assert Vocabulary.fit(corpus, settings).tokens == whole.tokens
 
 

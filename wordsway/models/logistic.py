@@ -164,7 +164,8 @@ class LogisticTrainer:
 
     Penalties apply to the coefficients of the unscaled features and never to the intercept.
     With ``resample_seed`` the fit sees a bootstrap resample of the posts. ``options`` are further
-    parameters of Spark ML's ``LogisticRegression``, which does the optimisation.
+    parameters of Spark ML's ``LogisticRegression``, which does the optimisation; the decision
+    threshold stays at 0.5.
     """
 
     max_iterations: int = 50

@@ -66,7 +66,7 @@ def _with_counts_at_or_above(scores: DataFrame, run_col: str, ranges: int) -> Da
     within each range, and the totals of the higher ranges are added on.
     """
     shares = [step / ranges for step in range(1, ranges)]
-    cuts = scores.approxQuantile("probability", shares, 0.25 / ranges)
+    cuts = scores.approxQuantile("probability", shares, 0.5 / ranges)
     splits = sorted({float("-inf"), 0.5, *cuts, float("inf")})
     ranged = Bucketizer(splits=splits, inputCol="probability", outputCol="range").transform(scores)
 
@@ -91,9 +91,9 @@ def ranking_quality(predictions: DataFrame, run_col: str, ranges: int | None = N
     """Exact ``roc_auc`` and ``average_precision`` per run, with its class counts.
 
     Tied probabilities count half in the area. ``ranges`` is the number of tasks that may share
-    one run, by default four per shuffle partition; it has no effect on the result.
+    one run, by default four per shuffle partition up to 1,000; it has no effect on the result.
     """
-    ranges = ranges or 4 * shuffle_partitions(predictions.sparkSession)
+    ranges = ranges or min(4 * shuffle_partitions(predictions.sparkSession), 1_000)
     scores = _class_counts(_usable(predictions), run_col, "probability")
     pos, neg, pos_from, neg_from = map(F.col, ("pos", "neg", "pos_from", "neg_from"))
     ordered_pairs = F.sum(neg * (pos_from - pos / 2))

@@ -11,10 +11,17 @@ from wordsway.functions.sampling import SEED, key_digest
 
 Order = Sequence[Column | str]
 
+_MAX_MERGED_ROWS = 16_000_000
+
+
+def mergeable_lists(k: int) -> int:
+    """How many tasks may each hand on their best ``k`` rows for one task to merge."""
+    return max(1, _MAX_MERGED_ROWS // max(k, 1))
+
 
 def head(rows: DataFrame, n: int, order: Order = ()) -> DataFrame:
     """The first ``n`` rows in ``order``, or any ``n`` without one. No task keeps more than that."""
-    return (rows.orderBy(*order) if order else rows).limit(n)
+    return (rows.coalesce(mergeable_lists(n)).orderBy(*order) if order else rows).limit(n)
 
 
 def top_ranked(rows: DataFrame, order: Order, k: int) -> DataFrame:
@@ -30,7 +37,7 @@ def top_per_group(rows: DataFrame, by: Sequence[str], order: Order, k: int) -> D
     group to ``k`` rows before the shuffle, so a huge group costs no more than a small one.
     """
     rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= k)
+    return rows.coalesce(mergeable_lists(k)).withColumn("rank", rank).where(F.col("rank") <= k)
 
 
 def keyed_sample(rows: DataFrame, key: str, n: int, seed: int = SEED) -> DataFrame:

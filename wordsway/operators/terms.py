@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from wordsway.execution import shuffle_partitions
 from wordsway.functions.text import TOKEN_CHARS, is_one_of, tokens_of, without_words
-from wordsway.operators.ranking import head
+from wordsway.operators.ranking import head, mergeable_lists
 
 STATISTICS_SCHEMA = "token string, term_count bigint, doc_freq bigint"
-_MAX_MERGED_TERMS = 16_000_000
 
 
 def english_stop_words() -> tuple[str, ...]:
@@ -112,8 +111,8 @@ def select_vocabulary(statistics: DataFrame, settings: TextSettings) -> DataFram
     is_total = F.col("token").isNull()
     eligible = (F.col("doc_freq") >= settings.min_posts) & ~is_one_of("token", settings.stop_list())
     candidates = statistics.where(is_total | eligible)
-    # One task merges every partition's best terms, so there mustn't be too many partitions.
-    most_partitions = max(1, _MAX_MERGED_TERMS // (settings.max_terms + 1))
+    # Few tasks may take part in so long a top list. A shuffle lets the counting use them all.
+    most_partitions = mergeable_lists(settings.max_terms + 1)
     if shuffle_partitions(statistics.sparkSession) > most_partitions:
         candidates = candidates.repartition(most_partitions, "token")
     total_first = [is_total.desc(), F.desc("term_count"), F.asc("token")]

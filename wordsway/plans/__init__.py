@@ -1,7 +1,8 @@
 """Ready-made jobs. Each takes ``(spark, data_dir)`` and returns a DataFrame.
 
-``data_dir`` holds the tables described in :mod:`wordsway.sources.tables`. A job that writes also
-takes an ``output`` folder, by default a new one under ``spark.checkpoint.dir``; it replaces its own
-earlier outputs there and touches nothing else. Where SQL can state a job's result, the DuckDB
-statement is in the ``_sql`` module of the same name, and the tests compare the two.
+``data_dir`` holds the tables described in :mod:`wordsway.sources.tables`. Jobs that write do so in
+a new folder under ``spark.checkpoint.dir``. Batch jobs also accept an ``output`` folder, where they
+replace their own earlier reports and tables and touch nothing else. Where SQL can state a job's
+result, the DuckDB statement is in the ``_sql`` module of the same name, and the tests compare
+the two.
 """
