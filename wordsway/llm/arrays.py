@@ -94,3 +94,8 @@ def whole_groups(
             yield batch.slice(0, cuts[-1]), cuts
     if unfinished is not None:
         yield unfinished, bounds(unfinished)
+
+
+def eight_bytes_at(data: np.ndarray) -> np.ndarray:
+    """A view of the little-endian 64-bit number that starts at every byte but the last seven."""
+    return np.ndarray(len(data) - 7, "<u8", data, strides=(1,))

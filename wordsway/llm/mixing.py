@@ -18,7 +18,7 @@ from wordsway.execution import collect_bounded, local_frame, shuffle_partitions
 from wordsway.llm.columns import ROW_KEY, bind, row_key, unwrap, whole_text, words_of, wrap
 from wordsway.llm.grouping import with_running_total
 from wordsway.llm.mix_schedule import SLOT_COLUMNS, Schedule, capped_targets
-from wordsway.llm.staging import stage
+from wordsway.llm.staging import lookup, stage
 
 MAX_SOURCES = 200_000
 _BLOCK = ["source_no", "block"]
@@ -92,7 +92,7 @@ class Mix:
         That favours no length, so the sources keep their shares on average.
         """
         copies = self._usage().groupBy(ROW_KEY).agg(F.min_by("copies", "start").alias("copies"))
-        chosen = wrap(self.docs, "source").join(copies.where(F.col("copies") > 0), ROW_KEY)
+        chosen = wrap(self.docs, "source").join(lookup(copies.where("copies > 0")), ROW_KEY)
         return unwrap(chosen.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))))
 
 

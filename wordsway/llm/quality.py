@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from wordsway.llm.columns import ROW_KEY, row_key, unwrap, whole_text, wrap
 from wordsway.llm.quality_signals import text_signals
-from wordsway.llm.staging import stage
+from wordsway.llm.staging import broadcast_if_small, lookup, stage
 
 _MAX_BROADCAST_STRATA = 50_000
 
@@ -151,9 +151,7 @@ def apply_cutoffs(
     limits = cutoffs.groupBy(F.col("stratum").alias("certified")).agg(
         F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("limits")
     )
-    limits = stage(limits, "quality-cutoffs")
-    if limits.count() <= _MAX_BROADCAST_STRATA:
-        limits = F.broadcast(limits)
+    limits = broadcast_if_small(stage(limits, "quality-cutoffs"), _MAX_BROADCAST_STRATA)
     failures = [
         F.when(F.expr(rule.score) > F.try_element_at("limits", F.lit(rule.name)), rule.name)
         for rule in policy.rules
@@ -190,4 +188,4 @@ def keep_quality(
 ) -> DataFrame:
     """The rows of ``docs`` that :func:`judge_quality` keeps, unchanged."""
     rejected = _verdicts(docs, labels, policy).where(~F.col("kept")).select(ROW_KEY)
-    return unwrap(wrap(docs, policy.stratum).join(rejected, ROW_KEY, "left_anti"))
+    return unwrap(wrap(docs, policy.stratum).join(lookup(rejected), ROW_KEY, "left_anti"))

@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wordsway.sources.storage import new_work_folder
 
@@ -45,3 +46,17 @@ def scratch(spark: SparkSession, purpose: str) -> Iterator[Save]:
     finally:
         made = spark._jvm.org.apache.hadoop.fs.Path(folder)
         made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)
+
+
+def broadcast_if_small(staged: DataFrame, max_rows: int) -> DataFrame:
+    """Mark a written table of narrow rows for broadcast if it has at most ``max_rows`` of them."""
+    return F.broadcast(staged) if staged.count() <= max_rows else staged
+
+
+def lookup(table: DataFrame) -> DataFrame:
+    """Mark a narrow table that grows with the corpus as the hashed side of a shuffled join.
+
+    The texts that it meets are then not sorted, and it is never broadcast on the strength of its
+    compressed size, which can be a twentieth of its size in memory.
+    """
+    return table.hint("shuffle_hash")
