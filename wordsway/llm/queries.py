@@ -5,15 +5,24 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordsway.execution import spread
+from wordsway.llm.columns import whole_text
+from wordsway.llm.jaccard_join import similarity_classes
 from wordsway.llm.line_dedup import drop_common_lines
 from wordsway.llm.mixing import Source, mix_sources
+from wordsway.llm.neighbours import nearest_neighbours
 from wordsway.llm.packing import pack_documents
+from wordsway.llm.pii import find_personal_data
+from wordsway.llm.pii_patterns import PATTERN_KINDS
 from wordsway.llm.quality import judge_quality
-from wordsway.sources.tables import read_table
+from wordsway.llm.sharding import shard_documents
+from wordsway.llm.suffix_dedup import remove_repeats
+from wordsway.llm.warc import PAGE_ID, REFERS_TO_PAGE_ID, read_warc, write_warc
+from wordsway.sources.storage import new_work_folder
+from wordsway.sources.tables import read_table, table_path
 
 TOKENIZER_NAME = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
@@ -58,3 +67,75 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     signals = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     reasons = F.array_join("failed_rules", ",").alias("failed_rules")
     return verdicts.select("doc_id", *signals, "base_failed", "kept", reasons)
+
+
+def sharding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place among 16 shards of nearly equal bytes, with equal texts together."""
+    checksum = F.crc32(whole_text().cast("binary")).alias("text_crc32")
+    placed = shard_documents(_documents(spark, data_dir), 16, keep=["doc_id", checksum])
+    law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
+
+
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and number of links, at a five-word Jaccard similarity of 0.8."""
+    return similarity_classes(_documents(spark, data_dir)).select("doc_id", "class_id", "n_links")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of the patterns' finds, and all spans."""
+
+    def listed(spans: Column | str) -> Column:
+        places = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(places, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long")
+
+    base = F.filter("spans", lambda span: span["by_pattern"])
+    return find_personal_data(_documents(spark, data_dir)).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest of all embeddings, by cosine, to each one whose id is divisible by 50."""
+    vectors = spark.read.parquet(table_path(data_dir, "embeddings"))
+    return nearest_neighbours(vectors, F.col("vec_id") % 50 == 0, k=5).matches
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the pages, and describe each page's record as it is read back."""
+
+    def field(name: str) -> Column:
+        return F.try_element_at("fields", F.lit(name.lower()))
+
+    folder = new_work_folder(spark, "warc")
+    write_warc(spark.read.parquet(table_path(data_dir, "pages")), folder)
+    has_payload = field("WARC-Type") == "response"
+    stated_size = F.regexp_extract("http_head", r"Content-Length: (\d+)", 1).cast("long")
+    stated_digest = F.substring_index(field("WARC-Payload-Digest"), ":", -1)
+    size = F.when(has_payload, F.length("payload")).otherwise(stated_size)
+    digest = F.when(has_payload, F.sha2("payload", 256)).otherwise(stated_digest)
+    return read_warc(spark, folder).select(
+        field(PAGE_ID).cast("long").alias("page_id"),
+        size.alias("payload_bytes"),
+        digest.alias("payload_digest"),
+        field("WARC-Type").alias("record_type"),
+        field(REFERS_TO_PAGE_ID).cast("long").alias("refers_to"),
+    )
+
+
+def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 200-byte strings that occur twice, and what stays."""
+    n_bytes = F.octet_length(whole_text()).cast("long")
+    return remove_repeats(_documents(spark, data_dir)).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
