@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from wordsway.llm.arrays import blocks_of
 from wordsway.llm.columns import whole_text
-from wordsway.llm.staging import stage
+from wordsway.llm.staging import lookup, stage
 from wordsway.llm.tokens import PIECE_COLUMNS, Encoder, cut_into_pieces
 
 _PLACE_COLUMNS = "sequence_id long, offset long, residual boolean"
@@ -114,10 +114,10 @@ def _merge_residuals(placed: DataFrame, packer: Packer, nodes: int, level: int =
     )
     if (parents := -(-nodes // packer.fan_in)) > 1:
         merged = _merge_residuals(stage(merged, "packed-bins"), packer, parents, level + 1)
-    moves = merged.select("child", "sequence_id", F.col("offset").alias("shift"))
+    moves = merged.select("child", "sequence_id", "offset").toDF("old_id", "sequence_id", "shift")
     moved = (
-        underfull.withColumnRenamed("sequence_id", "child")
-        .join(moves, "child")
+        underfull.withColumnRenamed("sequence_id", "old_id")
+        .join(lookup(moves), "old_id")
         .withColumn("offset", F.col("offset") + F.col("shift"))
     )
     final = placed.where(~F.col("residual")).drop("residual")
