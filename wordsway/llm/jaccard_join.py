@@ -40,22 +40,35 @@ _VERDICT = ["vertex", "parent", "linked_docs", "linked_texts", "lone_links"]
 
 @dataclass(frozen=True)
 class JaccardSearch:
-    """What counts as a link, how surely it must be found, and how much one block may hold."""
+    """What counts as a link, how surely it must be found, and how much one block may hold.
+
+    ``link_recall`` is the least chance that any one link has, and decides the first prefix tried.
+    ``target_recall`` is the measured share of all links at which the shortening stops. A low
+    ``link_recall`` saves candidates where most links lie far above the threshold, and costs further
+    passes where they don't.
+    """
 
     threshold: float = 0.8
+    link_recall: float = 0.99999
     target_recall: float = 0.99999
     forest: Forest = Forest()
     block_texts: int = 512
     block_shingles: int = 256 * 1024
 
     def prefixes(self) -> list[int]:
-        """The prefix lengths that should find a link at the threshold, longest first."""
+        """The prefix lengths that give a link at the threshold its chance, longest first."""
         lengths = range(self.forest.depth, 0, -1)
-        enough = [n for n in lengths if self.forest.recall(self.threshold, n) >= self.target_recall]
+        enough = [n for n in lengths if self.forest.recall(self.threshold, n) >= self.link_recall]
         if not enough:
             raise ValueError("The forest has too few trees for this threshold and recall")
         return enough
 
+    def measured_recall(self, links: int, lone_links: int, prefix: int) -> float:
+        """Capture and recapture: links that just one tree found betray those that none did."""
+        chance = self.threshold**prefix
+        missed = lone_links * (1 - chance) / (chance * self.forest.trees)
+        return links / (links + missed) if links else 1.0
+
     def verify(self, batches: Iterable[pa.RecordBatch], prefix: int) -> Iterator[pa.RecordBatch]:
         """``_VERDICT`` for each vertex with a link in a tile. The rows come sorted by tile."""
         for batch, bounds in whole_groups(batches, _TILE):
@@ -158,12 +171,6 @@ def _verdicts(docs: DataFrame, routes: DataFrame, search: JaccardSearch, prefix:
     return in_order.mapInArrow(lambda batches: search.verify(batches, prefix), schema)
 
 
-def _measured_recall(verdicts: DataFrame, trees: int) -> float:
-    """The Good-Turing estimate: links that just one tree found betray those that none did."""
-    links, lone = verdicts.agg(F.sum("linked_texts"), F.sum("lone_links")).first()
-    return 1 - lone / (trees * links) if links else 1.0
-
-
 def _text_classes(docs: DataFrame, search: JaccardSearch) -> DataFrame:
     """Per distinct text: ``class_id``, ``n_links``, and whether it ``leads`` its class."""
     prefixes = search.prefixes()
@@ -172,7 +179,8 @@ def _text_classes(docs: DataFrame, search: JaccardSearch) -> DataFrame:
         for prefix in prefixes:
             routes = _routes(texts, _shared_nodes(texts, search.forest, prefix, save), search, save)
             verdicts = save(_verdicts(docs, routes, search, prefix))
-            recall = _measured_recall(verdicts, search.forest.trees)
+            found = verdicts.groupBy().sum("linked_texts", "lone_links").fillna(0).first()
+            recall = search.measured_recall(*found, prefix)
             log.info("Prefixes of %d symbols give a measured recall of %.7f", prefix, recall)
             if recall >= search.target_recall:
                 break
