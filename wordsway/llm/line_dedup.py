@@ -18,7 +18,7 @@ from wordsway.llm.columns import (
     wrap,
 )
 from wordsway.llm.grouping import group_totals, with_salt
-from wordsway.llm.staging import scratch, stage
+from wordsway.llm.staging import lookup, scratch, stage
 
 
 def line_key(line: Column) -> Column:
@@ -68,7 +68,7 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1) -
     dropped = F.coalesce("dropped", F.array().cast("array<int>"))
     split = (
         wrap(docs)
-        .join(_common_positions(docs, min_docs, min_chars), ROW_KEY, "left")
+        .join(lookup(_common_positions(docs, min_docs, min_chars)), ROW_KEY, "left")
         .withColumns({"lines": F.split(whole_text("row.text"), "\n"), "dropped": dropped})
     )
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
