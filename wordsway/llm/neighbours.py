@@ -85,7 +85,7 @@ def _with_positions(vectors: DataFrame, curves: Curves, save: Save) -> DataFrame
 
 
 def _top(matches: DataFrame, k: int) -> DataFrame:
-    """Merge shortlists. Equal rows share a dense rank, so each task cuts its own before a shuffle."""
+    """Merge shortlists. Equal rows share a dense rank, so each task can cut its own first."""
     nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = matches.withColumn("rank", F.dense_rank().over(nearest)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score").distinct()
@@ -103,9 +103,11 @@ def _fit_window(index: DataFrame, k: int, recall: float, sample_size: int) -> tu
             yield best_matches(queries, Vectors.of(block), k)
 
     truth = _top(index.select("vec_id", "embedding").mapInArrow(brute_force, MATCH_COLUMNS), k)
-    found = index.join(F.broadcast(truth), "vec_id").select("query_id", "positions").collect()
+    found = index.join(F.broadcast(truth), "vec_id").groupBy("query_id", "vec_id")
     own = dict(zip(queries.ids.tolist(), sample["positions"].to_pylist()))
-    apart = np.array([np.abs(np.subtract(own[query], other)).min() for query, other in found] or [0])
+    pairs = found.agg(F.min("positions")).collect()
+    gaps = [np.abs(np.subtract(own[query], positions)).min() for query, _, positions in pairs]
+    apart = np.array(gaps or [0])
     window = max(k, int(np.quantile(apart, recall, method="inverted_cdf")))
     return window, float((apart <= window).mean())
 
