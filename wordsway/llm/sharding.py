@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from wordsway.execution import collect_bounded, local_frame
 from wordsway.llm.columns import FINGERPRINT, fingerprint, unwrap, whole_text
 from wordsway.llm.grouping import group_totals, with_running_total, with_salt
-from wordsway.llm.staging import Save, scratch, stage
+from wordsway.llm.staging import Save, lookup, scratch, stage
 
 MAX_SHARDS = 512
 _GAIN_CLASSES = 4
@@ -185,7 +185,7 @@ def shard_documents(
         loose = _deal(nodes.where("NOT linked"), weights[False], loads, mean)
         places = stage(labels.union(loose).drop("weight"), "shard-places")
 
-    placed = rows.join(places, "node").withColumn("draw", F.xxhash64("node", "hash_a"))
+    placed = rows.join(lookup(places), "node").withColumn("draw", F.xxhash64("node", "hash_a"))
     placed = with_running_total(placed, ["shard"], ["draw"], F.lit(1), "slot")
     return unwrap(placed, size=F.col("size"), shard=F.col("shard"), slot=F.col("slot"))
 
