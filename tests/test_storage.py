@@ -55,17 +55,30 @@ def test_merge_table_counts_each_batch_once_through_its_compactions(spark, tmp_p
         assert table.read().collect() == [("tea", done, done)]
     assert not table.commit(3, one_more(spark))
     assert sorted(row.term_count for row in table.read_unmerged().collect()) == [1, 1, 3, 9]
-    assert len(table.superseded_folders()) == 10
-    assert sum(row.term_count for row in table.read_unmerged(before=16).collect()) == 8
+    assert len(table.superseded_folders()) == 2 and len(list(tmp_path.glob("batch-*"))) == 6
+
+
+def test_merge_table_lists_nothing_and_removes_only_its_own_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(storage, "matching_paths")
+    for batches in (range(1), range(1, 4)):
+        table = MergeTable(spark, str(tmp_path), STATISTICS_SCHEMA, sum_statistics, fan_in=2)
+        for batch in batches:
+            table.commit(batch, one_more(spark))
+    assert (tmp_path / "batch-0-tier-0").exists() and table.read().collect() == [("tea", 4, 4)]
+
+
+def test_a_half_written_state_leaves_the_one_before(spark, tmp_path):
+    storage.write_state(spark, str(tmp_path), {"step": 1})
+    (tmp_path / "_state-0.json").write_text('{"step": 2, "seq')
+    assert storage.read_state(spark, str(tmp_path))["step"] == 1
+    storage.write_state(spark, str(tmp_path), {"step": 3})
+    assert storage.read_state(spark, str(tmp_path))["step"] == 3
 
 
 def test_merge_table_ignores_and_replaces_an_unfinished_commit(spark, tmp_path):
     table = MergeTable(spark, str(tmp_path), STATISTICS_SCHEMA, sum_statistics)
     table.commit(0, one_more(spark))
-    unmarked = one_more(spark, "debris").write.option(
-        "mapreduce.fileoutputcommitter.marksuccessfuljobs", False
-    )
-    unmarked.parquet(str(tmp_path / "batch-1-tier-0"))
+    one_more(spark, "debris").write.parquet(str(tmp_path / "batch-1-tier-0"))
     assert table.last_batch() == 0 and table.read().count() == 1
     table.commit(1, one_more(spark))
     assert table.read().collect() == [("tea", 2, 2)]
@@ -76,8 +89,15 @@ def test_work_folders_are_new_and_lie_in_the_shared_folder(spark):
     assert first != second and first.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_a_local_path_is_not_trusted_on_a_cluster(spark, tmp_path, monkeypatch):
+    assert storage.mounted_path(spark, str(tmp_path)) == str(tmp_path)
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    assert storage.mounted_path(spark, str(tmp_path)) is None
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         storage.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 

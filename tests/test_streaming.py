@@ -15,7 +15,7 @@ from wordsway.plans import backfills, backfills_sql, features_sql, inputs
 from wordsway.sources.merge_table import MergeTable
 from wordsway.sources.tables import SCHEMAS, read_table
 from wordsway.streaming import feed, monitoring
-from wordsway.streaming.daily_terms import DailyTermStatistics
+from wordsway.streaming.daily_terms import DailyTermStatistics, effective_revisions
 from wordsway.streaming.online import OnlineLogistic
 from wordsway.streaming.replay import arrival_waves, replay
 
@@ -47,9 +47,12 @@ def replay_in_disorder_with_crashes(rows, folder, start_job) -> None:
     replay(scattered, "order", str(folder / "inbox"), restart)
 
 
-@pytest.mark.parametrize("job", FEED_JOBS)
-def test_feed_jobs_survive_disorder_and_replayed_batches(spark, awkward_data, tmp_path, job):
-    (start, read), model = FEED_JOBS[job], load_logistic(spark, awkward_data)
+@pytest.mark.parametrize(("job", "max_terms"), [*((job, 99) for job in FEED_JOBS), ("explain", 3)])
+def test_feed_jobs_survive_disorder_and_replayed_batches_with_a_model_of_any_size(
+    spark, awkward_data, tmp_path, job, max_terms
+):
+    start, read = FEED_JOBS[job]
+    model = load_logistic(spark, awkward_data, max_broadcast_terms=max_terms)
     posts = read_table(spark, awkward_data, "tweet_feed")
     settings_before = spark.conf.getAll
     replay_in_disorder_with_crashes(posts, tmp_path, lambda rows: start(rows, model, str(tmp_path)))
@@ -112,6 +115,32 @@ def test_an_edit_replaces_its_terms_and_a_stale_revision_does_not(spark, tmp_pat
     assert statistics.read().where("token = 'tea'").first().idf == 0
 
 
+def test_the_second_half_of_a_day_counts_once(spark, tmp_path):
+    morning = (1, 1, None, None, datetime(2024, 6, 1, 9, tzinfo=UTC), "tea")
+    evening = (2, 1, None, None, datetime(2024, 6, 1, 20, tzinfo=UTC), "tea wine")
+    for rows in ([morning], [morning, evening], [morning, evening]):
+        statistics = DailyTermStatistics(spark, str(tmp_path), TextSettings())
+        statistics.catch_up(local_frame(spark, rows, SCHEMAS["tweet_feed"]))
+    assert sorted(row[:3] for row in statistics.read().collect()) == [("tea", 2, 2), ("wine", 1, 1)]
+
+
+def shuffled_rows(plan) -> int:
+    written = plan.metrics().get("shuffleRecordsWritten")
+    children = (plan.children().apply(n) for n in range(plan.children().size()))
+    return (written.get().value() if written.isDefined() else 0) + sum(map(shuffled_rows, children))
+
+
+def test_an_edit_of_the_oldest_post_shuffles_no_other_text(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    stored = session.range(50_000).selectExpr("id AS tweet_id", "1 AS revision", "hex(id) AS text")
+    edit = local_frame(session, [(0, 2, "edited")], "tweet_id bigint, revision int, text string")
+    revisions = effective_revisions(stored, edit)
+    assert revisions.collect() == [(0, 2, "edited", "0")]
+    # The edit, the post that it replaces, and one word of the filter.
+    assert shuffled_rows(revisions._jdf.queryExecution().executedPlan()) == 3
+
+
 @pytest.mark.parametrize("failing_table", ["posts", "terms"])
 def test_daily_terms_go_on_after_a_stop_between_their_two_tables(
     spark, awkward_data, tmp_path, monkeypatch, failing_table
@@ -121,7 +150,7 @@ def test_daily_terms_go_on_after_a_stop_between_their_two_tables(
     statistics, commit = DailyTermStatistics(spark, str(tmp_path), settings), MergeTable.commit
 
     def commit_or_fail(table, batch, changes):
-        if table.folder.endswith(failing_table) and batch == second_day.toordinal():
+        if table.folder.endswith(failing_table) and table.last_batch() is not None:
             raise RuntimeError("made-up failure")
         return commit(table, batch, changes)
 
@@ -130,10 +159,11 @@ def test_daily_terms_go_on_after_a_stop_between_their_two_tables(
         statistics.catch_up(posts)
     assert statistics.last_finished_day() == date(2024, 6, 1)
 
-    assert statistics.catch_up(posts)[0] == second_day
+    days = statistics.catch_up(posts)
+    assert days[:2] == [date(2024, 6, 1), second_day]
     files = part_files(tmp_path)
     statistics.load_day(second_day, posts.where(utc_day("received_at") == second_day))
-    assert statistics.catch_up(posts) == [] and part_files(tmp_path) == files
+    assert statistics.catch_up(posts) == days[-1:] and part_files(tmp_path) == files
     expected = run_sql(awkward_data, features_sql.INCREMENTAL_TERM_STATISTICS).to_pylist()
     assert_same_rows(rows_of(statistics.read()), expected)
 
@@ -151,14 +181,17 @@ def test_the_online_model_ignores_replays_and_withstands_a_run_of_one_class(
 ):
     train, heldout = inputs.train_and_heldout(spark, medium_data)
     learner = OnlineLogistic(spark, str(tmp_path))
-    learner.learn(train.where("bucket = 0").limit(1), 0)
+    first_id = train.agg(F.min("row_id")).first()[0]
+    for _ in range(2):
+        OnlineLogistic(spark, str(tmp_path)).learn(train.where(F.col("row_id") == first_id), 0)
+    everything, train = train.count(), train.where(F.col("row_id") != first_id)
     with pytest.raises(LookupError):
         learner.model()
-    learner.learn(train.where("bucket BETWEEN 1 AND 3500"), 1)
+    learner.learn(train.where("bucket <= 3500"), 1)
     for _ in range(2):
         learner.learn(train.where("bucket > 3500 AND label = 0"), 2)
     learner.learn(train.where("bucket > 3500 AND label = 1"), 3)
     assert learner.saved_batches() == [1, 2, 3]
     posts_seen = learner.history().agg(F.max("posts_seen")).first()[0]
-    assert posts_seen == train.where("bucket > 0").count()
+    assert posts_seen == everything
     assert evaluate(learner.model().score(heldout)).first().accuracy > 0.77

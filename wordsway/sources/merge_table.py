@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,6 @@ from wordsway.sources import storage
 class _Part(NamedTuple):
     batch: int
     tier: int
-    path: str
 
 
 @dataclass(frozen=True)
@@ -25,11 +24,12 @@ class MergeTable:
     ``merge`` reduces rows of ``schema`` to one per key, for example by keeping the highest revision
     or by summing counts. It must give the same answer however the rows were grouped beforehand.
 
-    A commit writes one new folder and touches no other, so its cost follows the batch and not
-    the table, and a failed commit is invisible: only folders with a ``_SUCCESS`` file count.
-    Whenever ``fan_in`` folders of one tier exist they are merged into one of the next, which
-    keeps both the folders to read and the rewrites of a row logarithmic in the number of
-    batches. One writer at a time is assumed.
+    A commit writes one new folder and then a manifest of the live ones, so its cost follows the
+    batch and not the table's age, and a failed commit is invisible. Whenever ``fan_in`` folders of
+    one tier exist they are merged into one of the next, which keeps both the folders to read and
+    the rewrites of a row logarithmic in the number of batches. A writer removes the absorbed
+    folders that it wrote itself, but only at its next merge, so that reads under way can finish.
+    One writer at a time is assumed.
     """
 
     spark: SparkSession
@@ -37,66 +37,58 @@ class MergeTable:
     schema: str
     merge: Callable[[DataFrame], DataFrame]
     fan_in: int = 8
+    _written: set[_Part] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def last_batch(self) -> int | None:
         """The number of the newest committed batch."""
-        parts = self._live_parts()
-        return parts[0].batch if parts else None
+        return max((part.batch for part in self._live_parts()), default=None)
 
     def read(self) -> DataFrame:
         """The table's rows. Filters on the key still reach the Parquet scan."""
         return self.merge(self.read_unmerged())
 
-    def read_unmerged(self, before: int | None = None) -> DataFrame:
-        """The stored rows, perhaps several per key, optionally as they stood before a batch."""
-        return self._scan(self._live_parts(before))
+    def read_unmerged(self) -> DataFrame:
+        """The stored rows, perhaps several per key."""
+        return self._scan(self._live_parts())
 
     def commit(self, batch: int, changes: DataFrame) -> bool:
         """Merge a batch in, and say whether it was new. Numbers must rise; a replay is ignored."""
         live = self._live_parts()
-        if live and batch <= live[0].batch:
+        if live and batch <= live[-1].batch:
             return False
         tier = 0
         while sum(part.tier == tier for part in live) >= self.fan_in - 1:
             tier += 1
         if tier:
             changes = changes.unionByName(self._scan([part for part in live if part.tier < tier]))
-        (
-            self.merge(changes)
-            .write.mode("overwrite")
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            .parquet(f"{self.folder}/batch-{batch}-tier-{tier}")
-        )
+            for absorbed in self._written - set(live):
+                storage.delete(self.spark, self._path(absorbed))
+                self._written.remove(absorbed)
+        new = _Part(batch, tier)
+        self.merge(changes).write.parquet(self._path(new), mode="overwrite")
+        self._written.add(new)
+        parts = [*(part for part in live if part.tier >= tier), new]
+        storage.write_state(self.spark, self.folder, {"parts": parts})
         return True
 
     def superseded_folders(self) -> list[str]:
-        """Folders that later ones have absorbed. A retention job may drop them once unread."""
-        parts = self._committed_parts()
-        live = self._without_absorbed(parts)
-        return [part.path for part in parts if part not in live]
-
-    def _committed_parts(self) -> list[_Part]:
-        parts = []
-        for marker in storage.matching_paths(self.spark, f"{self.folder}/batch-*-tier-*/_SUCCESS"):
-            path = marker.removesuffix("/_SUCCESS")
+        """Absorbed folders that are still there. A retention job may drop them once unread."""
+        live, found = self._live_parts(), {}
+        for path in storage.matching_paths(self.spark, f"{self.folder}/batch-*-tier-*"):
             _, batch, _, tier = path.rsplit("-", 3)
-            parts.append(_Part(int(batch), int(tier), path))
-        return sorted(parts, reverse=True)
-
-    def _live_parts(self, before: int | None = None) -> list[_Part]:
-        parts = [part for part in self._committed_parts() if before is None or part.batch < before]
-        return self._without_absorbed(parts)
-
-    @staticmethod
-    def _without_absorbed(newest_first: list[_Part]) -> list[_Part]:
-        """A part holds every earlier part of a lower tier."""
-        live: list[_Part] = []
-        for part in newest_first:
-            if not live or part.tier >= live[-1].tier:
-                live.append(part)
-        return live
+            found[path] = _Part(int(batch), int(tier))
+        newest = live[-1].batch if live else -1
+        return [path for path, part in found.items() if part.batch < newest and part not in live]
+
+    def _path(self, part: _Part) -> str:
+        return f"{self.folder}/batch-{part.batch}-tier-{part.tier}"
+
+    def _live_parts(self) -> list[_Part]:
+        """Oldest first."""
+        manifest = storage.read_state(self.spark, self.folder)
+        return [_Part(*part) for part in manifest.get("parts", [])]
 
     def _scan(self, parts: list[_Part]) -> DataFrame:
         if not parts:
             return local_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*[part.path for part in parts])
+        return self.spark.read.schema(self.schema).parquet(*map(self._path, parts))

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import json
+import re
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import SparkSession
 
@@ -20,11 +22,25 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def delete(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run made."""
+    file_system, located = _locate(spark, path)
+    file_system.delete(located, True)
+
+
+def _is_one_process(spark: SparkSession) -> bool:
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def mounted_path(spark: SparkSession, path: str) -> str | None:
-    """The operating system's name for a path, or ``None`` if only Hadoop's client can reach it."""
+    """The name under which tasks can open a path directly, or ``None`` if that isn't certain.
+
+    It is certain only for a local file in a local session. On a cluster, the same name may be a
+    different disk on every executor.
+    """
     file_system, located = _locate(spark, path)
     uri = file_system.makeQualified(located).toUri()
-    return uri.getPath() if uri.getScheme() == "file" else None
+    return uri.getPath() if uri.getScheme() == "file" and _is_one_process(spark) else None
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
@@ -61,20 +77,35 @@ def read_note(spark: SparkSession, path: str) -> dict | None:
         stream.close()
 
 
+def read_state(spark: SparkSession, folder: str) -> dict:
+    """What :func:`write_state` last wrote completely, or an empty dictionary."""
+    notes = (read_note(spark, f"{folder}/_state-{slot}.json") for slot in (0, 1))
+    return max(filter(None, notes), key=lambda note: note["sequence"], default={})
+
+
+def write_state(spark: SparkSession, folder: str, content: dict) -> None:
+    """Replace a folder's state. Two files take turns, so a stop at any point leaves a whole one."""
+    sequence = read_state(spark, folder).get("sequence", 0) + 1
+    write_note(spark, f"{folder}/_state-{sequence % 2}.json", {**content, "sequence": sequence})
+
+
+@cache
+def _temporary_folder() -> str:
+    return tempfile.mkdtemp(prefix="wordsway-")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
     Only a local session that names none gets a temporary folder; on a cluster the executors
     would each write to a disk of their own.
     """
-    context = spark.sparkContext
-    named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named.rstrip("/")
-    if not context.master.startswith("local"):
+    if not _is_one_process(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="wordsway-"))
-    return context.getCheckpointDir()
+    return _temporary_folder()
 
 
 def new_work_folder(spark: SparkSession, purpose: str) -> str:

@@ -7,9 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordsway.execution import collect_bounded, concurrently
+from wordsway.execution import collect_bounded
 from wordsway.functions.calendar import utc_day
-from wordsway.operators.corpus import latest_revisions
+from wordsway.operators.corpus import drop_empty_text, latest_revisions
 from wordsway.operators.terms import (
     STATISTICS_SCHEMA,
     TextSettings,
@@ -23,31 +23,41 @@ from wordsway.sources.storage import new_work_folder
 from wordsway.sources.tables import write_table
 
 _POST_COLUMNS = ("tweet_id", "revision", "text")
-_POSTS_SCHEMA = "tweet_id bigint, revision int, text string"
+# Each stored revision names the batch that brought it and the text that it replaced.
+_POSTS_SCHEMA = "tweet_id bigint, revision int, text string, replaced string, batch bigint"
 _MAX_DAYS = 100_000
+# A batch's number is its day followed by a count of the loads so far on that day.
+_LOADS_PER_DAY = 10**9
+# The size of the filter in 64-bit words, and so the most rows that are broadcast.
+_FILTER_WORDS = 2**21
+
+
+def _perhaps_among(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The stored rows that pass a Bloom filter of the arrivals' ids, without shuffling them."""
+    word = F.pmod(F.xxhash64("tweet_id"), _FILTER_WORDS).alias("word")
+    bits = F.expr(" | ".join(f"shiftleft(1L, hash(tweet_id, {seed}))" for seed in range(3)))
+    words = arrivals.groupBy(word).agg(F.bit_or(bits).alias("bits"))
+    met = stored.withColumn("word", word).join(F.broadcast(words), "word")
+    return met.where(F.col("bits").bitwiseAND(bits) == bits).select(stored.columns)
 
-# A post's new text with weight 1 and the text it replaces with weight -1.
-_ADDED_AND_REPLACED_TEXTS = """
-WITH versions AS (
-    SELECT tweet_id, struct(revision, text) AS old, NULL AS new FROM {stored}
-    UNION ALL
-    SELECT tweet_id, NULL, struct(revision, text) FROM {arrivals}
-),
-changes AS (
-    SELECT stack(2, new.text, 1, old.text, -1) AS (text, weight)
-    FROM (SELECT max(old) AS old, max(new) AS new FROM versions GROUP BY tweet_id)
-    WHERE old IS NULL OR new.revision > old.revision
-)
-SELECT * FROM changes WHERE text <> ''
-"""
+
+def effective_revisions(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The arrivals that are newer than what is stored, each with the text that it ``replaced``."""
+    known = latest_revisions(_perhaps_among(stored.select(*_POST_COLUMNS), arrivals))
+    return (
+        latest_revisions(arrivals.select(*_POST_COLUMNS))
+        .join(known.toDF("tweet_id", "known_revision", "replaced"), "tweet_id", "left")
+        .where("known_revision IS NULL OR revision > known_revision")
+        .drop("known_revision")
+    )
 
 
 class DailyTermStatistics:
     """A stored term table that equals a count over the highest revision of every loaded post.
 
-    A day adds the terms of its new texts and subtracts those of the texts they replace, so the
-    posts' current texts are stored beside the counts. A day is finished when both tables have
-    it; after a stop between the two, loading it again completes the other.
+    A load first stores the revisions that change something. It then adds the terms of their texts
+    and subtracts those of the texts they replace. After a stop between the two steps, the next
+    load completes the second from what the first has stored.
     """
 
     def __init__(self, spark: SparkSession, folder: str, settings: TextSettings) -> None:
@@ -56,18 +66,15 @@ class DailyTermStatistics:
         self._terms = MergeTable(spark, f"{folder}/terms", STATISTICS_SCHEMA, sum_statistics)
 
     def last_finished_day(self) -> date | None:
-        """The newest day that is completely loaded."""
-        batches = [self._posts.last_batch(), self._terms.last_batch()]
-        return None if None in batches else date.fromordinal(min(batches))
+        """The newest day of which a load has finished. More of that day may still arrive."""
+        batch = self._terms.last_batch()
+        return None if batch is None else date.fromordinal(batch // _LOADS_PER_DAY)
 
     def catch_up(self, feed: DataFrame) -> list[date]:
-        """Load, in order, the UTC days of ``received_at`` after the last finished one.
-
-        A loaded day is closed, so ``feed`` should hold only days that are over.
-        """
+        """Load, in order, the UTC days of ``received_at`` from the last finished one on."""
         pending = feed.select(*_POST_COLUMNS, utc_day("received_at").alias("day"))
         if finished := self.last_finished_day():
-            pending = pending.where(F.col("day") > finished)
+            pending = pending.where(F.col("day") >= finished)
         # Laying the backlog out by day once saves scanning all of it for each day.
         by_day = write_table(pending, new_work_folder(self._spark, "days"), partition_by="day")
         days = by_day.groupBy("day").agg(F.min("tweet_id").alias("lowest_id"))
@@ -78,22 +85,31 @@ class DailyTermStatistics:
         return [entry["day"] for entry in backlog]
 
     def load_day(self, day: date, arrivals: DataFrame, lowest_id: int | None = None) -> None:
-        """Merge one day's deliveries. A day that isn't after the last one changes nothing.
+        """Merge deliveries of one day. Those that were loaded before change nothing.
 
         Given the ``lowest_id`` among them, the search for replaced texts skips the stored files
         that hold only lower ones, which is nearly all of them where ids rise with time.
         """
-        batch, arrivals = day.toordinal(), arrivals.select(*_POST_COLUMNS)
-        stored = self._posts.read_unmerged(before=batch)
+        self._count_last_batch()
+        stored = self._posts.read_unmerged()
         if lowest_id is not None:
             stored = stored.where(F.col("tweet_id") >= lowest_id)
-        commits = [(self._terms, self._term_changes(stored, arrivals)), (self._posts, arrivals)]
-        concurrently(self._spark, lambda commit: commit[0].commit(batch, commit[1]), commits)
+        revisions = effective_revisions(stored, arrivals)
+        first_of_day = day.toordinal() * _LOADS_PER_DAY
+        batch = max(first_of_day, (self._posts.last_batch() or 0) + 1)
+        if batch == first_of_day or not revisions.isEmpty():
+            self._posts.commit(batch, revisions.withColumn("batch", F.lit(batch).cast("bigint")))
+            self._count_last_batch()
 
     def read(self) -> DataFrame:
         """``token, term_count, doc_freq, idf`` over the posts that have some text."""
         return with_idf(self._terms.read())
 
-    def _term_changes(self, stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-        texts = self._spark.sql(_ADDED_AND_REPLACED_TEXTS, stored=stored, arrivals=arrivals)
-        return term_statistics(content_words(texts, self._settings), weight_col="weight")
+    def _count_last_batch(self) -> None:
+        batch = self._posts.last_batch()
+        if batch == self._terms.last_batch():
+            return
+        revisions = self._posts.read_unmerged().where(F.col("batch") == batch)
+        texts = revisions.selectExpr("stack(2, text, 1, replaced, -1) AS (text, weight)")
+        words = content_words(drop_empty_text(texts), self._settings)
+        self._terms.commit(batch, term_statistics(words, weight_col="weight"))

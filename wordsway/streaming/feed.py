@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wordsway.functions.calendar import utc_hour
-from wordsway.models.logistic import AnyLogisticModel, LogisticModel
+from wordsway.models.logistic import AnyLogisticModel
 from wordsway.operators.corpus import drop_empty_text, latest_revisions
 from wordsway.operators.explanations import TOKEN_LISTS, explain_predictions
 from wordsway.sources.merge_table import MergeTable
@@ -39,14 +39,16 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
 
 
 def start_explaining(
-    feed: DataFrame, model: LogisticModel, folder: str, interval: str | None = None
+    feed: DataFrame, model: AnyLogisticModel, folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append one explanation for each revision of a post that has some text."""
+
+    def explanations(batch: DataFrame) -> DataFrame:
+        explained = explain_predictions(model.score(batch))
+        return explained.select(*_DELIVERY_KEY, "probability", "prediction", *TOKEN_LISTS)
+
     fresh = first_deliveries(drop_empty_text(feed.select(*_DELIVERY_KEY, "text")))
-    rows = explain_predictions(model.score(fresh)).select(
-        "tweet_id", "revision", "probability", "prediction", *TOKEN_LISTS
-    )
-    writer = sinks.appending(rows, folder)
+    writer = sinks.appending_batches(fresh, folder, explanations)
     return sinks.start(feed.sparkSession, writer, folder, interval, large_state=True)
 
 
@@ -56,7 +58,7 @@ def read_feed_explanations(spark: SparkSession, folder: str) -> DataFrame:
         "tweet_id bigint, revision int, probability double, prediction double, "
         "top_pos_tokens array<string>, top_neg_tokens array<string>"
     )
-    return spark.read.schema(schema).parquet(sinks.table_folder(folder))
+    return sinks.read_batches(spark, folder, schema)
 
 
 def sentiment_table(spark: SparkSession, folder: str) -> MergeTable:

@@ -83,15 +83,20 @@ class OnlineLogistic:
     def learn(self, batch: DataFrame, batch_id: int) -> None:
         """Test the current model on a batch, then train on it. A replayed batch is ignored.
 
-        Until some term has occurred in enough posts, batches only add to the term counts.
+        Until some term has occurred in enough posts, batches wait for the first fit.
         """
-        newest = next(self._summaries(), None)
+        newest = storage.read_state(self.spark, self.folder)
         if newest and newest["batch_id"] >= batch_id:
             return
         with cached(batch.select("row_id", "text", "label")) as posts:
             vocabulary = self._grow_vocabulary(posts, batch_id)
+            waiting = f"{self.folder}/waiting"
             if not len(vocabulary):
+                posts.write.parquet(f"{waiting}/{batch_id}", mode="overwrite")
                 return
+            if not newest and storage.exists(self.spark, waiting):
+                reader = batch.sparkSession.read.schema(posts.schema)
+                posts = posts.union(reader.parquet(waiting, recursiveFileLookup=True))
             belief = self._carry_over(newest, vocabulary)
             tested = self._test(belief.model, posts)
             self._save(batch_id, self._update(belief, posts, tested["positives"]), tested)
@@ -99,8 +104,7 @@ class OnlineLogistic:
     def model(self, batch_id: int | None = None) -> LogisticModel:
         """The model as it stood after a batch, by default the newest."""
         if batch_id is None:
-            newest = next(self._summaries(), None)
-            if newest is None:
+            if not (newest := storage.read_state(self.spark, self.folder)):
                 raise LookupError(f"No model has been saved in {self.folder} yet")
             batch_id = newest["batch_id"]
         return load_logistic(self.spark, self._version(batch_id))
@@ -119,9 +123,9 @@ class OnlineLogistic:
         return f"{self.folder}/models/{batch_id:012d}"
 
     def _summaries(self) -> Iterator[dict]:
-        """The summaries of the complete versions, newest first, read as they are asked for."""
+        """The summaries of all complete versions. Learning itself needs only the newest."""
         paths = storage.matching_paths(self.spark, f"{self.folder}/models/*/_summary.json")
-        return filter(None, (storage.read_note(self.spark, path) for path in reversed(paths)))
+        return filter(None, (storage.read_note(self.spark, path) for path in paths))
 
     def _grow_vocabulary(self, posts: DataFrame, batch_id: int) -> Vocabulary:
         counts = MergeTable(self.spark, f"{self.folder}/terms", STATISTICS_SCHEMA, sum_statistics)
@@ -130,9 +134,9 @@ class OnlineLogistic:
         terms = select_vocabulary(counts.read(), self.settings).withColumn("idf", F.lit(1.0))
         return Vocabulary.from_table(terms, self.settings)
 
-    def _carry_over(self, summary: dict | None, vocabulary: Vocabulary) -> _Belief:
+    def _carry_over(self, summary: dict, vocabulary: Vocabulary) -> _Belief:
         """The last saved belief, laid out for a new vocabulary."""
-        if summary is None:
+        if not summary:
             blank = LogisticModel(vocabulary, np.zeros(len(vocabulary)), 0.0)
             return _Belief(blank, np.zeros(len(vocabulary) + 1))
         last = self.model(summary["batch_id"])
@@ -190,3 +194,4 @@ class OnlineLogistic:
             "intercept_evidence": float(belief.evidence[-1]),
         }
         storage.write_note(self.spark, f"{version}/_summary.json", summary)
+        storage.write_state(self.spark, self.folder, summary)

@@ -8,6 +8,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from wordsway.execution import cached, local_frame
+from wordsway.sources import storage
 from wordsway.sources.merge_table import MergeTable
 
 _STATE_ON_DISK = {
@@ -28,6 +30,26 @@ def appending(rows: DataFrame, folder: str) -> DataStreamWriter:
     return rows.writeStream.format("parquet").option("path", table_folder(folder))
 
 
+def appending_batches(
+    rows: DataFrame, folder: str, result_of: Callable[[DataFrame], DataFrame]
+) -> DataStreamWriter:
+    """Append ``result_of(batch)``, which may be any batch query. A replay replaces its own rows."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            path = f"{table_folder(folder)}/batch={batch_id}"
+            result_of(batch).write.parquet(path, mode="overwrite")
+
+    return rows.writeStream.foreachBatch(write)
+
+
+def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """What :func:`appending_batches` has written so far."""
+    if not storage.exists(spark, table_folder(folder)):
+        return local_frame(spark, [], schema)
+    return spark.read.schema(schema).parquet(table_folder(folder), recursiveFileLookup=True)
+
+
 def merging(
     rows: DataFrame, table: MergeTable, changes_of: Callable[[DataFrame], DataFrame]
 ) -> DataStreamWriter:
