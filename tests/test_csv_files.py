@@ -2,13 +2,17 @@
 
 import csv
 import io
+import os
+import time
 from collections import Counter
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tests.awkward_tables import START, write_rows
 from tests.helpers import assert_same_rows, rows_of, table_rows
+from wordsway import study
 from wordsway.execution import local_frame
 from wordsway.operators.corpus import labelled_corpus
 from wordsway.plans import backfills, loading
@@ -16,9 +20,11 @@ from wordsway.sources import storage
 from wordsway.sources.csv_files import RECORD_FIELDS, read_csv_folder, read_labelled_csv
 from wordsway.sources.deliveries import land_deliveries, parse_deliveries
 from wordsway.sources.tables import read_table
+from wordsway.streaming import ingest
 
 DATA = pytest.mark.parametrize("data", ["small_data", "awkward_data", "empty_data"])
 DELIVERY_SCHEMA = "file_id bigint, text_encoding string, quote_escape string, file_bytes binary"
+SIGNS = 'ab ,"\\\n\r\t\0éم#\uffff\ufeff'
 
 
 def plain_records(delivery: dict) -> list[list[str]]:
@@ -105,7 +111,7 @@ def test_quarantine_holds_each_faulty_record_with_its_reason(spark, awkward_data
 
 
 @settings(max_examples=15, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.lists(st.text('ab ,"\\\n\r\t\0éم#'), min_size=6, max_size=6), max_size=20))
+@given(st.lists(st.lists(st.text(SIGNS), min_size=6, max_size=6), max_size=20))
 def test_any_quoted_fields_survive_both_escape_styles(spark, records):
     escapes = {
         "doubled": lambda field: field.replace('"', '""'),
@@ -120,13 +126,58 @@ def test_any_quoted_fields_survive_both_escape_styles(spark, records):
     assert [tuple(row) for row in parsed] == expected
 
 
-def test_one_very_large_file_is_parsed_by_all_cores(spark):
-    large = "".join(f'4,{number},d,q,u,"two\nlines"\n' for number in range(100_000)).encode()
-    files = [(1, None, None, large), (2, None, None, b"0,x,d,q,u,small"), (3, None, None, b"")]
-    records = parse_deliveries(local_frame(spark, files, DELIVERY_SCHEMA))
-    assert records.select("tweet_id").distinct().count() == records.count() == 100_001
-    tasks = records.where("text = 'two\\nlines'").selectExpr("spark_partition_id()").distinct()
-    assert tasks.count() == spark.sparkContext.defaultParallelism
+def test_only_the_records_of_a_large_file_are_shared_out(spark, monkeypatch):
+    monkeypatch.setattr("wordsway.sources.deliveries._LARGE_FILE_BYTES", 100_000)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    large = "".join(f'4,{number},d,q,u,"two\nlines"\n' for number in range(10_000)).encode()
+    files = [(1, None, None, large), (2, None, None, b"0,x,d,q,u,small\n" * 99)]
+    records = parse_deliveries(local_frame(session, files, DELIVERY_SCHEMA))
+    assert (records.select("tweet_id").distinct().count(), records.count()) == (10_001, 10_099)
+    tasks = records.selectExpr("file_id", "spark_partition_id()").distinct().collect()
+    assert Counter(task.file_id for task in tasks) == {1: 8, 2: 1}
+
+
+def test_the_same_bytes_mean_the_same_to_every_job(spark, tmp_path, monkeypatch):
+    contents = [
+        "\ufeff4,1,d,q,u,first\n4,2,d,q,u,a\uffffb\n",
+        '\ufeff"0",3,d,q,u,second\n0,4,d,q,u,"c\uffffd"\n',
+        "4,5,d,q,u,wide" + ",x" * 21_000 + "\n0,6,d,q,u,after",
+    ]
+    files = [
+        (file_id, "f.csv", START, None, style, contents[file_id % 3].encode())
+        for file_id, style in enumerate([None] * 3 + ["doubled"] * 3)
+    ]
+    write_rows(tmp_path, "tweet_files", files)
+    folder, corpora = str(tmp_path), []
+    monkeypatch.setattr(study, "run_study", lambda corpus, *_: corpora.append(corpus))
+    monkeypatch.setattr(study, "read_evaluation", lambda *_: None)
+    study.run_study_on_files(spark, folder, "unused")
+    land_deliveries(read_table(spark, folder, "tweet_files"), f"{folder}/landed")
+    study.run_study_on_files(spark, f"{folder}/landed", "unused")
+    corpora += loading.read_tweet_files(spark, folder), loading.load_labelled_corpus(spark, folder)
+    corpora.append(backfills.stream_ingest_tweet_files(spark, folder))
+
+    expected = Counter(2 * ["first", "a\uffffb", "second", "c\uffffd", "wide", "after"])
+    for corpus in corpora:
+        assert Counter(row.text for row in corpus.collect()) == expected
+    checked = loading.validate_tweet_files(spark, folder).groupBy()
+    assert checked.sum("valid_records", "long_records").first() == (10, 2)
+
+
+def test_old_files_and_plain_files_are_ingested_once(spark, tmp_path):
+    landing, job = tmp_path / "landing", str(tmp_path / "job")
+    dialect = landing / "text_encoding=UTF-8" / "quote_escape=backslash"
+    dialect.mkdir(parents=True)
+    (dialect / "file_id=1.csv").write_text("4,1,d,q,u,new\n")
+    ingest.start_ingest(spark, str(landing), job).awaitTermination()
+    for late in (dialect / "file_id=2.csv", landing / "texts.csv", landing / "other"):
+        late.write_text(f"0,2,d,q,u,{late.name}\n")
+        os.utime(late, (time.time() - 30 * 86_400,) * 2)
+    for _ in range(2):
+        ingest.start_ingest(spark, str(landing), job).awaitTermination()
+    rows = ingest.read_ingested(spark, job).select("text", "file_id").collect()
+    assert sorted(rows) == [("file_id=2.csv", 2), ("new", 1), ("other", None), ("texts.csv", None)]
 
 
 def test_files_can_be_landed_on_any_hadoop_file_system(spark, awkward_data, monkeypatch):

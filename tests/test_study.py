@@ -1,12 +1,15 @@
 """The whole study: its outputs, reruns and restarts."""
 
 import json
+import shutil
+from collections import defaultdict
 from dataclasses import replace
 
 import pytest
 
 from tests.helpers import assert_same_rows, part_files, rows_of, run_sql
 from wordsway import study
+from wordsway.charts import write_chart_series
 from wordsway.models.forest_training import ForestTrainer
 from wordsway.models.logistic import LogisticTrainer
 from wordsway.plans import inputs, loading, studies, studies_sql
@@ -47,6 +50,28 @@ def test_study_from_files_writes_every_report(spark, medium_data, tmp_path):
     assert read_chart_series(spark, str(tmp_path)).count() == 20 + 20 + 30
 
 
+def test_a_finished_study_yields_the_series_of_all_its_charts(spark, small_data, tmp_path, caplog):
+    with pytest.raises(FileNotFoundError):
+        write_chart_series(spark, str(tmp_path))
+    series = defaultdict(dict)
+    for row in sorted(studies.study_chart_series(spark, small_data, str(tmp_path)).collect()):
+        series[row.model, row.chart][row.item] = row.value
+        assert row.position == len(series[row.model, row.chart])
+    for model in ("Logistic Regression", "Random Forest"):
+        metrics, cells = series.pop((model, "metrics")), series.pop((model, "confusion"))
+        assert list(metrics) == ["accuracy", "precision", "recall", "f1"]
+        assert list(cells) == ["00", "01", "10", "11"]
+        assert metrics["accuracy"] == (cells["00"] + cells["11"]) / sum(cells.values())
+        assert list(series.pop((model, "timing"))) == ["train_seconds", "predict_seconds"]
+    assert {key: len(bars) for key, bars in series.items()} == {
+        ("Logistic Regression", "top_positive"): 20,
+        ("Logistic Regression", "top_negative"): 20,
+        ("Random Forest", "importance"): 30,
+    }
+    shutil.rmtree(tmp_path / "rf_top_features")
+    assert write_chart_series(spark, str(tmp_path)).count() == 60 and "missing" in caplog.text
+
+
 @pytest.mark.parametrize("data", ["small_data", "awkward_data"])
 def test_two_sittings_give_complete_outputs(spark, request, data):
     data_dir = request.getfixturevalue(data)

@@ -10,6 +10,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wordsway.charts import write_chart_series
 from wordsway.execution import spread
 from wordsway.models.forest_training import ForestTrainer
 from wordsway.models.logistic import LogisticTrainer
@@ -62,9 +63,13 @@ def _study(spark: SparkSession, args: argparse.Namespace) -> None:
     preview(read_outputs(spark, args.output)["explanations"], "row_id").show(5, truncate=False)
 
 
+def _charts(spark: SparkSession, args: argparse.Namespace) -> None:
+    write_chart_series(spark, args.study).show(truncate=False)
+
+
 def _explain(spark: SparkSession, args: argparse.Namespace) -> None:
     posts = spread(spark.read.parquet(args.input), args.key).select(args.key, args.text)
-    scored = load_logistic(spark, args.model, key=[args.key]).score(posts, args.text)
+    scored = load_logistic(spark, args.model).score(posts, args.text)
     columns = [args.key, args.text, "probability", "prediction", *EXPLANATION_COLUMNS]
     write_explanations(explain_predictions(scored).select(columns), f"{args.output}/explanations")
 
@@ -99,6 +104,10 @@ def _parser() -> argparse.ArgumentParser:
     study.add_argument("--max-depth", type=int, default=ForestTrainer.max_depth)
     study.set_defaults(action=_study)
 
+    charts = commands.add_parser("charts", help="write the series behind a study's charts")
+    charts.add_argument("study", help="a finished study's folder; gets a report chart_series")
+    charts.set_defaults(action=_charts)
+
     explain = commands.add_parser("explain", help="explain texts with a saved logistic model")
     explain.add_argument("model", help="the model's folder")
     explain.add_argument("input", help="a Parquet table of texts")

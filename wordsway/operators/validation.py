@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wordsway.operators.corpus import NEGATIVE, NEUTRAL, POSITIVE
 from wordsway.sources.csv_files import RECORD_FIELDS
-from wordsway.sources.deliveries import field_count, raw_records, record_fields
+from wordsway.sources.deliveries import raw_records, with_fields
 from wordsway.sources.tables import write_table
 
 REASONS = ("short", "long", "bad_target", "empty_text")
@@ -18,16 +18,14 @@ def check_records(deliveries: DataFrame) -> DataFrame:
 
     An empty file gives one row that is null but for its ``file_id``.
     """
-    records = raw_records(deliveries).withColumns(
-        {"width": field_count("record"), "fields": record_fields("record")}
-    )
-    target = F.coalesce("fields.target", F.lit(""))
+    records = with_fields(raw_records(deliveries))
+    target = F.coalesce("target", F.lit(""))
     reason = (
         F.when(F.col("record").isNull(), None)
         .when(F.col("width") < len(RECORD_FIELDS), "short")
         .when(F.col("width") > len(RECORD_FIELDS), "long")
         .when(~target.isin(NEGATIVE, NEUTRAL, POSITIVE), "bad_target")
-        .when(F.col("fields.text").isNull(), "empty_text")
+        .when(F.col("text").isNull(), "empty_text")
     )
     return records.select(
         "file_id", (F.col("position") + 1).alias("record_no"), "record", reason.alias("reason")

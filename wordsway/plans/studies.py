@@ -7,13 +7,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordsway.charts import write_chart_series
 from wordsway.functions.metrics import METRICS
 from wordsway.models import experiments
 from wordsway.models.forest_training import ForestTrainer
 from wordsway.models.logistic import LogisticTrainer
 from wordsway.operators.evaluation import TIMINGS, confusion_cells, with_metrics
 from wordsway.plans import inputs
-from wordsway.sources.deliveries import land_deliveries
 from wordsway.sources.storage import new_work_folder
 from wordsway.sources.tables import read_stop_lists
 from wordsway.study import StudySettings, read_outputs, run_study, run_study_on_files
@@ -22,10 +22,16 @@ from wordsway.study import StudySettings, read_outputs, run_study, run_study_on_
 def sentiment_study(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the whole study on the delivered CSV files and return its evaluation report."""
     output = output or new_work_folder(spark, "study")
-    landing_folder = new_work_folder(spark, "landing")
-    land_deliveries(inputs.deliveries(spark, data_dir), landing_folder)
     settings = StudySettings(text=inputs.english_settings(spark, data_dir))
-    return run_study_on_files(spark, landing_folder, output, settings)
+    return run_study_on_files(spark, data_dir, output, settings)
+
+
+def study_chart_series(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Run the study, then turn its reports into the series behind all its charts."""
+    output = output or new_work_folder(spark, "study")
+    settings = StudySettings(text=inputs.english_settings(spark, data_dir))
+    run_study(inputs.split_corpus(spark, data_dir), output, settings)
+    return write_chart_series(spark, output)
 
 
 def sentiment_study_restart(

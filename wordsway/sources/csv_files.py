@@ -24,6 +24,13 @@ UTF_8, LATIN_1 = "UTF-8", "ISO-8859-1"
 BACKSLASH, DOUBLED = "backslash", "doubled"
 ESCAPE_CHARS = {BACKSLASH: "\\", DOUBLED: '"'}
 
+# Spark's reader fails on a record with more fields than this, by default 20,480.
+MAX_FIELDS = 2**20
+_DIALECT_PREFIX = "text_encoding="
+# By default, a stream ignores a file that was modified a week before the newest one it has seen.
+_NEVER_TOO_OLD = {"maxFileAge": "365000d", "recursiveFileLookup": True}
+_ANY_RECORD = {"multiLine": True, "maxColumns": MAX_FIELDS}
+
 
 def read_labelled_csv(spark: SparkSession, path: str | list[str], **options) -> DataFrame:
     """Read CSV files of one dialect: UTF-8 with backslash escapes, unless ``options`` differ.
@@ -32,13 +39,20 @@ def read_labelled_csv(spark: SparkSession, path: str | list[str], **options) ->
     which makes each file the work of one task; pass ``multiLine=False`` for large files that are
     known to hold one record per line.
     """
-    return spark.read.schema(RECORD_SCHEMA).options(**{"multiLine": True, **options}).csv(path)
+    return spark.read.schema(RECORD_SCHEMA).options(**_ANY_RECORD | options).csv(path)
 
 
 def _dialect_folders(folder: str) -> Iterator[tuple[str, dict[str, str]]]:
     for encoding, (style, escape) in product((UTF_8, LATIN_1), ESCAPE_CHARS.items()):
-        options = {"multiLine": "true", "lineSep": "\n", "encoding": encoding, "escape": escape}
-        yield f"{folder}/text_encoding={encoding}/quote_escape={style}", options
+        options = {"lineSep": "\n", "encoding": encoding, "escape": escape}
+        yield f"{folder}/{_DIALECT_PREFIX}{encoding}/quote_escape={style}", options
+
+
+def _plain_entries(folder: str) -> str:
+    """A glob pattern for what lies in a folder, apart from dialect folders and hidden names."""
+    prefix = _DIALECT_PREFIX
+    later_turns = (f"{prefix[:at]}[!{prefix[at]}]*,{prefix[:at]}" for at in range(1, len(prefix)))
+    return f"{folder}/{{[!{prefix[0]}_.]*,{','.join(later_turns)}}}"
 
 
 def read_csv_folder(spark: SparkSession, folder: str, **options) -> DataFrame:
@@ -53,9 +67,7 @@ def read_csv_folder(spark: SparkSession, folder: str, **options) -> DataFrame:
     ]
     if not parts:
         return read_labelled_csv(spark, folder, **options)
-    entries = storage.matching_paths(spark, f"{folder}/[!_.]*")
-    plain = [path for path in entries if not path.rpartition("/")[2].startswith("text_encoding=")]
-    if plain:
+    if plain := storage.matching_paths(spark, _plain_entries(folder)):
         parts.append(read_labelled_csv(spark, plain, **options))
     return reduce(DataFrame.unionByName, parts)
 
@@ -63,15 +75,17 @@ def read_csv_folder(spark: SparkSession, folder: str, **options) -> DataFrame:
 def stream_csv_folder(spark: SparkSession, folder: str, **options) -> DataFrame:
     """Stream the records of a landing folder, each with the ``file_id`` it was landed under.
 
+    A file counts however old it is, and one outside the dialect folders has no ``file_id``.
     ``options`` go to Spark's file source, for example ``maxFilesPerTrigger``.
     """
     file_id = F.regexp_extract("_metadata.file_path", r".*/file_id=(-?\d+)", 1)
+    # A pattern may match nothing yet, whereas a plain path would have to exist already.
+    patterns = [(f"{path}*", dialect) for path, dialect in _dialect_folders(folder)]
     parts = [
         spark.readStream.schema(RECORD_SCHEMA)
-        .options(**{"recursiveFileLookup": "true", **dialect, **options})
-        # A pattern may match nothing yet, whereas a plain path would have to exist already.
-        .csv(f"{path}*")
+        .options(**_ANY_RECORD | _NEVER_TOO_OLD | options | dialect)
+        .csv(pattern)
         .select(file_id.try_cast("bigint").alias("file_id"), *RECORD_FIELDS)
-        for path, dialect in _dialect_folders(folder)
+        for pattern, dialect in [*patterns, (_plain_entries(folder), {})]
     ]
     return reduce(DataFrame.unionByName, parts)

@@ -14,16 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordsway.execution import fills_the_cluster, spread
+from wordsway.execution import spread
 from wordsway.sources import storage
-from wordsway.sources.csv_files import (
-    BACKSLASH,
-    DOUBLED,
-    ESCAPE_CHARS,
-    LATIN_1,
-    RECORD_SCHEMA,
-    UTF_8,
-)
+from wordsway.sources.csv_files import BACKSLASH, DOUBLED, LATIN_1, RECORD_FIELDS, UTF_8
 
 # One field under each way of escaping: an optional quoted part, then anything up to the next
 # comma or line feed. Possessive quantifiers keep matching linear and off the stack.
@@ -31,12 +24,10 @@ _FIELD_PATTERNS = {
     BACKSLASH: r'(?:"(?:[^"\\]++|\\(?s:.))*+")?+[^,\n]*+',
     DOUBLED: r'(?:"[^"]*+")*+[^,\n]*+',
 }
-_PARSER_OPTIONS = {
-    BACKSLASH: {"escape": ESCAPE_CHARS[BACKSLASH]},
-    # The second option defaults to NUL, which the parser would then drop from a record's end.
-    DOUBLED: {"escape": ESCAPE_CHARS[DOUBLED], "charToEscapeQuoteEscaping": "\uffff"},
-}
-_LARGE_FILE_BYTES = 2 * 1024**2
+# An escaped character inside a quoted field.
+_ESCAPE_PATTERNS = {BACKSLASH: r'\\(["\\])', DOUBLED: '"(")'}
+_BYTE_ORDER_MARK = "\ufeff".encode()
+_LARGE_FILE_BYTES = 16 * 1024**2
 
 
 def _by_escape(build: Callable[[str], Column]) -> Column:
@@ -44,8 +35,11 @@ def _by_escape(build: Callable[[str], Column]) -> Column:
 
 
 def _file_text() -> Column:
-    return F.when(F.col("text_encoding") == LATIN_1, F.decode("file_bytes", LATIN_1)).otherwise(
-        F.make_valid_utf8(F.col("file_bytes").cast("string"))
+    content = F.col("file_bytes")
+    is_marked = F.substring(content, 1, len(_BYTE_ORDER_MARK)) == F.lit(_BYTE_ORDER_MARK)
+    utf_8 = F.substr(content, F.when(is_marked, len(_BYTE_ORDER_MARK) + 1).otherwise(1))
+    return F.when(F.col("text_encoding") == LATIN_1, F.decode(content, LATIN_1)).otherwise(
+        F.make_valid_utf8(utf_8.cast("string"))
     )
 
 
@@ -54,49 +48,52 @@ def _cut_into_records(style: str) -> Column:
     return F.regexp_extract_all(_file_text(), F.lit(rf"(?=[^\n]){field}(?:,{field})*+"), 0)
 
 
-def _one_file_dominates(deliveries: DataFrame, cores: int) -> bool:
-    """A row holds 2 GB at most, so a table that fills the cluster isn't worth measuring."""
-    if fills_the_cluster(deliveries):
-        return False
-    size = F.length("file_bytes")
-    largest, total = deliveries.agg(F.max(size), F.sum(size)).first()
-    return bool(total) and largest > max(total / cores, _LARGE_FILE_BYTES)
-
-
 def raw_records(deliveries: DataFrame) -> DataFrame:
     """Cut each file at the line feeds outside quotes: ``file_id, quote_escape, position, record``.
 
-    Empty lines are skipped, and bytes that aren't valid UTF-8 become U+FFFD. An empty file gives
-    one row without position and record. If one file is more than a core's share, the records are
-    shuffled so that all cores parse them.
+    Empty lines and a leading byte-order mark are skipped, and bytes that aren't valid UTF-8 become
+    U+FFFD. An empty file gives one row without position and record. The records of a large file,
+    and only those, are shuffled so that many tasks parse them.
     """
-    records = spread(deliveries, "file_id").select(
-        "file_id",
-        "quote_escape",
-        F.posexplode_outer(_by_escape(_cut_into_records)).alias("position", "record"),
-    )
-    cores = deliveries.sparkSession.sparkContext.defaultParallelism
-    if _one_file_dominates(deliveries, cores):
-        return records.repartition(cores, "file_id", "position")
-    return records
 
+    def records_of(files: DataFrame) -> DataFrame:
+        records = F.posexplode_outer(_by_escape(_cut_into_records)).alias("position", "record")
+        return files.select("file_id", "quote_escape", records)
+
+    is_large = F.coalesce(F.length("file_bytes"), F.lit(0)) > _LARGE_FILE_BYTES
+    shared = records_of(deliveries.where(is_large)).repartition("file_id", "position")
+    return records_of(spread(deliveries, "file_id").where(~is_large)).unionByName(shared)
+
+
+def with_fields(records: DataFrame) -> DataFrame:
+    """Add a raw record's ``width``, empty fields included, and its six fields by position.
+
+    They are found by the patterns that found the record. Spark's ``from_csv`` would take U+FFFF for
+    a line end, and would fail on a very wide record.
+    """
 
-def record_fields(record: str) -> Column:
-    """A raw record parsed into a struct of the six string fields."""
-    return _by_escape(lambda style: F.from_csv(record, RECORD_SCHEMA, _PARSER_OPTIONS[style]))
+    def split(style: str) -> Column:
+        terminated = F.concat("record", F.lit(","))
+        return F.regexp_extract_all(terminated, F.lit(f"({_FIELD_PATTERNS[style]}),"), 1)
 
+    def value_of(field: Column) -> Column:
+        closed = F.rtrim(field, F.lit(" \t\r"))
+        inner = F.substring(closed, 2, F.length(closed) - 2)
+        unescaped = _by_escape(lambda style: F.regexp_replace(inner, _ESCAPE_PATTERNS[style], "$1"))
+        is_quoted = field.startswith('"') & closed.endswith('"')
+        return F.when(~is_quoted & (field != ""), field).when(F.length(closed) > 2, unescaped)
 
-def field_count(record: str) -> Column:
-    """How many fields a raw record has, empty ones included."""
-    terminated = F.concat(record, F.lit(","))
-    return _by_escape(lambda style: F.regexp_count(terminated, F.lit(f"{_FIELD_PATTERNS[style]},")))
+    # A generator keeps later filters from splitting the record again for each use of a field.
+    parts = F.explode(F.array(_by_escape(split)))
+    values = {name: value_of(F.get("parts", at)) for at, name in enumerate(RECORD_FIELDS)}
+    with_parts = records.withColumn("parts", parts)
+    return with_parts.withColumns({"width": F.size("parts"), **values}).drop("parts")
 
 
-def parse_deliveries(deliveries: DataFrame) -> DataFrame:
-    """One row per record: ``file_id`` and the six fields."""
+def parse_deliveries(deliveries: DataFrame, *keep: str) -> DataFrame:
+    """One row per record: ``file_id``, the columns ``keep`` of its raw form, and the six fields."""
     records = raw_records(deliveries).where(F.col("record").isNotNull())
-    # Unpacking through a generator keeps later filters from parsing the record once per field.
-    return records.select("file_id", F.inline(F.array(record_fields("record"))))
+    return with_fields(records).select("file_id", *keep, *RECORD_FIELDS)
 
 
 def land_deliveries(deliveries: DataFrame, folder: str) -> None:

@@ -35,7 +35,9 @@ from wordsway.operators.importance import forest_importances
 from wordsway.operators.ranking import keyed_sample
 from wordsway.operators.splits import split_at_random, train_and_test
 from wordsway.operators.terms import TextSettings, fit_vocabulary
+from wordsway.sources import storage
 from wordsway.sources.csv_files import read_csv_folder
+from wordsway.sources.deliveries import parse_deliveries
 from wordsway.sources.progress import OutputFolder
 from wordsway.sources.reports import (
     read_explanations,
@@ -43,7 +45,7 @@ from wordsway.sources.reports import (
     write_explanations,
     write_report,
 )
-from wordsway.sources.tables import read_table, write_table
+from wordsway.sources.tables import read_table, table_path, write_table
 from wordsway.term_reports import FOREST_TERMS, NEGATIVE_TERMS, POSITIVE_TERMS, TermReport
 
 _CORPUS_SCHEMA = "row_id bigint, text string, label double, split string"
@@ -73,6 +75,16 @@ class StudySettings:
     explained_posts: int = 2_000
 
 
+def _numbered_records(spark: SparkSession, folder: str, csv_options: dict) -> DataFrame:
+    if storage.exists(spark, table_path(folder, "tweet_files")):
+        records = parse_deliveries(read_table(spark, folder, "tweet_files"), "position")
+        return records.withColumn("row_id", F.xxhash64("file_id", "position"))
+    # Records have no key of their own. These numbers come straight from the file scan, so a
+    # retried task repeats them, and they are fixed for good when the study writes its corpus.
+    records = read_csv_folder(spark, folder, **csv_options)
+    return records.withColumn("row_id", F.monotonically_increasing_id())
+
+
 def run_study_on_files(
     spark: SparkSession,
     input_folder: str,
@@ -81,12 +93,12 @@ def run_study_on_files(
     resume: bool = False,
     **csv_options,
 ) -> DataFrame:
-    """Run the study on raw CSV files, split at random, and return the saved evaluation report."""
-    # Records have no key of their own. These numbers come straight from the file scan, so a
-    # retried task repeats them, and they are fixed for good when the study writes its corpus.
-    records = labelled_corpus(read_csv_folder(spark, input_folder, **csv_options))
-    numbered = records.withColumn("row_id", F.monotonically_increasing_id())
-    run_study(split_at_random(numbered, "row_id"), output_folder, settings, resume)
+    """Run the study on raw CSV files, split at random, and return the saved evaluation report.
+
+    ``input_folder`` holds the files themselves, or a ``tweet_files`` table with one in each row.
+    """
+    records = _numbered_records(spark, input_folder, csv_options)
+    run_study(split_at_random(labelled_corpus(records), "row_id"), output_folder, settings, resume)
     return read_evaluation(spark, output_folder)
 
 
@@ -114,12 +126,17 @@ def read_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     return read_report(spark, f"{folder}/evaluation_results", _EVALUATION_SCHEMA)
 
 
+def read_confusion(spark: SparkSession, folder: str) -> DataFrame:
+    """A study's confusion matrices: four rows per model."""
+    return read_report(spark, f"{folder}/confusion_matrices", _CONFUSION_SCHEMA)
+
+
 def read_outputs(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The final outputs of a finished study, by name."""
     reports = (POSITIVE_TERMS, NEGATIVE_TERMS, FOREST_TERMS)
     return {
         "evaluation_results": read_evaluation(spark, folder),
-        "confusion_matrices": read_report(spark, f"{folder}/confusion_matrices", _CONFUSION_SCHEMA),
+        "confusion_matrices": read_confusion(spark, folder),
         "predictions": _read_predictions(spark, folder),
         "explanations": read_explanations(spark, f"{folder}/explanations", _EXPLANATIONS_SCHEMA),
         **{report.name: report.read(spark, folder) for report in reports},

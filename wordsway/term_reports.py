@@ -35,6 +35,11 @@ class TermReport:
         schema = f"rank int, token string, {self.weight_col} double"
         return read_report(spark, f"{folder}/{self.name}", schema, missing_ok)
 
+    def bars(self, spark: SparkSession, folder: str) -> DataFrame:
+        """The ``rank, token, weight`` that its chart shows; none if the report is missing."""
+        shown = self.read(spark, folder, missing_ok=True).where(F.col("rank") <= self.chart_rows)
+        return shown.withColumnRenamed(self.weight_col, "weight")
+
 
 POSITIVE_TERMS = TermReport("lr_top_positive_terms", "coefficient", top_positive_terms, 20)
 NEGATIVE_TERMS = TermReport("lr_top_negative_terms", "coefficient", top_negative_terms, 20)
@@ -44,14 +49,7 @@ FOREST_TERMS = TermReport("rf_top_features", "importance", top_important_terms,
 def read_chart_series(spark: SparkSession, folder: str) -> DataFrame:
     """The bars of the term charts: ``report, rank, token, weight``. Missing reports are skipped."""
     series = [
-        report.read(spark, folder, missing_ok=True)
-        .where(F.col("rank") <= report.chart_rows)
-        .select(
-            F.lit(report.name).alias("report"),
-            "rank",
-            "token",
-            F.col(report.weight_col).alias("weight"),
-        )
+        report.bars(spark, folder).select(F.lit(report.name).alias("report"), "*")
         for report in (POSITIVE_TERMS, NEGATIVE_TERMS, FOREST_TERMS)
     ]
     return reduce(DataFrame.unionByName, series)
