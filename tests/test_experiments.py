@@ -68,6 +68,11 @@ def test_each_stop_list_gets_its_own_model_even_a_blank_one(spark, awkward_data)
         assert (row.removed_tokens, row.vocabulary_size) == (removed, len(vocabulary))
 
 
+def test_every_stop_list_gives_an_accurate_model(spark, medium_data):
+    rows = studies.stop_list_comparison(spark, medium_data).collect()
+    assert len(rows) == 3 and all(row.accuracy > 0.7 for row in rows)
+
+
 def test_forest_sizes_are_all_measured(spark, medium_data):
     rows = studies.forest_size_comparison(spark, medium_data).collect()
     assert [row[:2] for row in rows] == [(1_000, 5), (1_000, 10), (5_000, 5), (5_000, 10)]

@@ -25,6 +25,7 @@ from wordsway.models.tree_arrays import LeafRules, Router, Slicer, bootstrap_cop
 from wordsway.models.vocabulary import Vocabulary
 from wordsway.operators.evaluation import evaluate
 from wordsway.operators.importance import forest_importances
+from wordsway.operators.influence import removal_impact
 from wordsway.operators.terms import TextSettings
 from wordsway.plans import inputs, saved_forest, training
 
@@ -94,14 +95,25 @@ def test_nodes_below_a_leaf_are_ignored_and_a_missing_threshold_goes_right(spark
     forest = forest_of(pruned + one_way)
     posts = local_frame(spark, [("good bad",), (None,)], "text string")
     assert [row.probability for row in forest.score(posts).collect()] == [0.375, 0.375]
-    effects = forest.term_effects(posts).select("token", "tests", "shapley_value").collect()
-    assert sorted(map(tuple, effects)) == [("bad", 0, 0.0), ("good", 1, 0.0)]
+    assert [row[:2] for row in forest.path_credits(posts).collect()] == [("bad", 0), ("good", 1)]
+    assert forest.shapley_values(posts).collect() == [("bad", 0.0), ("good", 0.0)]
+
+
+def test_a_removal_that_leaves_exactly_one_half_flips_the_post(spark):
+    nodes = []
+    for tree, (neg, pos) in enumerate([(7, 6), (9, 9), (3, 9)]):
+        nodes += [(tree, 1, "good", 0.5, neg + 1, pos + 1), (tree, 2, None, None, 1, 1)]
+        nodes += [(tree, 3, None, None, neg, pos)]
+    forest, posts = forest_of(nodes), local_frame(spark, [(1, "good", 1.0)], POSTS_SCHEMA)
+    impact = removal_impact(forest.removals(posts, "label"), forest.node_table(spark))
+    assert impact.collect() == [("good", 1, 1, 1)]
 
 
 def test_a_forest_of_bare_roots_scores_every_post_alike(spark):
     forest, posts = forest_of([(0, 1, None, None, 1, 1)]), local_frame(spark, ["a"], "text string")
     assert forest.score(posts).select("probability", "prediction").first() == (0.5, 0.0)
-    assert forest.term_effects(posts).count() == 0
+    for explain in (forest.path_credits, forest.removals, forest.shapley_values):
+        assert explain(posts).collect() == []
 
 
 def test_a_tree_with_a_missing_child_is_rejected(spark):

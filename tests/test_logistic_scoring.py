@@ -121,3 +121,11 @@ def test_a_model_too_large_to_broadcast_scores_the_same_by_a_join(spark, awkward
     assert_same_rows(*map(rows_of, scores))
     flips = [diagnostics.release_flips(posts, *pair, "row_id") for pair in (joined, broadcast)]
     assert_same_rows(*map(rows_of, flips))
+
+
+def test_the_join_needs_no_key_and_its_model_can_be_saved(spark, model, tmp_path):
+    save_model(spark, JoinedLogisticModel(model.term_table(spark), model.intercept), str(tmp_path))
+    rows = [(1, "t00"), (1, "t08"), (1, "t00"), (None, "t01 t01"), (None, None)]
+    posts = local_frame(spark, rows, "row_id bigint, text string")
+    joined = load_logistic(spark, str(tmp_path), max_broadcast_terms=3)
+    assert_same_rows(rows_of(joined.score(posts)), rows_of(model.score(posts)))

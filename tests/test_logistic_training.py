@@ -1,25 +1,33 @@
 """Trained logistic models, checked against a dense solver and on held-out posts."""
 
 import math
+import shutil
 from itertools import pairwise
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import IDF, CountVectorizer, RegexTokenizer, StopWordsRemover
 from pyspark.sql import functions as F
 
+from tests.awkward_tables import write_rows
 from tests.exact_logistic import design, distance_from_minimum, mean_loss, minimise, objective
 from tests.helpers import (
     plain_bucket,
     plain_corpus,
+    plain_stop_words,
     plain_tokens,
     plain_vocabulary,
     rows_of,
     table_rows,
 )
 from wordsway.execution import local_frame
+from wordsway.models.anchored import fit_anchored
 from wordsway.models.logistic import LogisticTrainer
 from wordsway.models.store import load_logistic
-from wordsway.models.training import fit_text_classifier
+from wordsway.models.training import NotConvergedError, fit_text_classifier, training_set
+from wordsway.models.vocabulary import MAX_BROADCAST_TERMS
 from wordsway.plans import inputs, training
 
 
@@ -99,6 +107,28 @@ def test_refresh_reaches_the_minimum_and_leaves_unused_terms(spark, request, dat
     assert load_logistic(spark, str(tmp_path)).intercept == rows[0]["intercept"]
 
 
+def test_refresh_carries_through_a_model_too_large_to_broadcast(spark, awkward_data, tmp_path):
+    shutil.copy(f"{awkward_data}/tweets.parquet", tmp_path)
+    saved = [tuple(row.values()) for row in table_rows(awkward_data, "saved_terms")]
+    unused = [("current", 1_000 + n, f"added{n}", 1.0, 0.5) for n in range(MAX_BROADCAST_TERMS)]
+    write_rows(tmp_path, "saved_terms", saved + unused)
+    refreshed = training.refresh_saved_logistic(spark, str(tmp_path))
+    is_added = F.col("token").startswith("added")
+    assert refreshed.where(is_added).where("posts = 0 AND coefficient = 0.5").count() == len(unused)
+    expected = rows_of(training.refresh_saved_logistic(spark, awkward_data))
+    assert_same_rows(rows_of(refreshed.where(~is_added)), expected)
+
+
+def test_fits_that_must_reach_a_minimum_fail_when_their_passes_run_out(spark, small_data):
+    corpus, settings = inputs.corpus(spark, small_data), inputs.english_settings(spark, small_data)
+    with training_set(corpus, settings) as features:
+        rough = LogisticTrainer(max_iterations=2).fit(features)
+        with pytest.raises(NotConvergedError):
+            LogisticTrainer(max_iterations=2, must_converge=True).fit(features)
+        with pytest.raises(NotConvergedError):
+            fit_anchored(features, rough, 0.001, max_passes=1)
+
+
 def test_refresh_without_posts_changes_nothing(spark, empty_data):
     rows = rows_of(training.refresh_saved_logistic(spark, empty_data))
     assert rows and all(row["coefficient"] == row["old_coefficient"] for row in rows)
@@ -151,6 +181,43 @@ def test_another_table_is_explained_by_the_same_job(spark, request, data):
     assert max(len(row.explanations) for row in rows) == 10
 
 
+def test_explained_documents_hold_feature_times_coefficient(spark, awkward_data):
+    labels = {row["doc_id"]: row["toxic"] for row in table_rows(awkward_data, "labels")}
+    texts = {row["doc_id"]: row["text"] for row in table_rows(awkward_data, "documents")}
+    train = [
+        (doc_id, text, float(labels[doc_id]))
+        for doc_id, text in texts.items()
+        if text and labels.get(doc_id) in (0, 1) and plain_bucket(doc_id) < 7_000
+    ]
+    stop_words = plain_stop_words(awkward_data)
+    idf = plain_vocabulary([{"tokens": plain_tokens(text, stop_words)} for _, text, _ in train])
+    fitted, fit = [], LogisticTrainer.fit
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(LogisticTrainer, "fit", lambda *both: fitted.append(fit(*both)) or fitted[0])
+        rows = training.explain_labelled_documents(spark, awkward_data).collect()
+    weights = dict(zip(idf, fitted[0].coefficients, strict=True))
+    for row in rows:
+        tokens = plain_tokens(texts[row.doc_id])
+        pushes = {t: tokens.count(t) * idf[t] * weights[t] for t in idf if t in tokens}
+        strongest = sorted(pushes.items(), key=lambda pair: -abs(pair[1]))[:10]
+        assert row.explanations == [(token, pytest.approx(push)) for token, push in strongest]
+
+
+def test_feed_predictions_agree_with_a_pipeline_of_stock_stages(spark, medium_data):
+    stop_words = sorted(plain_stop_words(medium_data))
+    stages = [
+        RegexTokenizer(inputCol="text", outputCol="words", pattern="[^a-z0-9_ء-ي]+"),
+        StopWordsRemover(inputCol="words", outputCol="kept", stopWords=stop_words),
+        CountVectorizer(inputCol="kept", outputCol="counts", minDF=5),
+        IDF(inputCol="counts", outputCol="features"),
+        LogisticRegression(maxIter=50, predictionCol="stock"),
+    ]
+    stock = Pipeline(stages=stages).fit(inputs.corpus(spark, medium_data).coalesce(1))
+    expected = stock.transform(inputs.current_feed(spark, medium_data).fillna("", "text"))
+    both = training.train_save_and_score_feed(spark, medium_data).join(expected, "tweet_id")
+    assert both.selectExpr("avg(int(prediction = stock))").first()[0] >= 0.9
+
+
 def test_the_feed_is_scored_by_the_saved_copy_as_by_the_original(spark, awkward_data):
     corpus = inputs.corpus(spark, awkward_data)
     settings = inputs.english_settings(spark, awkward_data)

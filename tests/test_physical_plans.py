@@ -2,10 +2,14 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import final_plan
 from wordsway import execution
-from wordsway.plans import features, loading, runs, saved_forest, saved_logistic
+from wordsway.models.store import load_term_weights
+from wordsway.operators.influence import term_influence
+from wordsway.operators.probabilities import ranking_quality
+from wordsway.plans import features, loading, saved_forest, saved_logistic
 from wordsway.sources.tables import read_table
 
 
@@ -57,7 +61,6 @@ def test_forest_jobs_make_one_arrow_pass_with_no_shuffle(spark, small_data, job)
         saved_logistic.accuracy_by_text_slice,
         saved_logistic.daily_sentiment_drivers,
         saved_logistic.explanation_fidelity,
-        saved_logistic.global_term_influence,
         saved_logistic.misleading_terms,
         saved_logistic.model_release_flips,
         saved_forest.logistic_forest_agreement,
@@ -89,8 +92,22 @@ def test_cleaning_is_pushed_into_the_scan_of_the_needed_columns(spark, small_dat
     assert "ReadSchema: struct<row_id:bigint,target:string,text:string>" in plan
 
 
-def test_ranking_metrics_aggregate_the_log_once(spark, small_data):
-    assert final_plan(runs.ranking_metrics(spark, small_data)).count("FileScan") == 1
+def times_read(table, job) -> float:
+    """How often the rows of ``table`` are read by all the actions of a job together."""
+    rows = table.sparkSession.sparkContext.accumulator(0)
+    counted = F.udf(lambda: rows.add(1) or True, "boolean").asNondeterministic()
+    job(table.where(counted())).collect()
+    return rows.value / table.count()
+
+
+def test_ranking_metrics_read_the_log_once(spark, small_data):
+    log = read_table(spark, small_data, "prediction_log")
+    assert times_read(log, lambda rows: ranking_quality(rows, "run_id")) == 1
+
+
+def test_term_influence_reads_the_posts_once(spark, small_data):
+    posts, model = read_table(spark, small_data, "tweets"), load_term_weights(spark, small_data)
+    assert times_read(posts, lambda rows: term_influence(rows, model)) == 1
 
 
 @pytest.mark.parametrize(

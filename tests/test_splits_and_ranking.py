@@ -9,7 +9,7 @@ from tests.helpers import assert_same_rows, plain_corpus, rows_of
 from wordsway.execution import local_frame
 from wordsway.functions.sampling import bootstrap_count
 from wordsway.operators.importance import top_negative_terms, top_positive_terms
-from wordsway.operators.ranking import head, keyed_sample
+from wordsway.operators.ranking import head, keyed_sample, with_rank
 from wordsway.operators.splits import split_at_random, split_by_key, train_and_test
 from wordsway.plans import loading
 
@@ -63,3 +63,10 @@ def test_top_terms_are_not_filtered_by_sign_and_tie_by_token(spark):
     assert [row[:2] for row in top_positive_terms(weights, 2).collect()] == [(1, "day"), (2, "tea")]
     assert [row.token for row in top_negative_terms(weights, 3).collect()] == ["bad", "rain", "day"]
     assert top_positive_terms(weights, 0).count() == 0
+
+
+def test_ranks_run_on_across_ranges(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    ranked = with_rank(session.range(1_000), [F.desc("id")])
+    assert sorted(ranked.collect()) == [(number, 1_000 - number) for number in range(1_000)]

@@ -9,21 +9,20 @@ Weight arrays in this module hold one value per term, followed by the intercept'
 
 from __future__ import annotations
 
-import logging
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordsway.execution import collect_bounded
 from wordsway.functions.contributions import total
 from wordsway.functions.metrics import log_loss
 from wordsway.functions.shapes import vector_values
-from wordsway.models.logistic import LogisticModel
-from wordsway.models.training import TrainingSet
-from wordsway.models.vocabulary import scale_vectors
-
-log = logging.getLogger(__name__)
+from wordsway.models.logistic import JoinedLogisticModel, LogisticModel
+from wordsway.models.training import NotConvergedError, TrainingSet, training_set
+from wordsway.models.vocabulary import MAX_BROADCAST_TERMS, Vocabulary, scale_vectors
+from wordsway.operators.terms import term_statistics, tokenize
 
 _FEATURES_PER_TASK = 50_000
 _REMEMBERED_STEPS = 10
@@ -119,8 +118,8 @@ def fit_anchored(
     """Minimise mean log loss + Σ ``pull``/2 × (coefficient - its value in ``start``)².
 
     ``pull`` is one number or one per term, and ``training`` must use ``start``'s vocabulary. The
-    fit ends when the next step is expected to gain less than ``tolerance``. Terms that no post
-    holds keep their coefficient exactly.
+    fit ends when the next step is expected to gain less than ``tolerance``, and fails if that takes
+    more than ``max_passes``. Terms that no post holds keep their coefficient exactly.
     """
     anchor = np.append(start.coefficients, start.intercept)
     pulls = np.append(np.broadcast_to(pull, len(start.coefficients)), intercept_pull)
@@ -139,7 +138,34 @@ def fit_anchored(
         else:
             length /= 2
     else:
-        log.warning("The anchored fit had not converged after %d passes", max_passes)
+        raise NotConvergedError(f"No minimum was reached in {max_passes} passes")
     best, history = path[-1], tuple(point.objective for point in path)
     model = LogisticModel(start.vocabulary, best.weights[:-1], float(best.weights[-1]), history)
     return AnchoredFit(model, best.posts, best.curvature)
+
+
+def refresh(saved: JoinedLogisticModel, corpus: DataFrame, pull: float) -> JoinedLogisticModel:
+    """Adapt a model of any size to labelled posts, with a free intercept.
+
+    Only the terms that the posts hold are fitted; the others are carried through as a table. Its
+    rows also say in how many ``posts`` a term occurs, and what its ``old_coefficient`` was.
+    """
+    in_use = term_statistics(tokenize(corpus, token_chars=saved.settings.token_chars))
+    used = saved.terms.join(in_use, "token", "left_semi")
+    used = collect_bounded(used, MAX_BROADCAST_TERMS, "The terms in use").sort_by("term_index")
+    # A space is never a token. It stands in when there are no terms, so the intercept is fitted.
+    tokens, idf, weights = (used[name].to_pylist() for name in ("token", "idf", "coefficient"))
+    vocabulary = Vocabulary(tokens or [" "], np.array(idf or [0.0]), saved.settings)
+    start = LogisticModel(vocabulary, np.array(weights or [0.0]), saved.intercept)
+    with training_set(corpus, vocabulary) as training:
+        model, posts, _ = fit_anchored(training, start, pull)
+    fitted = vocabulary.table(corpus.sparkSession, posts=posts[:-1], fitted=model.coefficients)
+    terms = saved.terms.join(fitted.drop("term_index", "idf"), "token", "left").select(
+        "token",
+        "term_index",
+        "idf",
+        F.coalesce("posts", F.lit(0)).alias("posts"),
+        F.col("coefficient").alias("old_coefficient"),
+        F.coalesce("fitted", "coefficient").alias("coefficient"),
+    )
+    return JoinedLogisticModel(terms, model.intercept, saved.settings)

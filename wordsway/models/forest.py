@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wordsway.models.tree_arrays import Entries, Slicer
 from wordsway.models.tree_layout import TreeLayout
 from wordsway.models.vocabulary import Vocabulary
+from wordsway.operators.terms import TextSettings
 
 # The most nodes that are sent to every executor. 100 full trees of depth 10 have 204,700.
 MAX_FOREST_NODES = 1_000_000
@@ -28,10 +30,6 @@ _NODE_FIELDS = pa.schema(
         "pos_rows": pa.int64(),
     }
 )
-_EFFECTS_SCHEMA = (
-    "token string, probability double, tests int, path_credit double, removal_change double, "
-    "shapley_value double"
-)
 
 
 @dataclass(frozen=True, eq=False)
@@ -46,18 +44,23 @@ class ForestModel:
     vocabulary: Vocabulary
     nodes: pd.DataFrame
 
+    @property
+    def settings(self) -> TextSettings:
+        """How the model reads text."""
+        return self.vocabulary.settings
+
     def score(self, posts: DataFrame, text_col: str = "text") -> DataFrame:
         """Add ``tokens, probability, prediction`` to rows of raw text, without a shuffle."""
         return self.score_tokens(self.vocabulary.tokenize(posts, text_col))
 
     def score_tokens(self, tokenized: DataFrame) -> DataFrame:
         """Add ``probability`` and ``prediction`` to rows with ``tokens``."""
-        router, slicer, share = self._layout.router(), self._layout.slicer(), self._layout.share
+        router, slicer = self._layout.router(), self._layout.slicer()
 
         @F.arrow_udf("double")
         def mean_leaf_share(vectors: pa.Array) -> pa.Array:
             slices = slicer.cut([pa.record_batch({"vector": vectors})])
-            parts = [share[router.leaves(entries)].mean(axis=1) for _, entries in slices]
+            parts = [router.probability(router.leaves(entries)) for _, entries in slices]
             return pa.chunked_array(parts, pa.float64()).combine_chunks()
 
         return (
@@ -67,43 +70,55 @@ class ForestModel:
             .drop("tf", "tfidf")
         )
 
-    def term_effects(self, posts: DataFrame, *keep: str, text_col: str = "text") -> DataFrame:
+    def path_credits(self, posts: DataFrame, *keep: str, text_col: str = "text") -> DataFrame:
         """One row per post and distinct word of it that the forest tests anywhere.
 
-        Besides the ``keep`` columns, ``token`` and the post's ``probability``, a row has:
-
-        - ``tests``: the steps of the post's walks that test the word;
-        - ``path_credit``: how much those steps moved the probability;
-        - ``removal_change``: how the probability would move without the word;
-        - ``shapley_value``: the word's exact Shapley share of the distance from an empty text.
+        Besides the ``keep`` columns and ``token``, a row has ``tests``, the steps of the post's
+        walks that test the word, and ``path_credit``, how much those steps moved the probability.
         """
-        router, rules, share = self._layout.router(), self._layout.leaf_rules(), self._layout.share
-        slicer = self._layout.slicer(rules.leaves, rules.by_term.sizes())
+        measure, columns = self._layout.router().path_credits, "tests int, path_credit double"
+        return self._per_term(posts, keep, text_col, self._layout.slicer(), measure, columns)
+
+    def removals(self, posts: DataFrame, *keep: str, text_col: str = "text") -> DataFrame:
+        """The same rows, with the ``probability`` and the ``probability_without`` the word."""
+        router, columns = self._layout.router(), "probability double, probability_without double"
+        slicer = self._layout.slicer(cells_per_term=len(router.roots))
+        return self._per_term(posts, keep, text_col, slicer, router.removals, columns)
+
+    def shapley_values(self, posts: DataFrame, *keep: str, text_col: str = "text") -> DataFrame:
+        """The same rows, with the word's exact ``shapley_value`` relative to an empty text."""
+        rules, columns = self._layout.leaf_rules(), "shapley_value double"
+        slicer = self._layout.slicer(cells_per_term=rules.by_term.sizes())
+        return self._per_term(posts, keep, text_col, slicer, rules.shapley_values, columns)
+
+    def node_table(self, spark: SparkSession) -> DataFrame:
+        """The nodes as a DataFrame."""
+        table = pa.Table.from_pandas(self.nodes, _NODE_FIELDS, preserve_index=False)
+        return spark.createDataFrame(table)
+
+    def _per_term(
+        self,
+        posts: DataFrame,
+        keep: tuple[str, ...],
+        text_col: str,
+        slicer: Slicer,
+        measure: Callable[[Entries], dict],
+        columns: str,
+    ) -> DataFrame:
         tokens = pa.array(self._tested_terms.tokens, pa.string())
 
         def attribute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch, entries in slicer.cut(batches):
-                probability = share[router.leaves(entries)].mean(axis=1)
-                yield pa.record_batch(
-                    {
-                        **{name: batch[name].take(entries.post) for name in keep},
-                        "token": tokens.take(entries.term),
-                        "probability": probability[entries.post],
-                        **rules.effects(entries),
-                    }
-                )
+                kept = {name: batch[name].take(entries.post) for name in keep}
+                words = {"token": tokens.take(entries.term)}
+                yield pa.record_batch(kept | words | measure(entries))
 
         vectors = self._tested_terms.vectorize(self.vocabulary.tokenize(posts, text_col))
-        schema = StructType([*posts.select(*keep).schema, *StructType.fromDDL(_EFFECTS_SCHEMA)])
+        added = StructType.fromDDL(f"token string, {columns}")
         return vectors.select(*keep, F.unwrap_udt("tfidf").alias("vector")).mapInArrow(
-            attribute, schema
+            attribute, StructType([*posts.select(*keep).schema, *added])
         )
 
-    def node_table(self, spark: SparkSession) -> DataFrame:
-        """The nodes as a DataFrame."""
-        table = pa.Table.from_pandas(self.nodes, _NODE_FIELDS, preserve_index=False)
-        return spark.createDataFrame(table)
-
     @cached_property
     def _tested_terms(self) -> Vocabulary:
         """Only the terms that some node tests are counted and sent on to Python."""

@@ -39,7 +39,7 @@ class ForestTrainer:
 
     ``terms_per_node`` defaults to the square root of the vocabulary size. Every possible
     threshold is tried, without binning, and the forest depends on the rows and the seed but not
-    on how the rows are partitioned.
+    on how the rows are partitioned. Outgrowing ``max_nodes`` is an error.
     """
 
     trees: int = 100
@@ -47,6 +47,7 @@ class ForestTrainer:
     terms_per_node: int | None = None
     seed: int = SEED
     name: str = "Random Forest"
+    max_nodes: int = MAX_FOREST_NODES
 
     def __post_init__(self) -> None:
         if self.trees < 1 or not 0 <= self.max_depth <= _MAX_DEPTH:
@@ -70,8 +71,8 @@ class ForestTrainer:
         for depth in range(self.max_depth + 1):
             if depth:
                 nodes = self._split_level(posts, nodes, depth - 1, training.vocabulary.idf)
-            if len(nodes) > MAX_FOREST_NODES:
-                raise TooLargeError(f"The forest outgrew {MAX_FOREST_NODES:,} nodes at {depth=}")
+            if len(nodes) > self.max_nodes:
+                raise TooLargeError(f"The forest outgrew {self.max_nodes:,} nodes at {depth=}")
             named = nodes.assign(token=tokens[nodes["term"]]).drop(columns="term")
             yield ForestModel(training.vocabulary, named)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wordsway.functions.contributions import predicted_class, ranked_terms, sigmoid, total
 from wordsway.functions.sampling import bootstrap_count
 from wordsway.functions.shapes import vector_indices, vector_values
-from wordsway.models.training import TrainingSet
+from wordsway.models.training import NotConvergedError, TrainingSet
 from wordsway.models.vocabulary import Vocabulary, scale_vectors
 from wordsway.operators.terms import TextSettings, tokenize
 
@@ -45,6 +45,11 @@ class LogisticModel:
                 f"{len(self.coefficients)} coefficients don't fit {len(self.vocabulary)} terms"
             )
 
+    @property
+    def settings(self) -> TextSettings:
+        """How the model reads text."""
+        return self.vocabulary.settings
+
     def score(self, posts: DataFrame, text_col: str = "text") -> DataFrame:
         """Add ``tokens`` and the columns of :meth:`score_tokens` to rows of raw text."""
         return self.score_tokens(self.vocabulary.tokenize(posts, text_col))
@@ -100,14 +105,14 @@ class LogisticModel:
 class JoinedLogisticModel:
     """A model with too many terms to broadcast, which stays a table and is applied by a join.
 
-    It adds the same columns as :class:`LogisticModel`, to batch rows with a unique ``key``. Each
-    term is copied ``salts`` times, so the posts holding a very common word meet it in that many
-    tasks rather than one.
+    It adds the same columns as :class:`LogisticModel`, to batch rows. Scores are worked out for
+    each distinct list of tokens and joined back by its digest, so the rows need no key. Each term
+    is copied ``salts`` times, so the posts holding a very common word meet it in that many tasks
+    rather than one.
     """
 
     terms: DataFrame
     intercept: float
-    key: tuple[str, ...]
     settings: TextSettings = TextSettings()
     salts: int = 32
 
@@ -119,7 +124,7 @@ class JoinedLogisticModel:
         """See :meth:`LogisticModel.score_tokens`."""
         if tokenized.isStreaming:
             raise ValueError("A model this large can score a stream only inside foreachBatch")
-        key = list(self.key)
+        digested = tokenized.withColumn("_digest", F.unhex(F.sha2(F.to_json("tokens"), 256)))
         copies = self.terms.withColumn(
             "salt", F.explode(F.sequence(F.lit(0), F.lit(self.salts - 1)))
         )
@@ -132,13 +137,17 @@ class JoinedLogisticModel:
             (tfidf * F.col("coefficient")).alias("contribution"),
         )
         known = (
-            tokenized.select(*key, F.explode_outer("tokens").alias("token"))
-            .groupBy(*key, "token")
+            digested.select("_digest", "tokens")
+            .distinct()
+            .select("_digest", F.explode_outer("tokens").alias("token"))
+            .groupBy("_digest", "token")
             .count()
-            .withColumn("salt", F.pmod(F.hash(*key), self.salts))
+            .withColumn("salt", F.pmod(F.hash("_digest"), self.salts))
             .join(copies, ["token", "salt"])
-            .groupBy(*key)
+            .groupBy("_digest")
             .agg(F.collect_list(term).alias("_known"))
+            # Spark splits a much repeated text only in a join whose sides both start at a shuffle.
+            .hint("rebalance")
         )
         found = F.sort_array(F.coalesce("_known", F.array()))
         fields = ("term_index", "token", "count", "tfidf", "contribution")
@@ -147,8 +156,8 @@ class JoinedLogisticModel:
             "terms": ranked_terms(*[found[name] for name in fields]),
             "margin": total(found["contribution"], self.intercept),
         }
-        scored = tokenized.join(known, key, "left").withColumns(columns)
-        return _with_decision(scored.drop("_known"))
+        scored = digested.join(known, "_digest", "left").withColumns(columns)
+        return _with_decision(scored.drop("_digest", "_known"))
 
     def term_table(self, spark: SparkSession) -> DataFrame:
         """See :meth:`LogisticModel.term_table`."""
@@ -158,6 +167,20 @@ class JoinedLogisticModel:
 AnyLogisticModel = LogisticModel | JoinedLogisticModel
 
 
+def with_total_contribution(counts: DataFrame, model: AnyLogisticModel) -> DataFrame:
+    """Add ``total_contribution`` to rows of a ``token`` and its ``tf`` summed over any posts.
+
+    One multiplication gives equal totals for equal counts. A floating-point sum would depend on how
+    the occurrences are spread over posts and tasks, and rounding would then decide ties.
+    """
+    weights = model.term_table(counts.sparkSession).drop("term_index")
+    if isinstance(model, LogisticModel):
+        weights = F.broadcast(weights)
+    product = F.col("tf") * F.col("idf") * F.col("coefficient")
+    weighted = counts.join(weights, "token", "left").withColumn("total_contribution", product)
+    return weighted.drop("tf", "idf", "coefficient")
+
+
 @dataclass(frozen=True)
 class LogisticTrainer:
     """Minimises mean log loss + ``l1`` × Σ|coefficient| + ``l2``/2 × Σ coefficient².
@@ -165,7 +188,7 @@ class LogisticTrainer:
     Penalties apply to the coefficients of the unscaled features and never to the intercept.
     With ``resample_seed`` the fit sees a bootstrap resample of the posts. ``options`` are further
     parameters of Spark ML's ``LogisticRegression``, which does the optimisation; the decision
-    threshold stays at 0.5.
+    threshold stays at 0.5. With ``must_converge``, using up the iterations is an error.
     """
 
     max_iterations: int = 50
@@ -175,6 +198,7 @@ class LogisticTrainer:
     resample_seed: int | None = None
     options: Mapping[str, object] = field(default_factory=dict)
     name: str = "Logistic Regression"
+    must_converge: bool = False
 
     def fit(self, training: TrainingSet) -> LogisticModel:
         """Train on prepared features."""
@@ -193,6 +217,8 @@ class LogisticTrainer:
             rows = rows.where(F.col("copies") > 0)
             estimator.setWeightCol("copies")
         fitted = estimator.fit(rows)
+        if self.must_converge and fitted.summary.totalIterations >= self.max_iterations:
+            raise NotConvergedError(f"No minimum was reached in {self.max_iterations} iterations")
         return LogisticModel(
             training.vocabulary,
             fitted.coefficients.toArray(),

@@ -10,7 +10,6 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 from dataclasses import asdict, replace
 from datetime import UTC, datetime
 
@@ -33,7 +32,7 @@ _SETTINGS_FILE = "text_settings.json"
 
 def save_model(
     spark: SparkSession,
-    model: LogisticModel | ForestModel,
+    model: AnyLogisticModel | ForestModel,
     folder: str,
     name: str = CURRENT,
     overwrite: bool = False,
@@ -47,7 +46,8 @@ def save_model(
         raise FileExistsError(f"{folder} already holds a model")
 
     def write(table: str, rows: DataFrame) -> None:
-        write_table(rows.coalesce(1), table_path(folder, table))
+        is_small = not isinstance(model, JoinedLogisticModel)
+        write_table(rows.coalesce(1) if is_small else rows, table_path(folder, table))
 
     storage.write_note(spark, f"{folder}/{_SETTINGS_FILE}", {})
     if isinstance(model, ForestModel):
@@ -58,8 +58,7 @@ def save_model(
         header = (name, model.intercept, datetime.now(UTC))
         write("saved_models", local_frame(spark, [header], SCHEMAS["saved_models"]))
     write("saved_terms", terms.select(F.lit(name).alias("model_name"), "*"))
-    settings = model.vocabulary.settings
-    content = asdict(replace(settings, stop_words=settings.stop_list()))
+    content = asdict(replace(model.settings, stop_words=model.settings.stop_list()))
     storage.write_note(spark, f"{folder}/{_SETTINGS_FILE}", content)
 
 
@@ -69,60 +68,58 @@ def saved_terms(spark: SparkSession, folder: str, name: str = CURRENT) -> DataFr
     return terms.where(F.col("model_name") == name).drop("model_name")
 
 
-def collect_term_weights(
-    spark: SparkSession, folder: str, name: str = CURRENT, max_terms: int = MAX_BROADCAST_TERMS
-) -> LogisticModel:
-    """Read a logistic model's terms into memory, with an intercept of 0, if they are few enough."""
-    settings, terms = _load_settings(spark, folder), saved_terms(spark, folder, name)
-    table = collect_bounded(terms, max_terms, f"Model {name!r}").sort_by("term_index")
-    if table["coefficient"].null_count:
-        raise ValueError(f"Model {name!r} in {folder} has terms without a coefficient")
-    vocabulary = Vocabulary(table["token"].to_pylist(), table["idf"].to_numpy(), settings)
-    return LogisticModel(vocabulary, table["coefficient"].to_numpy(), 0.0)
+def load_term_table(spark: SparkSession, folder: str, name: str = CURRENT) -> JoinedLogisticModel:
+    """A logistic model's terms as the table they are, with an intercept of 0."""
+    return JoinedLogisticModel(saved_terms(spark, folder, name), 0.0, _load_settings(spark, folder))
 
 
 def load_term_weights(
     spark: SparkSession,
     folder: str,
     name: str = CURRENT,
-    key: Sequence[str] = ("row_id",),
     max_broadcast_terms: int = MAX_BROADCAST_TERMS,
 ) -> AnyLogisticModel:
     """Load a logistic model with an intercept of 0, for jobs that only need contributions.
 
-    A model of more than ``max_broadcast_terms`` terms stays a table, which is joined to the posts
-    by their unique ``key``.
+    A model of more than ``max_broadcast_terms`` terms stays a table, which is joined to the posts.
+    That changes the plan and never a score.
     """
+    stored = load_term_table(spark, folder, name)
     try:
-        return collect_term_weights(spark, folder, name, max_broadcast_terms)
+        table = collect_bounded(stored.terms, max_broadcast_terms, f"Model {name!r}")
     except TooLargeError as error:
         log.info("%s; applying it by a join", error)
-        terms = saved_terms(spark, folder, name)
-        return JoinedLogisticModel(terms, 0.0, tuple(key), _load_settings(spark, folder))
+        return stored
+    table = table.sort_by("term_index")
+    if table["coefficient"].null_count:
+        raise ValueError(f"Model {name!r} in {folder} has terms without a coefficient")
+    vocabulary = Vocabulary(table["token"].to_pylist(), table["idf"].to_numpy(), stored.settings)
+    return LogisticModel(vocabulary, table["coefficient"].to_numpy(), 0.0)
 
 
 def load_logistic(
     spark: SparkSession,
     folder: str,
     name: str = CURRENT,
-    key: Sequence[str] = ("row_id",),
     max_broadcast_terms: int = MAX_BROADCAST_TERMS,
 ) -> AnyLogisticModel:
     """Load a logistic model: :func:`load_term_weights` and its intercept."""
     header = read_table(spark, folder, "saved_models").where(F.col("model_name") == name).first()
     if header is None:
         raise LookupError(f"No model {name!r} in {folder}")
-    weights = load_term_weights(spark, folder, name, key, max_broadcast_terms)
+    weights = load_term_weights(spark, folder, name, max_broadcast_terms)
     return replace(weights, intercept=header["intercept"])
 
 
-def load_forest(spark: SparkSession, folder: str, name: str = CURRENT) -> ForestModel:
+def load_forest(
+    spark: SparkSession, folder: str, name: str = CURRENT, max_nodes: int = MAX_FOREST_NODES
+) -> ForestModel:
     """Load the folder's forest, with the IDF that model ``name`` gives the terms it tests."""
     nodes = read_table(spark, folder, "saved_tree_nodes")
     tested = saved_terms(spark, folder, name).join(nodes, "token", "left_semi")
     return ForestModel(
         Vocabulary.from_table(tested, _load_settings(spark, folder)),
-        collect_bounded(nodes, MAX_FOREST_NODES, "The forest").to_pandas(),
+        collect_bounded(nodes, max_nodes, "The forest").to_pandas(),
     )
 
 

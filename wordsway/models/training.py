@@ -18,6 +18,10 @@ from wordsway.models.vocabulary import Vocabulary
 from wordsway.operators.terms import TextSettings
 
 
+class NotConvergedError(RuntimeError):
+    """A fit that is meant to reach a minimum ran out of passes."""
+
+
 @dataclass(frozen=True)
 class TrainingSet:
     """Cached ``rows`` of ``key_hash, label, tfidf``, with their size and the time they took.

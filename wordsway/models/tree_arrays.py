@@ -88,55 +88,96 @@ class ByTerm(NamedTuple):
 
 
 class Router(NamedTuple):
-    """Finds each post's leaf in each tree. The arrays are indexed by node.
+    """Walks posts through all trees at once. The arrays are indexed by node.
 
     A post heads for the leaf of an empty text, ``idle_leaf``, until one of its terms sends it the
-    other way at a node; from then on it heads for that node's ``turn_leaf``.
+    other way at a node; from then on it heads for the idle leaf of that child.
     """
 
     roots: np.ndarray
     levels: list[ByTerm]
     tree: np.ndarray
+    term: np.ndarray
     threshold: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
     idle_leaf: np.ndarray
-    turn_leaf: np.ndarray
+    share: np.ndarray
 
-    def leaves(self, entries: Entries) -> np.ndarray:
-        """A posts × trees array of leaves."""
+    def _child(self, node: np.ndarray, value: np.ndarray | float) -> np.ndarray:
+        return np.where(value <= self.threshold[node], self.left[node], self.right[node])
+
+    def _walk(self, entries: Entries) -> tuple[np.ndarray, np.ndarray]:
+        """The leaves, and the entry, node and child of every step that tests a post's own term."""
         heading = np.tile(self.idle_leaf[self.roots], entries.posts)
+        steps = [np.empty((3, 0), np.int64)]
         for level in self.levels:
             entry, node = level.join(entries.term)
             walk = entries.post[entry] * len(self.roots) + self.tree[node]
-            threshold = self.threshold[node]
-            turns = (entries.value[entry] <= threshold) != (0 <= threshold)
-            turns &= heading[walk] == self.idle_leaf[node]
-            heading[walk[turns]] = self.turn_leaf[node[turns]]
-        return heading.reshape(entries.posts, len(self.roots))
+            on_the_way = np.flatnonzero(heading[walk] == self.idle_leaf[node])
+            entry, node = entry[on_the_way], node[on_the_way]
+            child = self._child(node, entries.value[entry])
+            heading[walk[on_the_way]] = self.idle_leaf[child]
+            steps.append((entry, node, child))
+        return heading.reshape(entries.posts, len(self.roots)), np.hstack(steps)
+
+    def leaves(self, entries: Entries) -> np.ndarray:
+        """A posts × trees array of leaves."""
+        return self._walk(entries)[0]
+
+    def probability(self, leaves: np.ndarray) -> np.ndarray:
+        """The forest's probability for each row of leaves."""
+        return self.share[leaves].mean(axis=1)
+
+    def path_credits(self, entries: Entries) -> dict[str, np.ndarray]:
+        """Per entry, the steps that test its term and how far they move the probability."""
+        entry, node, child = self._walk(entries)[1]
+        moves = np.bincount(entry, self.share[child] - self.share[node], len(entries.term))
+        tests = np.bincount(entry, minlength=len(entries.term))
+        return {"tests": tests.astype(np.int32), "path_credit": moves / len(self.roots)}
+
+    def removals(self, entries: Entries) -> dict[str, np.ndarray]:
+        """Per entry, its post's probability with and without the term.
+
+        Only the trees that tested the term are walked again, from the first node that did.
+        """
+        leaves, (entry, node, _) = self._walk(entries)
+        first = np.unique(entry * len(self.roots) + self.tree[node], return_index=True)[1]
+        entry, node = entry[first], node[first]
+        held = entries.post << 32 | entries.term
+        while len(inner := np.flatnonzero(self.term[node] >= 0)):
+            wanted = entries.post[entry[inner]] << 32 | self.term[node[inner]]
+            found = np.searchsorted(held, wanted) % len(held)
+            counts = (held[found] == wanted) & (found != entry[inner])
+            node[inner] = self._child(node[inner], np.where(counts, entries.value[found], 0.0))
+        without = leaves[entries.post]
+        without[entry, self.tree[node]] = node
+        return {
+            "probability": self.probability(leaves)[entries.post],
+            "probability_without": self.probability(without),
+        }
 
 
 class LeafRules(NamedTuple):
     """Each leaf as rules ``low < value <= high``, one per term tested on the way to it.
 
     The arrays are indexed by rule. A rule ``needs`` its term if an empty text breaks it, and
-    ``needed`` counts such rules of the same leaf. ``share`` and ``credit`` are already divided by
-    the number of trees. ``order_odds[a, b]`` is the chance that, in a random order, a term comes
-    after ``a`` given others and before ``b`` more.
+    ``needed`` counts such rules of the same leaf. ``share`` is already divided by the number of
+    trees. ``order_odds[a, b]`` is the chance that, in a random order, a term comes after ``a``
+    given others and before ``b`` more.
     """
 
     by_term: ByTerm
-    leaves: int
     leaf: np.ndarray
     low: np.ndarray
     high: np.ndarray
     needs: np.ndarray
     needed: np.ndarray
     share: np.ndarray
-    tests: np.ndarray
-    credit: np.ndarray
     order_odds: np.ndarray
 
-    def effects(self, entries: Entries) -> dict[str, np.ndarray]:
-        """The columns of :meth:`wordsway.models.forest.ForestModel.term_effects`, per entry.
+    def shapley_values(self, entries: Entries) -> dict[str, np.ndarray]:
+        """Per entry, its term's exact share of the distance from an empty text's probability.
 
         Some of a post's terms reach a leaf exactly if they include all that the leaf needs and
         none that breaks one of its rules. Counting the two kinds therefore gives exact Shapley
@@ -145,27 +186,18 @@ class LeafRules(NamedTuple):
         entry, rule = self.by_term.join(entries.term)
         value = entries.value[entry]
         met = (self.low[rule] < value) & (value <= self.high[rule])
-        cell = entries.post[entry] * self.leaves + self.leaf[rule]
-        cells = entries.posts * self.leaves
+        # Only the pairs of post and leaf that occur are numbered and counted.
+        pairs = pa.array(entries.post[entry] << 32 | self.leaf[rule]).dictionary_encode()
+        cell, cells = pairs.indices.to_numpy(), len(pairs.dictionary)
         supplied = np.bincount(cell[met & self.needs[rule]], minlength=cells)[cell]
         in_reach = np.flatnonzero(supplied == self.needed[rule])
         entry, rule, met, cell = entry[in_reach], rule[in_reach], met[in_reach], cell[in_reach]
 
-        broken = np.bincount(cell[~met], minlength=cells)[cell]
-        needs, needed, reached = self.needs[rule], self.needed[rule], broken == 0
-        opens = needs * self.order_odds[needed - 1, broken]
+        broken, needed = np.bincount(cell[~met], minlength=cells)[cell], self.needed[rule]
+        opens = self.needs[rule] * self.order_odds[needed - 1, broken]
         closes = ~met * self.order_odds[needed, broken - 1]
-        without_it = (~met & (broken == 1)).astype(float) - (needs & reached)
-
-        def per_entry(amounts: np.ndarray) -> np.ndarray:
-            return np.bincount(entry, amounts, len(entries.term)).astype(float)
-
-        return {
-            "tests": per_entry(reached * self.tests[rule]).astype(np.int32),
-            "path_credit": per_entry(reached * self.credit[rule]),
-            "removal_change": per_entry(without_it * self.share[rule]),
-            "shapley_value": per_entry((opens - closes) * self.share[rule]),
-        }
+        values = np.bincount(entry, (opens - closes) * self.share[rule], len(entries.term))
+        return {"shapley_value": values.astype(float)}
 
 
 def bootstrap_copies(key_hashes: np.ndarray, trees: np.ndarray) -> np.ndarray:

@@ -53,48 +53,38 @@ class TreeLayout:
 
     def router(self) -> Router:
         """The arrays that send posts to their leaves."""
-        idle_leaf = np.arange(len(self.term), dtype=np.int32)
-        turn_leaf, levels = idle_leaf.copy(), []
+        idle_leaf, levels = np.arange(len(self.term), dtype=np.int32), []
         for inner in reversed(self.inner_by_depth):
             left, right = idle_leaf[self.left[inner]], idle_leaf[self.right[inner]]
-            zero_goes_left = self.threshold[inner] >= 0
-            idle_leaf[inner] = np.where(zero_goes_left, left, right)
-            turn_leaf[inner] = np.where(zero_goes_left, right, left)
+            idle_leaf[inner] = np.where(self.threshold[inner] >= 0, left, right)
             index = ByTerm.of(self.term[inner], self.width)
             levels.insert(0, ByTerm(inner[index.items], index.starts))
-        return Router(self.roots, levels, self.tree, self.threshold, idle_leaf, turn_leaf)
+        links = (self.tree, self.term, self.threshold, self.left, self.right)
+        return Router(self.roots, levels, *links, idle_leaf, self.share)
 
-    def slicer(self, cells_per_post: int = 0, cells_per_term: np.ndarray | int = 0) -> Slicer:
+    def slicer(self, cells_per_term: np.ndarray | int = 0) -> Slicer:
         """A slicer that allows for the router's work arrays and for the given further ones."""
         tests = np.bincount(self.term[self.term != LEAF], minlength=self.width)
-        return Slicer(len(self.roots) + cells_per_post, tests + cells_per_term)
+        return Slicer(len(self.roots), tests + cells_per_term)
 
     def leaf_rules(self) -> LeafRules:
-        """The arrays that attribute a prediction to terms."""
+        """The arrays that give Shapley values."""
         rules = (
             self._steps_to_leaves()
             .groupby(["term", "leaf"], as_index=False)
-            .agg(
-                low=("low", "max"),
-                high=("high", "min"),
-                tests=("credit", "size"),
-                credit=("credit", "sum"),
-            )
+            .agg(low=("low", "max"), high=("high", "min"))
         )
         leaf, low, high = (rules[name].to_numpy() for name in ("leaf", "low", "high"))
         needs = (low >= 0) | (high < 0)
         counts = range(len(self.inner_by_depth) + 1)
         return LeafRules(
             by_term=ByTerm.of(rules["term"].to_numpy(), self.width),
-            leaves=len(self.leaves),
             leaf=leaf,
             low=low,
             high=high,
             needs=needs,
             needed=np.bincount(leaf[needs], minlength=len(self.leaves))[leaf],
             share=self.share[self.leaves[leaf]] / len(self.roots),
-            tests=rules["tests"].to_numpy(),
-            credit=rules["credit"].to_numpy() / len(self.roots),
             order_odds=np.array(
                 [[1 / ((a + b + 1) * math.comb(a + b, a)) for b in counts] for a in counts]
             ),
@@ -113,7 +103,6 @@ class TreeLayout:
                 "term": self.term[node],
                 "low": np.where(went_left, -np.inf, self.threshold[node]),
                 "high": np.where(went_left, self.threshold[node], np.inf),
-                "credit": self.share[child] - self.share[node],
             }
             steps.append(pd.DataFrame(step))
             child = node

@@ -14,7 +14,7 @@ from wordsway.functions.metrics import CLASSES
 from wordsway.functions.shapes import rows_of
 from wordsway.functions.text import has_arabic
 from wordsway.models.forest import ForestModel
-from wordsway.models.logistic import AnyLogisticModel
+from wordsway.models.logistic import AnyLogisticModel, with_total_contribution
 from wordsway.operators.explanations import contribution_rows
 from wordsway.operators.ranking import top_per_group
 
@@ -67,12 +67,14 @@ def most_misleading_terms(corpus: DataFrame, model: AnyLogisticModel, k: int = 3
     """Per kind of error, the ``k`` words that push misclassified posts the wrong way most."""
     errors = model.score_tokens(_misclassified(corpus, model))
     push = towards(F.col("prediction"), F.col("contribution"))
-    totals = (
+    counts = (
         contribution_rows(errors, "error_kind", "prediction")
         .where(push > 0)
         .groupBy("error_kind", "term_index", "token")
-        .agg(F.count("*").alias("posts"), F.sum(push).alias("wrong_push"))
+        .agg(F.count("*").alias("posts"), F.sum("tf").alias("tf"))
     )
+    totals = with_total_contribution(counts, model)
+    totals = totals.withColumn("wrong_push", F.abs("total_contribution"))
     return top_per_group(totals, ["error_kind"], [F.desc("wrong_push"), "term_index"], k).select(
         "error_kind", "rank", "token", "posts", "wrong_push"
     )

@@ -6,39 +6,37 @@ author found in a third of the posts adds one row per task and no more.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordsway.models.logistic import AnyLogisticModel, with_total_contribution
 from wordsway.operators.explanations import contribution_rows
-from wordsway.operators.ranking import top_per_group
+from wordsway.operators.ranking import top_per_group, with_rank
 
 
-def term_influence(scored: DataFrame, terms: DataFrame, top_k: int = 10) -> DataFrame:
+def term_influence(posts: DataFrame, model: AnyLogisticModel, top_k: int = 10) -> DataFrame:
     """Every model term with its ``posts``, ``total_contribution`` and ``rank`` by that total.
 
     ``top_posts`` counts the posts in which the term is among the ``top_k`` strongest.
     """
-    totals = (
-        contribution_rows(scored)
+    counts = (
+        contribution_rows(model.score(posts))
         .groupBy("token")
         .agg(
             F.count("*").alias("posts"),
-            F.sum("contribution").alias("total_contribution"),
+            F.sum("tf").alias("tf"),
             F.count_if(F.col("rank") <= top_k).alias("top_posts"),
         )
     )
-    # One row per term of the model, however many posts there are.
-    strongest_first = Window.orderBy(F.desc(F.abs("total_contribution")), "term_index")
-    return (
-        terms.select("token", "term_index")
-        .join(totals, "token", "left")
-        .fillna(0)
-        .withColumn("rank", F.row_number().over(strongest_first))
-        .drop("term_index")
-    )
+    terms = model.term_table(posts.sparkSession).select("token", "term_index")
+    totals = terms.join(with_total_contribution(counts, model), "token", "left").fillna(0)
+    ranked = with_rank(totals, [F.desc(F.abs("total_contribution")), "term_index"])
+    return ranked.select("token", "posts", "total_contribution", "top_posts", "rank")
 
 
-def sentiment_by_author(scored: DataFrame, author_col: str = "user_name") -> DataFrame:
+def sentiment_by_author(
+    corpus: DataFrame, model: AnyLogisticModel, author_col: str = "user_name"
+) -> DataFrame:
     """Each author's labelled and predicted sentiment, and the word that weighs most for them.
 
     A post's own figures ride on its first term, so one scan and no join gives both the per-post
@@ -47,7 +45,8 @@ def sentiment_by_author(scored: DataFrame, author_col: str = "user_name") -> Dat
     label, prediction = F.col("label"), F.col("prediction")
     first = F.coalesce("position", F.lit(0)) == 0
     by_term = (
-        scored.select(
+        model.score(corpus)
+        .select(
             author_col,
             label,
             prediction,
@@ -61,11 +60,11 @@ def sentiment_by_author(scored: DataFrame, author_col: str = "user_name") -> Dat
             F.count_if(first & (prediction == 1)).alias("positive_predictions"),
             F.count_if(first & (label == prediction)).alias("right"),
             F.sum(F.when(first, F.col("margin"))).alias("margin"),
-            F.sum(F.abs("term.contribution")).alias("weight"),
+            F.sum("term.tf").alias("tf"),
         )
     )
-    candidate = F.struct(-F.col("weight"), "term_index", "token")
-    return by_term.groupBy(author_col).agg(
+    candidate = F.struct(-F.abs("total_contribution"), "term_index", "token")
+    return with_total_contribution(by_term, model).groupBy(author_col).agg(
         F.sum("posts").alias("posts"),
         F.sum("positive_labels").alias("positive_labels"),
         F.sum("positive_predictions").alias("positive_predictions"),
@@ -75,13 +74,18 @@ def sentiment_by_author(scored: DataFrame, author_col: str = "user_name") -> Dat
     )
 
 
-def strongest_terms_by_period(scored: DataFrame, period_col: str, k: int = 10) -> DataFrame:
+def strongest_terms_by_period(
+    posts: DataFrame, model: AnyLogisticModel, period_col: str, k: int = 10
+) -> DataFrame:
     """Per period, the ``k`` words whose contributions sum highest above and lowest below zero."""
     summed = F.col("total_contribution")
-    totals = (
-        contribution_rows(scored, period_col)
+    counts = (
+        contribution_rows(model.score(posts), period_col)
         .groupBy(period_col, "term_index", "token")
-        .agg(F.count("*").alias("posts"), F.sum("contribution").alias("total_contribution"))
+        .agg(F.count("*").alias("posts"), F.sum("tf").alias("tf"))
+    )
+    totals = (
+        with_total_contribution(counts, model)
         .where(summed != 0)
         .withColumn("direction", F.when(summed > 0, "positive").otherwise("negative"))
     )
@@ -94,11 +98,11 @@ def strongest_terms_by_period(scored: DataFrame, period_col: str, k: int = 10) -
 def removal_impact(effects: DataFrame, tokens: DataFrame) -> DataFrame:
     """What removing each of ``tokens`` does to a forest's predictions.
 
-    ``effects`` comes from :meth:`wordsway.models.forest.ForestModel.term_effects`, with ``label``
+    ``effects`` comes from :meth:`wordsway.models.forest.ForestModel.removals`, with ``label``
     kept. ``correct_lost`` is negative for a word that does more harm than good.
     """
     before = F.col("probability") > 0.5
-    after = F.col("probability") + F.col("removal_change") > 0.5
+    after = F.col("probability_without") > 0.5
     is_positive = F.col("label") == 1
     lost = (before == is_positive).cast("int") - (after == is_positive).cast("int")
     impact = effects.groupBy("token").agg(

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from wordsway.execution import shuffle_partitions
 from wordsway.functions.metrics import CLASSES, accuracy
 from wordsway.functions.shapes import rows_of
+from wordsway.sources.storage import new_work_folder
+from wordsway.sources.tables import write_table
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 
@@ -94,7 +96,9 @@ def ranking_quality(predictions: DataFrame, run_col: str, ranges: int | None = N
     one run, by default four per shuffle partition up to 1,000; it has no effect on the result.
     """
     ranges = ranges or min(4 * shuffle_partitions(predictions.sparkSession), 1_000)
+    # The counts are read to choose the ranges and again to sum them, but the log is read once.
     scores = _class_counts(_usable(predictions), run_col, "probability")
+    scores = write_table(scores, new_work_folder(predictions.sparkSession, "score-counts"))
     pos, neg, pos_from, neg_from = map(F.col, ("pos", "neg", "pos_from", "neg_from"))
     ordered_pairs = F.sum(neg * (pos_from - pos / 2))
     precision_sum = F.sum(pos * (pos_from / (pos_from + neg_from)))

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordsway.functions.sampling import SEED, key_digest
+from wordsway.sources.storage import new_work_folder
+from wordsway.sources.tables import write_table
 
 Order = Sequence[Column | str]
 
@@ -46,3 +48,18 @@ def keyed_sample(rows: DataFrame, key: str, n: int, seed: int = SEED) -> DataFra
     # The sample is in one partition already. Saying so stops Catalyst from moving later
     # projections between the sort and the limit, which would sort the whole input.
     return sample.coalesce(1).drop("_digest")
+
+
+def with_rank(rows: DataFrame, order: Order) -> DataFrame:
+    """Add each row's ``rank`` from 1 in ``order``, without bringing the rows into one task.
+
+    The rows are sorted into ranges and written. A row's rank is its place in its range plus the
+    sizes of the earlier ranges, of which there are as many as the sort had tasks.
+    """
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    placed = write_table(ranged.withColumns(places), new_work_folder(rows.sparkSession, "ranks"))
+    rows_so_far = F.sum(F.count("*")).over(Window.orderBy("_range"))
+    shifts = placed.groupBy("_range").agg((rows_so_far - F.max("_place")).alias("_shift"))
+    rank = (F.col("_place") + F.col("_shift")).cast("int").alias("rank")
+    return placed.join(F.broadcast(shifts), "_range").select(*rows.columns, rank)

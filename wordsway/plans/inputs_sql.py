@@ -50,7 +50,7 @@ vocabulary AS (
 
 CONTRIBUTIONS = f"""{WORDS},
 contributions_by_model AS (
-    SELECT model_name, row_id, token, term_index, tf, tf * idf AS tfidf,
+    SELECT model_name, row_id, token, term_index, tf, idf, coefficient, tf * idf AS tfidf,
            tf * idf * coefficient AS contribution
     FROM (SELECT row_id, token, count(*)::INT AS tf FROM words GROUP BY ALL)
     JOIN saved_terms USING (token)

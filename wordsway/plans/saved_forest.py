@@ -27,7 +27,7 @@ def saved_forest_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_path_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each prediction by the post's words that were tested on the way to its leaves."""
-    effects = load_forest(spark, data_dir).term_effects(inputs.all_posts(spark, data_dir), "row_id")
+    effects = load_forest(spark, data_dir).path_credits(inputs.all_posts(spark, data_dir), "row_id")
     return effects.where(F.col("tests") > 0).select(
         "row_id", "token", "tests", F.col("path_credit").alias("contribution")
     )
@@ -35,13 +35,12 @@ def forest_path_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_shapley_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share out each prediction among the post's words as Shapley values, computed exactly."""
-    effects = load_forest(spark, data_dir).term_effects(inputs.all_posts(spark, data_dir), "row_id")
-    return effects.select("row_id", "token", "shapley_value")
+    return load_forest(spark, data_dir).shapley_values(inputs.all_posts(spark, data_dir), "row_id")
 
 
 def forest_term_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each word's real worth to the forest: the predictions that change when it is removed."""
-    effects = load_forest(spark, data_dir).term_effects(inputs.corpus(spark, data_dir), "label")
+    effects = load_forest(spark, data_dir).removals(inputs.corpus(spark, data_dir), "label")
     return removal_impact(effects, read_table(spark, data_dir, "saved_tree_nodes"))
 
 

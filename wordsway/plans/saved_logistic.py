@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wordsway.functions.calendar import utc_day
 from wordsway.models.store import load_logistic, load_term_weights, saved_terms
-from wordsway.operators import diagnostics, explanations, influence
+from wordsway.operators import diagnostics, drift, explanations, influence
+from wordsway.operators.corpus import drop_empty_text
 from wordsway.operators.ranking import keyed_sample
 from wordsway.plans import inputs
 from wordsway.sources.reports import read_explanations, write_explanations
@@ -79,22 +80,30 @@ def term_chart_series(spark: SparkSession, data_dir: str, output: str | None = N
 
 def global_term_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank words by how far they move predictions across the corpus, not by coefficient alone."""
-    scored = load_term_weights(spark, data_dir).score(inputs.corpus(spark, data_dir))
-    ranked = influence.term_influence(scored, saved_terms(spark, data_dir), top_k=10)
+    model = load_term_weights(spark, data_dir)
+    ranked = influence.term_influence(inputs.corpus(spark, data_dir), model, top_k=10)
     return ranked.withColumnRenamed("top_posts", "top_ten_posts")
 
 
 def author_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each author's labelled and predicted sentiment, with the word that weighs most for them."""
-    return influence.sentiment_by_author(_scored_corpus(spark, data_dir))
+    corpus = inputs.corpus(spark, data_dir)
+    return influence.sentiment_by_author(corpus, load_logistic(spark, data_dir))
 
 
 def daily_sentiment_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each day of new posts, the ten words that moved sentiment up and down the most."""
     dated = inputs.current_feed(spark, data_dir).dropna(subset="posted_at")
-    model = load_term_weights(spark, data_dir, key=["tweet_id"])
-    scored = model.score(dated.withColumn("day", utc_day("posted_at")))
-    return influence.strongest_terms_by_period(scored, "day")
+    posts = dated.withColumn("day", utc_day("posted_at"))
+    return influence.strongest_terms_by_period(posts, load_term_weights(spark, data_dir), "day")
+
+
+def feed_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day by day, how far the words and scores of new posts have drifted from the corpus."""
+    model = load_logistic(spark, data_dir)
+    dated = drop_empty_text(inputs.current_feed(spark, data_dir)).dropna(subset="posted_at")
+    posts = model.score(dated.withColumn("day", utc_day("posted_at")))
+    return drift.daily_drift(model.score(inputs.corpus(spark, data_dir)), posts)
 
 
 def accuracy_by_text_slice(spark: SparkSession, data_dir: str) -> DataFrame:

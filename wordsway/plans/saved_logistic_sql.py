@@ -71,13 +71,15 @@ SELECT 'lr_top_negative_terms', row_number() OVER (ORDER BY coefficient, token):
 FROM saved_terms WHERE model_name = 'current' QUALIFY rank <= 20
 """
 
+_TOTAL = "sum(tf) * any_value(idf) * any_value(coefficient)"
+
 GLOBAL_TERM_INFLUENCE = f"""
 WITH {CORPUS_POSTS}, {CONTRIBUTIONS},
 totals AS (
     SELECT token, term_index, count(row_id) AS posts,
-           coalesce(sum(contribution), 0) AS total_contribution,
+           coalesce({_TOTAL}, 0) AS total_contribution,
            count(*) FILTER (rank <= 10) AS top_ten_posts
-    FROM saved_terms LEFT JOIN contributions USING (token, term_index)
+    FROM saved_terms LEFT JOIN contributions USING (token, term_index, idf, coefficient)
     WHERE model_name = 'current' GROUP BY ALL
 )
 SELECT * EXCLUDE (term_index),
@@ -91,7 +93,7 @@ top_tokens AS (
     SELECT user_name AS author, token
     FROM contributions JOIN posts USING (row_id) GROUP BY user_name, token, term_index
     QUALIFY row_number() OVER (
-        PARTITION BY user_name ORDER BY sum(abs(contribution)) DESC, term_index
+        PARTITION BY user_name ORDER BY abs({_TOTAL}) DESC, term_index
     ) = 1
 )
 SELECT user_name, count(*) AS posts,
@@ -108,7 +110,7 @@ DAILY_SENTIMENT_DRIVERS = f"""
 WITH {FEED_POSTS}, {CONTRIBUTIONS},
 totals AS (
     SELECT make_timestamp(epoch_us(posted_at))::DATE AS day, token, term_index,
-           count(*) AS posts, sum(contribution) AS total_contribution
+           count(*) AS posts, {_TOTAL} AS total_contribution
     FROM contributions JOIN posts USING (row_id) WHERE posted_at IS NOT NULL GROUP BY ALL
 )
 SELECT day, CASE WHEN total_contribution > 0 THEN 'positive' ELSE 'negative' END AS direction,
@@ -142,7 +144,7 @@ GROUP BY slice
 MISLEADING_TERMS = f"""
 WITH {CORPUS_POSTS}, {SCORED}, {_ERRORS},
 totals AS (
-    SELECT error_kind, token, term_index, count(*) AS posts, sum(abs(contribution)) AS wrong_push
+    SELECT error_kind, token, term_index, count(*) AS posts, abs({_TOTAL}) AS wrong_push
     FROM errors JOIN contributions USING (row_id) WHERE {_SUPPORTS_PREDICTION} GROUP BY ALL
 )
 SELECT error_kind,

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordsway.execution import local_frame, spread
-from wordsway.models.anchored import fit_anchored
+from wordsway.models.anchored import refresh
 from wordsway.models.forest_training import ForestTrainer
 from wordsway.models.logistic import LogisticModel, LogisticTrainer
-from wordsway.models.store import collect_term_weights, load_logistic, save_model
-from wordsway.models.training import Model, Trainer, fit_text_classifier, training_set
+from wordsway.models.releases import ModelVersions, publish_forest
+from wordsway.models.store import CURRENT, load_logistic, load_term_table, save_model
+from wordsway.models.training import Model, Trainer, fit_text_classifier
 from wordsway.operators.corpus import labelled_corpus
 from wordsway.operators.explanations import explanation_rows
 from wordsway.operators.importance import forest_importances
@@ -22,8 +23,8 @@ from wordsway.sources.tables import read_table
 from wordsway.term_reports import FOREST_TERMS, NEGATIVE_TERMS, POSITIVE_TERMS
 
 # A penalised objective has a true minimum, so these fits run until they reach it.
-RIDGE = LogisticTrainer(l2=0.01, max_iterations=1_000, tolerance=1e-6)
-LASSO = LogisticTrainer(l1=0.002, max_iterations=1_000, tolerance=1e-6)
+RIDGE = LogisticTrainer(l2=0.01, max_iterations=1_000, must_converge=True)
+LASSO = LogisticTrainer(l1=0.002, max_iterations=1_000, must_converge=True)
 REFRESH_PULL = 0.01
 
 
@@ -130,7 +131,7 @@ def train_save_and_score_feed(
     output = output or new_work_folder(spark, "model")
     corpus, settings = inputs.corpus(spark, data_dir), inputs.english_settings(spark, data_dir)
     save_model(spark, fit_text_classifier(corpus, LogisticTrainer(), settings), output)
-    model = load_logistic(spark, output, key=["tweet_id"])
+    model = load_logistic(spark, output)
     scored = model.score(inputs.current_feed(spark, data_dir))
     return scored.select("tweet_id", "revision", "probability", "prediction")
 
@@ -140,14 +141,27 @@ def refresh_saved_logistic(
 ) -> DataFrame:
     """Adapt the saved model to the labelled posts, staying close to it, and save it separately."""
     output = output or new_work_folder(spark, "refreshed-model")
-    saved = collect_term_weights(spark, data_dir)
-    with training_set(inputs.corpus(spark, data_dir), saved.vocabulary) as training:
-        fit = fit_anchored(training, saved, REFRESH_PULL)
-    save_model(spark, fit.model, output)
-    changes = saved.vocabulary.table(
-        spark,
-        posts=fit.posts[:-1],
-        old_coefficient=saved.coefficients,
-        coefficient=fit.model.coefficients,
-    )
-    return changes.drop("term_index", "idf").withColumn("intercept", F.lit(fit.model.intercept))
+    model = refresh(load_term_table(spark, data_dir), inputs.corpus(spark, data_dir), REFRESH_PULL)
+    save_model(spark, model, output)
+    intercept = F.lit(model.intercept).alias("intercept")
+    return model.terms.select("token", "posts", "old_coefficient", "coefficient", intercept)
+
+
+def retrain_and_release(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Retrain the logistic model, and put it into service if it beats the saved one."""
+    versions = ModelVersions(spark, output or new_work_folder(spark, "model-versions"))
+    versions.add(CURRENT, load_logistic(spark, data_dir))
+    versions.put_into_service(CURRENT)
+    candidate, heldout = _fit(spark, data_dir, LogisticTrainer())
+    versions.add("candidate", candidate)
+    return versions.release_if_better("candidate", heldout)
+
+
+def train_and_publish_forest(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Train a random forest and publish it as the tables that the saved-forest jobs read."""
+    output = output or new_work_folder(spark, "forest")
+    forest, heldout = _fit(spark, data_dir, ForestTrainer())
+    publish_forest(forest, output, heldout)
+    return read_table(spark, output, "saved_tree_nodes")
