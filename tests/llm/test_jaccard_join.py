@@ -88,7 +88,7 @@ def test_the_first_prefix_follows_from_the_threshold():
 
 
 @pytest.mark.parametrize(("shorter", "shortened"), [(53, False), (44, True)])
-def test_prefixes_are_shortened_further_only_if_the_links_need_it(spark, caplog, shorter, shortened):
+def test_prefixes_are_shortened_only_if_the_links_need_it(spark, caplog, shorter, shortened):
     rows = enumerate(prose(seed, words) for seed in range(300) for words in (54, shorter))
     search = JaccardSearch(link_recall=0.5, target_recall=0.82, forest=Forest(trees=8))
     with caplog.at_level(logging.INFO, "wordsway.llm.jaccard_join"):

@@ -47,7 +47,8 @@ def test_report_comes_within_a_block_of_every_target(spark, medium_data):
     usage = queries.source_mixing(spark, medium_data)
     sources = usage.groupBy("source", "source_size", "target").sum("size", "taken").collect()
     assert sum(row.target for row in sources) == pytest.approx(sum(row[3] for row in sources))
-    assert all(size == total and abs(taken - target) <= 128 for _, total, target, size, taken in sources)
+    for _, source_size, target, size, taken in sources:
+        assert size == source_size and abs(taken - target) <= 128
     first, second, third, fourth = [row.target for row in sorted(sources)[:4]]
     assert (second, third, fourth) == pytest.approx((2 * first, 3 * first, first))
     assert usage.where("taken > 3 * size").count() == 0

@@ -54,7 +54,8 @@ def test_report_keeps_good_documents_and_rejects_most_bad_ones(spark, medium_dat
     expected = [(doc["doc_id"], *plain_signals(doc["text"])) for doc in docs]
     assert tuples(report, "doc_id", *SIGNALS) == in_order(expected)
     kept = dict(tuples(report.where("NOT base_failed"), "doc_id", "kept"))
-    outcomes = Counter((r["quality"], kept.get(r["doc_id"])) for r in table_rows(medium_data, "labels"))
+    labelled = table_rows(medium_data, "labels")
+    outcomes = Counter((row["quality"], kept.get(row["doc_id"])) for row in labelled)
     assert outcomes[1, False] <= 0.01 * outcomes[1, True]
     assert outcomes[0, False] > outcomes[0, True]
 

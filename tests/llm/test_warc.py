@@ -49,7 +49,8 @@ def test_odd_pages_and_revisits_survive_a_round_trip(spark, tmp_path):
 
 def test_each_file_is_a_standard_archive_with_a_dictionary(spark, tmp_path):
     pages = [(n, "u", f"<html>{prose(0)}<p>{prose(n)}</p></html>") for n in range(400)]
-    write_warc(local_frame(spark, pages, SCHEMA).coalesce(1), f"{tmp_path}/out", archive_bytes=60_000)
+    table = local_frame(spark, pages, SCHEMA).coalesce(1)
+    write_warc(table, f"{tmp_path}/out", archive_bytes=60_000)
     files, records = part_files(tmp_path), 0
     for archive in (file.read_bytes() for file in files):
         size = int.from_bytes(archive[4:8], "little")

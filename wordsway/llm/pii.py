@@ -40,7 +40,7 @@ class SpanModel:
     weights: np.ndarray
 
     def decode(self, text: str) -> list[Span]:
-        """The best labelling. A segment that scores below zero as every kind can't be part of it."""
+        """The best labelling. A segment that scores below zero as every kind is never in it."""
         promising = []
         for starts, ends, features in lattices(text):
             scores = self.weights[features].sum(axis=1)

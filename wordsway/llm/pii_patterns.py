@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 PATTERN_KINDS = ("email", "ip", "card", "phone")
 
-# A run that can't start an address is consumed whole by the second branch, not tried at each letter.
+# The second branch consumes a run that can't start an address, so it isn't tried at each letter.
 _EMAIL = re.compile(r"([A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+)|[A-Za-z0-9._%+-]+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")

@@ -29,7 +29,9 @@ def _chain(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return order, np.searchsorted(ends[order], starts, "right")
 
 
-def best_segments(starts: np.ndarray, ends: np.ndarray, scores: np.ndarray) -> list[tuple[int, int]]:
+def best_segments(
+    starts: np.ndarray, ends: np.ndarray, scores: np.ndarray
+) -> list[tuple[int, int]]:
     """The ``(segment, type)`` of the best labelling. ``scores`` has a column for each type."""
     order, before = _chain(starts, ends)
     best = [0.0]

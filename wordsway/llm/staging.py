@@ -13,7 +13,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordsway.sources.storage import new_work_folder
+from wordsway.sources.storage import delete, new_work_folder
 
 Save = Callable[[DataFrame], DataFrame]
 
@@ -44,8 +44,7 @@ def scratch(spark: SparkSession, purpose: str) -> Iterator[Save]:
     try:
         yield lambda rows: _write(rows, f"{folder}/{next(numbers)}")
     finally:
-        made = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)
+        delete(spark, folder)
 
 
 def broadcast_if_small(staged: DataFrame, max_rows: int) -> DataFrame:
@@ -56,7 +55,7 @@ def broadcast_if_small(staged: DataFrame, max_rows: int) -> DataFrame:
 def lookup(table: DataFrame) -> DataFrame:
     """Mark a narrow table that grows with the corpus as the hashed side of a shuffled join.
 
-    The texts that it meets are then not sorted, and it is never broadcast on the strength of its
-    compressed size, which can be a twentieth of its size in memory.
+    The texts that it meets are then not sorted, and it is never broadcast on the strength of an
+    estimate: a compressed or generated table is far larger than Spark expects.
     """
     return table.hint("shuffle_hash")
