@@ -147,10 +147,11 @@ def shard_documents(
 ) -> DataFrame:
     """The columns ``keep`` of every row, with its ``size``, ``shard`` and ``slot`` in the shard.
 
-    A size is the text's UTF-8 bytes plus one, and the shards' sizes come out nearly equal: moves
-    may fill a shard to ``slack`` above the mean. ``links`` has the ids ``doc_id`` and ``other_id``;
-    by default equal texts are linked. A group too large for one shard is split. Balance holds after
-    every step, so ``steps`` only limits how few links are cut.
+    A size is the text's UTF-8 bytes plus one, and the shards' sizes come out nearly equal. Moves may
+    fill a shard to the mean, or up to ``slack`` above it if nearly all documents are linked.
+    ``links`` has the ids ``doc_id`` and ``other_id``; by default equal texts are linked. A group
+    too large for one shard is split. Balance holds after every step, so ``steps`` only limits how
+    few links are cut.
 
     A null or empty text has size 1, and a text larger than a shard gets one to itself. Rows that
     share an id, null included, share a shard and get slots of their own. Ties go by a hash of the
@@ -181,7 +182,8 @@ def shard_documents(
         mean = sum(weights.values()) / shards
 
         start = save(_deal(nodes.where("linked"), weights[True], np.zeros(shards, np.int64), mean))
-        labels, loads = _propagate(start, edges, shards, mean * (1 + slack), steps, save)
+        capacity = max(mean, weights[True] / shards * (1 + slack))
+        labels, loads = _propagate(start, edges, shards, capacity, steps, save)
         loose = _deal(nodes.where("NOT linked"), weights[False], loads, mean)
         places = stage(labels.union(loose).drop("weight"), "shard-places")
 
