@@ -6,8 +6,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-# A unit vector's Gaussian projections are standard normal, and are taken to lie within this.
-_REACH = 4.0
+# A unit vector's Gaussian projections are standard normal. The grid's outer cells take the rest.
+_REACH = 2.0
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -37,7 +37,7 @@ class Curves:
     its own projection and its own shift of the grid (Liao et al., 2001).
     """
 
-    count: int = 5
+    count: int = 16
     axes: int = 12
     bits: int = 5
     seed: int = 42

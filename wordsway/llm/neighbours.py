@@ -13,6 +13,7 @@ import logging
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,8 @@ log = logging.getLogger(__name__)
 
 _BLOCK_VECTORS = 2048
 _QUERIES_AT_ONCE = 512
+# Each curve shuffles all vectors once. Taking a few at a time bounds the disk that this needs.
+_CURVES_AT_ONCE = 4
 # monotonically_increasing_id counts a partition's rows in this many low bits.
 _ROW_BITS = 33
 
@@ -112,8 +115,8 @@ def _fit_window(index: DataFrame, k: int, recall: float, sample_size: int) -> tu
     return window, float((apart <= window).mean())
 
 
-def _search_windows(index: DataFrame, k: int, window: int) -> DataFrame:
-    """Cut each curve into blocks, and send every query to the blocks that its window touches."""
+def _search_windows(index: DataFrame, first_curve: int, k: int, window: int) -> DataFrame:
+    """Cut some curves into blocks, and send every query to the blocks that its window touches."""
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A block's vectors come first and are held. Its queries, however many, stream past.
@@ -135,7 +138,8 @@ def _search_windows(index: DataFrame, k: int, window: int) -> DataFrame:
         along = F.floor(F.greatest(F.col("position") + offset, F.lit(0)) / _BLOCK_VECTORS)
         return F.shiftleft(F.col("curve").cast("long"), 48) + along
 
-    stops = index.select("*", F.posexplode("positions").alias("curve", "position"))
+    positions = F.slice("positions", first_curve + 1, _CURVES_AT_ONCE)
+    stops = index.select("*", F.posexplode(positions).alias("curve", "position"))
     members = stops.withColumns({"block": block_at(0), "asks": F.lit(False)})
     touched = F.explode(F.sequence(block_at(-window), block_at(window)))
     visits = stops.where("is_query").withColumn("block", touched).withColumn("asks", F.lit(True))
@@ -168,7 +172,12 @@ def nearest_neighbours(
     ignored. An empty table gives no matches.
     """
     with scratch(vectors.sparkSession, "curves") as save:
-        index = stage(_with_positions(_usable(vectors, is_query), curves, save), "curve-index")
-    window, recall = _fit_window(index, k, target_recall, sample_size)
-    log.info("A window of %d positions each way has a sampled recall of %.3f", window, recall)
-    return Neighbours(_top(_search_windows(index, k, window), k), window, recall)
+        index = save(_with_positions(_usable(vectors, is_query), curves, save))
+        window, recall = _fit_window(index, k, target_recall, sample_size)
+        log.info("A window of %d positions each way has a sampled recall of %.3f", window, recall)
+        shortlists = [
+            save(_top(_search_windows(index, first_curve, k, window), k))
+            for first_curve in range(0, curves.count, _CURVES_AT_ONCE)
+        ]
+        matches = stage(_top(reduce(DataFrame.union, shortlists), k), "neighbours")
+    return Neighbours(matches, window, recall)
