@@ -1,5 +1,7 @@
 """Dropping the lines that many documents share."""
 
+import re
+
 from tests.helpers import assert_same_rows, final_plan, rows_of, run_sql
 from tests.llm.corpora import documents, in_order, many_tasks, odd_rows, tuples, with_clashes
 from wordsway.llm import queries, queries_sql
@@ -37,7 +39,7 @@ def test_odd_rows_and_extra_columns_pass_through(spark):
     assert result.columns == [*docs.columns, "n_lines", "n_dropped"]
     expected = [(row[0], row[1] or "", "extra", 0) for row in odd_rows()]
     assert tuples(result, "doc_id", "text", "dropped", "n_dropped") == in_order(expected)
-    assert not {"Python", "Arrow", "Pandas"} & set(final_plan(result).split())
+    assert not re.search("Python|Arrow|Pandas", final_plan(result))
 
 
 def test_a_text_of_very_many_common_lines(spark):

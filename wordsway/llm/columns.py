@@ -33,18 +33,19 @@ def fingerprint(value: Column) -> list[Column]:
     return [F.xxhash64(value).alias("hash_a"), F.xxhash64(F.lit(1), value).alias("hash_b")]
 
 
+def doc_number() -> Column:
+    """The id as ``doc_no``, with 0 for null so that it can be joined on."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("doc_no")
+
+
 def row_key(*also: str) -> list[Column]:
     """The ``ROW_KEY`` columns, by which a result finds its way back to its document.
 
     They are never null, and they tell apart rows that share an id but differ in their text or in
     the columns named. Only repeated rows have the same key.
     """
-    doc_id = F.col("doc_id").cast("long")
     content = [part for name in also for part in (F.col(name), F.isnull(name))]
-    return [
-        F.coalesce(doc_id, F.lit(0)).alias("doc_no"),
-        F.xxhash64(doc_id.isNull(), whole_text(), *content).alias("doc_tag"),
-    ]
+    return [doc_number(), F.xxhash64(F.isnull("doc_id"), whole_text(), *content).alias("doc_tag")]
 
 
 def wrap(docs: DataFrame, *also: str) -> DataFrame:

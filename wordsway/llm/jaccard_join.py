@@ -20,11 +20,11 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordsway.llm.arrays import whole_groups
-from wordsway.llm.columns import FINGERPRINT, fingerprint, row_key, unwrap, whole_text
+from wordsway.llm.columns import FINGERPRINT, doc_number, fingerprint, unwrap, whole_text
 from wordsway.llm.components import connected_components, local_roots
 from wordsway.llm.lsh_forest import SYMBOL, Forest
 from wordsway.llm.shingles import exact_overlaps
@@ -99,8 +99,8 @@ class JaccardSearch:
         return np.stack([vertices, vertices[local_roots(size, one, other)], *sums])[:, sums[1] > 0]
 
 
-def _identified(docs: DataFrame, *columns) -> DataFrame:
-    return docs.select(*fingerprint(whole_text()), row_key()[0], *columns)
+def _identified(docs: DataFrame, *columns: Column) -> DataFrame:
+    return docs.select(*fingerprint(whole_text()), doc_number(), *columns)
 
 
 def _distinct_texts(docs: DataFrame, forest: Forest) -> DataFrame:
