@@ -53,11 +53,11 @@ class Mix:
         holds_middle = (to_middle >= 0) & (to_middle < F.col("n_words"))
         drawn = (
             self._fragments()
-            .join(self.slots, _BLOCK)
+            .join(lookup(self.slots), _BLOCK)
             .groupBy("row_no")
             .agg(F.sum("n_words").alias("taken"), F.count_if(holds_middle).alias("copies"))
         )
-        return self.layout.join(drawn, "row_no", "left").fillna(0, ["taken", "copies"])
+        return self.layout.join(lookup(drawn), "row_no", "left").fillna(0, ["taken", "copies"])
 
     def usage(self) -> DataFrame:
         """Per input row: its ``size``, its source's size and target, and the words ``taken``."""
@@ -78,11 +78,11 @@ class Mix:
         in_order = F.sort_array(F.collect_list(F.struct("start", "words")))
         return (
             texts.dropDuplicates(ROW_KEY)
-            .join(cuts, ROW_KEY)
+            .join(lookup(cuts), ROW_KEY)
             .select("source", F.inline(filled))
             .groupBy(*_BLOCK)
             .agg(F.first("source").alias("source"), F.flatten(in_order["words"]).alias("words"))
-            .join(self.slots, _BLOCK)
+            .join(lookup(self.slots), _BLOCK)
             .select("shard", "slot", "source", "words")
         )
 
