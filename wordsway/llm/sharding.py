@@ -147,8 +147,8 @@ def shard_documents(
 ) -> DataFrame:
     """The columns ``keep`` of every row, with its ``size``, ``shard`` and ``slot`` in the shard.
 
-    A size is the text's UTF-8 bytes plus one, and the shards' sizes come out nearly equal. Moves may
-    fill a shard to the mean, or up to ``slack`` above it if nearly all documents are linked.
+    A size is the text's UTF-8 bytes plus one, and the shards' sizes come out nearly equal. Moves
+    may fill a shard to the mean, or up to ``slack`` above it if nearly all documents are linked.
     ``links`` has the ids ``doc_id`` and ``other_id``; by default equal texts are linked. A group
     too large for one shard is split. Balance holds after every step, so ``steps`` only limits how
     few links are cut.
