@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import struct
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,53 +17,58 @@ PIECE_COLUMNS = "doc_id long, piece int, start long, length long, ids binary"
 
 _SLICE_BYTES = 2 * 1024**2
 _CACHE_BYTES = 160 * 1024**2
-_BYTES_PER_CACHE_ENTRY = 130
-# Shows whether white space leaves any trace in a tokenizer's ids.
-_PROBE = " It's  two\twords,\n\nor 30 (é) ?\r\n"
-_SEPARATOR = "`"
+_BYTES_PER_CACHE_ENTRY = 120
+# The letters of Latin-1 are never combined with their neighbours by normalisation.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([!#$%&)*,.:;?]*)")
+# Shows whether a tokenizer allows the short cuts of the encoder.
+_PROBE = f" It's  two\twOrds,\n\nor 30 (é) ?\r\nÉté. {_LETTERS}!#$%&)*,.:;? "
 
 
-class Encoder:
+class Encoder(dict):
     """Encodes UTF-8 text as little-endian 32-bit ids, without adding special tokens.
 
-    If the tokenizer drops white space, a text's ids are those of its words, end to end. Words are
-    then encoded once and remembered in a bounded cache, which is several times faster.
+    If the tokenizer drops white space, a text's ids are those of its words, end to end. The encoder
+    is then a bounded cache of words, and hands a word of plain letters straight to the tokenizer's
+    model. That is several times faster. Any other tokenizer gets every text whole.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache: dict[bytes, bytes] = {}
-        self._cached_bytes = 0
-        self._separator = self._ids(_SEPARATOR)
-        by_word = np.concatenate([self._ids(word) for word in _PROBE.split()])
-        self._by_word = np.array_equal(self._ids(_PROBE), by_word) and len(self._separator) == 1
+        self._model, self._cached_bytes = self._tokenizer.model, 0
+        self._spelling = {ord(letter): self._model_input(letter) for letter in _LETTERS}
+        self._by_word = True
+        self._by_word = self(_PROBE.encode()) == self._whole(_PROBE)
 
     def __call__(self, text: bytes) -> bytes:
         if not self._by_word:
-            return self._ids(text.decode()).tobytes()
-        if self._cached_bytes > _CACHE_BYTES:
-            self._cache, self._cached_bytes = {}, 0
-        words = text.split()
-        if unknown := set(words).difference(self._cache):
-            self._remember(list(unknown))
-        return b"".join(map(self._cache.__getitem__, words))
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE)
-
-    def _remember(self, words: list[bytes]) -> None:
-        """Encode the words in one call, or one by one if any of them yields the separator's id."""
-        joined = f" {_SEPARATOR} ".encode().join(words)
-        ids = self._ids(joined.decode())
-        cuts = np.flatnonzero(ids == self._separator[0]).tolist()
-        if len(cuts) == len(words) - 1:
-            parts = (ids[left + 1 : right] for left, right in pairwise([-1, *cuts, len(ids)]))
+            return self._whole(text.decode())
+        return b"".join(map(self.__getitem__, text.split()))
+
+    def __missing__(self, word: bytes) -> bytes:
+        if plain := _PLAIN_WORD.fullmatch(word.decode()):
+            ids = [token.id for token in self._model.tokenize(plain[1].translate(self._spelling))]
+            encoded = struct.pack(f"<{len(ids)}I", *ids) + self[plain[2].encode()]
         else:
-            parts = (self._ids(word.decode()) for word in words)
-        self._cache.update(zip(words, map(np.ndarray.tobytes, parts)))
-        self._cached_bytes += len(joined) + ids.nbytes + _BYTES_PER_CACHE_ENTRY * len(words)
+            encoded = self._whole(word.decode())
+        if self._cached_bytes > _CACHE_BYTES:
+            self.clear()
+            self._cached_bytes = 0
+        self._cached_bytes += len(word) + len(encoded) + _BYTES_PER_CACHE_ENTRY
+        self[word] = encoded
+        return encoded
+
+    def _whole(self, text: str) -> bytes:
+        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        return np.array(ids, ID_TYPE).tobytes()
+
+    def _model_input(self, letter: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        letter = normalizer.normalize_str(letter) if normalizer is not None else letter
+        parts = splitter.pre_tokenize_str(letter) if splitter is not None else [(letter, None)]
+        return "".join(part for part, _ in parts)
 
 
 def cut_into_pieces(
