@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tests.awkward_tables import write_rows
 from tests.exact_logistic import design, distance_from_minimum, mean_loss, minimise, objective
 from tests.helpers import (
+    assert_same_rows,
     plain_bucket,
     plain_corpus,
     plain_stop_words,

@@ -6,8 +6,6 @@ twice. Results don't depend on how the stream is cut into batches.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,14 +26,15 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
     """Each revision of a post once, however late its copies come. The state holds only keys.
 
     Streaming deduplication shuffles every row, so copies are first dropped within each Arrow
-    batch. Otherwise a post that is delivered over and over would swamp one task.
+    batch of keys. Otherwise a post that is delivered over and over would swamp one task.
     """
 
-    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(~batch.select(_DELIVERY_KEY).to_pandas().duplicated().to_numpy())
+    @F.arrow_udf("boolean")
+    def is_first_in_batch(post: pa.Array, revision: pa.Array) -> pa.Array:
+        return pa.array(~pa.table([post, revision], _DELIVERY_KEY).to_pandas().duplicated())
 
-    return feed.mapInArrow(drop_nearby_copies, feed.schema).dropDuplicates(_DELIVERY_KEY)
+    thinned = feed.where(is_first_in_batch.asNondeterministic()(*_DELIVERY_KEY))
+    return thinned.dropDuplicates(_DELIVERY_KEY)
 
 
 def start_explaining(
