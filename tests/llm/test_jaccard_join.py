@@ -12,9 +12,10 @@ from hypothesis import strategies as st
 from tests.helpers import table_rows
 from tests.llm.corpora import documents, in_order, many_tasks, odd_rows, prose, tuples, with_clashes
 from wordsway.execution import local_frame
-from wordsway.llm import queries
+from wordsway.llm import jaccard_join, queries
 from wordsway.llm.components import connected_components
-from wordsway.llm.jaccard_join import JaccardSearch, drop_near_duplicates, similarity_classes
+from wordsway.llm.jaccard_join import drop_near_duplicates, similarity_classes
+from wordsway.llm.jaccard_search import JaccardSearch
 from wordsway.llm.lsh_forest import Forest
 from wordsway.llm.shingles import exact_overlaps, shingle_hashes
 from wordsway.llm.staging import scratch
@@ -80,6 +81,21 @@ def test_large_families_and_chains_lose_no_link_when_cut_into_tiles(spark):
         assert tuples(classes, "doc_id", "class_id", "n_links") == plain_classes(rows)
 
 
+def test_texts_that_only_share_a_passage_are_not_compared(spark, monkeypatch):
+    rows = [(n, f"{prose(0, 60)} {prose(n, 25)}") for n in range(1, 400)]
+    rows += [(400, rows[0][1] + " more"), (401, rows[1][1] + " more")]
+    sent, verdicts = [], jaccard_join._verdicts
+
+    def counting(tiles, *settings):
+        sent.append(tiles.count())
+        return verdicts(tiles, *settings)
+
+    monkeypatch.setattr(jaccard_join, "_verdicts", counting)
+    classes = similarity_classes(documents(spark, rows), JaccardSearch(block_texts=16))
+    assert tuples(classes, "doc_id", "class_id", "n_links") == plain_classes(rows)
+    assert sum(sent) <= 8
+
+
 def test_the_first_prefix_follows_from_the_threshold():
     assert JaccardSearch().prefixes() == [5, 4, 3, 2, 1]
     assert JaccardSearch(threshold=0.95).prefixes()[0] == 8

@@ -5,7 +5,7 @@
    full label and is shortened until the target recall is both predicted and measured.
 3. Vertices that candidates connect form a family, and a family's texts travel together, so a text
    moves once rather than once per candidate. A large family is cut into blocks, and each pair of
-   blocks that share a trie node is a tile: the work of one task, and of bounded size.
+   blocks that could hold a link is a tile: the work of one task, and of bounded size.
 4. A tile verifies its candidates exactly. It reports counts and a spanning star instead of pairs,
    so the output stays linear however many near copies there are.
 """
@@ -13,90 +13,20 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from fractions import Fraction
-from itertools import pairwise
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordsway.llm.arrays import whole_groups
 from wordsway.llm.columns import FINGERPRINT, doc_number, fingerprint, unwrap, whole_text
-from wordsway.llm.components import connected_components, local_roots
+from wordsway.llm.components import connected_components
+from wordsway.llm.jaccard_search import TILE, VERDICT, JaccardSearch
 from wordsway.llm.lsh_forest import SYMBOL, Forest
-from wordsway.llm.shingles import exact_overlaps
 from wordsway.llm.staging import Save, lookup, scratch, stage
 
 log = logging.getLogger(__name__)
 
 # Picks out the one row that stands for a text, however many copies it has.
 _FIRST_COPY = [*FINGERPRINT, "doc_no"]
-_TILE = ["family", "low", "high"]
-_VERDICT = ["vertex", "parent", "linked_docs", "linked_texts", "lone_links"]
-
-
-@dataclass(frozen=True)
-class JaccardSearch:
-    """What counts as a link, how surely it must be found, and how much one block may hold.
-
-    ``link_recall`` is the least chance that any one link has, and decides the first prefix tried.
-    ``target_recall`` is the measured share of all links at which the shortening stops. A low
-    ``link_recall`` saves candidates where most links lie far above the threshold, and costs further
-    passes where they don't.
-    """
-
-    threshold: float = 0.8
-    link_recall: float = 0.99999
-    target_recall: float = 0.99999
-    forest: Forest = Forest()
-    block_texts: int = 512
-    block_shingles: int = 256 * 1024
-
-    def prefixes(self) -> list[int]:
-        """The prefix lengths that give a link at the threshold its chance, longest first."""
-        lengths = range(self.forest.depth, 0, -1)
-        enough = [n for n in lengths if self.forest.recall(self.threshold, n) >= self.link_recall]
-        if not enough:
-            raise ValueError("The forest has too few trees for this threshold and recall")
-        return enough
-
-    def measured_recall(self, links: int, lone_links: int, prefix: int) -> float:
-        """Capture and recapture: links that just one tree found betray those that none did."""
-        chance = self.threshold**prefix
-        missed = lone_links * (1 - chance) / (chance * self.forest.trees)
-        return links / (links + missed) if links else 1.0
-
-    def verify(self, batches: Iterable[pa.RecordBatch], prefix: int) -> Iterator[pa.RecordBatch]:
-        """``_VERDICT`` for each vertex with a link in a tile. The rows come sorted by tile."""
-        for batch, bounds in whole_groups(batches, _TILE):
-            tiles = (batch.slice(start, stop - start) for start, stop in pairwise(bounds))
-            verdicts = np.hstack([self._verify_tile(tile, prefix) for tile in tiles])
-            yield pa.record_batch(list(verdicts), names=_VERDICT)
-
-    def _verify_tile(self, tile: pa.RecordBatch, prefix: int) -> np.ndarray:
-        low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
-        blocks = tile["block"].to_numpy()
-        left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-        nodes = self.forest.trie_nodes(tile["signature"], prefix)
-        matching_trees = (nodes[left, None] == nodes[right]).sum(axis=2)
-        if low == high:
-            matching_trees = np.triu(matching_trees, 1)
-
-        common, union = exact_overlaps(tile["text"], self.forest.shingle_words, left, right)
-        least = Fraction(self.threshold).limit_denominator()
-        similar = common * least.denominator >= union * least.numerator
-        rows, columns = np.nonzero(similar & (matching_trees > 0))
-        one, other = left[rows], right[columns]
-
-        ends, size = np.concatenate([one, other]), tile.num_rows
-        partner_copies = tile["copies"].to_numpy()[np.concatenate([other, one])]
-        lone = np.tile(matching_trees[rows, columns] == 1, 2)
-        vertices = tile["vertex"].to_numpy()
-        sums = [np.bincount(ends, by, size).astype(np.int64) for by in (partner_copies, None, lone)]
-        return np.stack([vertices, vertices[local_roots(size, one, other)], *sums])[:, sums[1] > 0]
 
 
 def _identified(docs: DataFrame, *columns: Column) -> DataFrame:
@@ -135,39 +65,74 @@ def _components(stars: DataFrame, save: Save) -> DataFrame:
     return connected_components(edges, save)
 
 
-def _routes(texts: DataFrame, shared: DataFrame, search: JaccardSearch, save: Save) -> DataFrame:
-    """Each candidate's ``family``, its ``block`` in it, and the ``partners``: blocks to meet."""
+def _candidates(
+    docs: DataFrame, texts: DataFrame, shared: DataFrame, search: JaccardSearch, save: Save
+) -> DataFrame:
+    """Each candidate with its text, its ``family``, and which of the family's ``blocks`` has it."""
     families = _components(shared, save).withColumnRenamed("component", "family")
     members = texts.join(families, "vertex")
     share = F.greatest(F.col("n_shingles") / search.block_shingles, F.lit(1 / search.block_texts))
     sizes = members.groupBy("family").agg(F.ceil(F.sum(share)).alias("blocks"))
-    block = F.pmod("hash_a", F.coalesce("blocks", F.lit(1)))
-    large = save(sizes.where(F.col("blocks") > 1))
-    members = save(members.join(large, "family", "left").withColumn("block", block))
-
-    divided = members.where(F.isnotnull("blocks")).select("vertex", "block")
-    divided = save(shared.join(divided, "vertex"))
-    reach = save(divided.groupBy("node").agg(F.collect_set("block").alias("reach")))
-    partners = (
-        divided.join(reach, "node")
-        .groupBy("vertex")
-        .agg(F.array_distinct(F.flatten(F.collect_list("reach"))).alias("partners"))
+    members = members.join(save(sizes.where("blocks > 1")), "family", "left").fillna(1, "blocks")
+    return save(
+        _identified(docs, whole_text().alias("text"))
+        .join(lookup(members), _FIRST_COPY)
+        .dropDuplicates(_FIRST_COPY)
+        .withColumn("block", F.pmod("hash_a", "blocks"))
     )
-    routes = members.join(partners, "vertex", "left")
-    return routes.withColumn("partners", F.coalesce("partners", F.array("block")))
 
 
-def _verdicts(docs: DataFrame, routes: DataFrame, search: JaccardSearch, prefix: int) -> DataFrame:
-    tiles = (
-        _identified(docs, whole_text().alias("text"))
-        .join(lookup(routes), _FIRST_COPY)
-        .dropDuplicates(_FIRST_COPY)
-        .withColumn("partner", F.explode("partners"))
-        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .select(*_TILE, "block", "vertex", "copies", "signature", "text")
+def _partners(
+    divided: DataFrame, shared: DataFrame, search: JaccardSearch, save: Save
+) -> DataFrame:
+    """The blocks that a vertex must meet: those that share a trie node and a rare shingle with it.
+
+    The second condition loses no link. It keeps apart the many texts that only share a passage.
+    """
+    # Spark counts a function's parameters, and would count a method's self among them.
+    first_blocks = divided.where("block = 0").groupBy("family")
+    counted = first_blocks.applyInArrow(
+        lambda block: search.count_shingles(block), "family long, blocks long, common binary"
+    )
+    counted = save(counted).withColumn("block", F.expr("explode(sequence(0, blocks - 1))"))
+    rare = (
+        divided.groupBy("family", "block")
+        .cogroup(counted.groupBy("family", "block"))
+        .applyInArrow(
+            lambda block, counts: search.rarest_shingles(block, counts),
+            "vertex long, block long, node long",
+        )
     )
-    schema = ", ".join(f"{name} long" for name in _VERDICT)
-    in_order = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "vertex")
+    under = shared.join(divided, "vertex").select(*rare.columns, F.lit(True).alias("in_trie"))
+    entries = save(under.union(rare.withColumn("in_trie", F.lit(False))))
+    blocks, holders = F.collect_set("block").alias("reach"), F.count("*").alias("n")
+    reach = save(entries.groupBy("node").agg(blocks, holders).where("n > 1"))
+
+    def reached(by: Column) -> Column:
+        return F.flatten(F.collect_set(F.when(by, F.col("reach"))))
+
+    both = F.array_intersect(reached(F.col("in_trie")), reached(~F.col("in_trie")))
+    return entries.join(reach, "node").groupBy("vertex").agg(both.alias("partners"))
+
+
+def _tiles(
+    candidates: DataFrame, shared: DataFrame, search: JaccardSearch, save: Save
+) -> DataFrame:
+    """A row for each candidate and each tile, ``low`` and ``high`` block, that it takes part in."""
+    visits = candidates.where("blocks = 1").withColumn("partner", F.col("block"))
+    divided = candidates.where("blocks > 1")
+    if not divided.isEmpty():
+        partners = lookup(_partners(divided, shared, search, save))
+        further = divided.join(partners, "vertex").withColumn("partner", F.explode("partners"))
+        visits = visits.unionByName(further.drop("partners"))
+    low, high = F.least("block", "partner"), F.greatest("block", "partner")
+    placed = visits.withColumns({"low": low, "high": high})
+    return placed.select(*TILE, "block", "vertex", "copies", "signature", "text")
+
+
+def _verdicts(tiles: DataFrame, search: JaccardSearch, prefix: int) -> DataFrame:
+    schema = ", ".join(f"{name} long" for name in VERDICT)
+    in_order = tiles.repartition(*TILE).sortWithinPartitions(*TILE, "vertex")
     return in_order.mapInArrow(lambda batches: search.verify(batches, prefix), schema)
 
 
@@ -177,8 +142,9 @@ def _text_classes(docs: DataFrame, search: JaccardSearch) -> DataFrame:
     with scratch(docs.sparkSession, "jaccard-join") as save:
         texts = save(_distinct_texts(docs, search.forest))
         for prefix in prefixes:
-            routes = _routes(texts, _shared_nodes(texts, search.forest, prefix, save), search, save)
-            verdicts = save(_verdicts(docs, routes, search, prefix))
+            shared = _shared_nodes(texts, search.forest, prefix, save)
+            tiles = _tiles(_candidates(docs, texts, shared, search, save), shared, search, save)
+            verdicts = save(_verdicts(tiles, search, prefix))
             found = verdicts.groupBy().sum("linked_texts", "lone_links").fillna(0).first()
             recall = search.measured_recall(*found, prefix)
             log.info("Prefixes of %d symbols give a measured recall of %.7f", prefix, recall)
