@@ -64,10 +64,13 @@ class SpanModel:
 
 def weak_examples(docs: DataFrame, count: int = 6_000, seed: int = 42) -> DataFrame:
     """``count`` labelled examples, built on a passage from each of at most as many documents."""
-    draw = F.xxhash64(F.lit(seed), whole_text())
+    draw = F.xxhash64(F.lit(seed), "doc_id", whole_text())
+    # Thinning first keeps what one task must merge near the sample's size, for any corpus.
+    share = 2 * count / max(docs.count(), 1)
     start = F.pmod(draw, F.greatest(F.length(whole_text()) - _PASSAGE_CHARS, F.lit(1))) + 1
     sample = (
         docs.select(draw.alias("draw"), F.substring(whole_text(), start, _PASSAGE_CHARS))
+        .where(F.col("draw") < (share - 0.5) * 2.0**64)
         .orderBy("draw")
         .limit(count)
     )
