@@ -1,6 +1,7 @@
 """WARC archives: exact round trips, and archives that are damaged on purpose for the test."""
 
 import io
+from random import Random
 
 import pytest
 import zstandard
@@ -8,9 +9,17 @@ import zstandard
 from tests.helpers import assert_same_rows, part_files, rows_of, run_sql
 from tests.llm.corpora import in_order, prose, with_clashes
 from wordsway.execution import local_frame
-from wordsway.llm import queries, queries_sql
+from wordsway.llm import queries, queries_sql, warc_format
 from wordsway.llm.warc import read_warc, write_warc
-from wordsway.llm.warc_format import DICTIONARY_FRAME, format_record, read_archive, skippable_head
+from wordsway.llm.warc_format import (
+    DICTIONARY_FRAME,
+    FileBytes,
+    format_record,
+    read_archive,
+    skippable_head,
+    split_archive,
+    start_archive,
+)
 
 SCHEMA = "page_id long, url string, html string"
 FIELDS = {"WARC-Type": "resource", "WARC-Record-ID": "<urn:x>", "WARC-Date": "2024-01-02T03:04:05Z"}
@@ -21,6 +30,16 @@ def outcomes(archive: bytes) -> list:
     return [record.error or record.block for record in read_archive(archive, 10**6)]
 
 
+def long_archive() -> bytes:
+    """200 records after a dictionary. One holds a whole frame, among bytes that don't compress."""
+    blocks = [prose(n).encode() for n in range(200)]
+    blocks[100] = Random(0).randbytes(200_000) + zstandard.compress(RECORD)
+    records = [format_record(FIELDS, block) for block in blocks]
+    leading, compressor = start_archive(records)
+    assert leading and zstandard.compress(RECORD)[:4] in compressor.compress(records[100])[4:]
+    return leading + b"".join(map(compressor.compress, records))
+
+
 def test_report_matches_its_sql(spark, small_data):
     expected = run_sql(small_data, queries_sql.WARC_ROUND_TRIP).to_pylist()
     assert_same_rows(rows_of(queries.warc_round_trip(spark, small_data)), expected)
@@ -109,6 +128,39 @@ def test_damage_fails_the_job_unless_it_is_to_be_listed(spark, tmp_path):
     assert (whole.payload, whole.error, cut.payload) == (b"block", None, None) and cut.error
 
 
+def test_ranges_give_the_same_records_and_errors_as_the_whole_archive(monkeypatch):
+    monkeypatch.setattr(warc_format, "_WINDOW_BYTES", 50)
+    random, sound = Random(0), long_archive()
+    archives = [sound, sound[:-5], sound[3:], sound[:20] + bytes(50) + sound[70:]]
+    for cut in random.sample(range(60_000), 20):
+        archives.append(sound[:cut] + random.randbytes(9) + sound[cut + random.randrange(900) :])
+    for archive in archives:
+        file = FileBytes(io.BytesIO(archive))
+        ranges = list(split_archive(file, 5_000))
+        found = [record for bounds in ranges for record in read_archive(file, 10**6, *bounds)]
+        assert len(ranges) > 1 and found == list(read_archive(archive, 10**6))
+
+
+def test_large_archives_are_shared_among_tasks(spark, tmp_path):
+    (tmp_path / "large 100%.warc.zst").write_bytes(long_archive())
+    (tmp_path / "small.warc.zst").write_bytes(zstandard.compress(RECORD))
+    split = read_warc(spark, str(tmp_path), split_bytes=5_000)
+    found = split.selectExpr("struct(*) AS record", "spark_partition_id() AS task").collect()
+    records = sorted(row.record for row in found)
+    assert records == sorted(read_warc(spark, str(tmp_path)).collect())
+    assert len(records) == 201 and len({row.task for row in found}) > 4
+
+
+def test_an_archive_may_be_larger_than_two_gigabytes(spark, tmp_path):
+    frame, gap = zstandard.compress(RECORD), 3 * 1024**3
+    with open(tmp_path / "sparse.warc.zst", "wb") as file:
+        file.write(frame + skippable_head(gap))
+        last = file.seek(gap, io.SEEK_CUR)
+        file.write(frame)
+    records = read_warc(spark, str(tmp_path)).select("offset", "payload").collect()
+    assert sorted(records) == [(0, b"block"), (last, b"block")]
+
+
 def test_empty_table(spark, tmp_path):
     write_warc(local_frame(spark, [], SCHEMA), f"{tmp_path}/out")
     assert read_warc(spark, f"{tmp_path}/out").count() == 0

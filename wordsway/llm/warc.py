@@ -2,23 +2,30 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from datetime import UTC, datetime
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from wordsway.execution import shuffle_partitions
 from wordsway.llm.arrays import slices_of
 from wordsway.llm.columns import whole_text
 from wordsway.llm.grouping import group_totals, with_salt
 from wordsway.llm.staging import lookup, scratch
 from wordsway.llm.warc_format import (
+    FileBytes,
+    Record,
     WarcError,
     format_record,
     read_archive,
     skippable_head,
+    split_archive,
     start_archive,
 )
 
@@ -148,40 +155,95 @@ def write_warc(
         sink.option("maxRecordsPerFile", 1).text(folder, compression="none", lineSep="\n")
 
 
+@dataclass(frozen=True)
+class _Reader:
+    """The work of :func:`read_warc` inside its tasks."""
+
+    strict: bool
+    max_record_bytes: int
+    split_bytes: int
+    filesystem: FileSystem | None
+
+    def read_files(self, files: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return self._batched(
+            (path.as_py(), record)
+            for batch in files
+            for path, content in zip(*batch.columns)
+            for record in read_archive(memoryview(content.as_buffer()), self.max_record_bytes)
+        )
+
+    def split_files(self, files: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path in (path for batch in files for path in batch["path"].to_pylist()):
+            with self._open(path) as file:
+                starts, stops = zip(*split_archive(FileBytes(file), self.split_bytes))
+            yield pa.record_batch({"path": [path] * len(starts), "start": starts, "stop": stops})
+
+    def read_ranges(self, ranges: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path, start, stop in (row.values() for batch in ranges for row in batch.to_pylist()):
+            with self._open(path) as file:
+                records = read_archive(FileBytes(file), self.max_record_bytes, start, stop)
+                yield from self._batched((path, record) for record in records)
+
+    def _open(self, path: str) -> pa.NativeFile:
+        # Arrow's paths have no scheme. They keep an object store's bucket, but not a name node.
+        prefix = r"^\w+:(//[^/]*)?" if self.filesystem.type_name == "hdfs" else r"^\w+:(//)?"
+        return self.filesystem.open_input_file(re.sub(prefix, "", path))
+
+    def _batched(self, records: Iterable[tuple[str, Record]]) -> Iterator[pa.RecordBatch]:
+        rows, size = [], 0
+        for path, record in records:
+            if record.error and self.strict:
+                raise WarcError(f"{path}, byte {record.offset}: {record.error}")
+            rows.append({"path": path, **record._asdict()})
+            size += 1024 + len(record.block or b"")
+            if size >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, _RECORD)
+                rows, size = [], 0
+        yield pa.RecordBatch.from_pylist(rows, _RECORD)
+
+
 def read_warc(
-    spark: SparkSession, path: str, strict: bool = True, max_record_bytes: int = 1024**3
+    spark: SparkSession,
+    path: str,
+    strict: bool = True,
+    max_record_bytes: int = 1024**3,
+    split_bytes: int = 64 * 1024**2,
+    filesystem: FileSystem | None = None,
 ) -> DataFrame:
-    """A row per record of the Zstandard archives under ``path``, each read whole by one task.
+    """A row per record of the Zstandard archives under ``path``.
 
     The columns are the archive's ``path``, the frame's ``offset``, the ``fields`` by lower-cased
     name, ``http_head`` if the block is an HTTP message, the ``payload`` and ``error``. Checksums,
     versions, required fields, lengths and block digests are validated. A damaged record fails the
     job or, unless ``strict``, gives a row with only its place and ``error``. An empty file has no
-    records. Spark can't read a binary file of more than 2 GB.
-    """
+    records.
 
-    def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, size = [], 0
-        for name, content in (file for batch in batches for file in zip(*batch.columns)):
-            for record in read_archive(content.as_buffer(), max_record_bytes):
-                if record.error and strict:
-                    raise WarcError(f"{name}, byte {record.offset}: {record.error}")
-                rows.append({"path": name.as_py(), **record._asdict()})
-                size += 1024 + len(record.block or b"")
-                if size >= _BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, _RECORD)
-                    rows, size = [], 0
-        yield pa.RecordBatch.from_pylist(rows, _RECORD)
+    An archive over ``split_bytes`` is cut between frames into ranges that many tasks stream, so it
+    may be of any size; the rows are the same. Unless it is on a mounted disk, that needs the Arrow
+    ``filesystem`` that holds it. Without one, Spark reads it whole, which it can up to 2 GB.
+    """
+    files, schema = spark.read.format("binaryFile").load(path), from_arrow_schema(_RECORD)
+    is_large = F.col("length") > split_bytes
+    large = files.where(is_large).select("path")
+    example = large.agg(F.min("path")).first()[0]
+    if example and example.startswith("file:"):
+        filesystem = filesystem or LocalFileSystem()
+    reader = _Reader(strict, max_record_bytes, split_bytes, filesystem)
+    in_ranges = example is not None and filesystem is not None
+    whole = files.where(~is_large) if in_ranges else files
+    records = whole.select("path", "content").mapInArrow(reader.read_files, schema)
+    if in_ranges:
+        ranges = large.mapInArrow(reader.split_files, "path string, start long, stop long")
+        ranges = ranges.repartition(shuffle_partitions(spark), "path", "start")
+        records = records.union(ranges.mapInArrow(reader.read_ranges, schema))
 
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
     # In Latin-1 every byte is one character, so positions in the text are positions in the block.
     blank_line = F.instr(F.decode("block", "ISO-8859-1"), "\r\n\r\n")
     is_http = F.try_element_at("fields", F.lit("content-type")).startswith("application/http")
     head = F.decode(F.substring("block", 1, F.col("head_end") + 1), "ISO-8859-1")
     payload = F.substr("block", F.coalesce(F.col("head_end") + 4, F.lit(1)))
     return (
-        files.mapInArrow(decode, from_arrow_schema(_RECORD))
-        .withColumn("head_end", F.when(is_http, F.nullif(blank_line, F.lit(0))))
+        records.withColumn("head_end", F.when(is_http, F.nullif(blank_line, F.lit(0))))
         .withColumns({"http_head": head, "payload": payload})
         .select("path", "offset", "fields", "http_head", "payload", "error")
     )

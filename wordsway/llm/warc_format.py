@@ -8,7 +8,8 @@ import io
 import re
 import struct
 from collections.abc import Iterable, Iterator, Mapping
-from typing import NamedTuple
+from itertools import chain
+from typing import BinaryIO, NamedTuple
 
 import zstandard
 
@@ -21,7 +22,9 @@ DICTIONARY_FRAME = 0x184D2A5D
 VERSIONS = ("WARC/1.0", "WARC/1.1")
 REQUIRED_FIELDS = ("warc-record-id", "content-length", "warc-date", "warc-type")
 
-_SKIPPABLE_HEAD_BYTES = 8
+_SKIPPABLE_HEAD_BYTES, _MAX_FRAME_HEAD_BYTES = 8, 18
+_WINDOW_BYTES = 4 * 1024**2
+_FRAME_START = re.compile(re.escape(DATA_FRAME.to_bytes(4, "little")))
 _BLANK_LINE = b"\r\n\r\n"
 _FIELD = re.compile(r"([!#-'*+.0-9A-Z^-z|~-]+):(.*)", re.DOTALL)
 _DATE = re.compile(r"\d{4}(-\d\d(-\d\d(T\d\d:\d\d(:\d\d(\.\d{1,9})?)?Z)?)?)?")
@@ -41,6 +44,36 @@ class Record(NamedTuple):
     error: str | None = None
 
 
+class FileBytes:
+    """A seekable file that is sliced like bytes, with only one window of it in memory."""
+
+    def __init__(self, file: BinaryIO):
+        self._file, self._size = file, file.seek(0, io.SEEK_END)
+        self._start, self._window = 0, memoryview(b"")
+
+    def __len__(self) -> int:
+        return self._size
+
+    def __getitem__(self, part: slice) -> memoryview:
+        start, stop, _ = part.indices(self._size)
+        if start < self._start or stop > self._start + len(self._window):
+            self._start = self._file.seek(start)
+            self._window = memoryview(self._file.read(stop - start + _WINDOW_BYTES))
+        return self._window[start - self._start : stop - self._start]
+
+
+Archive = bytes | memoryview | FileBytes
+
+
+class _Frame(NamedTuple):
+    """Where a frame lies. With an ``error``, it is the unreadable bytes up to the next one."""
+
+    start: int
+    stop: int
+    magic: int
+    error: str | None = None
+
+
 def format_record(fields: Mapping[str, str], block: bytes) -> bytes:
     """A record, with the length and the digest of its block added to ``fields``."""
     digest = f"sha256:{hashlib.sha256(block).hexdigest()}"
@@ -98,22 +131,58 @@ def parse_record(data: bytes) -> tuple[dict[str, str], bytes]:
     return fields, block
 
 
-def _frame_size(rest: memoryview, magic: int) -> int:
+def _number(archive: Archive, offset: int, size: int) -> int:
+    return int.from_bytes(archive[offset : offset + size], "little")
+
+
+def _frame_end(archive: Archive, start: int, magic: int) -> int:
     """Found from the headers alone, so that a frame with damaged content can be stepped over."""
     if FIRST_SKIPPABLE <= magic <= LAST_SKIPPABLE:
-        size = _SKIPPABLE_HEAD_BYTES + int.from_bytes(rest[4:8], "little")
+        end = start + _SKIPPABLE_HEAD_BYTES + _number(archive, start + 4, 4)
     elif magic == DATA_FRAME:
-        size, is_last = zstandard.frame_header_size(rest), False
-        while not is_last and size <= len(rest):
-            header = int.from_bytes(rest[size : size + 3], "little")
+        head = archive[start : start + _MAX_FRAME_HEAD_BYTES]
+        end, is_last = start + zstandard.frame_header_size(head), False
+        while not is_last and end <= len(archive):
+            header = _number(archive, end, 3)
             is_last, is_one_byte_run = header & 1, header >> 1 & 3 == 1
-            size += 3 + (1 if is_one_byte_run else header >> 3)
-        size += 4 * zstandard.get_frame_parameters(rest).has_checksum
+            end += 3 + (1 if is_one_byte_run else header >> 3)
+        end += 4 * zstandard.get_frame_parameters(head).has_checksum
     else:
         raise WarcError("no Zstandard frame starts here")
-    if size > len(rest):
+    if end > len(archive):
         raise WarcError("the archive ends inside a frame")
-    return size
+    return end
+
+
+def _next_data_frame(archive: Archive, offset: int) -> int:
+    for start in range(offset, len(archive), _WINDOW_BYTES):
+        if found := _FRAME_START.search(archive[start : start + _WINDOW_BYTES + 3]):
+            return start + found.start()
+    return len(archive)
+
+
+def _frames(archive: Archive, start: int, stop: int) -> Iterator[_Frame]:
+    """The frames that begin in a range, which must itself begin with one."""
+    while start < stop:
+        magic = _number(archive, start, 4)
+        try:
+            frame = _Frame(start, _frame_end(archive, start, magic), magic)
+        except (WarcError, zstandard.ZstdError) as error:
+            frame = _Frame(start, _next_data_frame(archive, start + 1), magic, str(error))
+        yield frame
+        start = frame.stop
+
+
+def split_archive(archive: Archive, split_bytes: int) -> Iterator[tuple[int, int]]:
+    """Ranges of whole frames, each closed once it has ``split_bytes``. Nothing is decompressed.
+
+    Following the headers is exact. A search for magic numbers would also find those in a payload.
+    """
+    start = 0
+    for frame in _frames(archive, 0, len(archive)):
+        if frame.stop - start >= split_bytes or frame.stop == len(archive):
+            yield start, frame.stop
+            start = frame.stop
 
 
 def _inflate(decoder: zstandard.ZstdDecompressor, frame: memoryview, limit: int) -> bytes:
@@ -131,21 +200,28 @@ def _load_dictionary(content: memoryview, limit: int) -> zstandard.ZstdDecompres
     return zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(bytes(content)))
 
 
-def read_archive(archive: bytes | memoryview, max_record_bytes: int) -> Iterator[Record]:
-    """Every record in order. After a damaged part, reading goes on at the next frame."""
-    view, decoder, offset = memoryview(archive), zstandard.ZstdDecompressor(), 0
-    next_frame = re.compile(re.escape(DATA_FRAME.to_bytes(4, "little")) + rb"|\Z")
-    while offset < len(view):
-        magic, stop = int.from_bytes(view[offset : offset + 4], "little"), None
+def read_archive(
+    archive: Archive, max_record_bytes: int, start: int = 0, stop: int | None = None
+) -> Iterator[Record]:
+    """The records of an archive, or of one range from :func:`split_archive`, in order.
+
+    After a damaged part, reading goes on at the next frame.
+    """
+    decoder = zstandard.ZstdDecompressor()
+    frames = _frames(archive, start, len(archive) if stop is None else stop)
+    if start and _number(archive, 0, 4) == DICTIONARY_FRAME:
+        frames = chain(_frames(archive, 0, 1), frames)
+    for offset, end, magic, damage in frames:
         try:
-            stop = offset + _frame_size(view[offset:], magic)
+            if damage:
+                raise WarcError(damage)
             if magic == DATA_FRAME:
-                content = _inflate(decoder, view[offset:stop], max_record_bytes)
+                content = _inflate(decoder, archive[offset:end], max_record_bytes)
                 yield Record(offset, *parse_record(content))
             elif magic == DICTIONARY_FRAME and offset == 0:
-                decoder = _load_dictionary(view[_SKIPPABLE_HEAD_BYTES : stop], max_record_bytes)
+                decoder = _load_dictionary(archive[_SKIPPABLE_HEAD_BYTES:end], max_record_bytes)
             elif magic == DICTIONARY_FRAME:
                 raise WarcError("a dictionary must be the first frame")
         except (WarcError, zstandard.ZstdError) as error:
-            yield Record(offset, error=str(error))
-        offset = stop or next_frame.search(view, offset + 1).start()
+            if offset >= start:
+                yield Record(offset, error=str(error))
