@@ -65,6 +65,28 @@ def test_odd_vectors_ties_and_repeated_rows(spark):
     assert tuples(found.matches) == [(0, 1, 2, 1.0), (0, 2, 3, 1.0), (0, 3, 1, 0.0)]
 
 
+def test_a_repeated_row_takes_only_one_of_the_places(spark):
+    rows = [(n, [1.0, n / 10]) for n in (0, *[1] * 9, 2, 3, 4, 5)]
+    found = nearest_neighbours(local_frame(spark, rows, SCHEMA), F.col("vec_id") == 0, 5)
+    assert tuples(found.matches, "rank", "vec_id") == [(n, n) for n in range(1, 6)]
+
+
+def test_a_vector_in_a_third_of_the_rows_leaves_the_window_narrow(spark):
+    random = np.random.default_rng(0)
+    centres = random.standard_normal((100, 32))
+    vectors = centres[random.integers(100, size=3_000)] + 0.05 * random.normal(size=(3_000, 32))
+    vectors[::3] = random.standard_normal(32)
+    with many_tasks(spark, 3):
+        table = local_frame(spark, enumerate(vectors.tolist()), SCHEMA)
+        found = nearest_neighbours(table, F.col("vec_id") % 5 == 0, 5)
+    assert found.window <= 60
+    assert sorted(tuples(found.matches.where("query_id % 3 = 0"), "query_id", "vec_id")) == [
+        (query, other)
+        for query in range(0, 3_000, 15)
+        for other in [copy for copy in range(0, 18, 3) if copy != query][:5]
+    ]
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0, 2.0])]])
 def test_no_candidates(spark, rows):
     assert nearest_neighbours(local_frame(spark, rows, SCHEMA), F.lit(True), 5).matches.count() == 0

@@ -5,6 +5,8 @@ positions on both sides of its own; the windows of all curves are merged and ran
 cosine. The width is fitted to the data: a sample of queries is answered by brute force, and the
 window is made just wide enough to hold the wanted share of their true neighbours. Clustered vectors
 need narrow windows. Vectors without structure need wide ones, and then little is saved.
+
+Equal vectors share one position, so a vector with very many copies doesn't widen the window.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordsway.execution import local_frame
+from wordsway.llm.columns import FINGERPRINT, fingerprint
 from wordsway.llm.cosines import MATCH_COLUMNS, Vectors, best_matches
 from wordsway.llm.hilbert import Curves
 from wordsway.llm.staging import Save, lookup, scratch, stage
@@ -52,7 +56,8 @@ def _usable(vectors: DataFrame, is_query: Column) -> DataFrame:
     return rows.where(F.size("embedding") == F.lit(commonest)).select(
         F.col("vec_id").cast("long").alias("vec_id"),
         F.col("embedding").alias("embedding"),
-        F.coalesce(is_query, F.lit(False)).alias("is_query"),
+        F.coalesce(is_query, F.lit(False)).alias("asks"),
+        *fingerprint(F.col("embedding")),
     )
 
 
@@ -60,8 +65,8 @@ def _parts(batch: pa.RecordBatch, rows: int) -> Iterator[pa.RecordBatch]:
     return (batch.slice(start, rows) for start in range(0, batch.num_rows, rows))
 
 
-def _with_positions(vectors: DataFrame, curves: Curves, save: Save) -> DataFrame:
-    """Add ``positions``, each vector's rank along every curve."""
+def _positions(vectors: DataFrame, curves: Curves, save: Save) -> DataFrame:
+    """The fingerprint of each distinct vector with ``positions``, its rank along every curve."""
 
     def keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -69,7 +74,6 @@ def _with_positions(vectors: DataFrame, curves: Curves, save: Save) -> DataFrame
                 columns = [batch["row_no"], batch["vec_id"], np.full(len(column), curve), column]
                 yield pa.record_batch(columns, names=["row_no", "vec_id", "curve", "key"])
 
-    vectors = save(vectors.withColumn("row_no", F.monotonically_increasing_id()))
     keyed = save(vectors.mapInArrow(keys, "row_no long, vec_id long, curve long, key long"))
     order = ["curve", "key", "vec_id", "row_no"]
     in_order = keyed.repartitionByRange(*order).sortWithinPartitions(*order)
@@ -84,7 +88,22 @@ def _with_positions(vectors: DataFrame, curves: Curves, save: Save) -> DataFrame
     ranks = F.sort_array(F.collect_list(F.col("place") + F.col("shift")))
     on_curves = F.transform(ranks, lambda rank: rank % max(1, total // curves.count))
     positions = placed.join(shifts, "part").groupBy("row_no").agg(on_curves.alias("positions"))
-    return vectors.join(lookup(positions), "row_no").drop("row_no")
+    return save(vectors.join(lookup(positions), "row_no").select(*FINGERPRINT, "positions"))
+
+
+def _index(rows: DataFrame, k: int, curves: Curves, save: Save) -> DataFrame:
+    """The candidates and, marked by ``asks``, the queries, with the positions of their vectors.
+
+    Ties go to the smaller id and a query skips only its own, so the ``k + 1`` smallest ids of a
+    vector answer exactly as all its copies would. Each task cuts its copies before the shuffle.
+    """
+    copy = F.row_number().over(Window.partitionBy(*FINGERPRINT).orderBy("vec_id"))
+    members = rows.drop("asks").distinct().withColumn("copy", copy).where(F.col("copy") <= k + 1)
+    members = save(members.withColumn("row_no", F.monotonically_increasing_id()))
+    positions = _positions(members.where("copy = 1"), curves, save)
+    entries = members.withColumn("asks", F.lit(False)).select(rows.columns)
+    entries = entries.union(rows.where("asks"))
+    return save(entries.join(lookup(positions), FINGERPRINT).drop(*FINGERPRINT))
 
 
 def _top(matches: DataFrame, k: int) -> DataFrame:
@@ -96,7 +115,7 @@ def _top(matches: DataFrame, k: int) -> DataFrame:
 
 def _fit_window(index: DataFrame, k: int, recall: float, sample_size: int) -> tuple[int, float]:
     """The narrowest window with that recall on a sample of the queries, and the recall it has."""
-    sample = index.where("is_query").orderBy(F.xxhash64("vec_id")).limit(sample_size).toArrow()
+    sample = index.where("asks").orderBy(F.xxhash64("vec_id")).limit(sample_size).toArrow()
     if not sample.num_rows:
         return k, 1.0
     queries = Vectors.of(sample.combine_chunks().to_batches()[0])
@@ -105,8 +124,9 @@ def _fit_window(index: DataFrame, k: int, recall: float, sample_size: int) -> tu
         for block in (part for batch in batches for part in _parts(batch, _BLOCK_VECTORS)):
             yield best_matches(queries, Vectors.of(block), k)
 
-    truth = _top(index.select("vec_id", "embedding").mapInArrow(brute_force, MATCH_COLUMNS), k)
-    found = index.join(F.broadcast(truth), "vec_id").groupBy("query_id", "vec_id")
+    members = index.where("NOT asks")
+    truth = _top(members.select("vec_id", "embedding").mapInArrow(brute_force, MATCH_COLUMNS), k)
+    found = members.join(F.broadcast(truth), "vec_id").groupBy("query_id", "vec_id")
     own = dict(zip(queries.ids.tolist(), sample["positions"].to_pylist()))
     pairs = found.agg(F.min("positions")).collect()
     gaps = [np.abs(np.subtract(own[query], positions)).min() for query, _, positions in pairs]
@@ -126,25 +146,22 @@ def _search_windows(index: DataFrame, first_curve: int, k: int, window: int) ->
                 rows = batch.filter(pc.equal(batch["block"], block))
                 if block != current:
                     current, held = block, []
-                if (members := rows.filter(pc.invert(rows["asks"]))).num_rows:
-                    held.append(members)
-                for asking in _parts(rows.filter(rows["asks"]), _QUERIES_AT_ONCE) if held else ():
-                    members = pa.concat_batches(held)
+                held.extend(_parts(rows.filter(pc.invert(rows["asks"])), _BLOCK_VECTORS))
+                queries = _parts(rows.filter(rows["asks"]), _QUERIES_AT_ONCE)
+                for asking, members in product(queries, held):
                     apart = asking["position"].to_numpy()[:, None] - members["position"].to_numpy()
                     near = np.abs(apart) <= window
                     yield best_matches(Vectors.of(asking), Vectors.of(members), k, near)
 
-    def block_at(offset: int) -> Column:
+    def block_at(offset: Column) -> Column:
         along = F.floor(F.greatest(F.col("position") + offset, F.lit(0)) / _BLOCK_VECTORS)
         return F.shiftleft(F.col("curve").cast("long"), 48) + along
 
     positions = F.slice("positions", first_curve + 1, _CURVES_AT_ONCE)
     stops = index.select("*", F.posexplode(positions).alias("curve", "position"))
-    members = stops.withColumns({"block": block_at(0), "asks": F.lit(False)})
-    touched = F.explode(F.sequence(block_at(-window), block_at(window)))
-    visits = stops.where("is_query").withColumn("block", touched).withColumn("asks", F.lit(True))
+    reach = F.when(F.col("asks"), window).otherwise(0)
     return (
-        members.unionByName(visits)
+        stops.withColumn("block", F.explode(F.sequence(block_at(-reach), block_at(reach))))
         .select("block", "asks", "position", "vec_id", "embedding")
         .repartition("block")
         .sortWithinPartitions("block", "asks")
@@ -172,7 +189,7 @@ def nearest_neighbours(
     ignored. An empty table gives no matches.
     """
     with scratch(vectors.sparkSession, "curves") as save:
-        index = save(_with_positions(_usable(vectors, is_query), curves, save))
+        index = _index(_usable(vectors, is_query), k, curves, save)
         window, recall = _fit_window(index, k, target_recall, sample_size)
         log.info("A window of %d positions each way has a sampled recall of %.3f", window, recall)
         shortlists = [
