@@ -9,6 +9,7 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark import cloudpickle
 from pyspark.ml.classification import RandomForestClassifier
@@ -21,7 +22,8 @@ from wordsway.models.forest import ForestModel
 from wordsway.models.forest_training import ForestTrainer
 from wordsway.models.store import load_forest, save_model
 from wordsway.models.training import fit_text_classifier, training_set
-from wordsway.models.tree_arrays import LeafRules, Router, Slicer, bootstrap_copies
+from wordsway.models.tree_arrays import Entries, Router, Slicer, bootstrap_copies
+from wordsway.models.tree_layout import LEAF, TreeLayout
 from wordsway.models.vocabulary import Vocabulary
 from wordsway.operators.evaluation import evaluate
 from wordsway.operators.importance import forest_importances
@@ -74,6 +76,25 @@ def test_shapley_values_are_exact(spark, awkward_data):
     assert_same_rows(rows_of(explained), expected)
 
 
+@pytest.mark.parametrize("seed", range(10))
+def test_shapley_values_are_exact_when_paths_test_a_term_again(seed):
+    rng, nodes, unbuilt = random.Random(seed), {}, [(tree, 1) for tree in range(3)]
+    while unbuilt:
+        tree, number = unbuilt.pop()
+        term = rng.randrange(5) if number < 64 and rng.random() < 0.85 else None
+        threshold, counts = rng.choice([-1, 0.5, 0.5, 1.5, 2.5]), rng.sample(range(9), 2)
+        nodes[tree, number] = dict(zip(NODE_COLUMNS, [tree, number, term, threshold, *counts]))
+        unbuilt += [(tree, 2 * number + side) for side in (0, 1) if term is not None]
+    table = pd.DataFrame(nodes.values())
+    router = TreeLayout(table.assign(term=table["token"].fillna(LEAF)), 5).router()
+
+    terms = [sorted(rng.sample(range(5), size)) for size in range(6)]
+    posts = [{term: float(rng.randrange(4)) for term in held} for held in terms]
+    vectors = pa.array([{"indices": list(post), "values": list(post.values())} for post in posts])
+    expected = [shapley_by_subsets(nodes, post)[term] for post in posts for term in post]
+    assert router.shapley_values(Entries.of(vectors))["shapley_value"] == pytest.approx(expected)
+
+
 def test_shapley_values_add_up_to_the_distance_from_an_empty_text(spark, medium_data):
     empty_text = local_frame(spark, [("",)], "text string")
     baseline = load_forest(spark, medium_data).score(empty_text).first().probability
@@ -124,7 +145,7 @@ def test_a_tree_with_a_missing_child_is_rejected(spark):
 
 def test_task_code_loads_where_the_package_is_not_installed(tmp_path):
     script = "import pickle, sys; sys.modules['wordsway'] = None; pickle.load(sys.stdin.buffer)"
-    shipped = cloudpickle.dumps((Router, LeafRules, Slicer, bootstrap_copies))
+    shipped = cloudpickle.dumps((Router, Slicer, bootstrap_copies))
     subprocess.run([sys.executable, "-c", script], input=shipped, cwd=tmp_path, check=True)
 
 

@@ -87,9 +87,8 @@ class ForestModel:
 
     def shapley_values(self, posts: DataFrame, *keep: str, text_col: str = "text") -> DataFrame:
         """The same rows, with the word's exact ``shapley_value`` relative to an empty text."""
-        rules, columns = self._layout.leaf_rules(), "shapley_value double"
-        slicer = self._layout.slicer(cells_per_term=rules.by_term.sizes())
-        return self._per_term(posts, keep, text_col, slicer, rules.shapley_values, columns)
+        measure, columns = self._layout.router().shapley_values, "shapley_value double"
+        return self._per_term(posts, keep, text_col, self._layout.slicer(), measure, columns)
 
     def node_table(self, spark: SparkSession) -> DataFrame:
         """The nodes as a DataFrame."""

@@ -1,7 +1,7 @@
 """The NumPy steps that tasks apply to Arrow batches when they use or grow a forest.
 
 A post holds a handful of the terms that a forest tests, so nothing here visits every node.
-Each step joins the post's own terms to the few nodes or rules that mention them.
+Each step joins the post's own terms to the few nodes that mention them.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 from wordsway.functions.sampling import POISSON_CDF
@@ -157,47 +158,51 @@ class Router(NamedTuple):
             "probability_without": self.probability(without),
         }
 
+    def _reachable(self, entries: Entries) -> tuple[np.ndarray, np.ndarray]:
+        """Every leaf that some subset of a post's terms leads to, and the choices on the way.
 
-class LeafRules(NamedTuple):
-    """Each leaf as rules ``low < value <= high``, one per term tested on the way to it.
-
-    The arrays are indexed by rule. A rule ``needs`` its term if an empty text breaks it, and
-    ``needed`` counts such rules of the same leaf. ``share`` is already divided by the number of
-    trees. ``order_odds[a, b]`` is the chance that, in a random order, a term comes after ``a``
-    given others and before ``b`` more.
-    """
-
-    by_term: ByTerm
-    leaf: np.ndarray
-    low: np.ndarray
-    high: np.ndarray
-    needs: np.ndarray
-    needed: np.ndarray
-    share: np.ndarray
-    order_odds: np.ndarray
+        A walk forks where a term first makes a difference. Its row of choices has a cell per level:
+        the entry's number from 1 if the term was put in there, or its negative if it was left out.
+        """
+        heading = (np.arange(entries.posts)[:, None] << 32 | self.idle_leaf[self.roots]).ravel()
+        choices = np.zeros((len(heading), len(self.levels)), np.int32)
+        for depth, level in enumerate(self.levels):
+            entry, node = level.join(entries.term)
+            child, post = self._child(node, entries.value[entry]), entries.post[entry] << 32
+            idle, turned = post | self.idle_leaf[node], post | self.idle_leaf[child]
+            turns = np.flatnonzero(idle != turned)
+            met = pc.index_in(heading, pa.array(idle[turns])).fill_null(-1).to_numpy()
+            walk = np.flatnonzero(met >= 0)
+            number, turned = entry[turns[met[walk]]] + 1, turned[turns[met[walk]]]
+
+            so_far = choices[walk]
+            is_in = (so_far == number[:, None]).any(axis=1)
+            forks = (np.abs(so_far) != number[:, None]).all(axis=1)
+            heading[walk[is_in]] = turned[is_in]
+            so_far[:, depth], choices[walk[forks], depth] = number, -number[forks]
+            heading = np.concatenate([heading, turned[forks]])
+            choices = np.concatenate([choices, so_far[forks]])
+        return heading % 2**32, choices
 
     def shapley_values(self, entries: Entries) -> dict[str, np.ndarray]:
         """Per entry, its term's exact share of the distance from an empty text's probability.
 
-        Some of a post's terms reach a leaf exactly if they include all that the leaf needs and
-        none that breaks one of its rules. Counting the two kinds therefore gives exact Shapley
-        values without trying any subsets (Lundberg et al., 2020).
+        Some of a post's terms reach a leaf exactly if they include all that its walk put in and
+        none that it left out. Counting the two kinds therefore gives exact Shapley values without
+        trying any subsets (Lundberg et al., 2020).
         """
-        entry, rule = self.by_term.join(entries.term)
-        value = entries.value[entry]
-        met = (self.low[rule] < value) & (value <= self.high[rule])
-        # Only the pairs of post and leaf that occur are numbered and counted.
-        pairs = pa.array(entries.post[entry] << 32 | self.leaf[rule]).dictionary_encode()
-        cell, cells = pairs.indices.to_numpy(), len(pairs.dictionary)
-        supplied = np.bincount(cell[met & self.needs[rule]], minlength=cells)[cell]
-        in_reach = np.flatnonzero(supplied == self.needed[rule])
-        entry, rule, met, cell = entry[in_reach], rule[in_reach], met[in_reach], cell[in_reach]
-
-        broken, needed = np.bincount(cell[~met], minlength=cells)[cell], self.needed[rule]
-        opens = self.needs[rule] * self.order_odds[needed - 1, broken]
-        closes = ~met * self.order_odds[needed, broken - 1]
-        values = np.bincount(entry, (opens - closes) * self.share[rule], len(entries.term))
-        return {"shapley_value": values.astype(float)}
+        leaves, choices = self._reachable(entries)
+        walk, depth = np.nonzero(choices)
+        chosen = choices[walk, depth]
+        is_in = chosen > 0
+        # The term decides if, in a random order, it follows the others put in and no more.
+        others = np.bincount(walk)[walk] - 1
+        before = np.bincount(walk[is_in], minlength=len(leaves))[walk] - is_in
+        factorial = np.cumprod([1.0, *range(1, len(self.levels) + 1)])
+        odds = factorial[before] * factorial[others - before] / factorial[others + 1]
+        moves = np.sign(chosen) * odds * self.share[leaves[walk]]
+        values = np.bincount(np.abs(chosen) - 1, moves, len(entries.term))
+        return {"shapley_value": values / len(self.roots)}
 
 
 def bootstrap_copies(key_hashes: np.ndarray, trees: np.ndarray) -> np.ndarray:

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 
-from wordsway.models.tree_arrays import ByTerm, LeafRules, Router, Slicer
+from wordsway.models.tree_arrays import ByTerm, Router, Slicer
 
 LEAF = -1
 
@@ -34,22 +32,20 @@ class TreeLayout:
             return positions.get_indexer(pd.MultiIndex.from_arrays([trees, numbers]))
 
         self.left, self.right = find(self.tree, 2 * number), find(self.tree, 2 * number + 1)
-        self.parent = find(self.tree, number // 2)
         self.roots = find(np.arange(len(tree_numbers)), np.ones(len(tree_numbers), np.int64))
-        self.inner_by_depth, self.leaves = self._walk_down()
+        self.inner_by_depth = self._walk_down()
 
-    def _walk_down(self) -> tuple[list[np.ndarray], np.ndarray]:
+    def _walk_down(self) -> list[np.ndarray]:
         if not len(self.roots):
             raise ValueError("The forest has no trees")
-        inner_by_depth, leaves, level = [], [], self.roots
+        inner_by_depth, level = [], self.roots
         while len(level):
             if (level < 0).any():
                 raise ValueError("A tree lacks its root or a child of an inner node")
             inner = level[self.term[level] != LEAF]
             inner_by_depth.append(inner)
-            leaves.append(level[self.term[level] == LEAF])
             level = np.concatenate([self.left[inner], self.right[inner]])
-        return inner_by_depth[:-1], np.concatenate(leaves)
+        return inner_by_depth[:-1]
 
     def router(self) -> Router:
         """The arrays that send posts to their leaves."""
@@ -66,44 +62,3 @@ class TreeLayout:
         """A slicer that allows for the router's work arrays and for the given further ones."""
         tests = np.bincount(self.term[self.term != LEAF], minlength=self.width)
         return Slicer(len(self.roots), tests + cells_per_term)
-
-    def leaf_rules(self) -> LeafRules:
-        """The arrays that give Shapley values."""
-        rules = (
-            self._steps_to_leaves()
-            .groupby(["term", "leaf"], as_index=False)
-            .agg(low=("low", "max"), high=("high", "min"))
-        )
-        leaf, low, high = (rules[name].to_numpy() for name in ("leaf", "low", "high"))
-        needs = (low >= 0) | (high < 0)
-        counts = range(len(self.inner_by_depth) + 1)
-        return LeafRules(
-            by_term=ByTerm.of(rules["term"].to_numpy(), self.width),
-            leaf=leaf,
-            low=low,
-            high=high,
-            needs=needs,
-            needed=np.bincount(leaf[needs], minlength=len(self.leaves))[leaf],
-            share=self.share[self.leaves[leaf]] / len(self.roots),
-            order_odds=np.array(
-                [[1 / ((a + b + 1) * math.comb(a + b, a)) for b in counts] for a in counts]
-            ),
-        )
-
-    def _steps_to_leaves(self) -> pd.DataFrame:
-        """One row per leaf and test on the way to it."""
-        steps, leaf, child = [], np.arange(len(self.leaves)), self.leaves
-        while len(child):
-            below_root = child != self.roots[self.tree[child]]
-            leaf, child = leaf[below_root], child[below_root]
-            node = self.parent[child]
-            went_left = self.left[node] == child
-            step = {
-                "leaf": leaf,
-                "term": self.term[node],
-                "low": np.where(went_left, -np.inf, self.threshold[node]),
-                "high": np.where(went_left, self.threshold[node], np.inf),
-            }
-            steps.append(pd.DataFrame(step))
-            child = node
-        return pd.concat(steps)
