@@ -146,15 +146,20 @@ def _right_side_counts(
             positive = copies * batch["label"].to_numpy()[post]
             occurrences = np.rint(entries.value[entry] * count_per_value[term]).astype(np.int64)
             match, earlier = numbered_repeats(occurrences * (copies > 0))
+            # Summed within the slice, so that a common term leaves Python once and not per post.
+            shape = (len(tree_no), len(count_per_value), earlier.max(initial=0) + 1)
+            cells = np.ravel_multi_index((node[match], term[match], earlier), shape)
+            cells, test = np.unique(cells, return_inverse=True)
+            node, term, earlier = np.unravel_index(cells, shape)
             yield pa.record_batch(
                 {
-                    "node": node[match],
-                    "neg_rows": neg_rows[node[match]],
-                    "pos_rows": pos_rows[node[match]],
-                    "term": term[match],
+                    "node": node.astype(np.int32),
+                    "neg_rows": neg_rows[node],
+                    "pos_rows": pos_rows[node],
+                    "term": term.astype(np.int32),
                     "at_least": earlier + 1,
-                    "neg": (copies - positive)[match],
-                    "pos": positive[match],
+                    "neg": np.bincount(test, (copies - positive)[match]).astype(np.int64),
+                    "pos": np.bincount(test, positive[match]).astype(np.int64),
                 }
             )
 
