@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows, plain_corpus, rows_of
 from wordsway.execution import local_frame
 from wordsway.functions.sampling import bootstrap_count
+from wordsway.operators import ranking
 from wordsway.operators.importance import top_negative_terms, top_positive_terms
 from wordsway.operators.ranking import head, keyed_sample, with_rank
 from wordsway.operators.splits import split_at_random, split_by_key, train_and_test
@@ -70,3 +71,13 @@ def test_ranks_run_on_across_ranges(spark):
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     ranked = with_rank(session.range(1_000), [F.desc("id")])
     assert sorted(ranked.collect()) == [(number, 1_000 - number) for number in range(1_000)]
+
+
+def test_a_very_wide_scan_is_cut_task_by_task_and_gives_the_same_sample(spark, monkeypatch):
+    rows = spark.range(0, 5_000, 1, 20)
+    expected = keyed_sample(rows, "id", 40).collect()
+    monkeypatch.setattr(ranking, "estimated_tasks", lambda _: 1_000_000)
+    sample = keyed_sample(rows, "id", 40)
+    assert sample.collect() == expected
+    plan = sample._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("RepartitionByExpression") < plan.index("monotonically_increasing_id")

@@ -59,6 +59,11 @@ def _estimated_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def estimated_tasks(table: DataFrame) -> int:
+    """About how many full-sized tasks a scan of the table takes. No job is run to find out."""
+    return math.ceil(_estimated_bytes(table) / _MAX_SPLIT_BYTES)
+
+
 def spread(table: DataFrame, key: str) -> DataFrame:
     """Share a small Parquet table among the cores before costly per-row work.
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wordsway.execution import estimated_tasks, shuffle_partitions
 from wordsway.functions.sampling import SEED, key_digest
 from wordsway.sources.storage import new_work_folder
 from wordsway.sources.tables import write_table
@@ -14,6 +15,8 @@ from wordsway.sources.tables import write_table
 Order = Sequence[Column | str]
 
 _MAX_MERGED_ROWS = 16_000_000
+# monotonically_increasing_id counts a partition's rows in this many low bits.
+_ROW_BITS = 33
 
 
 def mergeable_lists(k: int) -> int:
@@ -43,8 +46,18 @@ def top_per_group(rows: DataFrame, by: Sequence[str], order: Order, k: int) -> D
 
 
 def keyed_sample(rows: DataFrame, key: str, n: int, seed: int = SEED) -> DataFrame:
-    """The ``n`` rows whose keys hash lowest: a fair sample, whatever order the rows are in."""
-    sample = head(rows.withColumn("_digest", key_digest(key, seed)), n, ["_digest"])
+    """The ``n`` rows whose keys hash lowest: a fair sample, whatever order the rows are in.
+
+    A scan with more tasks than can be merged at once keeps its width: each task is cut to ``n``
+    rows, and only those are shuffled into fewer lists.
+    """
+    drawn = rows.withColumn("_digest", key_digest(key, seed))
+    if estimated_tasks(rows) > mergeable_lists(n):
+        place = F.monotonically_increasing_id() % (1 << _ROW_BITS)
+        lowest = drawn.sortWithinPartitions("_digest").where(place < n)
+        lists = min(mergeable_lists(n), shuffle_partitions(rows.sparkSession))
+        drawn = lowest.repartition(lists, "_digest")
+    sample = head(drawn, n, ["_digest"])
     # The sample is in one partition already. Saying so stops Catalyst from moving later
     # projections between the sort and the limit, which would sort the whole input.
     return sample.coalesce(1).drop("_digest")
