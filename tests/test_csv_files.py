@@ -17,7 +17,12 @@ from wordsway.execution import local_frame
 from wordsway.operators.corpus import labelled_corpus
 from wordsway.plans import backfills, loading
 from wordsway.sources import storage
-from wordsway.sources.csv_files import RECORD_FIELDS, read_csv_folder, read_labelled_csv
+from wordsway.sources.csv_files import (
+    NARROW_FIELDS,
+    RECORD_FIELDS,
+    read_csv_folder,
+    read_labelled_csv,
+)
 from wordsway.sources.deliveries import land_deliveries, parse_deliveries
 from wordsway.sources.tables import read_table
 from wordsway.streaming import ingest
@@ -180,6 +185,28 @@ def test_old_files_and_plain_files_are_ingested_once(spark, tmp_path):
     assert sorted(rows) == [("file_id=2.csv", 2), ("new", 1), ("other", None), ("texts.csv", None)]
 
 
+def test_only_files_with_many_commas_get_room_for_wide_records(spark, tmp_path):
+    widths = [6, NARROW_FIELDS, NARROW_FIELDS + 1, 200_000]
+    files = [(width, None, None, b"4,1,d,q,u,a\xff" + b",x" * (width - 6)) for width in widths]
+    landing, job = tmp_path / "landing", str(tmp_path / "job")
+    land_deliveries(local_frame(spark, files, DELIVERY_SCHEMA), str(landing))
+    narrow = {path.stem for path in landing.glob("*.narrow/*/*.csv")}
+    assert narrow == {"file_id=6", f"file_id={NARROW_FIELDS}"}
+    ingest.start_ingest(spark, str(landing), job).awaitTermination()
+    rows = ingest.read_ingested(spark, job).select("file_id", "text").collect()
+    assert sorted(rows) == [(width, "a\ufffd") for width in widths]
+
+
+def test_many_small_files_are_ingested_by_few_tasks(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    files = [(file_id, None, None, b"4,1,d,q,u,small\n") for file_id in range(100 * cores)]
+    landing, job = str(tmp_path / "landing"), tmp_path / "job"
+    land_deliveries(local_frame(spark, files, DELIVERY_SCHEMA), landing)
+    ingest.start_ingest(spark, landing, str(job)).awaitTermination()
+    assert ingest.read_ingested(spark, str(job)).count() == len(files)
+    assert len(list(job.rglob("*.parquet"))) < 2 * cores
+
+
 def test_files_can_be_landed_on_any_hadoop_file_system(spark, awkward_data, monkeypatch):
     monkeypatch.setattr(storage, "mounted_path", lambda *_: None)
     expected = plain_labelled(awkward_data, "file_id", "user_name", "text")

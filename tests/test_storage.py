@@ -95,6 +95,14 @@ def test_a_local_path_is_not_trusted_on_a_cluster(spark, tmp_path, monkeypatch):
     assert storage.mounted_path(spark, str(tmp_path)) is None
 
 
+def test_the_shared_folder_is_trusted_on_a_cluster(spark, monkeypatch):
+    shared = storage.shared_folder(spark)
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    assert storage.mounted_path(spark, f"file://{shared}/inbox") == f"{shared}/inbox"
+    for outside in (f"{shared}-other/inbox", f"{shared}/../inbox"):
+        assert storage.mounted_path(spark, outside) is None
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

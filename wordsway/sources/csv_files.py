@@ -3,6 +3,8 @@
 Senders differ in encoding and in how they write a quote inside a quoted field. A *landing
 folder* keeps each file as ``text_encoding=<e>/quote_escape=<q>/file_id=<n>.csv``, or in a folder
 ``file_id=<n>``, so that Spark's reader can be given the right options for each group of files.
+Files with fewer than ``NARROW_FIELDS`` commas may lie under ``text_encoding=<e>.narrow``, where
+they are much cheaper to open.
 """
 
 from __future__ import annotations
@@ -26,6 +28,11 @@ ESCAPE_CHARS = {BACKSLASH: "\\", DOUBLED: '"'}
 
 # Spark's reader fails on a record with more fields than this, by default 20,480.
 MAX_FIELDS = 2**20
+# The reader sets up room for the widest record anew for every file: 10 MB at MAX_FIELDS, which
+# costs far more than parsing a small file. A file with few commas can't need that room.
+NARROW_FIELDS = 2**15
+NARROW_SUFFIX = ".narrow"
+_ROOM_BY_SUFFIX = {"": {}, NARROW_SUFFIX: {"maxColumns": NARROW_FIELDS, "inputBufferSize": 2**16}}
 _DIALECT_PREFIX = "text_encoding="
 # By default, a stream ignores a file that was modified a week before the newest one it has seen.
 _NEVER_TOO_OLD = {"maxFileAge": "365000d", "recursiveFileLookup": True}
@@ -42,10 +49,11 @@ def read_labelled_csv(spark: SparkSession, path: str | list[str], **options) ->
     return spark.read.schema(RECORD_SCHEMA).options(**_ANY_RECORD | options).csv(path)
 
 
-def _dialect_folders(folder: str) -> Iterator[tuple[str, dict[str, str]]]:
-    for encoding, (style, escape) in product((UTF_8, LATIN_1), ESCAPE_CHARS.items()):
-        options = {"lineSep": "\n", "encoding": encoding, "escape": escape}
-        yield f"{folder}/{_DIALECT_PREFIX}{encoding}/quote_escape={style}", options
+def _dialect_folders(folder: str) -> Iterator[tuple[str, dict[str, str | int]]]:
+    for suffix, encoding, style in product(_ROOM_BY_SUFFIX, (UTF_8, LATIN_1), ESCAPE_CHARS):
+        options = {"lineSep": "\n", "encoding": encoding, "escape": ESCAPE_CHARS[style]}
+        path = f"{folder}/{_DIALECT_PREFIX}{encoding}{suffix}/quote_escape={style}"
+        yield path, options | _ROOM_BY_SUFFIX[suffix]
 
 
 def _plain_entries(folder: str) -> str:

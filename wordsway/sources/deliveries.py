@@ -16,7 +16,15 @@ from pyspark.sql import functions as F
 
 from wordsway.execution import spread
 from wordsway.sources import storage
-from wordsway.sources.csv_files import BACKSLASH, DOUBLED, LATIN_1, RECORD_FIELDS, UTF_8
+from wordsway.sources.csv_files import (
+    BACKSLASH,
+    DOUBLED,
+    LATIN_1,
+    NARROW_FIELDS,
+    NARROW_SUFFIX,
+    RECORD_FIELDS,
+    UTF_8,
+)
 
 # One field under each way of escaping: an optional quoted part, then anything up to the next
 # comma or line feed. Possessive quantifiers keep matching linear and off the stack.
@@ -98,8 +106,12 @@ def parse_deliveries(deliveries: DataFrame, *keep: str) -> DataFrame:
 
 def land_deliveries(deliveries: DataFrame, folder: str) -> None:
     """Add each delivery to a landing folder as a CSV file of its own, written by the executors."""
+    encoding = F.when(F.col("text_encoding") == LATIN_1, LATIN_1).otherwise(UTF_8)
+    content = F.col("file_bytes").cast("string")
+    commas = F.octet_length(content) - F.octet_length(F.replace(content, F.lit(",")))
+    suffix = F.when(commas < NARROW_FIELDS, NARROW_SUFFIX).otherwise("")
     files = deliveries.select(
-        F.when(F.col("text_encoding") == LATIN_1, LATIN_1).otherwise(UTF_8).alias("text_encoding"),
+        F.concat(encoding, suffix).alias("text_encoding"),
         _by_escape(F.lit).alias("quote_escape"),
         "file_id",
         "file_bytes",

@@ -7,6 +7,7 @@ import re
 import tempfile
 import uuid
 from functools import cache
+from pathlib import PurePosixPath
 
 from pyspark.sql import SparkSession
 
@@ -32,15 +33,28 @@ def _is_one_process(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
+def _named_shared_folder(spark: SparkSession) -> str | None:
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+
+
+def _local_name(spark: SparkSession, path: str) -> str | None:
+    file_system, located = _locate(spark, path)
+    uri = file_system.makeQualified(located).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
 def mounted_path(spark: SparkSession, path: str) -> str | None:
     """The name under which tasks can open a path directly, or ``None`` if that isn't certain.
 
-    It is certain only for a local file in a local session. On a cluster, the same name may be a
-    different disk on every executor.
+    It is certain for a local file in a local session or within :func:`shared_folder`. Elsewhere on
+    a cluster, the same name may be a different disk on every executor.
     """
-    file_system, located = _locate(spark, path)
-    uri = file_system.makeQualified(located).toUri()
-    return uri.getPath() if uri.getScheme() == "file" and _is_one_process(spark) else None
+    name = _local_name(spark, path)
+    if name is None or _is_one_process(spark):
+        return name
+    shared = _named_shared_folder(spark)
+    mount = shared and _local_name(spark, shared)
+    return name if mount and PurePosixPath(name).is_relative_to(mount) else None
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
@@ -100,7 +114,7 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session that names none gets a temporary folder; on a cluster the executors
     would each write to a disk of their own.
     """
-    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    named = _named_shared_folder(spark)
     if named:
         return named.rstrip("/")
     if not _is_one_process(spark):

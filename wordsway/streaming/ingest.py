@@ -11,10 +11,17 @@ from wordsway.streaming import sinks
 
 
 def _session_for_many_files(spark: SparkSession) -> SparkSession:
-    """A copy of the session that looks up a batch's files in one task per core, not per file."""
+    """A copy of the session in which the number of tasks follows the bytes rather than the files.
+
+    By default, Spark looks up each file of a batch in a task of its own. It also counts a file as
+    4 MB more than it is, so a task would read a few small files and write a tiny Parquet file.
+    """
     session = spark.newSession()
     cores = spark.sparkContext.defaultParallelism
-    settings = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        "spark.sql.files.openCostInBytes": "16k",
+    }
     for key, value in (settings | spark.conf.getAll).items():
         if session.conf.isModifiable(key) or not key.startswith("spark."):
             session.conf.set(key, value)
