@@ -1,11 +1,17 @@
 """Jobs that train several models."""
 
+import random
 from collections import Counter
 from statistics import fmean
 
+from pyspark.sql import functions as F
+
 from tests.helpers import plain_bucket, plain_corpus, plain_tokens, plain_vocabulary
 from wordsway.execution import local_frame
-from wordsway.models.experiments import term_stability
+from wordsway.models.experiments import compare_forest_sizes, term_stability
+from wordsway.models.forest_training import ForestTrainer
+from wordsway.models.training import fit_text_classifier
+from wordsway.operators.evaluation import evaluate
 from wordsway.operators.terms import TextSettings
 from wordsway.plans import studies
 
@@ -18,6 +24,23 @@ def heldout_labels(data_dir: str) -> Counter:
     return Counter(post["label"] for post in plain_corpus(data_dir) if not post["is_training"])
 
 
+def counted_posts(spark):
+    """200 made-up posts, and a count of how many times any of them has been read."""
+    rng, rows, reads = random.Random(5), [], spark.sparkContext.accumulator(0)
+    for row_id in range(200):
+        words = rng.choices("good bad the day tea rain sun".split(), k=rng.randrange(7))
+        leaning = words.count("good") - words.count("bad") + rng.gauss(0, 1)
+        rows.append((row_id, " ".join([*words, f"rare{row_id % 29}"]), float(leaning > 0)))
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    schema = "row_id bigint, text string, label double"
+    return local_frame(spark, rows, schema).coalesce(2).mapInArrow(counted, schema), reads
+
+
 def test_both_confusion_matrices_cover_the_heldout_posts(spark, medium_data):
     cells = studies.heldout_confusion_matrices(spark, medium_data).collect()
     sizes = heldout_labels(medium_data)
@@ -83,6 +106,18 @@ def test_forest_sizes_are_all_measured(spark, medium_data):
     assert 0 < rows[0].train_seconds < rows[1].train_seconds
 
 
+def test_forest_sizes_share_their_passes_over_the_text(spark):
+    posts, reads = counted_posts(spark)
+    train, test = posts.where(F.col("row_id") < 140), posts.where(F.col("row_id") >= 140)
+    rows = compare_forest_sizes(train, test, (3, 9), (1, 2), TextSettings()).collect()
+    # Once each for the vocabulary, the features and the test.
+    assert reads.value == 3 * 200
+    for row in rows[1:3]:
+        settings = TextSettings(max_terms=row.term_limit)
+        alone = fit_text_classifier(train, ForestTrainer(max_depth=row.max_depth), settings)
+        assert (row.heldout_rows, row.accuracy) == evaluate(alone.score(test)).first()[:2]
+
+
 def test_a_well_attested_word_is_stable_and_a_lucky_one_is_not(spark):
     sure = [("good", 1.0), ("bad", 0.0)] * 200
     noise = [(f"word{n}", float(post % 5 < 2 + n % 2)) for n in range(6) for post in range(40)]

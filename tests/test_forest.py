@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, plain_corpus, plain_tokens, rows_of, table_rows
 from wordsway.execution import local_frame
-from wordsway.models import forest_training
+from wordsway.models import forest_training, split_counts
 from wordsway.models.forest import ForestModel
 from wordsway.models.forest_training import ForestTrainer
 from wordsway.models.store import load_forest, save_model
@@ -208,6 +208,15 @@ def test_a_forest_depends_neither_on_partitions_nor_on_passes(noisy_posts, monke
     pd.testing.assert_frame_equal(grown(noisy_posts.repartition(5)), in_one_task)
 
 
+def test_a_forest_depends_neither_on_blocks_nor_on_groups_of_nodes(noisy_posts, monkeypatch):
+    trainer = ForestTrainer(trees=3, max_depth=4)
+    with training_set(noisy_posts, TextSettings()) as features:
+        at_once = trainer.fit(features)
+        monkeypatch.setattr(forest_training, "NODES_PER_GROUP", 3)
+        monkeypatch.setattr(split_counts, "_BITS_PER_PART", 200)
+        pd.testing.assert_frame_equal(trainer.fit(features).nodes, at_once.nodes)
+
+
 def test_losing_the_cached_features_midway_changes_nothing(noisy_posts):
     trainer = ForestTrainer(trees=4, max_depth=2)
     with training_set(noisy_posts, TextSettings()) as features:

@@ -7,7 +7,7 @@ their measurements, one row per fit, are gathered in memory.
 from __future__ import annotations
 
 import time
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from statistics import fmean
 
@@ -30,6 +30,16 @@ def _quality(model: Classifier, rows: DataFrame) -> Row:
     return evaluate(model.score(rows)).select("n", "accuracy").first()
 
 
+def _qualities(rows: DataFrame, scorers: Sequence[Callable[[DataFrame], DataFrame]]) -> list[Row]:
+    """The ``n`` and ``accuracy`` of several ways to add a ``prediction``, in one pass."""
+    names = [f"prediction_{number}" for number in range(len(scorers))]
+    for name, score in zip(names, scorers, strict=True):
+        rows = score(rows).select(*rows.columns, F.col("prediction").alias(name))
+    predictions = rows.select("label", F.posexplode(F.array(*names)).alias("number", "prediction"))
+    found = {row.number: row for row in evaluate(predictions, ["number"]).collect()}
+    return [found.get(number, Row(n=0, accuracy=None)) for number in range(len(scorers))]
+
+
 def compare_models(
     train: DataFrame,
     test: DataFrame,
@@ -141,19 +151,25 @@ def compare_forest_sizes(
 ) -> DataFrame:
     """Held-out accuracy and training time of a forest for each vocabulary size and depth.
 
-    A shallow forest is a stage in the growth of a deep one, so each vocabulary needs one fit.
+    A shallow forest is a stage in the growth of a deep one, so each vocabulary needs one fit. A
+    small vocabulary is the start of a large one, so features are built once, and their time is
+    added to every forest's. One pass over the held-out posts tests all the forests.
     """
-    trainer, rows = ForestTrainer(max_depth=max(depths)), []
-    for limit in term_limits:
-        with training_set(train, replace(settings, max_terms=limit)) as training:
+    trainer, stages = ForestTrainer(max_depth=max(depths)), []
+    with training_set(train, replace(settings, max_terms=max(term_limits))) as training:
+        for limit in term_limits:
             started = time.perf_counter()
-            stages = [
-                (depth, forest, training.seconds + time.perf_counter() - started)
-                for depth, forest in enumerate(trainer.grow(training))
+            stages += [
+                (limit, depth, forest, training.seconds + time.perf_counter() - started)
+                for depth, forest in enumerate(trainer.grow(training, limit))
                 if depth in depths
             ]
-        for depth, forest, seconds in stages:
-            rows.append((limit, depth, len(forest.vocabulary), *_quality(forest, test), seconds))
+    tokenized = training.vocabulary.tokenize(test).select("label", "tokens")
+    results = _qualities(tokenized, [forest.score_tokens for _, _, forest, _ in stages])
+    rows = [
+        (limit, depth, len(forest.vocabulary), result.n, result.accuracy, seconds)
+        for (limit, depth, forest, seconds), result in zip(stages, results, strict=True)
+    ]
     schema = (
         "term_limit int, max_depth int, vocabulary_size int, heldout_rows bigint, "
         "accuracy double, train_seconds double"

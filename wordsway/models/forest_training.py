@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -18,13 +18,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordsway.execution import TooLargeError
+from wordsway.execution import TooLargeError, cached
 from wordsway.functions.metrics import gini_gain
 from wordsway.functions.sampling import SEED
 from wordsway.models.forest import MAX_FOREST_NODES, ForestModel
+from wordsway.models.split_counts import (
+    BLOCK_SCHEMA,
+    COUNTS_SCHEMA,
+    NODES_PER_GROUP,
+    LevelCounter,
+    NodeGroup,
+    Step,
+    pack_blocks,
+    unpack_blocks,
+)
 from wordsway.models.training import TrainingSet
-from wordsway.models.tree_arrays import ByTerm, bootstrap_copies, numbered_repeats
-from wordsway.models.tree_layout import LEAF, TreeLayout
+from wordsway.models.tree_arrays import bootstrap_copies
+from wordsway.models.tree_layout import LEAF
 
 _FEATURES_PER_TASK = 50_000
 # Bounds what a pass sends to the executors; a wider level takes several passes.
@@ -58,56 +68,65 @@ class ForestTrainer:
         *_, forest = self.grow(training)
         return forest
 
-    def grow(self, training: TrainingSet) -> Iterator[ForestModel]:
-        """Yield the forest at each depth from 0; each is what that ``max_depth`` would give."""
+    def grow(self, training: TrainingSet, max_terms: int | None = None) -> Iterator[ForestModel]:
+        """Yield the forest at each depth from 0; each is what that ``max_depth`` would give.
+
+        With ``max_terms``, the forest is that of a vocabulary of only so many of the first terms.
+        """
+        whole = training.vocabulary
+        vocabulary = replace(whole, tokens=whole.tokens[:max_terms], idf=whole.idf[:max_terms])
+        if not len(vocabulary):
+            raise ValueError("The vocabulary is empty: a forest needs at least one term")
+        tokens, idf = np.array([*vocabulary.tokens, None], dtype=object), vocabulary.idf
         posts = training.in_tasks_of(_FEATURES_PER_TASK).select(
             F.xxhash64("key_hash", F.lit(self.seed)).alias("key_hash"),
             F.col("label").cast("bigint"),
             F.unwrap_udt("tfidf").alias("vector"),
         )
-        tokens = np.array([*training.vocabulary.tokens, None], dtype=object)
-        roots = _root_totals(posts, self.trees).toArrow().sort_by("tree_no").to_pandas()
-        nodes = roots.assign(node_no=1, term=LEAF, threshold=np.nan)
-        for depth in range(self.max_depth + 1):
-            if depth:
-                nodes = self._split_level(posts, nodes, depth - 1, training.vocabulary.idf)
-            if len(nodes) > self.max_nodes:
-                raise TooLargeError(f"The forest outgrew {self.max_nodes:,} nodes at {depth=}")
-            named = nodes.assign(token=tokens[nodes["term"]]).drop(columns="term")
-            yield ForestModel(training.vocabulary, named)
+        with cached(posts.mapInArrow(lambda rows: pack_blocks(rows, idf), BLOCK_SCHEMA)) as blocks:
+            roots = _root_totals(blocks, self.trees).toArrow().sort_by("tree_no").to_pandas()
+            nodes = roots.assign(node_no=1, term=LEAF, threshold=np.nan)
+            for depth in range(self.max_depth + 1):
+                if depth:
+                    nodes = self._split_level(blocks, nodes, depth - 1, idf)
+                if len(nodes) > self.max_nodes:
+                    raise TooLargeError(f"The forest outgrew {self.max_nodes:,} nodes at {depth=}")
+                named = nodes.assign(token=tokens[nodes["term"]]).drop(columns="term")
+                yield ForestModel(vocabulary, named)
 
     def _split_level(
-        self, posts: DataFrame, nodes: pd.DataFrame, depth: int, idf: np.ndarray
+        self, blocks: DataFrame, nodes: pd.DataFrame, depth: int, idf: np.ndarray
     ) -> pd.DataFrame:
         width = len(idf)
         mixed = (nodes["neg_rows"] > 0) & (nodes["pos_rows"] > 0)
         open_nodes = nodes[mixed & (nodes["node_no"] >= 2**depth)]
+        open_nodes = open_nodes.sort_values(["tree_no", "node_no"])
         per_node = min(width, self.terms_per_node or math.ceil(math.sqrt(width)))
         per_pass = max(1, _CANDIDATES_PER_PASS // per_node)
         for start in range(0, len(open_nodes), per_pass):
             group = open_nodes.iloc[start : start + per_pass]
             candidates = self._draw_candidates(group, per_node, width)
-            splits = _best_splits(_right_side_counts(posts, nodes, candidates, idf))
+            counter = _level_counter(nodes, group, candidates, idf)
+            splits = _best_splits(_right_side_counts(blocks, counter))
             nodes = _with_children(nodes, splits.toArrow().sort_by("node").to_pandas(), idf)
         return nodes
 
-    def _draw_candidates(self, open_nodes: pd.DataFrame, per_node: int, width: int) -> ByTerm:
-        """For each term, the nodes that may split on it."""
+    def _draw_candidates(self, open_nodes: pd.DataFrame, per_node: int, width: int) -> np.ndarray:
+        """For each node, a row of the terms that it may split on."""
         terms = [
             np.random.default_rng([self.seed, tree, node]).choice(width, per_node, replace=False)
             for tree, node in zip(open_nodes["tree_no"], open_nodes["node_no"], strict=True)
         ]
-        index = ByTerm.of(np.concatenate(terms), width)
-        return ByTerm(open_nodes.index.to_numpy(np.int32)[index.items // per_node], index.starts)
+        return np.array(terms, np.int32)
 
 
-def _root_totals(posts: DataFrame, trees: int) -> DataFrame:
+def _root_totals(blocks: DataFrame, trees: int) -> DataFrame:
     """The class counts of each tree's bootstrap sample. An empty sample gives no tree."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree_no, neg, pos = np.arange(trees), np.zeros(trees, np.int64), np.zeros(trees, np.int64)
-        for batch in batches:
-            key_hash, label = batch["key_hash"].to_numpy(), batch["label"].to_numpy()
+        for block in unpack_blocks(batches):
+            key_hash, label = block.key_hash, block.label.astype(np.int64)
             for tree in range(trees):
                 copies = bootstrap_copies(key_hash, tree_no[tree : tree + 1])
                 neg[tree] += copies @ (1 - label)
@@ -115,60 +134,54 @@ def _root_totals(posts: DataFrame, trees: int) -> DataFrame:
         yield pa.record_batch({"tree_no": tree_no, "neg": neg, "pos": pos})
 
     return (
-        posts.select("key_hash", "label")
-        .mapInArrow(count, "tree_no bigint, neg bigint, pos bigint")
+        blocks.mapInArrow(count, "tree_no bigint, neg bigint, pos bigint")
         .groupBy("tree_no")
         .agg(F.sum("neg").alias("neg_rows"), F.sum("pos").alias("pos_rows"))
         .where(F.col("neg_rows") + F.col("pos_rows") > 0)
     )
 
 
-def _right_side_counts(
-    posts: DataFrame, nodes: pd.DataFrame, candidates: ByTerm, idf: np.ndarray
-) -> DataFrame:
+def _level_counter(
+    nodes: pd.DataFrame, open_nodes: pd.DataFrame, candidates: np.ndarray, idf: np.ndarray
+) -> LevelCounter:
+    """Arrange open nodes of one depth, sorted by tree and number, for counting in the tasks."""
+    inner = nodes[nodes["term"] != LEAF].sort_values(["tree_no", "node_no"])
+    tree_no, node_no, term = inner[["tree_no", "node_no", "term"]].to_numpy(np.int64).T
+    at_least = np.ceil(inner["threshold"].to_numpy() / idf[term]).astype(np.int64)
+    splits, split_of = np.unique(term << 32 | at_least, return_inverse=True)
+    addresses = tree_no << 32 | node_no
+
+    def steps_to(tree: int, numbers: np.ndarray) -> list[Step]:
+        if numbers[0] == 1:
+            return []
+        parents, parent = np.unique(numbers // 2, return_inverse=True)
+        split = split_of[np.searchsorted(addresses, tree << 32 | numbers // 2)]
+        return [*steps_to(tree, parents), Step(parent, split, numbers % 2 == 0)]
+
+    open_numbers, groups = open_nodes["node_no"].to_numpy(np.int64), []
+    for tree, rows in open_nodes.groupby("tree_no").indices.items():
+        for first in rows[::NODES_PER_GROUP]:
+            part = slice(first, min(first + NODES_PER_GROUP, rows[-1] + 1))
+            groups.append(NodeGroup(tree, part, steps_to(tree, open_numbers[part])))
+    return LevelCounter(
+        len(idf),
+        groups,
+        open_nodes.index.to_numpy(np.int32),
+        open_nodes["neg_rows"].to_numpy(np.int64),
+        open_nodes["pos_rows"].to_numpy(np.int64),
+        candidates,
+        *np.divmod(splits, 2**32),
+    )
+
+
+def _right_side_counts(blocks: DataFrame, counter: LevelCounter) -> DataFrame:
     """For each node and candidate test, the node's class counts and those that would go right.
 
     A test asks whether a term occurs ``at_least`` so many times, so a post that holds it three
     times passes three tests. A term of zero IDF has no value to test.
     """
-    layout = TreeLayout(nodes, len(idf))
-    router, slicer = layout.router(), layout.slicer(cells_per_term=candidates.sizes())
-    tree_no, neg_rows, pos_rows = nodes[["tree_no", "neg_rows", "pos_rows"]].to_numpy(np.int64).T
-    count_per_value = np.divide(1, idf, out=np.zeros(len(idf)), where=idf > 0)
-
-    def passed_tests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, entries in slicer.cut(batches):
-            entry, node = candidates.join(entries.term)
-            in_node = router.leaves(entries)[entries.post[entry], router.tree[node]] == node
-            entry, node = entry[in_node], node[in_node]
-            post, term = entries.post[entry], entries.term[entry]
-            copies = bootstrap_copies(batch["key_hash"].to_numpy()[post], tree_no[node])
-            positive = copies * batch["label"].to_numpy()[post]
-            occurrences = np.rint(entries.value[entry] * count_per_value[term]).astype(np.int64)
-            match, earlier = numbered_repeats(occurrences * (copies > 0))
-            # Summed within the slice, so that a common term leaves Python once and not per post.
-            shape = (len(tree_no), len(count_per_value), earlier.max(initial=0) + 1)
-            cells = np.ravel_multi_index((node[match], term[match], earlier), shape)
-            cells, test = np.unique(cells, return_inverse=True)
-            node, term, earlier = np.unravel_index(cells, shape)
-            yield pa.record_batch(
-                {
-                    "node": node.astype(np.int32),
-                    "neg_rows": neg_rows[node],
-                    "pos_rows": pos_rows[node],
-                    "term": term.astype(np.int32),
-                    "at_least": earlier + 1,
-                    "neg": np.bincount(test, (copies - positive)[match]).astype(np.int64),
-                    "pos": np.bincount(test, positive[match]).astype(np.int64),
-                }
-            )
-
-    schema = (
-        "node int, neg_rows bigint, pos_rows bigint, term int, at_least bigint, neg bigint, "
-        "pos bigint"
-    )
     return (
-        posts.mapInArrow(passed_tests, schema)
+        blocks.mapInArrow(lambda batches: counter.passed_tests(batches), COUNTS_SCHEMA)
         .groupBy("node", "neg_rows", "pos_rows", "term", "at_least")
         .agg(F.expr("sum(neg) AS right_neg"), F.expr("sum(pos) AS right_pos"))
     )
