@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 
 from tests.helpers import plain_bucket, plain_corpus, plain_tokens, plain_vocabulary
 from wordsway.execution import local_frame
-from wordsway.models.experiments import compare_forest_sizes, term_stability
+from wordsway.functions.sampling import key_bucket
+from wordsway.models import experiments
+from wordsway.models.experiments import compare_forest_sizes, cross_validate, term_stability
 from wordsway.models.forest_training import ForestTrainer
+from wordsway.models.logistic import LogisticTrainer
 from wordsway.models.training import fit_text_classifier
 from wordsway.operators.evaluation import evaluate
 from wordsway.operators.terms import TextSettings
 from wordsway.plans import studies
+from wordsway.sources import storage
 
 
 def training_posts(data_dir: str, stop_list: str = "english") -> list[dict]:
@@ -70,6 +74,34 @@ def test_cross_validation_marks_the_most_accurate_penalty(spark, medium_data):
     assert [row.penalty for row in rows if row.chosen] == [max(means, key=means.get)] * 3
 
 
+def test_cross_validation_reads_each_post_once_and_equals_separate_fits(spark):
+    posts, reads = counted_posts(spark)
+    rows = cross_validate(posts, (0.01, 1.0), TextSettings()).collect()
+    assert reads.value == 200
+    assert storage.matching_paths(spark, f"{storage.shared_folder(spark)}/folds-*") == []
+    for row in rows[::2]:
+        is_held_out = key_bucket("row_id", 3) == row.fold
+        alone = fit_text_classifier(posts.where(~is_held_out), LogisticTrainer(l2=row.penalty))
+        quality = evaluate(alone.score(posts.where(is_held_out))).first()
+        assert (row.validation_rows, row.accuracy) == (quality.n, quality.accuracy)
+
+
+def test_cross_validation_of_a_large_corpus_runs_two_fits_at_a_time(spark, monkeypatch):
+    running, seen, fit = [], [], LogisticTrainer.fit
+
+    def watched(trainer, training):
+        running.append(trainer)
+        seen.append(len(running))
+        model = fit(trainer, training)
+        running.pop()
+        return model
+
+    monkeypatch.setattr(LogisticTrainer, "fit", watched)
+    monkeypatch.setattr(experiments, "_FITTED_FEATURES_PER_CORE", 1)
+    cross_validate(counted_posts(spark)[0], (1.0, 2.0, 3.0), TextSettings(), folds=2)
+    assert len(seen) == 6 and max(seen) == 2
+
+
 def test_learning_curve_refits_everything_on_each_share(spark, medium_data):
     rows = studies.learning_curve(spark, medium_data).collect()
     assert [row.bucket_limit for row in rows] == [1_750, 3_500, 5_250, 7_000]

@@ -9,21 +9,41 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
+from functools import reduce
 from statistics import fmean
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from wordsway.execution import concurrently, local_frame
+from wordsway.execution import cached, concurrently, local_frame
 from wordsway.functions.sampling import key_bucket
 from wordsway.functions.text import without_words
 from wordsway.models.forest_training import ForestTrainer
 from wordsway.models.logistic import LogisticTrainer
-from wordsway.models.training import Classifier, Trainer, fit_text_classifier, training_set
+from wordsway.models.training import (
+    Classifier,
+    Trainer,
+    fit_text_classifier,
+    tokenized_training_set,
+    training_set,
+)
+from wordsway.models.vocabulary import Vocabulary
 from wordsway.operators.evaluation import confusion_counts, evaluate
 from wordsway.operators.ranking import top_ranked
-from wordsway.operators.terms import TextSettings, tokenize
+from wordsway.operators.terms import (
+    TextSettings,
+    content_words,
+    select_vocabulary,
+    sum_statistics,
+    term_statistics,
+    tokenize,
+)
+from wordsway.sources.tables import work_table
+
+# Spark ML keeps about 14 bytes of a feature while it fits, so these take 280 MB.
+_FITTED_FEATURES_PER_CORE = 20_000_000
+_MAX_FITS_AT_ONCE = 16
 
 
 def _quality(model: Classifier, rows: DataFrame) -> Row:
@@ -71,6 +91,20 @@ def compare_models(
     return local_frame(spark, rows, schema)
 
 
+def _statistics_by_fold(posts: DataFrame, folds: int) -> DataFrame:
+    parts = [
+        term_statistics(posts.where(F.col("fold") == fold)).withColumn("fold", F.lit(fold))
+        for fold in range(folds)
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _fits_at_once(spark: SparkSession, features_per_fit: int) -> int:
+    """As many fits as there is room for, but two at least, which fill each other's gaps."""
+    room = spark.sparkContext.defaultParallelism * _FITTED_FEATURES_PER_CORE
+    return min(max(2, room // max(1, features_per_fit)), _MAX_FITS_AT_ONCE)
+
+
 def cross_validate(
     corpus: DataFrame, penalties: Sequence[float], settings: TextSettings, folds: int = 3
 ) -> DataFrame:
@@ -78,19 +112,35 @@ def cross_validate(
 
     Vocabulary and IDF are refitted in each fold and shared by its penalties. ``chosen`` marks the
     penalty of highest mean accuracy; a tie goes to the larger one.
+
+    Each post is tokenized and counted once, into a work table in the shared folder. Every running
+    fit holds its own copy of the features, so the larger the corpus, the fewer run side by side.
     """
-    spark, fold_of_row = corpus.sparkSession, key_bucket("row_id", folds)
-
-    def validate(fold: int) -> list[Row]:
-        validation = corpus.where(fold_of_row == fold)
-        with training_set(corpus.where(fold_of_row != fold), settings) as training:
-            return concurrently(
-                spark,
-                lambda penalty: _quality(LogisticTrainer(l2=penalty).fit(training), validation),
-                penalties,
-            )
-
-    by_fold = concurrently(spark, validate, range(folds))
+    spark = corpus.sparkSession
+    words = content_words(corpus, settings).select(
+        F.xxhash64("row_id").alias("key_hash"),
+        "label",
+        "tokens",
+        key_bucket("row_id", folds).alias("fold"),
+    )
+    with (
+        work_table(words, "folds", partition_by="fold") as posts,
+        cached(_statistics_by_fold(posts, folds)) as statistics,
+    ):
+        features = statistics.agg(F.sum("doc_freq")).first()[0] or 0
+        at_once = _fits_at_once(spark, features * (folds - 1) // folds)
+
+        def validate(fold: int) -> list[Row]:
+            is_held_out = F.col("fold") == fold
+            terms = select_vocabulary(sum_statistics(statistics.where(~is_held_out)), settings)
+            vocabulary = Vocabulary.from_table(terms, settings)
+            trainers = [LogisticTrainer(l2=penalty) for penalty in penalties]
+            with tokenized_training_set(posts.where(~is_held_out), vocabulary) as training:
+                models = concurrently(spark, lambda each: each.fit(training), trainers, at_once)
+            vectors = vocabulary.vectorize(posts.where(is_held_out)).select("label", "tfidf")
+            return _qualities(vectors, [model.score_vectors for model in models])
+
+        by_fold = concurrently(spark, validate, range(folds), max(1, at_once // len(penalties)))
     by_penalty = dict(zip(penalties, zip(*by_fold, strict=True), strict=True))
     chosen = max(penalties, key=lambda p: (fmean(row.accuracy or 0 for row in by_penalty[p]), p))
     rows = [

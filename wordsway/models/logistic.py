@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -18,7 +19,9 @@ from wordsway.models.training import NotConvergedError, TrainingSet
 from wordsway.models.vocabulary import Vocabulary, scale_vectors
 from wordsway.operators.terms import TextSettings, tokenize
 
-_FEATURES_PER_TASK = 1_000_000
+# In every iteration each task sends a whole gradient, however few posts it holds. Tasks therefore
+# grow, between these sizes, once there are enough of them for two on each core.
+_MIN_FEATURES_PER_TASK, _MAX_FEATURES_PER_TASK = 1_000_000, 8_000_000
 
 
 def _with_decision(posts: DataFrame) -> DataFrame:
@@ -211,7 +214,9 @@ class LogisticTrainer:
             elasticNetParam=self.l1 / penalty if penalty else 0.0,
             standardization=False,
         ).setParams(**self.options)
-        rows = training.in_tasks_of(_FEATURES_PER_TASK)
+        cores = training.rows.sparkSession.sparkContext.defaultParallelism
+        share = math.ceil(training.stored_features / (2 * cores))
+        rows = training.in_tasks_of(min(max(share, _MIN_FEATURES_PER_TASK), _MAX_FEATURES_PER_TASK))
         if self.resample_seed is not None:
             rows = rows.withColumn("copies", bootstrap_count("key_hash", self.resample_seed))
             rows = rows.where(F.col("copies") > 0)

@@ -6,7 +6,7 @@ import math
 import time
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Protocol, TypeVar
 
 from pyspark.sql import DataFrame
@@ -78,13 +78,21 @@ def training_set(
     started = time.perf_counter()
     fitted = isinstance(features, Vocabulary)
     vocabulary = features if fitted else Vocabulary.fit(corpus, features, text_col)
+    fit_seconds = time.perf_counter() - started
+    texts = corpus.select(F.xxhash64(key).alias("key_hash"), "label", text_col)
+    with tokenized_training_set(vocabulary.tokenize(texts, text_col), vocabulary) as training:
+        yield replace(training, seconds=fit_seconds + training.seconds)
+
+
+@contextmanager
+def tokenized_training_set(posts: DataFrame, vocabulary: Vocabulary) -> Iterator[TrainingSet]:
+    """Like :func:`training_set`, for rows of ``key_hash, label, tokens``."""
+    started = time.perf_counter()
     if not len(vocabulary):
         raise ValueError("The vocabulary is empty: no term occurs in enough training posts")
-    texts = corpus.select(F.xxhash64(key).alias("key_hash"), "label", text_col)
-    vectors = vocabulary.vectorize(vocabulary.tokenize(texts, text_col))
-    with cached(vectors.select("key_hash", "label", "tfidf")) as rows:
-        posts, stored = rows.agg(F.count("*"), F.sum(F.size(vector_indices("tfidf")))).first()
-        yield TrainingSet(vocabulary, rows, posts, stored or 0, time.perf_counter() - started)
+    with cached(vocabulary.vectorize(posts).select("key_hash", "label", "tfidf")) as rows:
+        count, stored = rows.agg(F.count("*"), F.sum(F.size(vector_indices("tfidf")))).first()
+        yield TrainingSet(vocabulary, rows, count, stored or 0, time.perf_counter() - started)
 
 
 def fit_text_classifier(

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wordsway.execution import collect_bounded
+from wordsway.sources import storage
 
 MAX_STOP_WORDS = 100_000
 
@@ -65,6 +69,16 @@ def write_table(rows: DataFrame, path: str, partition_by: str | None = None) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def work_table(rows: DataFrame, purpose: str, partition_by: str) -> Iterator[DataFrame]:
+    """Keep rows for a block in a new table in the shared folder, where they take no memory."""
+    path = storage.new_work_folder(rows.sparkSession, purpose)
+    try:
+        yield write_table(rows, path, partition_by)
+    finally:
+        storage.delete(rows.sparkSession, path)
+
+
 def read_stop_lists(spark: SparkSession, folder: str) -> dict[str, tuple[str, ...]]:
     """Every stop list by name: its distinct words, lower-cased but not trimmed."""
     table = collect_bounded(read_table(spark, folder, "stop_words"), MAX_STOP_WORDS, "stop_words")
