@@ -22,7 +22,7 @@ from wordsway.models.forest import ForestModel
 from wordsway.models.forest_training import ForestTrainer
 from wordsway.models.store import load_forest, save_model
 from wordsway.models.training import fit_text_classifier, training_set
-from wordsway.models.tree_arrays import Entries, Router, Slicer, bootstrap_copies
+from wordsway.models.tree_arrays import ByTerm, Entries, Router, Slicer, bootstrap_copies
 from wordsway.models.tree_layout import LEAF, TreeLayout
 from wordsway.models.vocabulary import Vocabulary
 from wordsway.operators.evaluation import evaluate
@@ -95,6 +95,28 @@ def test_shapley_values_are_exact_when_paths_test_a_term_again(seed):
     assert router.shapley_values(Entries.of(vectors))["shapley_value"] == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_scoring_meets_only_the_nodes_on_a_posts_way(seed, monkeypatch):
+    rng, nodes, unbuilt = random.Random(seed), {}, [(tree, 1) for tree in range(3)]
+    while unbuilt:
+        tree, number = unbuilt.pop()
+        term = rng.randrange(5) if number < 8 or number < 2**8 and rng.random() < 0.85 else None
+        threshold, counts = rng.choice([-1, 0.5, 0.5, 1.5, 2.5]), rng.sample(range(99), 2)
+        nodes[tree, number] = dict(zip(NODE_COLUMNS, [tree, number, term, threshold, *counts]))
+        unbuilt += [(tree, 2 * number + side) for side in (0, 1) if term is not None]
+    table = pd.DataFrame(nodes.values())
+    router = TreeLayout(table.assign(term=table["token"].fillna(LEAF)), 5).router()
+    terms = [sorted(rng.sample(range(5), size % 6)) for size in range(60)]
+    posts = [{term: float(rng.randrange(4)) for term in held} for held in terms]
+    vectors = pa.array([{"indices": list(post), "values": list(post.values())} for post in posts])
+
+    met, join = [], ByTerm.join
+    monkeypatch.setattr(ByTerm, "join", lambda *args: met.extend(join(*args)[1]) or join(*args))
+    shares = router.share[router.leaves(Entries.of(vectors))]
+    assert shares.tolist() == [[walk(nodes, tree, post) for tree in range(3)] for post in posts]
+    assert len(met) <= len(posts) * 3 * 8
+
+
 def test_shapley_values_add_up_to_the_distance_from_an_empty_text(spark, medium_data):
     empty_text = local_frame(spark, [("",)], "text string")
     baseline = load_forest(spark, medium_data).score(empty_text).first().probability

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -55,7 +56,8 @@ class ForestModel:
 
     def score_tokens(self, tokenized: DataFrame) -> DataFrame:
         """Add ``probability`` and ``prediction`` to rows with ``tokens``."""
-        router, slicer = self._layout.router(), self._layout.slicer()
+        router = self._layout.router()
+        slicer = Slicer(len(router.roots), np.ones(self._layout.width))
 
         @F.arrow_udf("double")
         def mean_leaf_share(vectors: pa.Array) -> pa.Array:

@@ -92,11 +92,13 @@ class Router(NamedTuple):
     """Walks posts through all trees at once. The arrays are indexed by node.
 
     A post heads for the leaf of an empty text, ``idle_leaf``, until one of its terms sends it the
-    other way at a node; from then on it heads for the idle leaf of that child.
+    other way at a node; from then on it heads for the idle leaf of that child. ``levels`` index
+    the inner nodes of each depth, and ``idle_levels`` those of them that an empty text passes.
     """
 
     roots: np.ndarray
     levels: list[ByTerm]
+    idle_levels: list[ByTerm]
     tree: np.ndarray
     term: np.ndarray
     threshold: np.ndarray
@@ -123,8 +125,28 @@ class Router(NamedTuple):
         return heading.reshape(entries.posts, len(self.roots)), np.hstack(steps)
 
     def leaves(self, entries: Entries) -> np.ndarray:
-        """A posts × trees array of leaves."""
-        return self._walk(entries)[0]
+        """A posts × trees array of leaves.
+
+        Only the walks that leave the way of an empty text are followed, one node at a time, so a
+        post doesn't pay for the many nodes elsewhere in a large forest that test its terms.
+        """
+        trees, held = len(self.roots), entries.post << 32 | entries.term
+        heading = np.tile(self.idle_leaf[self.roots], entries.posts)
+        walk = node = np.empty(0, np.int64)
+        for level in self.idle_levels:
+            inner = np.flatnonzero(self.term[node] >= 0)
+            walk, node = walk[inner], node[inner]
+            wanted = walk // trees << 32 | self.term[node]
+            found = np.searchsorted(held[:-1], wanted)
+            node = self._child(node, np.where(held[found] == wanted, entries.value[found], 0.0))
+
+            entry, fork = level.join(entries.term)
+            met = entries.post[entry] * trees + self.tree[fork]
+            child, idle = self._child(fork, entries.value[entry]), self.idle_leaf[fork]
+            turns = np.flatnonzero((heading[met] == idle) & (self.idle_leaf[child] != idle))
+            walk, node = np.append(walk, met[turns]), np.append(node, child[turns])
+            heading[walk] = self.idle_leaf[node]
+        return heading.reshape(entries.posts, trees)
 
     def probability(self, leaves: np.ndarray) -> np.ndarray:
         """The forest's probability for each row of leaves."""

@@ -49,14 +49,19 @@ class TreeLayout:
 
     def router(self) -> Router:
         """The arrays that send posts to their leaves."""
-        idle_leaf, levels = np.arange(len(self.term), dtype=np.int32), []
+        idle_leaf = np.arange(len(self.term), dtype=np.int32)
         for inner in reversed(self.inner_by_depth):
             left, right = idle_leaf[self.left[inner]], idle_leaf[self.right[inner]]
             idle_leaf[inner] = np.where(self.threshold[inner] >= 0, left, right)
-            index = ByTerm.of(self.term[inner], self.width)
-            levels.insert(0, ByTerm(inner[index.items], index.starts))
+        is_idle = idle_leaf == idle_leaf[self.roots][self.tree]
+        levels = [self._by_term(inner) for inner in self.inner_by_depth]
+        idle_levels = [self._by_term(inner[is_idle[inner]]) for inner in self.inner_by_depth]
         links = (self.tree, self.term, self.threshold, self.left, self.right)
-        return Router(self.roots, levels, *links, idle_leaf, self.share)
+        return Router(self.roots, levels, idle_levels, *links, idle_leaf, self.share)
+
+    def _by_term(self, nodes: np.ndarray) -> ByTerm:
+        index = ByTerm.of(self.term[nodes], self.width)
+        return ByTerm(nodes[index.items], index.starts)
 
     def slicer(self, cells_per_term: np.ndarray | int = 0) -> Slicer:
         """A slicer that allows for the router's work arrays and for the given further ones."""
