author_sentiment: sum up authors in tasks of a bounded size

Symptom: author_sentiment spills once scan tasks get full-sized splits, because each holds every pair of author and word that it meets.
Evidence: On 1,000,000 posts (0.07 GB) a scan task held 134 MB for 8 MB of input and the scan still shuffled 6.3 million pairs; the next stage hashed and sorted them in 170 MB a task.
Fix: Shuffle scored posts by author into as many tasks as the amount of text needs, and pick each author's top word there with one sort; a first pass over text lengths finds prolific authors, who are shared among tasks and merged exactly. Models too large to broadcast keep their plan.
Effect: at 1 GB of input CPU 956 -> 702 s, shuffle 2.90 -> 0.99 GB, spill 1.36 -> 0.00 GB, read 0.55 -> 1.10 GB, longest task 56 -> 24 s, peak JVM execution memory of a task 673 -> 87 MB; at 6 GB of input CPU 4248 -> 3340 s, shuffle 20.94 -> 5.93 GB, spill 7.45 -> 0.00 GB, read 3.32 -> 6.63 GB, longest task 73 -> 55 s, peak JVM execution memory of a task 1376 -> 336 MB; with hot keys, at 1 GB of input CPU 712 -> 859 s, shuffle 2.62 -> 0.98 GB, spill 0.41 -> 0.00 GB, read 0.54 -> 1.09 GB, longest task 39 -> 34 s, peak JVM execution memory of a task 872 -> 87 MB.

@@ -170,17 +170,23 @@ class JoinedLogisticModel:
 AnyLogisticModel = LogisticModel | JoinedLogisticModel
 
 
-def with_total_contribution(counts: DataFrame, model: AnyLogisticModel) -> DataFrame:
+def with_total_contribution(
+    counts: DataFrame, model: AnyLogisticModel, on: str = "token"
+) -> DataFrame:
     """Add ``total_contribution`` to rows of a ``token`` and its ``tf`` summed over any posts.
 
+    With ``on="term_index"`` the rows name their term by its position, and ``token`` is added too.
+
     One multiplication gives equal totals for equal counts. A floating-point sum would depend on how
     the occurrences are spread over posts and tasks, and rounding would then decide ties.
     """
-    weights = model.term_table(counts.sparkSession).drop("term_index")
+    weights = model.term_table(counts.sparkSession)
+    if on == "token":
+        weights = weights.drop("term_index")
     if isinstance(model, LogisticModel):
         weights = F.broadcast(weights)
     product = F.col("tf") * F.col("idf") * F.col("coefficient")
-    weighted = counts.join(weights, "token", "left").withColumn("total_contribution", product)
+    weighted = counts.join(weights, on, "left").withColumn("total_contribution", product)
     return weighted.drop("tf", "idf", "coefficient")
 
 

@@ -1,17 +1,27 @@
 """What moves a model's predictions across many posts: by word, by author and by period.
 
-All of these are sums that Spark combines within each task before it shuffles, so a word or an
-author found in a third of the posts adds one row per task and no more.
+Words are summed within each task before they are shuffled, so a word found in a third of the posts
+adds one row per task and group. An author with that many posts is shared among many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordsway.models.logistic import AnyLogisticModel, with_total_contribution
+from wordsway.execution import local_frame, shuffle_partitions
+from wordsway.models.logistic import AnyLogisticModel, LogisticModel, with_total_contribution
 from wordsway.operators.explanations import contribution_rows
-from wordsway.operators.ranking import top_per_group, with_rank
+from wordsway.operators.ranking import head, top_per_group, with_rank
+
+# A task that sums up authors sorts a row per known word, which takes many times the text's size.
+_TEXT_BYTES_PER_TASK = 4 * 1024**2
+# A share of an author's posts is a fraction of a task's load, since several may hash to one task.
+_SHARES_PER_TASK = 8
+_MAX_SHARED_AUTHORS = 10_000
+_POST_FIGURES = ("posts", "positive_labels", "positive_predictions", "right", "margin")
 
 
 def term_influence(posts: DataFrame, model: AnyLogisticModel, top_k: int = 10) -> DataFrame:
@@ -34,43 +44,116 @@ def term_influence(posts: DataFrame, model: AnyLogisticModel, top_k: int = 10) -
     return ranked.select("token", "posts", "total_contribution", "top_posts", "rank")
 
 
+def _author_shares(corpus: DataFrame, author_col: str) -> tuple[int, DataFrame]:
+    """How many tasks the corpus needs, and ``_author, _shares`` for those who wrote the most.
+
+    Both decide only where posts are summed up, never a result.
+    """
+    spark = corpus.sparkSession
+    size = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)
+    sizes = corpus.rollup(author_col).agg(size, F.grouping_id()).toDF("author", "size", "is_total")
+    largest = head(sizes, _MAX_SHARED_AUTHORS + 1, [F.desc("size")]).toArrow().to_pylist()
+    total = max((row["size"] for row in largest), default=0)
+    tasks = max(shuffle_partitions(spark), math.ceil(total / _TEXT_BYTES_PER_TASK))
+    share_size = total / (tasks * _SHARES_PER_TASK)
+    authors = [row for row in largest if not row["is_total"]]
+    # With an empty list Catalyst would fold the share to a constant and forget the partitioning.
+    prolific = [row for row in authors if row["size"] > share_size] or authors[:1]
+    shares = [(row["author"], math.ceil(row["size"] / share_size)) for row in prolific]
+    author_type = sizes.schema["author"].dataType.simpleString()
+    return tasks, local_frame(spark, shares, f"_author {author_type}, _shares int")
+
+
+def _word_rows(scored: DataFrame, *keep: str) -> DataFrame:
+    """A row for each of a post's ``terms``, and at least one per post.
+
+    A post's own figures ride on its first row, so scoring it once gives both the per-post and the
+    per-word totals.
+    """
+    label, prediction = F.col("label"), F.col("prediction")
+    first = F.coalesce("position", F.lit(0)) == 0
+    terms = F.posexplode_outer("terms").alias("position", "term")
+    return scored.select(*keep, label, prediction, "margin", terms).select(
+        *keep,
+        "term.*",
+        F.when(first, 1).otherwise(0).alias("posts"),
+        F.when(first & (label == 1), 1).otherwise(0).alias("positive_labels"),
+        F.when(first & (prediction == 1), 1).otherwise(0).alias("positive_predictions"),
+        F.when(first & (label == prediction), 1).otherwise(0).alias("right"),
+        F.when(first, F.col("margin")).alias("margin"),
+    )
+
+
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
+
+
+def _top_term(field: str) -> Column:
+    """The ``term_index`` and ``field`` of the term that weighs most in a group, if it has any."""
+    candidate = F.struct(-F.abs("total_contribution"), "term_index", field)
+    return F.min(F.when(F.col("term_index").isNotNull(), candidate))
+
+
+def _contending_words(
+    scored: DataFrame, model: LogisticModel, author_col: str, tasks: int, shares: DataFrame
+) -> DataFrame:
+    """The words that may weigh most for an author, with their ``tf`` over all the author's posts.
+
+    An author who fits one task is settled there and leaves it as one row. One who is cut into
+    shares keeps every word, since a word can win overall without winning in any share. The post
+    figures of an author's rows add up to the author's own.
+    """
+    # The partition id spreads even copies of one text.
+    salt = F.hash("term_index", F.spark_partition_id())
+    dealt = (
+        scored.select(author_col, "label", "prediction", "margin", "terms.term_index", "terms.tf")
+        .join(F.broadcast(shares), F.col(author_col).eqNullSafe(F.col("_author")), "left")
+        .withColumn("_share", F.when(F.col("_shares") > 1, F.pmod(salt, "_shares")))
+        .repartition(tasks, author_col, "_share")
+        .withColumn("terms", F.arrays_zip("term_index", "tf"))
+    )
+    group = (author_col, "_share", "_kept_term")
+    # A window's sort also serves the next groupBy. Hash aggregates would hold each word twice more.
+    counts = (
+        _word_rows(dealt, author_col, "_share")
+        .withColumn("_kept_term", F.when(F.col("_share").isNotNull(), F.col("term_index")))
+        .withColumn("tf", F.sum("tf").over(Window.partitionBy(*group, "term_index")))
+        .withColumn("task_tf", F.col("tf"))
+    )
+    return (
+        with_total_contribution(counts, model, on="term_index")
+        .groupBy(*group)
+        .agg(*_sums(*_POST_FIGURES), _top_term("task_tf").alias("top"))
+        .select(author_col, *_POST_FIGURES, "top.term_index", "top.task_tf")
+        .withColumn("tf", F.sum("task_tf").over(Window.partitionBy(author_col, "term_index")))
+    )
+
+
 def sentiment_by_author(
     corpus: DataFrame, model: AnyLogisticModel, author_col: str = "user_name"
 ) -> DataFrame:
     """Each author's labelled and predicted sentiment, and the word that weighs most for them.
 
-    A post's own figures ride on its first term, so one scan and no join gives both the per-post
-    and the per-word totals.
+    Pairs of author and word are nearly as many as the words themselves, too many to hold during a
+    scan. So posts are brought together by author first, and cut into words in tasks of a bounded
+    size. A pass that only measures the texts runs at once, to find how many tasks that takes.
     """
-    label, prediction = F.col("label"), F.col("prediction")
-    first = F.coalesce("position", F.lit(0)) == 0
-    by_term = (
-        model.score(corpus)
-        .select(
-            author_col,
-            label,
-            prediction,
-            "margin",
-            F.posexplode_outer("terms").alias("position", "term"),
-        )
-        .groupBy(author_col, "term.term_index", "term.token")
-        .agg(
-            F.count_if(first).alias("posts"),
-            F.count_if(first & (label == 1)).alias("positive_labels"),
-            F.count_if(first & (prediction == 1)).alias("positive_predictions"),
-            F.count_if(first & (label == prediction)).alias("right"),
-            F.sum(F.when(first, F.col("margin"))).alias("margin"),
-            F.sum("term.tf").alias("tf"),
-        )
-    )
-    candidate = F.struct(-F.abs("total_contribution"), "term_index", "token")
-    return with_total_contribution(by_term, model).groupBy(author_col).agg(
+    scored = model.score(corpus)
+    if isinstance(model, LogisticModel):
+        tasks, shares = _author_shares(corpus, author_col)
+        counts = _contending_words(scored, model, author_col, tasks, shares)
+        totals = with_total_contribution(counts, model, on="term_index")
+    else:
+        # A joined model weighs words by a shuffle, so no task could settle an author on its own.
+        by_term = _word_rows(scored, author_col).groupBy(author_col, "term_index", "token")
+        totals = with_total_contribution(by_term.agg(*_sums(*_POST_FIGURES, "tf")), model)
+    return totals.groupBy(author_col).agg(
         F.sum("posts").alias("posts"),
         F.sum("positive_labels").alias("positive_labels"),
         F.sum("positive_predictions").alias("positive_predictions"),
         (F.sum("right") / F.sum("posts")).alias("accuracy"),
         (F.sum("margin") / F.sum("posts")).alias("mean_margin"),
-        F.min(F.when(F.col("token").isNotNull(), candidate))["token"].alias("top_token"),
+        _top_term("token")["token"].alias("top_token"),
     )
 
 
